@@ -1,0 +1,50 @@
+"""Breadth-first search from many origins at once."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkrank.plans.checkpoints import checkpoint, checkpoint_with_totals
+from linkrank.plans.links import Links
+
+VISIT = ["origin", "id"]
+
+_LEVELS_PER_CHECKPOINT = 16
+
+
+@dataclass(frozen=True)
+class Search:
+    """A finished search: its rows level by level, and all of them together."""
+
+    levels: list[DataFrame]
+    visited: DataFrame
+
+
+def breadth_first(links: Links, starts: DataFrame, combine: Callable[[str], Column]) -> Search:
+    """Search from ``starts``, which holds ``origin``, ``id`` and ``value``, to any ``depth``.
+
+    Each origin visits a page once, and the page's ``value`` is then the ``combine`` aggregate of
+    those of its predecessors on shortest paths. Only the newest level is joined to the links.
+    """
+    level = checkpoint(starts.repartition(*VISIT).select(*VISIT, "value", F.lit(0).alias("depth")))
+    levels, visited = [level], level
+    while True:
+        arrivals = (
+            links.join(level)
+            .select("origin", F.col("dst").alias("id"), "value", "depth")
+            .groupBy(*VISIT)
+            .agg(combine("value").alias("value"), (F.max("depth") + 1).alias("depth"))
+        )
+        # An outer join, because Catalyst would move an anti join below the aggregate, where all
+        # arrivals at a hub meet in one task.
+        seen = visited.select(*VISIT, F.lit(True).alias("seen")).hint("merge")
+        first_arrivals = arrivals.join(seen, VISIT, "left").where(F.col("seen").isNull())
+        level, totals = checkpoint_with_totals(first_arrivals.drop("seen"), pages=F.count("*"))
+        if totals["pages"] == 0:
+            return Search(levels, visited)
+        levels.append(level)
+        visited = visited.union(level)
+        if len(levels) % _LEVELS_PER_CHECKPOINT == 0:
+            visited = checkpoint(visited.repartition(*VISIT))
