@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a one-row generator, which Catalyst will not copy into each filter on it."""
+    return F.explode(F.array(value))
+
+
 def stack(rows: Iterable[Mapping[str, Column | str | float]]) -> Column:
     """A generator that makes one row from each mapping of column names to columns or constants."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in r.items()]) for r in rows]

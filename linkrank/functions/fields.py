@@ -1,9 +1,4 @@
-"""Fields of a tab-separated line.
-
-Trailing tabs open no field: ``"a\\tb\\t"`` has two fields and ``"a\\t"`` has one. Nothing else is
-trimmed. The expressions scan the line's bytes instead of splitting it into an array, because
-Catalyst repeats them in every filter that it pushes down to the scan.
-"""
+"""Fields of a tab-separated line."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,22 +12,23 @@ def is_comment(line: Column) -> Column:
     return line.startswith(COMMENT_MARK)
 
 
-def without_trailing_tabs(line: Column) -> Column:
-    """The line up to the end of its last non-empty field."""
-    return F.rtrim(line, F.lit(SEPARATOR))
+def split_fields(line: Column) -> Column:
+    """A line's fields. Trailing tabs open none, nothing else is trimmed, and a blank line has one.
+
+    Trimming decodes every character, so it is kept to the few lines that need it.
+    """
+    trimmed = F.when(line.endswith(SEPARATOR), F.rtrim(line, F.lit(SEPARATOR))).otherwise(line)
+    return F.split(trimmed, SEPARATOR)
 
 
-def has_more_fields_than(line: Column, count: int) -> Column:
-    """Whether any text follows the first ``count`` fields."""
-    text = without_trailing_tabs(line)
-    return F.substring_index(text, SEPARATOR, count) != text
+def first_field(line: Column) -> Column:
+    """The text before a line's first tab, or all of it."""
+    return F.substring_index(line, SEPARATOR, 1)
 
 
-def field(line: Column, index: int) -> Column:
-    """The field at a zero-based ``index``, for a line that is known to have it.
+def field(fields: Column, index: int) -> Column:
+    """The field at a zero-based ``index``, or the empty string if there is none.
 
-    The result is declared non-null, which spares joins and filters a null test that would parse
-    the line once more.
+    Being non-null, it spares every later join a null test that would compute it once more.
     """
-    leading = F.substring_index(line, SEPARATOR, index + 1)
-    return F.coalesce(F.substring_index(leading, SEPARATOR, -1) if index else leading, F.lit(""))
+    return F.coalesce(F.get(fields, index), F.lit(""))

@@ -11,8 +11,7 @@ from linkrank.operators import cleaning
 from linkrank.operators.pagerank import (
     EDGE_LIST_ITERATIONS,
     WIKI_ITERATIONS,
-    initial_ranks,
-    next_ranks,
+    Ranking,
     pagerank,
     require_iterations,
 )
@@ -104,10 +103,12 @@ def rank_edge_list_resumably(
         raise ValueError(f"{progress} is already past iteration {iterations}")
     last = iterations if stop_after is None else min(max(stop_after, done), iterations)
     if done < last:
-        with lay_out(cleaning.edge_list_edges(text.read_lines(spark, source), True)) as links:
+        edges = cleaning.edge_list_edges(text.read_lines(spark, source), strict=True)
+        with lay_out(edges) as links:
+            ranking = Ranking(links)
             for number in range(done + 1, last + 1):
-                ranks = initial_ranks(links) if number == 1 else saved.read()
-                saved.replace(next_ranks(links, ranks), f"{prefix}{number}")
+                ranks = ranking.initial_ranks() if number == 1 else saved.read()
+                saved.replace(ranking.iterate(ranks), f"{prefix}{number}")
     if last < iterations:
         return None
     unfinished = f"{output.rstrip('/')}.unfinished-{uuid.uuid4().hex}"

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.fields import field, has_more_fields_than, without_trailing_tabs
+from linkrank.functions.columns import computed_once
+from linkrank.functions.fields import field, first_field
 from linkrank.functions.names import has_namespace, is_category, namespace_of
 from linkrank.operators import cleaning
 from linkrank.operators.edges import edge_ends
@@ -11,27 +12,29 @@ from linkrank.operators.edges import edge_ends
 
 def edge_list_problems(lines: DataFrame) -> DataFrame:
     """The edge-list lines that have a ``problem``, and whether it is ``fatal`` to a strict job."""
-    line = F.col("line")
+    fields = F.col("fields")
+    is_short, starts_empty = F.size(fields) < 2, field(fields, 0) == ""
     problem = (
-        F.when(without_trailing_tabs(line) == "", "blank")
-        .when(~has_more_fields_than(line, 1), "one_field")
-        .when((field(line, 0) == "") | (field(line, 1) == ""), "empty_id")
+        F.when(is_short & starts_empty, "blank")
+        .when(is_short, "one_field")
+        .when(starts_empty | (field(fields, 1) == ""), "empty_id")
     )
     return (
-        cleaning.drop_comments(lines)
+        cleaning.split_lines(cleaning.drop_comments(lines))
         .withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
         .withColumn("fatal", F.col("problem") != "empty_id")
+        .drop("fields")
     )
 
 
 def wiki_line_outcomes(lines: DataFrame, by: str = "shard") -> DataFrame:
     """For each value of ``by``, how many wiki lines were kept and how many dropped, by reason."""
-    line = F.col("line")
-    target = field(line, 1)
+    fields = F.col("fields")
+    target = field(fields, 1)
     first_that_applies = {
-        "too_few": ~has_more_fields_than(line, 1),
-        "too_many": has_more_fields_than(line, 2),
+        "too_few": F.size(fields) < 2,
+        "too_many": F.size(fields) > 2,
         "category_links": is_category(target),
         "other_colon_links": has_namespace(target),
         "kept": F.lit(True),
@@ -39,7 +42,8 @@ def wiki_line_outcomes(lines: DataFrame, by: str = "shard") -> DataFrame:
     outcome = F.coalesce(*[F.when(test, name) for name, test in first_that_applies.items()])
     counts = [F.count_if(F.col("outcome") == name).alias(name) for name in first_that_applies]
     return (
-        lines.select(by, outcome.alias("outcome"))
+        cleaning.split_lines(lines)
+        .select(by, computed_once(outcome).alias("outcome"))
         .groupBy(by)
         .agg(F.count("*").alias("total_lines"), *counts)
     )
@@ -77,7 +81,7 @@ def case_collisions(lines: DataFrame) -> DataFrame:
 
 def missing_pages(lines: DataFrame, redirects: DataFrame) -> DataFrame:
     """The linked wiki titles that start no line of the dump and are no redirect either."""
-    written = lines.select(field(F.col("line"), 0).alias("dst"))
+    written = lines.select(first_field(F.col("line")).alias("dst"))
     existing = cleaning.lowercase(written.union(redirects.select("from_title")), "dst").distinct()
     return (
         cleaning.wiki_edges(lines)

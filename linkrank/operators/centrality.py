@@ -1,20 +1,16 @@
 """Measures of importance other than PageRank."""
 
-import math
-from functools import reduce
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import uniform
 from linkrank.operators.edges import reverse
 from linkrank.operators.pagerank import require_iterations
-from linkrank.operators.search import VISIT, breadth_first
-from linkrank.plans.checkpoints import STEPS_PER_CHECKPOINT, checkpoint, checkpoint_with_totals
-from linkrank.plans.links import Links, lay_out
+from linkrank.plans.checkpoints import STEPS_PER_CHECKPOINT, checkpoint_with_totals, repeat_while
+from linkrank.plans.links import Links, lay_out, own
+from linkrank.plans.settings import overridden
 
-_WORD_BITS = 64
+# How much memory a task may fill with sketches before it merges the rest by sorting.
+_SKETCH_BYTES_PER_TASK = 64 << 20
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -36,64 +32,40 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     return hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full").fillna(0.0)
 
 
-def harmonic_centrality(edges: DataFrame, relative_error: float = 0.04) -> DataFrame:
+def harmonic_centrality(edges: DataFrame, precision: int = 9) -> DataFrame:
     """Estimate each page's ``centrality``: the sum of 1/distance over the pages that reach it.
 
-    Each page holds a bitmap sketch of the pages within the current distance and ORs in those of
-    its in-links (the ANF method of Palmer, Gibbons and Faloutsos), until no sketch grows. The
-    bitmap is spread over ``bigint`` columns, which merge in generated code and before the shuffle.
-    ``relative_error`` is the standard error of a sketch; its size goes with the inverse square.
+    Each page holds a HyperLogLog sketch of the pages within the current distance and merges in
+    those of its in-links, until no estimate changes (HyperBall; Boldi and Vigna). A sketch takes
+    ``2 ** precision`` bytes, and its standard error is about ``1 / sqrt(2 ** precision)``.
     """
-    with lay_out(edges, distinct=True) as links:
-        pages, totals = checkpoint_with_totals(links.pages(), pages=F.count("*"))
-        sketch = _ReachSketch(totals["pages"], relative_error)
-        words = [F.col(name) for name in sketch.words]
-        merged = [F.bit_or(name).alias(name) for name in sketch.words]
-        carried = [F.max(name).alias(name) for name in ("old_bits", "distance", "centrality")]
-        newly_reached = sketch.estimate(F.col("bits")) - sketch.estimate(F.col("old_bits"))
-        centrality = F.col("centrality") + newly_reached / F.col("distance")
-        has_grown = F.col("bits") > F.col("old_bits")
-        state = sketch.of_each_page(pages).withColumns(
-            {"old_bits": F.lit(0), "distance": F.lit(0), "centrality": F.lit(0.0), "bits": F.lit(1)}
+    reached, before = F.col("reached"), F.col("before")
+    merged = F.hll_union_agg("sketch")
+    estimate, distance = F.hll_sketch_estimate(merged), F.max("distance") + 1
+    outcome = [
+        merged.alias("sketch"),
+        estimate.alias("reached"),
+        own("reached").alias("before"),
+        distance.alias("distance"),
+        (own("centrality") + (estimate - own("reached")) / distance).alias("centrality"),
+    ]
+    start = {"reached": 1, "before": 0, "distance": 0, "centrality": 0.0}
+    sketches_per_task = _SKETCH_BYTES_PER_TASK >> precision
+    in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": sketches_per_task}
+    with lay_out(edges, distinct=True) as links, overridden(edges.sparkSession, in_memory):
+        send = links.sender(reached != before)
+        alone = (
+            links.pages()
+            .groupBy("id")
+            .agg(F.hll_sketch_agg(F.xxhash64("id"), precision).alias("sketch"))
+            .withColumns({name: F.lit(value) for name, value in start.items()})
+        )
+        state, _ = repeat_while(
+            lambda pages: send(pages).groupBy("id").agg(*outcome), alone, reached != before
         )
-        while totals["pages"]:
-            passed = links.join(state.where(has_grown).select("id", *words))
-            kept = state.withColumns({"old_bits": F.col("bits"), "distance": F.col("distance") + 1})
-            state, totals = checkpoint_with_totals(
-                passed.select(F.col("dst").alias("id"), *words)
-                .unionByName(kept, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(*merged, *carried)
-                .withColumn("bits", sketch.bits_set())
-                .withColumn("centrality", centrality),
-                pages=F.count_if(has_grown),
-            )
     return state.select("id", "centrality")
 
 
-def betweenness(edges: DataFrame, samples: int = 32, seed: int = 0) -> DataFrame:
-    """Estimate each page's ``betweenness``: how many shortest paths between others run through it.
-
-    Brandes' algorithm runs from ``samples`` sources at once, drawn by a hash, and the result is
-    scaled to all sources (Brandes and Pich). It is unbiased, and exact if every source is drawn.
-    """
-    if samples < 1:
-        raise ValueError(f"samples must be at least 1, got {samples}")
-    with lay_out(edges, distinct=True) as links, lay_out(reverse(edges), distinct=True) as back:
-        pages, totals = checkpoint_with_totals(links.pages(), sources=F.count_if("has_links"))
-        drawn = pages.where("has_links").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(samples)
-        origin = F.monotonically_increasing_id().alias("origin")
-        starts = drawn.select(origin, "id", F.lit(1.0).alias("value"))
-        dependencies = _dependencies(back, breadth_first(links, starts, F.sum).levels)
-    scale = max(totals["sources"] / samples, 1.0)
-    credits = [level.select("id", "dependency") for level in dependencies]
-    return (
-        reduce(DataFrame.union, credits, pages.select("id", F.lit(0.0).alias("dependency")))
-        .groupBy("id")
-        .agg((scale * F.sum("dependency")).alias("betweenness"))
-    )
-
-
 def _sum_along(links: Links, scores: DataFrame) -> DataFrame:
     passed = links.join(scores).select(F.col("dst").alias("id"), "score")
     return passed.groupBy("id").agg(F.sum("score").alias("score"))
@@ -102,57 +74,3 @@ def _sum_along(links: Links, scores: DataFrame) -> DataFrame:
 def _scaled_to_one(scores: DataFrame) -> DataFrame:
     scores, totals = checkpoint_with_totals(scores, score=F.sum("score"))
     return scores.withColumn("score", F.col("score") / F.lit(totals["score"]))
-
-
-def _dependencies(backlinks: Links, levels: list[DataFrame]) -> list[DataFrame]:
-    """Walk a search back from its deepest level; ``value`` counts the shortest paths to a page."""
-    paths = F.col("value")
-    owed = F.sum((1 + F.col("dependency")) / paths).alias("owed")
-    dependency = (paths * F.coalesce("owed", F.lit(0.0))).alias("dependency")
-    done = [levels[-1].withColumn("dependency", F.lit(0.0))]
-    for level in reversed(levels[1:-1]):
-        passed = backlinks.join(done[-1]).withColumnRenamed("dst", "id").groupBy(*VISIT).agg(owed)
-        credited = level.join(passed.hint("merge"), VISIT, "left")
-        done.append(checkpoint(credited.select(*VISIT, paths, dependency)))
-    return done
-
-
-class _ReachSketch:
-    """A distinct-count bitmap in which each page sets one bit, later bits being ever less likely.
-
-    The number of bits set is converted back by the count that would be expected to set as many.
-    """
-
-    def __init__(self, pages: int, relative_error: float):
-        if not 0 < relative_error < 1:
-            raise ValueError(f"relative_error must be between 0 and 1, got {relative_error}")
-        self._scale = math.log(2) / relative_error**2
-        # Long enough that its last bits are still rarely set when every page is counted.
-        bits_needed = self._scale * (math.log1p(pages / self._scale) + 2)
-        self.words = [f"word_{n}" for n in range(math.ceil(bits_needed / _WORD_BITS))]
-        self._bits = len(self.words) * _WORD_BITS
-        self._pages = max(pages, 1)
-
-    def of_each_page(self, pages: DataFrame) -> DataFrame:
-        """Each ``id`` with the sketch of only itself."""
-        bit = F.floor(-self._scale * F.log(uniform(F.col("id")))) % self._bits
-        words = [
-            f"if(bit div {_WORD_BITS} = {n}, shiftleft(1L, bit % {_WORD_BITS}), 0L) AS {name}"
-            for n, name in enumerate(self.words)
-        ]
-        return pages.select("id", bit.cast("int").alias("bit")).selectExpr("id", *words)
-
-    def bits_set(self) -> Column:
-        """How many bits of a row's sketch are set."""
-        return F.expr(" + ".join(f"bit_count({name})" for name in self.words))
-
-    def estimate(self, bits_set: Column) -> Column:
-        """How many pages it takes, on average, to set that many bits."""
-        chances = np.exp(-np.arange(self._bits) / self._scale)
-        stays_clear = np.log1p(-chances / chances.sum())
-        counts = np.geomspace(1, self._pages, 1000)
-        expected_bits = -np.expm1(np.outer(counts, stays_clear)).sum(axis=1)
-        table = np.interp(np.arange(self._bits + 1), expected_bits, counts)
-        # One string that folds into an array keeps thousands of literals out of every plan.
-        text = F.lit(",".join(f"{value:.4f}" for value in table))
-        return F.get(F.split(text, ",").cast("array<double>"), bits_set)

@@ -4,10 +4,11 @@ There are two formats. A web *edge list* has comments, keeps ids exactly as writ
 further fields. A *wiki dump* is case-folded, and lines that are not plain article links drop out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.fields import field, has_more_fields_than, is_comment
+from linkrank.functions.columns import computed_once
+from linkrank.functions.fields import field, is_comment, split_fields
 from linkrank.functions.names import has_namespace, is_category
 
 _WEIGHT_FORMAT = r"\A[0-9]{1,9}(\.[0-9]{1,9})?\z"
@@ -23,32 +24,29 @@ def lowercase(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.withColumns({name: F.lower(name) for name in columns})
 
 
-def keep_two_fields(lines: DataFrame) -> DataFrame:
-    """Keep lines with exactly two fields."""
-    line = F.col("line")
-    return lines.where(has_more_fields_than(line, 1) & ~has_more_fields_than(line, 2))
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``."""
+    return lines.withColumn("fields", computed_once(split_fields(F.col("line"))))
 
 
-def fail_on_malformed(lines: DataFrame) -> DataFrame:
-    """Make any action fail if an edge list holds one of its :func:`malformed_lines`.
+def keep_two_fields(split: DataFrame) -> DataFrame:
+    """Keep the split lines with exactly two fields."""
+    return split.where(F.size("fields") == 2)
 
-    The check is a filter because Catalyst would prune it from a column that nothing reads.
-    """
-    line = F.col("line")
-    failure = F.raise_error(F.format_string("edge line has fewer than two fields: '%s'", line))
-    return lines.where(F.when(_is_malformed(line), failure.cast("boolean")).otherwise(True))
-
-
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines of an edge list that are neither a comment nor an edge, blank ones included."""
-    return lines.where(_is_malformed(F.col("line")))
 
+def parse_edges(split: DataFrame, strict: bool = False) -> DataFrame:
+    """Replace a split line by its first two fields, ``src`` and ``dst``.
 
-def parse_edges(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by its first two fields, ``src`` and ``dst``. Shorter lines drop out."""
-    line = F.col("line")
-    edges = lines.where(has_more_fields_than(line, 1))
-    return edges.withColumns({"src": field(line, 0), "dst": field(line, 1)}).drop("line")
+    A shorter line drops out or, if ``strict``, fails any action. The check is a filter because
+    Catalyst would prune it from a column that nothing reads.
+    """
+    fields = F.col("fields")
+    is_edge = F.size(fields) >= 2
+    if strict:
+        complaint = F.format_string("edge line has fewer than two fields: '%s'", "line")
+        is_edge = F.assert_true(is_edge, complaint).isNull()
+    edges = split.where(is_edge).withColumns({"src": field(fields, 0), "dst": field(fields, 1)})
+    return edges.drop("line", "fields")
 
 
 def drop_namespaces(edges: DataFrame, keep_categories: bool = False) -> DataFrame:
@@ -59,22 +57,26 @@ def drop_namespaces(edges: DataFrame, keep_categories: bool = False) -> DataFram
 
 
 def edge_list_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """The edges of a web edge list. A malformed line is skipped or, if ``strict``, fails the job."""
-    return parse_edges(drop_comments(fail_on_malformed(lines) if strict else lines))
+    """The edges of a web edge list. Malformed lines are skipped or, if ``strict``, fail the job."""
+    return parse_edges(split_lines(drop_comments(lines)), strict)
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines of an edge list that are neither a comment nor an edge, blank ones included."""
+    return split_lines(drop_comments(lines)).where(F.size("fields") < 2).drop("fields")
 
 
 def weighted_edge_list_edges(lines: DataFrame) -> DataFrame:
-    """Edge-list edges with the ``weight`` in their third field; 1 unless that is a plain decimal."""
-    line = F.col("line")
-    third = field(line, 2)
-    is_given = has_more_fields_than(line, 2) & third.rlike(_WEIGHT_FORMAT)
-    weight = F.when(is_given, third.try_cast("double")).otherwise(1.0)
-    return edge_list_edges(lines.withColumn("weight", weight))
+    """Edge-list edges with the ``weight`` in their third field, or 1 if that is no plain decimal."""
+    third = field(F.col("fields"), 2)
+    weight = F.when(third.rlike(_WEIGHT_FORMAT), third.try_cast("double")).otherwise(1.0)
+    split = split_lines(drop_comments(lines))
+    return parse_edges(split.withColumn("weight", computed_once(weight)))
 
 
 def wiki_links_as_written(lines: DataFrame) -> DataFrame:
     """Every link of a wiki dump, in its own spelling and to any namespace."""
-    return parse_edges(keep_two_fields(lines))
+    return parse_edges(keep_two_fields(split_lines(lines)))
 
 
 def wiki_edges(lines: DataFrame, keep_categories: bool = False) -> DataFrame:
@@ -86,7 +88,3 @@ def category_members(lines: DataFrame) -> DataFrame:
     """Each ``category`` of a wiki dump with the ``id`` of each page that links to it, once."""
     links = lowercase(wiki_links_as_written(lines).where(is_category(F.col("dst"))), "src", "dst")
     return links.select(F.col("dst").alias("category"), F.col("src").alias("id")).distinct()
-
-
-def _is_malformed(line: Column) -> Column:
-    return ~is_comment(line) & ~has_more_fields_than(line, 1)

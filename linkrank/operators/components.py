@@ -4,23 +4,19 @@ All of them rest on one loop. Every page gets a number, and learns the smallest
 pages that reach it. A component is named after its smallest id.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.columns import stack
 from linkrank.operators.degrees import degrees
-from linkrank.operators.edges import both_directions, count_pairs, edge_ends, reverse
-from linkrank.plans.checkpoints import as_scratch_table, checkpoint, checkpoint_with_totals
+from linkrank.operators.edges import both_directions, count_pairs, edge_ends
+from linkrank.operators.propagation import previous, spread_minimum
+from linkrank.plans.checkpoints import as_scratch_table, checkpoint
 from linkrank.plans.links import Links, lay_out
 from linkrank.plans.skew import look_up, look_up_ends
 
-# Link graphs are shallow, and labels usually settle within this many steps. Further steps also
-# take shortcuts, which cost extra joins but cross a long chain in logarithmically many steps.
-_PLAIN_STEPS = 16
-
 _ANCESTOR = "ancestor"
 _DESCENDANT = "descendant"
 _ISLAND = "island"
@@ -29,8 +25,8 @@ _ISLAND = "island"
 def weak_components(edges: DataFrame) -> DataFrame:
     """Each page's ``component`` and ``component_size`` when direction is ignored."""
     with lay_out(both_directions(edges.select("src", "dst")), distinct=True) as links:
-        pages = links.blocks.groupBy("src").agg(F.max("out_weight").alias("links"))
-        labels = _smallest_labels(_numbered(pages.withColumnRenamed("src", "id")), {_ISLAND: [links]})
+        pages = _numbered(links, F.sum("out_weight")).withColumn(_ISLAND, F.col("number"))
+        labels = spread_minimum(links, pages, {_ISLAND: F.col(_ISLAND)}, _take_shortcuts)
     return _named(labels.select("id", _ISLAND), [_ISLAND])
 
 
@@ -156,75 +152,56 @@ def _reach_labels(
 
     The page ``first``, if given, gets the smallest number of all.
     """
-    with lay_out(pairs, distinct=True) as out, lay_out(reverse(pairs), distinct=True) as back:
-        ways_through = F.col("in_degree").cast("double") * F.col("out_degree")
-        pages = _numbered(degrees(pairs).withColumn("links", ways_through), seed)
-        if first is not None:
-            number = F.when(F.col("id") == first, -1).otherwise(F.col("number"))
-            pages = pages.withColumn("number", number)
-        routes = {_ANCESTOR: [out], _DESCENDANT: [back]}
-        return _smallest_labels(pages, {**routes, _ISLAND: [out, back]} if with_islands else routes)
+    src, dst = F.col("src"), F.col("dst")
+    both_ways = stack(
+        [
+            {"src": src, "dst": dst, "forward": 1, "backward": 0},
+            {"src": dst, "dst": src, "forward": 0, "backward": 1},
+        ]
+    )
+    offers = {
+        _ANCESTOR: F.when(F.col("forward") > 0, F.col(_ANCESTOR)),
+        _DESCENDANT: F.when(F.col("backward") > 0, F.col(_DESCENDANT)),
+    }
+    if with_islands:
+        offers[_ISLAND] = F.col(_ISLAND)
+    number = F.when(F.col("id") == first, -1).otherwise(F.col("number"))
+    with lay_out(pairs.select(both_ways), weights=["forward", "backward"]) as links:
+        ways_through = F.sum("out_forward").cast("double") * F.sum("out_backward")
+        pages = _numbered(links, ways_through, seed)
+        labelled = pages.withColumns(dict.fromkeys(["number", *offers], number))
+        return spread_minimum(links, labelled, offers, _take_shortcuts)
 
 
-def _numbered(pages: DataFrame, seed: int = 0) -> DataFrame:
-    """Give each ``id`` a unique ``number``: low for pages with many ``links``, else shuffled.
+def _numbered(links: Links, connections: Column, seed: int = 0) -> DataFrame:
+    """Give each source a unique ``number``: low if it has many ``connections``, else shuffled.
 
     Low numbers on hubs settle most labels early, and the shuffle keeps a long chain from being
     peeled one page at a time. Partitions are sorted separately and their numbers interleaved.
     """
-    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = pages.repartition(partitions, "id").sortWithinPartitions(
-        F.floor(F.log1p("links")).desc(), F.xxhash64("id", F.lit(seed))
+    partitions = links.profile.partitions
+    ordered = (
+        links.blocks.groupBy(F.col("src").alias("id"))
+        .agg(F.floor(F.log1p(connections)).alias("magnitude"))
+        .sortWithinPartitions(F.desc("magnitude"), F.xxhash64("id", F.lit(seed)))
     )
     partition = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(partition.cast("long"), 33)
+    # The lower 33 bits of this id count the rows of a partition.
+    position = F.monotonically_increasing_id() % 2**33
     return checkpoint(ordered.select("id", (position * partitions + partition).alias("number")))
 
 
-def _smallest_labels(pages: DataFrame, routes: Mapping[str, Sequence[Links]]) -> DataFrame:
-    """For each label in ``routes``, the smallest ``number`` that reaches a page along its links.
-
-    Only pages whose label has just fallen pass it on, and a label that has settled rests.
-    """
-    has_fallen = {label: ~F.col(label).eqNullSafe(F.col(_old(label))) for label in routes}
-    unknown = {_old(label): F.lit(None).cast("long") for label in routes}
-    state = pages.withColumns({**dict.fromkeys(routes, F.col("number")), **unknown})
-    smallest = [F.min(name).alias(name) for name in state.columns[1:]]
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    moving = list(routes)
-    for step in count(1):
-        offers = []
-        for label in moving:
-            fallen = state.where(has_fallen[label])
-            for links in routes[label]:
-                passed = links.join(fallen.select("id", label))
-                offers.append(passed.select(F.col("dst").alias("id"), label))
-            if step > _PLAIN_STEPS:
-                offers.append(_shortcuts(state, fallen, label))
-        kept = state.withColumns({_old(label): F.col(label) for label in routes})
-        state, falls = checkpoint_with_totals(
-            reduce(union, offers, kept).groupBy("id").agg(*smallest),
-            **{label: F.count_if(has_fallen[label]) for label in moving},
-        )
-        moving = [label for label in moving if falls[label]]
-        if not moving:
-            return state.select("id", "number", *routes)
-
-
-def _shortcuts(state: DataFrame, fallen: DataFrame, label: str) -> DataFrame:
-    """Offer each page the label of its label: what reaches that page reaches this one too.
+def _take_shortcuts(state: DataFrame) -> DataFrame:
+    """Give each page the label of its label, since what reaches that page reaches this one too.
 
-    Without direction the converse holds as well, so a page whose label fell also tells the page
-    that its old label named, and through it all that still carry that label.
+    This crosses a long chain in logarithmically many steps. Without direction the converse holds
+    as well, so a page whose label fell first tells the page that its old label named.
     """
-    followers = state.select("id", F.col(label).alias("number"))
-    offers = look_up(followers, state.select("number", label), ["number"]).select("id", label)
-    if label == _ISLAND:
-        news = fallen.groupBy(F.col(_old(label)).alias("number")).agg(F.min(label).alias(label))
-        leaders = state.select("id", "number").join(news.hint("merge"), "number")
-        offers = offers.union(leaders.select("id", label))
-    return as_scratch_table(offers)
-
-
-def _old(label: str) -> str:
-    return f"old_{label}"
+    if _ISLAND in state.columns:
+        leaders = state.groupBy(F.col(previous(_ISLAND)).alias("number"))
+        told = state.join(leaders.agg(F.min(_ISLAND).alias("news")).hint("merge"), "number", "left")
+        state = checkpoint(told.withColumn(_ISLAND, F.least(_ISLAND, "news")).drop("news"))
+    labels = [label for label in (_ANCESTOR, _DESCENDANT, _ISLAND) if label in state.columns]
+    followed = look_up_ends(state, state.select(F.col("number").alias("id"), *labels), labels)
+    jumped = followed.withColumns({label: F.col(f"{label}_{label}") for label in labels})
+    return as_scratch_table(jumped.select(state.columns))

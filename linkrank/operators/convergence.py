@@ -1,8 +1,8 @@
 """Rankings that look at each iteration's outcome: to stop, to explain, or to recycle lost rank."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 from functools import reduce
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,20 @@ from linkrank.operators.pagerank import (
     EDGE_LIST_ITERATIONS,
     RESET,
     WIKI_ITERATIONS,
-    contributions,
-    initial_ranks,
+    Ranking,
     require_iterations,
 )
-from linkrank.plans.checkpoints import checkpoint_with_totals
-from linkrank.plans.links import Links, lay_out
+from linkrank.plans.checkpoints import (
+    STEPS_PER_CHECKPOINT,
+    checkpoint,
+    checkpoint_with_totals,
+    repeat,
+)
+from linkrank.plans.links import IS_OWN, WEIGHT, Links, lay_out, own, total_of
+
+# Movement seldom shrinks by more than this factor in one iteration. It only guides how often to
+# look; the result does not depend on it.
+_USUAL_FASTEST_DECAY = 0.7
 
 
 def rank_until_converged(
@@ -27,16 +35,31 @@ def rank_until_converged(
     """Rank until no page enters or leaves and no rank moves by more than ``tolerance`` of itself.
 
     Beside ``id`` and ``rank``, every row tells how many iterations ran and whether the last one
-    met that test.
+    met that test. Once an iteration meets it, all later ones do. So while movement is large it is
+    enough to look after a stride of several iterations, and to retrace a stride that overshot.
     """
     require_iterations(max_iterations, at_least=1)
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, got {tolerance}")
+    rank, previous = F.col("rank"), F.col("previous")
+    in_tolerances = F.coalesce(F.abs(rank - previous) / (tolerance * previous), F.lit(math.inf))
     with lay_out(edges) as links:
-        for done, (state, unsettled) in enumerate(_iterate(links, tolerance), start=1):
-            if unsettled == 0 or done == max_iterations:
-                break
-    return state.dropna(subset="rank").select(
-        "id", "rank", F.lit(done).alias("rounds"), F.lit(unsettled == 0).alias("converged")
-    )
+        ranking, advance = Ranking(links), _remembering_step(links, _damped)
+        ranks, done, movement = ranking.initial_ranks(), 0, math.inf
+        longest_stride = STEPS_PER_CHECKPOINT
+        while movement > 1 and done < max_iterations:
+            surely_needed = max(1, -math.log(movement, _USUAL_FASTEST_DECAY))
+            stride = int(min(surely_needed, longest_stride, max_iterations - done))
+            ahead = ranks
+            for _ in range(stride - 1):
+                ahead = ranking.iterate(ahead)
+            state, totals = checkpoint_with_totals(advance(ahead), largest=F.max(in_tolerances))
+            largest = totals["largest"] or 0.0
+            if largest <= 1 and stride > 1:
+                longest_stride = 1
+            else:
+                ranks, done, movement = state.select("id", rank).dropna(), done + stride, largest
+    return ranks.withColumns({"rounds": F.lit(done), "converged": F.lit(movement <= 1)})
 
 
 def trace_iterations(edges: DataFrame, iterations: int = EDGE_LIST_ITERATIONS) -> DataFrame:
@@ -60,12 +83,22 @@ def trace_iterations(edges: DataFrame, iterations: int = EDGE_LIST_ITERATIONS) -
 
 
 def vanished_pages(edges: DataFrame, iterations: int = EDGE_LIST_ITERATIONS) -> DataFrame:
-    """The pages missing from the ranking, the iteration that lost each, and their out-degree."""
-    lost = _history(edges, iterations).where(F.col("rank").isNull())
-    return lost.join(out_degrees(edges).withColumnRenamed("src", "id"), "id", "left").select(
-        "id",
-        F.col("iteration").alias("lost_in_round"),
-        F.coalesce("out_degree", F.lit(0)).alias("out_degree"),
+    """The pages missing from the ranking, the iteration that lost each, and their out-degree.
+
+    A page stays ranked for as many iterations as the longest walk that ends at it has edges.
+    """
+    require_iterations(iterations, at_least=1)
+    walk = F.col("walk")
+    longest = F.max(F.when(F.col(IS_OWN), walk).otherwise(walk + 1)).alias("walk")
+    with lay_out(edges, distinct=True) as links:
+        send = links.sender(F.lit(True))
+        start = links.sources().withColumn("walk", F.lit(0))
+        walks = repeat(lambda state: send(state).groupBy("id").agg(longest), start, iterations)
+    return (
+        walks.where(walk < iterations)
+        .join(out_degrees(edges).withColumnRenamed("src", "id"), "id", "left")
+        .select("id", (walk + 1).alias("lost_in_round"), "out_degree")
+        .fillna(0)
     )
 
 
@@ -78,8 +111,9 @@ def normalized_pagerank(
     iteration is checkpointed, so it costs neither a second pass nor a join.
     """
     require_iterations(iterations)
-    is_dead_end = ~F.col("has_links")
+    rank, is_dead_end = F.col("rank"), ~F.col("has_links")
     with lay_out(edges, distinct=True) as links:
+        advance = _remembering_step(links, lambda received: damping * F.zeroifnull(received))
         pages, counts = checkpoint_with_totals(
             links.pages(), pages=F.count("*"), dead_ends=F.count_if(is_dead_end)
         )
@@ -87,56 +121,42 @@ def normalized_pagerank(
         state = pages.withColumn("rank", F.lit(even_share))
         stranded = counts["dead_ends"] * even_share
         for _ in range(iterations):
-            floor = (1 - damping + damping * stranded) * even_share
+            for_everyone = (1 - damping + damping * stranded) * even_share
             state, totals = checkpoint_with_totals(
-                _advance(links, state, floor + damping * F.coalesce("received", F.lit(0.0))),
-                stranded=F.sum(F.when(is_dead_end, F.col("rank"))),
+                advance(state.select("id", rank)).withColumn("rank", rank + for_everyone),
+                stranded=F.sum(F.when(is_dead_end, rank)),
             )
             stranded = totals["stranded"] or 0.0
-    return state.select("id", "rank")
+    return state.select("id", rank)
 
 
 def _history(edges: DataFrame, iterations: int) -> DataFrame:
     """The states after each ``iteration``, one below the other."""
     require_iterations(iterations, at_least=1)
+    states = []
     with lay_out(edges) as links:
-        states = [state for state, _ in islice(_iterate(links), iterations)]
-    numbered = [state.withColumn("iteration", F.lit(n)) for n, state in enumerate(states, start=1)]
-    return reduce(DataFrame.union, numbered)
-
+        ranks, advance = Ranking(links).initial_ranks(), _remembering_step(links, _damped)
+        for number in range(1, iterations + 1):
+            states.append(checkpoint(advance(ranks)).withColumn("iteration", F.lit(number)))
+            ranks = states[-1].select("id", "rank").dropna()
+    return reduce(DataFrame.union, states)
 
-def _iterate(links: Links, tolerance: float = 0.0) -> Iterator[tuple[DataFrame, int]]:
-    """Yield each iteration's state, and how many pages entered, left or moved beyond tolerance.
 
-    A page that has just lost its rank has one last row, with a null ``rank``.
-    """
-    rank, previous = F.col("rank"), F.col("previous")
-    is_settled = F.coalesce(F.abs(rank - previous) <= tolerance * previous, F.lit(False))
-    new_rank = RESET + DAMPING * F.col("received")
-    state = initial_ranks(links).withColumn("has_links", F.lit(True))
-    while True:
-        state, totals = checkpoint_with_totals(
-            _advance(links, state.where(rank.isNotNull()), new_rank),
-            unsettled=F.count_if(~is_settled),
-        )
-        yield state, totals["unsettled"]
+def _damped(received: Column) -> Column:
+    return RESET + DAMPING * received
 
 
-def _advance(links: Links, state: DataFrame, new_rank: Column) -> DataFrame:
-    """One iteration that keeps each page's ``previous`` rank; ``new_rank`` reads ``received``.
+def _remembering_step(
+    links: Links, new_rank: Callable[[Column], Column]
+) -> Callable[[DataFrame], DataFrame]:
+    """An iteration that also tells each page's ``previous`` rank and whether it ``has_links``.
 
-    The old state rides through the shuffle of the contributions instead of being joined back.
+    ``new_rank`` is given what a page received, which is null for one that is about to be lost.
     """
-    passed = contributions(links, state.select("id", "rank"))
-    kept = state.select("id", "has_links", F.col("rank").alias("previous"))
-    return (
-        passed.select("id", F.col("rank").alias("received"))
-        .unionByName(kept, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            F.sum("received").alias("received"),
-            F.max("previous").alias("previous"),
-            F.coalesce(F.max("has_links"), F.lit(False)).alias("has_links"),
-        )
-        .select("id", new_rank.alias("rank"), "previous", "has_links")
-    )
+    send, is_own = links.sender(F.lit(True)), F.col(IS_OWN)
+    outcome = [
+        new_rank(F.sum(F.when(~is_own, F.col("rank") * links.share()))).alias("rank"),
+        own("rank").alias("previous"),
+        own(total_of(WEIGHT)).isNotNull().alias("has_links"),
+    ]
+    return lambda ranks: send(ranks).groupBy("id").agg(*outcome)

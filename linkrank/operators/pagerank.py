@@ -41,7 +41,58 @@ class Score:
     weight: str = WEIGHT
 
 
-PLAIN = (Score(),)
+class Ranking:
+    """The steps of PageRank over prepared links. Ranks have ``id`` and a column for each score.
+
+    ``attributes`` has at most one row for each ``id``, with the columns that the scores refer to.
+    """
+
+    def __init__(
+        self,
+        links: Links,
+        scores: Sequence[Score] = (Score(),),
+        attributes: DataFrame | None = None,
+    ):
+        self._links = links
+        self._attributes = None if attributes is None else checkpoint(attributes.repartition("id"))
+        self._resets_by_page = any(isinstance(score.reset, Column) for score in scores)
+        self._page = F.col("id")
+        self._ends = [F.col("src"), F.col("dst").alias("id")]
+        self._starts = [F.lit(s.start).cast("double").alias(s.name) for s in scores]
+        self._passed = [(F.col(s.name) * links.share(s.weight)).alias(s.name) for s in scores]
+        self._sums = [F.sum(s.name).alias(s.name) for s in scores]
+        self._damped = [(s.reset + s.damping * F.col(s.name)).alias(s.name) for s in scores]
+
+    def run(self, iterations: int) -> DataFrame:
+        """The ranks after so many iterations, already computed."""
+        require_iterations(iterations)
+        return repeat(self.iterate, self.initial_ranks(), iterations)
+
+    def initial_ranks(self) -> DataFrame:
+        """The starting rank of every source. Pages that are only targets have none yet."""
+        return self._with_attributes(self._links.sources()).select(self._page, *self._starts)
+
+    def iterate(self, ranks: DataFrame) -> DataFrame:
+        """The plan of one iteration."""
+        return self.damp(self.sum_contributions(self.contributions(ranks)))
+
+    def contributions(self, ranks: DataFrame) -> DataFrame:
+        """What each edge of a ranked ``src`` passes to the page ``id``."""
+        return self._links.join(ranks).select(*self._ends, *self._passed)
+
+    def sum_contributions(self, passed: DataFrame) -> DataFrame:
+        """What each page receives in all."""
+        return passed.groupBy(self._page).agg(*self._sums)
+
+    def damp(self, received: DataFrame) -> DataFrame:
+        """Turn what each page received into its new rank."""
+        pages = self._with_attributes(received) if self._resets_by_page else received
+        return pages.select(self._page, *self._damped)
+
+    def _with_attributes(self, pages: DataFrame) -> DataFrame:
+        if self._attributes is None:
+            return pages
+        return pages.join(self._attributes.hint("merge"), "id", "left")
 
 
 def pagerank(
@@ -77,69 +128,10 @@ def pagerank(
         num_partitions=num_partitions,
         storage_level=storage_level,
     ) as links:
-        return rank_links(links, iterations, [Score(start=start, reset=reset, damping=damping)])
-
-
-def rank_links(
-    links: Links,
-    iterations: int,
-    scores: Sequence[Score] = PLAIN,
-    attributes: DataFrame | None = None,
-) -> DataFrame:
-    """Run the iterations over prepared links and return ``id`` with a column for each score.
-
-    ``attributes`` has at most one row for each ``id``, with the columns that the scores refer to.
-    """
-    require_iterations(iterations)
-    if attributes is not None:
-        attributes = checkpoint(attributes.repartition("id"))
-    start = initial_ranks(links, scores, attributes)
-    return repeat(lambda ranks: next_ranks(links, ranks, scores, attributes), start, iterations)
-
-
-def initial_ranks(
-    links: Links, scores: Sequence[Score] = PLAIN, attributes: DataFrame | None = None
-) -> DataFrame:
-    """The starting rank of every source. Pages that are only targets have none yet."""
-    starts = [F.lit(score.start).cast("double").alias(score.name) for score in scores]
-    return _with_attributes(links.sources(), attributes).select("id", *starts)
-
-
-def next_ranks(
-    links: Links,
-    ranks: DataFrame,
-    scores: Sequence[Score] = PLAIN,
-    attributes: DataFrame | None = None,
-) -> DataFrame:
-    """The plan of one iteration."""
-    received = sum_contributions(contributions(links, ranks, scores), scores)
-    if any(isinstance(score.reset, Column) for score in scores):
-        received = _with_attributes(received, attributes)
-    return damp(received, scores)
-
-
-def contributions(links: Links, ranks: DataFrame, scores: Sequence[Score] = PLAIN) -> DataFrame:
-    """What each edge of a ranked ``src`` passes to the page ``id``, under each score's name."""
-    passed = [(F.col(s.name) * links.share(s.weight)).alias(s.name) for s in scores]
-    return links.join(ranks).select("src", F.col("dst").alias("id"), *passed)
-
-
-def sum_contributions(passed: DataFrame, scores: Sequence[Score] = PLAIN) -> DataFrame:
-    """What each page receives in all."""
-    return passed.groupBy("id").agg(*[F.sum(score.name).alias(score.name) for score in scores])
-
-
-def damp(received: DataFrame, scores: Sequence[Score] = PLAIN) -> DataFrame:
-    """Turn what each page received into its new rank."""
-    damped = [(s.reset + s.damping * F.col(s.name)).alias(s.name) for s in scores]
-    return received.select("id", *damped)
+        return Ranking(links, [Score(start=start, reset=reset, damping=damping)]).run(iterations)
 
 
 def require_iterations(iterations: int, at_least: int = 0) -> None:
     """Reject an iteration count that makes no sense."""
     if iterations < at_least:
         raise ValueError(f"iterations must be at least {at_least}, got {iterations}")
-
-
-def _with_attributes(pages: DataFrame, attributes: DataFrame | None) -> DataFrame:
-    return pages if attributes is None else pages.join(attributes.hint("merge"), "id", "left")

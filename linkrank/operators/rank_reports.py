@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.ranks import comparable
-from linkrank.operators.pagerank import (
-    WIKI_ITERATIONS,
-    contributions,
-    rank_links,
-    require_iterations,
-)
+from linkrank.operators.pagerank import WIKI_ITERATIONS, Ranking, require_iterations
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.links import lay_out
 from linkrank.plans.ordering import Order, top_per_group, with_running_total
@@ -75,7 +70,8 @@ def top_contributors(
     """The ``count`` sources that gave each page most in the last iteration, and their ``share``."""
     require_iterations(iterations, at_least=1)
     with lay_out(edges) as links:
-        passed = contributions(links, rank_links(links, iterations - 1))
+        ranking = Ranking(links)
+        passed = ranking.contributions(ranking.run(iterations - 1))
         given = checkpoint(passed.groupBy("src", "id").agg(F.sum("rank").alias("contribution")))
     contribution = F.col("contribution")
     received = given.groupBy("id").agg(F.sum(contribution).alias("received"))

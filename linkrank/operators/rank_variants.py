@@ -19,8 +19,8 @@ from linkrank.operators.pagerank import (
     SCORES_PER_PASS,
     START,
     WIKI_ITERATIONS,
+    Ranking,
     Score,
-    rank_links,
     require_iterations,
 )
 from linkrank.plans.checkpoints import checkpoint
@@ -32,7 +32,7 @@ def warm_start(edges: DataFrame, saved: DataFrame, iterations: int = WIKI_ITERAT
     score = Score(start=F.coalesce("saved_rank", F.lit(START)))
     attributes = saved.select("id", F.col("rank").alias("saved_rank"))
     with lay_out(edges) as links:
-        return rank_links(links, iterations, [score], attributes)
+        return Ranking(links, [score], attributes).run(iterations)
 
 
 def damping_sweep(
@@ -46,7 +46,7 @@ def damping_sweep(
         raise ValueError("give at least one (reset, damping) setting")
     scores = [Score(f"rank_{n}", start, *setting) for n, setting in enumerate(settings)]
     with lay_out(edges) as links:
-        ranks = rank_links(links, iterations, scores)
+        ranks = Ranking(links, scores).run(iterations)
     rows = stack({"reset": s.reset, "damping": s.damping, "rank": F.col(s.name)} for s in scores)
     return ranks.select("id", rows).select("reset", "damping", "id", "rank")
 
@@ -59,7 +59,7 @@ def trusted_shares(
     scores = [Score(), Score("trusted_rank", START * is_trusted, RESET * is_trusted)]
     attributes = trusted.select("id").distinct().withColumn("is_trusted", F.lit(1))
     with lay_out(edges) as links:
-        ranks = rank_links(links, iterations, scores, attributes)
+        ranks = Ranking(links, scores, attributes).run(iterations)
     return ranks.withColumn("trusted_share", F.col("trusted_rank") / F.col("rank"))
 
 
@@ -70,7 +70,7 @@ def rank_movement(
     require_iterations(iterations, at_least=1)
     scores = [Score("old_rank", weight="old_links"), Score("new_rank", weight="new_links")]
     with lay_out(side_by_side(old_edges, new_edges), weights=[s.weight for s in scores]) as links:
-        ranks = rank_links(links, iterations, scores)
+        ranks = Ranking(links, scores).run(iterations)
     old, new = F.col("old_rank"), F.col("new_rank")
     status = F.when(old.isNull(), "entered").when(new.isNull(), "left").otherwise("both")
     ranked = ranks.where(old.isNotNull() | new.isNotNull())
@@ -115,6 +115,6 @@ def _ranks_as_of(
     )
     scores = [Score(f"rank_{name}", weight=name) for name in as_of]
     with lay_out(checkpoint(graphs), weights=list(as_of)) as links:
-        ranks = rank_links(links, iterations, scores)
+        ranks = Ranking(links, scores).run(iterations)
     rows = stack({"as_of": as_of[s.weight], "rank": F.col(s.name)} for s in scores)
     return ranks.select("id", rows).dropna(subset="rank").select("as_of", "id", "rank")

@@ -1,10 +1,11 @@
 """A wiki as seen from topics. ``topic_pages`` pairs each ``topic`` with a hand-picked ``title``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import stack
@@ -13,78 +14,100 @@ from linkrank.operators.pagerank import (
     RESET,
     SCORES_PER_PASS,
     WIKI_ITERATIONS,
+    Ranking,
     Score,
-    contributions,
     require_iterations,
-    sum_contributions,
 )
-from linkrank.operators.search import breadth_first
+from linkrank.operators.propagation import spread_minimum
 from linkrank.plans.checkpoints import checkpoint, repeat
 from linkrank.plans.links import Links, lay_out
-from linkrank.plans.ordering import with_ascending_numbers
+from linkrank.plans.ordering import with_positions
 from linkrank.plans.skew import look_up
 
 
+class _Topic(NamedTuple):
+    name: str
+    pages: int
+
+
+# The topics of one pass, by the column that stands for each.
+_Batch = Mapping[str, _Topic]
+
+
 def topic_ranks(
     edges: DataFrame, topic_pages: DataFrame, iterations: int = WIKI_ITERATIONS
 ) -> DataFrame:
     """Topic-sensitive PageRank: the ``score`` of each page that a ``topic``'s rank reaches.
 
-    A topic's rank starts evenly on its own pages and resets only to them. Topics are ranked
-    several to a pass, so their names are fetched a batch at a time.
+    A topic's rank starts evenly on its own pages and resets only to them.
     """
     require_iterations(iterations)
     with lay_out(edges) as links:
-        seeds = checkpoint(_seeds(links, topic_pages))
-        sizes = seeds.groupBy("topic").count().toLocalIterator()
-        passes = [
-            _rank_topics(links, seeds, dict(batch), iterations)
-            for batch in batched(sizes, SCORES_PER_PASS)
-        ]
-    if not passes:
-        return edges.sparkSession.createDataFrame([], "topic string, id string, score double")
-    return reduce(DataFrame.union, passes)
+        seeds = _seeds(links, topic_pages)
+        passes = [_rank_batch(links, seeds, batch, iterations) for batch in _batches(seeds)]
+    score = F.col("value").cast("double").alias("score")
+    return _combined(edges.sparkSession, passes).select("topic", "id", score)
 
 
 def click_depths(edges: DataFrame, topic_pages: DataFrame) -> DataFrame:
-    """The fewest clicks from a topic's pages to each page, and the ``nearest`` of those pages.
+    """The ``depth`` in clicks of each page that a topic's pages lead to, and the ``nearest`` one.
 
-    The search carries numbers in place of topics and titles. Titles are numbered in order, so the
-    smallest number breaks ties as the smallest title would.
+    Both travel as one number, ``depth * pages + index``, with the topic's pages indexed in order.
+    The smallest such number is the shortest way and, among equals, that from the smallest title.
     """
+    passes = []
     with lay_out(edges, distinct=True) as links:
-        seeds = with_ascending_numbers(checkpoint(_seeds(links, topic_pages)), ["id", "topic"])
-        origins = seeds.groupBy("topic").agg(F.min("number").alias("origin"))
-        starts = look_up(seeds, origins, ["topic"]).withColumnRenamed("number", "value")
-        visited = breadth_first(links, starts, F.min).visited
-    names = seeds.withColumnsRenamed({"number": "value", "id": "nearest"})
-    return look_up(visited, names, ["value"]).select("topic", "id", "depth", "nearest")
+        seeds = with_positions(_seeds(links, topic_pages), ["topic"], ["id"])
+        seeds = checkpoint(seeds.select("topic", "id", (F.col("position") - 1).alias("index")))
+        for batch in _batches(seeds):
+            starts = _as_columns(seeds, batch, dict.fromkeys(batch, F.col("index")))
+            one_click_on = {name: F.col(name) + topic.pages for name, topic in batch.items()}
+            passes.append(_as_rows(spread_minimum(links, starts, one_click_on), batch))
+    ways = _combined(edges.sparkSession, passes).selectExpr(
+        "topic", "id", "int(value div pages) AS depth", "value % pages AS index"
+    )
+    named = look_up(ways, seeds.withColumnRenamed("id", "nearest"), ["topic", "index"])
+    return named.select("topic", "id", "depth", "nearest")
 
 
 def _seeds(links: Links, topic_pages: DataFrame) -> DataFrame:
     """Each ``topic`` with the ``id`` of those of its pages that are in the graph."""
     picked = topic_pages.select("topic", F.lower("title").alias("id")).dropna().distinct()
-    return picked.join(links.pages().select("id").hint("merge"), "id")
+    return checkpoint(picked.join(links.pages().select("id").hint("merge"), "id"))
 
 
-def _rank_topics(
-    links: Links, seeds: DataFrame, sizes: Mapping[str, int], iterations: int
-) -> DataFrame:
-    columns = {topic: f"score_{n}" for n, topic in enumerate(sizes)}
-    scores = [Score(name) for name in columns.values()]
-    shares = [
-        F.max(F.when(F.col("topic") == topic, 1 / sizes[topic])).alias(name)
-        for topic, name in columns.items()
-    ]
-    base = checkpoint(seeds.where(F.col("topic").isin(*sizes)).groupBy("id").agg(*shares))
+def _batches(seeds: DataFrame) -> Iterator[_Batch]:
+    """The topics, as many at a time as share one pass over the links. Each is a column there."""
+    topics = (_Topic(*row) for row in seeds.groupBy("topic").count().toLocalIterator(True))
+    for batch in batched(topics, SCORES_PER_PASS):
+        yield {f"topic_{n}": topic for n, topic in enumerate(batch)}
+
+
+def _as_columns(seeds: DataFrame, batch: _Batch, values: Mapping[str, Column | float]) -> DataFrame:
+    topic = F.col("topic")
+    columns = [F.max(F.when(topic == t.name, values[n])).alias(n) for n, t in batch.items()]
+    return seeds.where(topic.isin([t.name for t in batch.values()])).groupBy("id").agg(*columns)
+
+
+def _as_rows(pages: DataFrame, batch: _Batch) -> DataFrame:
+    rows = stack({"topic": t.name, "pages": t.pages, "value": F.col(n)} for n, t in batch.items())
+    return pages.select("id", rows).dropna(subset="value")
+
+
+def _combined(spark: SparkSession, passes: list[DataFrame]) -> DataFrame:
+    if not passes:
+        return spark.createDataFrame([], "id string, topic string, pages int, value bigint")
+    return reduce(DataFrame.union, passes)
+
 
-    def scaled(frame: DataFrame, factor: float) -> DataFrame:
-        return frame.select("id", *[(factor * F.col(s.name)).alias(s.name) for s in scores])
+def _rank_batch(links: Links, seeds: DataFrame, batch: _Batch, iterations: int) -> DataFrame:
+    ranking = Ranking(links, [Score(name) for name in batch])
+    base = checkpoint(_as_columns(seeds, batch, {n: 1 / topic.pages for n, topic in batch.items()}))
+    resets = base.select("id", *[(RESET * F.col(name)).alias(name) for name in batch])
+    damped = [(DAMPING * F.col(name)).alias(name) for name in batch]
 
     def step(ranks: DataFrame) -> DataFrame:
-        passed = scaled(contributions(links, ranks, scores), DAMPING)
-        return sum_contributions(passed.union(scaled(base, RESET)), scores)
+        passed = ranking.contributions(ranks).select("id", *damped)
+        return ranking.sum_contributions(passed.union(resets))
 
-    rows = stack({"topic": topic, "score": F.col(name)} for topic, name in columns.items())
-    reached = repeat(step, base, iterations).select("id", rows).where(F.col("score") > 0)
-    return reached.select("topic", "id", "score")
+    return _as_rows(repeat(step, base, iterations), batch)

@@ -4,12 +4,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from itertools import batched, count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 STEPS_PER_CHECKPOINT = 5
+STEPS_PER_TEST = 3
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +62,26 @@ def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int)
     return checkpoint(state)
 
 
+def repeat_while(
+    step: Callable[[DataFrame], DataFrame],
+    state: DataFrame,
+    is_active: Column,
+    at_most: int | None = None,
+) -> tuple[DataFrame, bool]:
+    """Apply ``step`` until no row ``is_active``, or ``at_most`` times; tells if it came to rest.
+
+    A few steps run as one job between two tests, so a step must leave a resting state as it is.
+    """
+    steps = count() if at_most is None else range(at_most)
+    for job in batched(steps, STEPS_PER_TEST):
+        for _ in job:
+            state = step(state)
+        state, totals = checkpoint_with_totals(state, active=F.count_if(is_active))
+        if totals["active"] == 0:
+            return state, True
+    return state, False
+
+
 def as_scratch_table(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 

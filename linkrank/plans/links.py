@@ -9,7 +9,7 @@ A source with too many edges for one task is split into blocks in different part
 therefore longer than half a partition, whose rows ``spark.linkrank.maxPartitionRows`` limits.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,6 +23,7 @@ from linkrank.plans.settings import fixed_partitioning
 from linkrank.plans.skew import KeyProfile, profile_keys
 
 WEIGHT = "weight"
+IS_OWN = "is_own"
 
 
 def total_of(weight: str) -> str:
@@ -48,40 +49,71 @@ class Links:
 
     def pages(self) -> DataFrame:
         """The ``id`` of every page at either end of an edge, and whether it ``has_links``."""
-        sources = self.blocks.select(F.col("src").alias("id"), F.lit(True).alias("has_links"))
-        targets = self.edges().select("dst", F.lit(False))
-        return sources.union(targets).groupBy("id").agg(F.max("has_links").alias("has_links"))
-
-    def edges(self) -> DataFrame:
-        """One row for each stored edge: ``src``, ``dst``, its weights and their source's totals."""
-        return self.blocks.select(*self._edge_columns)
+        targets = F.col("targets.dst" if self.weights else "targets")
+        ends = self.blocks.select(F.posexplode(F.array_prepend(targets, F.col("src"))))
+        return ends.groupBy(F.col("col").alias("id")).agg((F.min("pos") == 0).alias("has_links"))
 
     def join(self, values: DataFrame) -> DataFrame:
-        """The :meth:`edges` that leave an ``id`` of ``values``, with that row's other columns.
+        """The edges that leave an ``id`` of ``values``, with that row's other columns.
 
-        The hash table is built on the blocks, the side whose size in a partition is bounded.
+        An edge has ``src``, ``dst``, its weights and their totals. The hash table is built on the
+        blocks, the side whose size in a partition is bounded.
         """
-        carried = [name for name in values.columns if name != "id"]
-        by_source = self.profile.replicate(values.withColumnRenamed("id", "src"))
-        joined = self._hashed_blocks.join(by_source, self.profile.salted_keys)
-        return joined.select(*self._edge_columns, *carried)
+        joined = self._beside_blocks(values, "inner")
+        return joined.select(*self._edge_columns, *_beyond_id(values))
+
+    def sender(self, is_sending: Column) -> Callable[[DataFrame], DataFrame]:
+        """Like :meth:`join`, for loops in which a page also needs its own earlier values.
+
+        The returned function addresses each row to its own ``id``, marked ``is_own``, and if it
+        meets ``is_sending``, to the ``id`` of each target as well. It reads the values once, so
+        steps can be chained without the plan doubling. A hub gets its own row several times.
+        """
+        targets = F.coalesce(F.when(is_sending, F.col("targets")), F.array())
+        edges = self._unfold(F.array_prepend(targets, None))
+        address = [F.coalesce("dst", "src").alias("id"), F.col("dst").isNull().alias(IS_OWN)]
+        described = [*address, *map(F.col, self.weights), *self._totals]
+
+        def send(values: DataFrame) -> DataFrame:
+            unfolded = self._beside_blocks(values, "right").select("*", edges)
+            return unfolded.select(*described, *_beyond_id(values))
+
+        return send
 
     def weight(self, name: str = WEIGHT) -> Column:
-        """The weight of a row of :meth:`edges` or :meth:`join`."""
+        """The weight of an edge that has been joined."""
         return F.col(name) if self.weights else F.lit(1)
 
     def share(self, name: str = WEIGHT) -> Column:
-        """The part of its source's total weight that such a row carries."""
+        """The part of its source's total weight that such an edge carries."""
         return self.weight(name) / F.col(total_of(name))
 
+    def _beside_blocks(self, values: DataFrame, how: str) -> DataFrame:
+        by_source = self.profile.replicate(values.withColumnRenamed("id", "src"))
+        return self._hashed_blocks.join(by_source, self.profile.salted_keys, how)
+
+    def _unfold(self, targets: Column) -> Column:
+        return F.inline(targets) if self.weights else F.explode(targets).alias("dst")
+
     @cached_property
     def _hashed_blocks(self) -> DataFrame:
         return self.blocks.hint("shuffle_hash")
 
     @cached_property
     def _edge_columns(self) -> list[Column]:
-        targets = F.inline("targets") if self.weights else F.explode("targets").alias("dst")
-        return [F.col("src"), targets, *[F.col(total_of(w)) for w in self.weights or [WEIGHT]]]
+        return [F.col("src"), self._unfold(F.col("targets")), *self._totals]
+
+    @cached_property
+    def _totals(self) -> list[Column]:
+        totals = [total_of(name) for name in self.weights or [WEIGHT]]
+        if self.profile.hot is None:
+            return [F.col(total) for total in totals]
+        return [F.coalesce(_of_hub(total), total).alias(total) for total in totals]
+
+
+def own(name: str) -> Column:
+    """An aggregate over what :meth:`Links.sender` delivers: the page's own value of a column."""
+    return F.max(F.when(F.col(IS_OWN), F.col(name)))
 
 
 @contextmanager
@@ -108,7 +140,7 @@ def lay_out(
             weights = weights or [WEIGHT]
         blocks = _group_into_blocks(edges, profile, weights, distinct)
         with _kept(blocks, storage_level) as kept:
-            yield Links(_with_whole_totals(kept, profile, weights), profile, weights)
+            yield Links(kept, _noting_hub_totals(profile, kept, weights), weights)
 
 
 def _merge_copies(edges: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -141,15 +173,20 @@ def _kept(blocks: DataFrame, storage_level: StorageLevel | None) -> Iterator[Dat
         blocks.unpersist()
 
 
-def _with_whole_totals(blocks: DataFrame, profile: KeyProfile, weights: Sequence[str]) -> DataFrame:
-    """Give each block of a split source the totals of the whole source."""
+def _noting_hub_totals(
+    profile: KeyProfile, blocks: DataFrame, weights: Sequence[str]
+) -> KeyProfile:
+    """A block of a split source knows only its part of the totals; the profile gets the whole."""
     if profile.hot is None:
-        return blocks
-    whole = {total_of(name): f"_whole_{name}" for name in weights or [WEIGHT]}
-    sums = [F.sum(part).alias(name) for part, name in whole.items()]
-    hubs = checkpoint(profile.hot_rows(blocks).groupBy("src").agg(*sums))
-    return (
-        blocks.join(F.broadcast(hubs), "src", "left")
-        .withColumns({part: F.coalesce(name, part) for part, name in whole.items()})
-        .drop(*whole.values())
-    )
+        return profile
+    totals = [total_of(name) for name in weights or [WEIGHT]]
+    sums = [F.sum(total).alias(_of_hub(total)) for total in totals]
+    return profile.noting(profile.hot_rows(blocks).groupBy("src").agg(*sums))
+
+
+def _of_hub(total: str) -> str:
+    return f"_hub_{total}"
+
+
+def _beyond_id(values: DataFrame) -> list[str]:
+    return [name for name in values.columns if name != "id"]

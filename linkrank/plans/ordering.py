@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.plans.checkpoints import checkpoint
+from linkrank.plans.checkpoints import checkpoint, checkpoint_with_totals
+from linkrank.plans.settings import partitions_for
 from linkrank.plans.skew import profile_keys
 
 Order = Sequence[Column | str]
@@ -44,12 +45,15 @@ def with_running_total(
     ``frame`` is read more than once.
     """
     if not keys:
-        return _total_across_ranges(frame, keys, order, amount)
+        frame, totals = checkpoint_with_totals(frame, rows=F.count("*"))
+        ranges = partitions_for(frame.sparkSession, totals["rows"])
+        return _total_across_ranges(frame, keys, order, amount, ranges)
     profile = profile_keys(frame, keys)
     if profile.hot is None:
         return _total_in_window(frame, keys, order, amount)
     ordinary = _total_in_window(profile.other_rows(frame), keys, order, amount)
-    return ordinary.unionByName(_total_across_ranges(profile.hot_rows(frame), keys, order, amount))
+    hot = _total_across_ranges(profile.hot_rows(frame), keys, order, amount, profile.partitions)
+    return ordinary.unionByName(hot)
 
 
 def _total_in_window(
@@ -64,7 +68,7 @@ def _total_in_window(
 
 
 def _total_across_ranges(
-    frame: DataFrame, keys: Sequence[str], order: Order, amount: Column
+    frame: DataFrame, keys: Sequence[str], order: Order, amount: Column, ranges: int
 ) -> DataFrame:
     """Total each sorted range by itself, then add what the ranges before it hold.
 
@@ -72,14 +76,15 @@ def _total_across_ranges(
     broadcast.
     """
     pieces = [*keys, _RANGE]
-    ranged = frame.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-    ranged = checkpoint(ranged)
+    ranged = frame.repartitionByRange(ranges, *keys, *order)
+    ranged = checkpoint(ranged.withColumn(_RANGE, F.spark_partition_id()))
     subtotal = F.col("_subtotal")
     subtotals = ranged.groupBy(*pieces).agg(F.sum(amount).alias("_subtotal"))
     offsets = _total_in_window(subtotals, keys, [_RANGE], subtotal).select(
         *pieces, (F.col("running_total") - subtotal).alias("_before"), "group_total"
     )
-    within = _total_in_window(ranged, pieces, order, amount).drop("group_total")
+    one_range_each = ranged.repartitionById(ranges, _RANGE)
+    within = _total_in_window(one_range_each, pieces, order, amount).drop("group_total")
     running_total = (F.col("_before") + F.col("running_total")).alias("running_total")
     return within.join(F.broadcast(offsets), pieces).select(
         *frame.columns, running_total, "group_total"

@@ -70,7 +70,8 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextM
     One iteration's aggregate is then already placed for the next one's join. Adaptive execution
     pauses meanwhile: it would forget that placement at each checkpoint, and sizes and hot keys
     have been measured up front. Without stage numbers in their names, the generated classes are
-    the same in all iterations and are compiled only once.
+    the same in all iterations and are compiled only once. The aggregate's first-level map is meant
+    for few keys and only slows down one key for each page.
     """
     return overridden(
         spark,
@@ -78,5 +79,6 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextM
             "spark.sql.shuffle.partitions": partitions,
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
         },
     )

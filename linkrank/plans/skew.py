@@ -1,7 +1,7 @@
 """Joins that stay balanced when one page holds a large share of all rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -48,6 +48,10 @@ class KeyProfile:
             return frame
         return self._with_slice(frame, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
 
+    def noting(self, notes: DataFrame) -> "KeyProfile":
+        """A profile that, in salting a hot key's rows, also adds that key's row of ``notes``."""
+        return replace(self, hot=checkpoint(notes.join(F.broadcast(self.hot), self.keys)))
+
     def hot_rows(self, frame: DataFrame) -> DataFrame:
         """The rows with a hot key, given that there is such a key."""
         return frame.join(F.broadcast(self.hot), self.keys, "left_semi")
@@ -58,7 +62,8 @@ class KeyProfile:
 
     def _with_slice(self, frame: DataFrame, chosen: Column) -> DataFrame:
         marked = frame.join(F.broadcast(self.hot), self.keys, "left")
-        return marked.select(*frame.columns, chosen.alias(SLICE))
+        noted = [name for name in self.hot.columns if name not in (*self.keys, _SLICES)]
+        return marked.select(*frame.columns, *noted, chosen.alias(SLICE))
 
     @staticmethod
     def _slice_count() -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.jobs.ranking import rank_edge_list
-from linkrank.operators import cleaning, degrees, pagerank
+from linkrank.operators import cleaning, degrees
 from linkrank.operators.edges import count_pairs, page_ids
+from linkrank.operators.pagerank import Ranking
 from linkrank.plans import layout
 from linkrank.plans.checkpoints import checkpoint, scratch_path
 from linkrank.plans.links import Links, lay_out
@@ -52,7 +53,7 @@ LOWERCASE_LINES_SQL = f"SELECT line_id, {sql.lower('line')} AS line FROM wiki_li
 
 def filter_two_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wiki dump's lines that have exactly two fields."""
-    return cleaning.keep_two_fields(_dump(spark, sf_dir))
+    return cleaning.keep_two_fields(cleaning.split_lines(_dump(spark, sf_dir))).drop("fields")
 
 
 TWO_FIELD_LINES_SQL = f"""
@@ -62,7 +63,7 @@ SELECT line_id, line FROM wiki_link_lines WHERE len({sql.fields("line")}) = 2"""
 def parse_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first two fields of the second crawl's lines, where they have two."""
     lines = read_table(spark, sf_dir, "web_recrawl_lines")
-    return cleaning.parse_edges(cleaning.drop_comments(lines))
+    return cleaning.parse_edges(cleaning.split_lines(cleaning.drop_comments(lines)))
 
 
 RECRAWL_EDGES_SQL = sql.statement("SELECT line_id, src, dst FROM recrawl", sql.RECRAWL)
@@ -98,8 +99,7 @@ OUT_DEGREES_SQL = sql.statement("SELECT src, count(*) AS out_degree FROM web GRO
 
 def init_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The crawl's ranks before the first iteration."""
-    with lay_out(web_graph(spark, sf_dir)) as links:
-        return pagerank.initial_ranks(links)
+    return _crawl_ranking(spark, sf_dir).initial_ranks()
 
 
 STARTING_RANKS_SQL = sql.statement("SELECT * FROM ranks", sql.WEB, sql.ranking("web", 0))
@@ -130,8 +130,8 @@ LINKS_WITH_RANKS_SQL = sql.statement(
 
 def contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each source of the crawl passes to each of its targets in the first iteration."""
-    with lay_out(web_graph(spark, sf_dir)) as links:
-        passed = pagerank.contributions(links, pagerank.initial_ranks(links))
+    ranking = _crawl_ranking(spark, sf_dir)
+    passed = ranking.contributions(ranking.initial_ranks())
     return passed.groupBy("src", "id").agg(F.sum("rank").alias("contribution"))
 
 
@@ -144,7 +144,9 @@ CONTRIBUTIONS_SQL = sql.statement(
 
 def sum_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each page of the crawl receives in the first iteration."""
-    return _first_receipts(web_graph(spark, sf_dir)).withColumnRenamed("rank", "received")
+    ranking = _crawl_ranking(spark, sf_dir)
+    passed = ranking.contributions(ranking.initial_ranks())
+    return ranking.sum_contributions(passed).withColumnRenamed("rank", "received")
 
 
 RECEIVED_RANK_SQL = sql.statement(
@@ -156,7 +158,8 @@ RECEIVED_RANK_SQL = sql.statement(
 
 def damped_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The crawl's ranks after the first iteration."""
-    return pagerank.damp(_first_receipts(web_graph(spark, sf_dir)))
+    ranking = _crawl_ranking(spark, sf_dir)
+    return ranking.iterate(ranking.initial_ranks())
 
 
 FIRST_RANKS_SQL = sql.statement("SELECT * FROM ranks", sql.WEB, sql.ranking("web", 1))
@@ -186,7 +189,7 @@ WIKI_PAIRS_SQL = sql.statement(
 def cached_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The crawl's links as the iterations read them from the cache, which is then released."""
     with lay_out(web_graph(spark, sf_dir), storage_level=StorageLevel.MEMORY_AND_DISK) as links:
-        return _counted(links, links.edges())
+        return _counted(links, links.join(links.sources()))
 
 
 COUNTED_LINKS_SQL = sql.statement(
@@ -210,15 +213,16 @@ def _dump(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "wiki_link_lines").select("line_id", "line")
 
 
-def _first_receipts(edges: DataFrame) -> DataFrame:
-    with lay_out(edges) as links:
-        passed = pagerank.contributions(links, pagerank.initial_ranks(links))
-    return pagerank.sum_contributions(passed)
+def _crawl_ranking(spark: SparkSession, sf_dir: str) -> Ranking:
+    """Checkpointed links stay readable after their block, which is enough for a single step."""
+    with lay_out(web_graph(spark, sf_dir)) as links:
+        return Ranking(links)
 
 
 def _links_with_ranks(edges: DataFrame, num_partitions: int | None) -> DataFrame:
     with lay_out(edges, num_partitions=num_partitions) as links:
-        ranks = pagerank.next_ranks(links, pagerank.initial_ranks(links))
+        ranking = Ranking(links)
+        ranks = ranking.iterate(ranking.initial_ranks())
         return _counted(links, links.join(ranks), "rank")
 
 

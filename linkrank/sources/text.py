@@ -38,7 +38,10 @@ def write_ranks(ranks: DataFrame, folder: str, buckets: int | None = None) -> No
 
 def read_ranks(spark: SparkSession, folder: str, bucketed: bool = False) -> DataFrame:
     """The ranks that :func:`write_ranks` wrote, with the ``bucket`` that their path names."""
-    path_columns = [BUCKET] if bucketed else []
-    schema = ", ".join(["value string", *[f"{name} int" for name in path_columns]])
-    lines = spark.read.schema(schema).text(folder)
-    return lines.select(*parse_rank_line(F.col("value")), *path_columns)
+    lines = spark.read.text(folder)
+    columns = list(parse_rank_line(F.col("value")))
+    if bucketed:
+        # Without any ranks there are no subfolders, and so no such column.
+        bucket = F.col(BUCKET) if BUCKET in lines.columns else F.lit(None)
+        columns.append(bucket.cast("int").alias(BUCKET))
+    return lines.select(columns)

@@ -88,7 +88,7 @@ def assert_matches_sql(result: DataFrame, statement: str, dataset: str) -> None:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.read_parquet(f"{dataset}/{name}.parquet").create_view(name)
-        expected = database.execute(statement).to_arrow_table()
+        expected = database.sql(statement).to_arrow_table()
     assert result.columns == expected.column_names
     assert_same_rows(rows(result), rows(expected))
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from linkrank.operators import centrality, embeddings, personalized, recommendations, spam
+from linkrank.operators.betweenness import betweenness
 from linkrank.queries import profiles, reports, scores
 from linkrank.sources.tables import SCHEMAS
 from tests import brute_force
@@ -53,7 +54,7 @@ def test_harmonic_centrality_around_a_hub_is_close(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_betweenness_is_exact_when_every_source_is_drawn(spark):
-    found = keyed(centrality.betweenness(edge_frame(spark, GRAPH), samples=1000))
+    found = keyed(betweenness(edge_frame(spark, GRAPH), samples=1000))
     assert found == pytest.approx(brute_force.betweenness(GRAPH))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from linkrank.operators.pagerank import initial_ranks, next_ranks
+from linkrank.operators.pagerank import Ranking
 from linkrank.plans import settings
 from linkrank.plans.checkpoints import CHECKPOINT_DIR, scratch_path, shared_folder
 from linkrank.plans.layout import partition_by_key
@@ -65,8 +65,8 @@ def test_settings_and_cache_are_restored_after_a_failure(spark):
     before = spark.conf.getAll, cached_tables(spark)
     with pytest.raises(ZeroDivisionError):
         with lay_out(edge_frame(spark, "ab ba"), storage_level=StorageLevel.DISK_ONLY) as links:
-            assert links.edges().count() == 2
-            assert "InMemoryTableScan" in physical_plan(links.edges())
+            assert links.sources().count() == 2
+            assert "InMemoryTableScan" in physical_plan(links.sources())
             raise ZeroDivisionError
     assert (spark.conf.getAll, cached_tables(spark)) == before
 
@@ -74,7 +74,8 @@ def test_settings_and_cache_are_restored_after_a_failure(spark):
 @pytest.mark.parametrize("num_partitions", [2, 30])
 def test_an_iteration_shuffles_only_partial_sums(spark, num_partitions):
     with lay_out(edge_frame(spark, LOPSIDED), num_partitions=num_partitions) as links:
-        plan = physical_plan(next_ranks(links, next_ranks(links, initial_ranks(links))))
+        ranking = Ranking(links)
+        plan = physical_plan(ranking.iterate(ranking.iterate(ranking.initial_ranks())))
     steps = plan.splitlines()
     shuffles = [n for n, step in enumerate(steps) if "Exchange" in step]
     assert len(shuffles) == 2
@@ -95,10 +96,11 @@ class TestHotKeys:
         edges = edge_frame(spark, LOPSIDED + [(HUB, "copy")] * 300)
         with lay_out(edges, distinct=distinct) as links:
             blocks = links.blocks.where(F.col("src") == HUB)
-            found = rows(blocks.select(F.size("targets"), "out_weight", F.spark_partition_id()))
-        lengths, degrees, partitions = zip(*found)
+            found = rows(blocks.select(F.size("targets"), F.spark_partition_id()))
+            degrees = rows(links.join(frame(spark, [(HUB,)], "id string")).select("out_weight"))
+        lengths, partitions = zip(*found)
         assert sum(lengths) == 201 and max(lengths) < 20
-        assert set(degrees) == {out_degree}
+        assert degrees == [(out_degree,)] * 201
         assert len(set(partitions)) == 9
 
     def test_partitioning_keeps_ordinary_keys_together_and_splits_the_hub(self, spark):

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -81,14 +82,11 @@ class TestAroundAHub:
 
 
 def test_a_long_path_is_one_weak_component_in_few_steps(spark, monkeypatch):
-    steps = []
-    original = components.checkpoint_with_totals
-    monkeypatch.setattr(
-        components, "checkpoint_with_totals", lambda *a, **k: steps.append(1) or original(*a, **k)
-    )
+    shortcuts = Mock(wraps=components._take_shortcuts)
+    monkeypatch.setattr(components, "_take_shortcuts", shortcuts)
     found = components.weak_components(edge_frame(spark, chain(3000)))
     assert set(rows(found.drop("id"))) == {("p0000", 3001)}
-    assert len(steps) < 40
+    assert shortcuts.call_count < 15
 
 
 def test_a_long_ring_is_one_strong_component(spark):
