@@ -1,6 +1,6 @@
 """Ready-made analyses of a link dataset.
 
-Every public function here takes a session and ``sf_dir``, the folder that holds the tables
+Every query is a function that takes a session and ``sf_dir``, the folder that holds the tables
 described in :mod:`linkrank.sources.tables`, and returns a DataFrame. Where SQL can state a result,
 a DuckDB statement stands beside the function, and the tests compare the two.
 """

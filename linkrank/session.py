@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -11,7 +10,7 @@ _DEFAULTS = {
     # Lets Spark delete an iteration's checkpoint as soon as nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "5min",
-    # Recording the call site of every expression doubles the time it takes to build a plan.
+    # Recording the call site of every expression slows down building each iteration's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs reuse more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -20,5 +19,4 @@ _DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and ``spark.checkpoint.dir`` normally come from the cluster."""
-    conf = SparkConf().setAll(list({**_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

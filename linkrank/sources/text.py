@@ -23,16 +23,20 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder)
 
 
+def rank_lines(ranks: DataFrame) -> DataFrame:
+    """Replace ``id`` and ``rank`` by the ``line`` that states them."""
+    return ranks.withColumn("line", format_rank_line(F.col("id"), F.col("rank"))).drop("id", "rank")
+
+
 def write_ranks(ranks: DataFrame, folder: str, buckets: int | None = None) -> None:
     """Write one unescaped ``(id,rank)`` line for each page to a new folder.
 
     With ``buckets``, each line goes to the subfolder ``bucket=N`` for its id.
     """
-    line = format_rank_line(F.col("id"), F.col("rank")).alias("line")
     if buckets is None:
-        write_lines(ranks.select(line), folder)
+        write_lines(rank_lines(ranks), folder)
     else:
-        lines = with_bucket(ranks, "id", buckets).select(line, BUCKET)
+        lines = rank_lines(with_bucket(ranks, "id", buckets)).select("line", BUCKET)
         gather_buckets(lines).write.partitionBy(BUCKET).text(folder)
 
 

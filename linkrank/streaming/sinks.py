@@ -16,6 +16,17 @@ from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.settings import overridden
 from linkrank.sources.versioned import VersionedTable
 
+# For stateful jobs, unless the session says otherwise.
+_STATE_DEFAULTS = {
+    # The state grows with the graph, so it is kept off the heap and saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # In update mode a batch without input emits nothing; the next real one evicts old state.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 class AppendSink:
     """A Parquet table that a stream's rows are appended to."""
@@ -37,16 +48,16 @@ class AppendSink:
 class UpsertSink:
     """A keyed table that holds the latest result of a streaming aggregate."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         self._folder = folder
-        self._table = VersionedTable(spark, f"{folder}/table", None, keys)
+        self._table = VersionedTable(spark, f"{folder}/table", schema, keys)
 
     def start(self, aggregate: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Store the rows that each batch changes. A batch that Spark repeats is stored once."""
         writer = aggregate.writeStream.outputMode("update").foreachBatch(self._store)
-        # In update mode a batch without input emits nothing; the next real one evicts old state.
-        no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with overridden(aggregate.sparkSession, no_idle_batches):
+        spark = aggregate.sparkSession
+        unset = {n: value for n, value in _STATE_DEFAULTS.items() if not spark.conf.get(n, None)}
+        with overridden(spark, unset):
             return _start(writer, self._folder, interval)
 
     def read(self) -> DataFrame:

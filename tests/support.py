@@ -101,6 +101,16 @@ def cached_tables(spark: SparkSession) -> int:
     return spark.sparkContext._jsc.getPersistentRDDs().size()
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does when executors die."""
+    context = spark.sparkContext._jsc
+    services = context.sc().env()
+    blocks = services.blockManager()
+    services.mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
+    for table in context.getPersistentRDDs():
+        blocks.master().removeRdd(table, True)
+
+
 def skewed_graph(seed: int = 0, pages: int = 80) -> list[tuple[str, str]]:
     """A random graph in which one page sends and receives about a third of all edges each.
 

@@ -7,9 +7,20 @@ from linkrank.operators import convergence, rank_reports, rank_variants, topics
 from linkrank.operators.adjacency import link_shares
 from linkrank.operators.changes import usable_changes
 from linkrank.operators.pagerank import SCORES_PER_PASS, pagerank
+from linkrank.plans import checkpoints
 from linkrank.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import HUB, assert_same_rows, edge_frame, frame, keyed, rows, skewed_graph, utc
+from tests.support import (
+    HUB,
+    assert_same_rows,
+    edge_frame,
+    frame,
+    keyed,
+    lose_executor_data,
+    rows,
+    skewed_graph,
+    utc,
+)
 
 GRAPH = skewed_graph()
 
@@ -47,6 +58,21 @@ def test_layout_never_changes_the_ranks(spark, options):
     assert keyed(ranks) == close(brute_force.pagerank(GRAPH, 6))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("storage_level", [None, StorageLevel.MEMORY_ONLY])
+def test_ranking_survives_losing_all_that_executors_hold(spark, monkeypatch, storage_level):
+    checkpoint = checkpoints.checkpoint
+
+    def checkpoint_and_lose(state):
+        saved = checkpoint(state)
+        lose_executor_data(spark)
+        return saved
+
+    monkeypatch.setattr(checkpoints, "checkpoint", checkpoint_and_lose)
+    ranks = pagerank(edge_frame(spark, GRAPH), 7, storage_level=storage_level)
+    assert keyed(ranks) == close(brute_force.pagerank(GRAPH, 7))
+
+
 def test_doubling_every_edge_changes_nothing(spark):
     ranks = pagerank(edge_frame(spark, GRAPH + GRAPH[::-1]), 3, start=2.0, reset=0.3, damping=0.6)
     assert keyed(ranks) == close(brute_force.pagerank(GRAPH, 3, 2.0, 0.3, 0.6))

@@ -15,6 +15,7 @@ from linkrank.queries import (
     tables,
     variants,
 )
+from linkrank.queries.catalog import all_queries
 from linkrank.sources.tables import SCHEMAS
 from tests.support import arrow_table, assert_matches_sql, cached_tables, rows
 
@@ -134,6 +135,10 @@ def empty_dataset(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def test_every_query_is_covered():
+    assert set(all_queries().values()) <= {*STATEMENTS, *ESTIMATES}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
 def test_query_matches_its_sql_and_leaves_the_session_as_it_was(spark, small_dataset, query):
     before = spark.conf.getAll, cached_tables(spark)

@@ -1,20 +1,20 @@
 import uuid
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from linkrank.operators.cleaning import edge_list_edges, wiki_edges
-from linkrank.operators.degrees import degrees
 from linkrank.plans.settings import overridden
 from linkrank.sources import files
 from linkrank.sources.tables import SCHEMAS
-from linkrank.streaming import aggregates
-from linkrank.streaming.feeds import read_feed, split_in_order
-from linkrank.streaming.sinks import AppendSink, RankSink, UpsertSink
-from tests.support import arrow_table, keyed, rows, utc
+from linkrank.streaming import aggregates, jobs
+from linkrank.streaming.feeds import split_in_order
+from linkrank.streaming.sinks import RankSink
+from tests.support import arrow_table, edge_frame, keyed, rows, utc
 
 NOON = utc("2025-03-03 12:00")
 
@@ -27,16 +27,18 @@ def change(number, kind="add", src="a", dst="b", minute=0, delay_hours=0.0) -> t
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Put each batch of rows into the feed as a file, then run a job until it has caught up."""
-    feed = tmp_path / "feed"
+    """Put each batch into the feed as a file, let a job catch up and stop, and read its table."""
+    feed, folder = tmp_path / "feed", str(tmp_path / "job")
     feed.mkdir()
 
-    def run(table: str, start, *batches) -> None:
+    def run(job: jobs.StreamJob, *batches):
         for batch in batches:
-            pq.write_table(arrow_table(batch, SCHEMAS[table]), feed / f"{uuid.uuid4()}.parquet")
+            table = arrow_table(batch, SCHEMAS[job.source])
+            pq.write_table(table, feed / f"{uuid.uuid4()}.parquet")
         with overridden(spark, {"spark.sql.shuffle.partitions": 2}):
-            query = start(read_feed(spark, str(feed), SCHEMAS[table], files_per_batch=1))
+            query = job.start(spark, str(feed), folder, files_per_batch=1)
         query.awaitTermination()
+        return job.read(spark, folder)
 
     return run
 
@@ -47,21 +49,17 @@ def test_batches_hold_every_row_once_and_in_order(spark):
     assert all(batches) and sum(batches, []) == sorted(rows(numbers))
 
 
-def test_edges_are_appended_once_across_restarts(spark, deliver, tmp_path):
-    sink = AppendSink(spark, str(tmp_path / "edges"))
-    for batches in ([[(1, "s", "A\tB")], [(2, "s", "a\tFile:x")]], [], [[(3, "t", "a\tb")]]):
-        deliver("wiki_link_lines", lambda lines: sink.start(wiki_edges(lines)), *batches)
-    assert sorted(rows(sink.read())) == [(1, "s", "a", "b"), (3, "t", "a", "b")]
+def test_edges_are_appended_once_across_restarts(deliver):
+    deliver(jobs.WIKI_EDGES, [(1, "s", "A\tB")], [(2, "s", "a\tFile:x")])
+    deliver(jobs.WIKI_EDGES)
+    edges = deliver(jobs.WIKI_EDGES, [(3, "t", "a\tb")])
+    assert sorted(rows(edges)) == [(1, "s", "a", "b"), (3, "t", "a", "b")]
 
 
 @pytest.mark.parametrize("was_stored", [False, True])
-def test_a_batch_that_crashed_is_counted_once(spark, deliver, tmp_path, monkeypatch, was_stored):
-    sink = UpsertSink(spark, str(tmp_path / "degrees"), ["id"])
+def test_a_batch_that_crashed_is_counted_once(deliver, monkeypatch, was_stored):
     create_marker = files.create_marker
 
-    def start(lines):
-        return sink.start(degrees(edge_list_edges(lines)))
-
     def crash(*arguments):
         if was_stored:
             create_marker(*arguments)
@@ -69,46 +67,41 @@ def test_a_batch_that_crashed_is_counted_once(spark, deliver, tmp_path, monkeypa
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="crash"):
         patched.setattr(files, "create_marker", crash)
-        deliver("web_recrawl_lines", start, [(1, "a\tb"), (2, "cut off"), (3, "a\ta")])
-    deliver("web_recrawl_lines", start, [(4, "a\tc\t0.5")])
-    assert sorted(rows(sink.read())) == [("a", 3, 1), ("b", 0, 1), ("c", 0, 1)]
+        deliver(jobs.PAGE_DEGREES, [(1, "a\tb"), (2, "cut off"), (3, "a\ta")])
+    degrees = deliver(jobs.PAGE_DEGREES, [(4, "a\tc\t0.5")])
+    assert sorted(rows(degrees)) == [("a", 3, 1), ("b", 0, 1), ("c", 0, 1)]
 
 
-def test_late_and_repeated_changes_leave_the_latest_state(spark, deliver, tmp_path):
-    sink = UpsertSink(spark, str(tmp_path / "state"), ["src", "dst"])
+def test_late_and_repeated_changes_leave_the_latest_state(deliver):
     removal = change(2, "remove", minute=5)
-    for batch in ([removal, change(1, minute=5)], [removal, change(9, src="A", delay_hours=900)]):
-        deliver("link_changes", lambda feed: sink.start(aggregates.link_states(feed)), batch)
-    assert rows(sink.read()) == [("a", "b", False, 2, removal[1], 3)]
+    deliver(jobs.LINK_STATES, [removal, change(1, minute=5)])
+    states = deliver(jobs.LINK_STATES, [removal, change(9, src="A", delay_hours=900)])
+    assert rows(states) == [("a", "b", False, 2, removal[1], 3)]
 
 
-def test_a_late_change_corrects_its_hour(spark, deliver, tmp_path):
-    sink = UpsertSink(spark, str(tmp_path / "hours"), ["hour_start"])
+def test_a_late_change_corrects_its_hour(deliver):
     first = [change(1, delay_hours=1), change(2, minute=60 * 24 * 30), change(3, "touch")]
     second = [first[0], change(4, "remove", "A", minute=59, delay_hours=900), change(5, src="1")]
-    for batch in (first, second):
-        deliver("link_changes", lambda feed: sink.start(aggregates.hourly_activity(feed)), batch)
-    assert sorted(rows(sink.read())) == [(NOON, 2, 1, 2, 1), (NOON + timedelta(30), 1, 0, 1, 0)]
+    deliver(jobs.HOURLY_ACTIVITY, first)
+    hours = deliver(jobs.HOURLY_ACTIVITY, second)
+    assert sorted(rows(hours)) == [(NOON, 2, 1, 2, 1), (NOON + timedelta(30), 1, 0, 1, 0)]
 
 
-def test_a_change_stamped_in_the_future_closes_no_window(spark, deliver, tmp_path):
-    sink = UpsertSink(spark, str(tmp_path / "alerts"), ["window_start", "dst"])
-    batches = [
-        [change(1, src="p"), change(2, src="P"), change(3, minute=60 * 999, delay_hours=-999)],
-        [change(4, dst="other", minute=60 * 24)],
-        [change(5, dst="other", minute=60 * 24 + 1)],
-        [change(6, src="q", minute=30, delay_hours=24), change(7, src="r", delay_hours=24.6)],
-    ]
-    for batch in batches:
-        deliver("link_changes", lambda feed: sink.start(aggregates.inlink_bursts(feed, 2)), batch)
-    assert keyed(sink.read()) == {(NOON - timedelta(minutes=15), "b"): 2, (NOON, "b"): 2}
+def test_a_change_stamped_in_the_future_closes_no_window(deliver):
+    job = replace(jobs.INLINK_BURSTS, transform=lambda feed: aggregates.inlink_bursts(feed, 2))
+    from_the_future = change(3, minute=60 * 999, delay_hours=-999)
+    deliver(job, [change(1, src="p"), change(2, src="P"), from_the_future])
+    deliver(job, [change(4, dst="other", minute=60 * 24)])
+    deliver(job, [change(5, dst="other", minute=60 * 24 + 1)])
+    just_in_time = change(6, src="q", minute=30, delay_hours=24)
+    alerts = deliver(job, [just_in_time, change(7, src="r", delay_hours=24.6)])
+    assert keyed(alerts) == {(NOON - timedelta(minutes=15), "b"): 2, (NOON, "b"): 2}
 
 
 def test_ranks_are_published_whole_after_each_batch(spark, deliver, tmp_path):
-    sink = RankSink(spark, str(tmp_path / "ranks"), iterations=1)
-    sink.load(spark.createDataFrame(arrow_table(["ab", "ab"], "src string, dst string")))
-    deliver("link_changes", sink.start, [change(1, dst="C")])
-    first = sink.read()
-    deliver("link_changes", sink.start, [change(2, "remove"), change(1, dst="C")])
+    job = replace(jobs.RANK_REFRESH, sink=partial(RankSink, iterations=1))
+    RankSink(spark, str(tmp_path / "job")).load(edge_frame(spark, "ab ab"))
+    first = deliver(job, [change(1, dst="C")])
+    second = deliver(job, [change(2, "remove"), change(1, dst="C")])
     assert keyed(first) == pytest.approx({"b": 0.575, "c": 0.575})
-    assert keyed(sink.read()) == {"c": 1.0}
+    assert keyed(second) == {"c": 1.0}
