@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 NAMESPACE_MARK = ":"
 CATEGORY_PREFIX = "category:"
 
+# Underscores, Unicode's spaces and separators, and the next-line control.
+_SPACING = r"[_\p{Z}\x{85}]+"
+
 
 def has_namespace(title: Column) -> Column:
     """Whether a wiki title holds a colon, as those of files, templates and categories do."""
@@ -22,6 +25,15 @@ def is_category(title: Column) -> Column:
     return has_namespace(title) & F.lower(title).startswith(CATEGORY_PREFIX)
 
 
+def tidy_title(title: Column) -> Column:
+    """A wiki title without a ``#section`` ending, and with underscores and odd spacing evened out.
+
+    A ``#`` in first place belongs to the title.
+    """
+    spaced = F.trim(F.regexp_replace(title, _SPACING, " "))
+    return F.regexp_replace(spaced, "(?s)(?<=.) ?#.*", "")
+
+
 def host_of(url: Column) -> Column:
     """An address's host in lower case and without its port; the empty string if it has none."""
     return F.coalesce(F.lower(F.regexp_extract(url, "://([^/:?#]*)", 1)), F.lit(""))

@@ -29,7 +29,8 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
                 authorities = _scaled_to_one(authorities)
             hubs = _sum_along(back, authorities)
         hubs = _scaled_to_one(hubs)
-    return hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full").fillna(0.0)
+    both = hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full")
+    return both.fillna(0.0)
 
 
 def harmonic_centrality(edges: DataFrame, precision: int = 9) -> DataFrame:

@@ -50,7 +50,7 @@ def parse_edges(split: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def drop_namespaces(edges: DataFrame, keep_categories: bool = False) -> DataFrame:
-    """Drop edges whose target holds a colon, optionally sparing categories. Sources may hold one."""
+    """Drop edges whose target holds a colon, sparing categories if asked. Sources may hold one."""
     target = F.col("dst")
     is_article = ~has_namespace(target)
     return edges.where(is_article | is_category(target) if keep_categories else is_article)
@@ -67,7 +67,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def weighted_edge_list_edges(lines: DataFrame) -> DataFrame:
-    """Edge-list edges with the ``weight`` in their third field, or 1 if that is no plain decimal."""
+    """Edge-list edges with the ``weight`` in their third field; 1 if that is no plain decimal."""
     third = field(F.col("fields"), 2)
     weight = F.when(third.rlike(_WEIGHT_FORMAT), third.try_cast("double")).otherwise(1.0)
     split = split_lines(drop_comments(lines))

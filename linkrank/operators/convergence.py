@@ -63,7 +63,7 @@ def rank_until_converged(
 
 
 def trace_iterations(edges: DataFrame, iterations: int = EDGE_LIST_ITERATIONS) -> DataFrame:
-    """For each iteration: the pages still ranked, their rank, its part at dead ends, and movement."""
+    """For each iteration: the pages left, their rank, its part at dead ends, and movement."""
     rank = F.coalesce("rank", F.lit(0.0))
     measures = _history(edges, iterations).select(
         "iteration",

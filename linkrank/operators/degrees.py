@@ -80,7 +80,7 @@ def heavy_hitters(edges: DataFrame, min_share: float = 0.001) -> DataFrame:
 
 
 def estimate_referrers(edges: DataFrame, precision: int = 12) -> DataFrame:
-    """Each ``dst`` with its exact number of ``links`` and an estimate of its distinct ``referrers``.
+    """Each ``dst`` with its exact ``links`` and an estimate of its distinct ``referrers``.
 
     One shuffle, of HyperLogLog sketches with ``2 ** precision`` registers; a sketch stays sparse
     and all but exact while its set is small. Sources are hashed first because a sketch would

@@ -34,7 +34,7 @@ def count_pairs(edges: DataFrame) -> DataFrame:
 
 
 def unordered_pairs(edges: DataFrame) -> DataFrame:
-    """Each linked pair once, with ``src <= dst``, and whether it links ``forward``, ``backward``."""
+    """Each linked pair once, as ``src <= dst``, with the flags ``forward`` and ``backward``."""
     src, dst = F.col("src"), F.col("dst")
     pairs = edges.select(
         F.least(src, dst).alias("src"),

@@ -1,5 +1,7 @@
 """Short vectors for pages, such that linked pages lie close together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,35 +11,48 @@ from linkrank.operators.pagerank import require_iterations
 from linkrank.plans.checkpoints import checkpoint, repeat
 from linkrank.plans.links import lay_out
 
+_SHARED_COORDINATE = 0.5
+
 
 def page_embeddings(
-    edges: DataFrame, dimensions: int = 32, iterations: int = 3, seed: int = 0
+    edges: DataFrame, dimensions: int = 32, iterations: int = 2, seed: int = 0
 ) -> DataFrame:
     """Each page's ``embedding``, a unit vector of floats.
 
-    Pages start at random points, and each iteration moves a page to the sum of its own and its
-    neighbours' vectors (iterated random projection, as in FastRP). A vector is divided by its
-    page's degree on the way, so that portals do not pull all pages to one spot.
-    """
-    require_iterations(iterations)
-    if dimensions < 1:
-        raise ValueError(f"dimensions must be at least 1, got {dimensions}")
-    axes = [f"x{n}" for n in range(dimensions)]
-    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
-    unit = [F.expr(f"{axis} / length AS {axis}") for axis in axes]
-    pulled = [F.expr(f"sum({axis} * share) AS {axis}") for axis in axes]
-    random_point = [(uniform(F.col("id"), F.lit(f"{seed}/{x}")) - 0.5).alias(x) for x in axes]
-
-    def normalized(vectors: DataFrame) -> DataFrame:
-        return vectors.withColumn("length", length).select("id", *unit)
+    Pages start in random directions, and each iteration moves a page to the mean of its own and
+    its neighbours' (iterated random projection, as in FastRP). A neighbour weighs less the more
+    neighbours it has, so that portals do not pull all pages to one spot.
 
+    The last coordinate is the same for all before scaling. A portal's unrelated neighbours cancel
+    out in the others, which leaves it on that axis, fairly close to every page.
+    """
+    require_iterations(iterations, at_least=1)
+    if dimensions < 2:
+        raise ValueError(f"dimensions must be at least 2, got {dimensions}")
+    axes = [f"x{n}" for n in range(dimensions - 1)]
+    means = [F.expr(f"sum({axis} * share) / sum(share) AS {axis}") for axis in axes]
     pages = checkpoint(page_ids(edges))
     neighbours = both_directions(edges.select("src", "dst")).union(pages.select("id", "id"))
     with lay_out(neighbours, distinct=True) as links:
 
         def smooth(vectors: DataFrame) -> DataFrame:
-            passed = links.join(vectors).withColumns({"id": F.col("dst"), "share": links.share()})
-            return normalized(passed.groupBy("id").agg(*pulled))
+            passed = links.join(_unit_length(vectors, axes)).withColumn("share", links.share())
+            return passed.groupBy(F.col("dst").alias("id")).agg(*means)
 
-        vectors = repeat(smooth, normalized(pages.select("id", *random_point)), iterations)
-    return vectors.select("id", F.array(*axes).cast("array<float>").alias("embedding"))
+        vectors = repeat(smooth, _random_points(pages, axes, seed), iterations)
+    all_axes = [*axes, "shared"]
+    finished = _unit_length(vectors.withColumn("shared", F.lit(_SHARED_COORDINATE)), all_axes)
+    return finished.select("id", F.array(all_axes).cast("array<float>").alias("embedding"))
+
+
+def _random_points(pages: DataFrame, axes: Sequence[str], seed: int) -> DataFrame:
+    numbers = F.sequence(F.lit(1), F.lit(len(axes)))
+    point = F.transform(numbers, lambda axis: uniform(F.col("id"), axis, F.lit(seed)) - 0.5)
+    coordinates = [f"point[{n}] AS {axis}" for n, axis in enumerate(axes)]
+    return pages.withColumn("point", point).selectExpr("id", *coordinates)
+
+
+def _unit_length(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
+    scaled = [f"{axis} / length AS {axis}" for axis in axes]
+    return vectors.withColumn("length", length).selectExpr("id", *scaled)

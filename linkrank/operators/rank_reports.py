@@ -1,11 +1,14 @@
-"""Reports that order and explain ranks. Ranks compare to six decimals; ties go to the smaller id."""
+"""Reports that order and explain ranks.
+
+Ranks compare to six decimals, and ties go to the smaller id.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.ranks import comparable
 from linkrank.operators.pagerank import WIKI_ITERATIONS, Ranking, require_iterations
-from linkrank.plans.checkpoints import checkpoint
+from linkrank.plans.checkpoints import checkpoint, checkpoint_with_totals
 from linkrank.plans.links import lay_out
 from linkrank.plans.ordering import Order, top_per_group, with_running_total
 from linkrank.plans.skew import look_up
@@ -29,21 +32,38 @@ def top_pages(ranks: DataFrame, edges: DataFrame, urls: DataFrame, count: int =
 
 
 def with_percentiles(ranks: DataFrame) -> DataFrame:
-    """Add each page's overall ``place`` and ``percentile``; tied pages share both.
-
-    Pages are counted by score first, and the counts are added up across sorted ranges, so no task
-    sees all ranks.
-    """
-    scored = ranks.withColumn("score", comparable(F.col("rank")))
-    tied, everyone = F.col("count"), F.col("group_total")
-    levels = with_running_total(scored.groupBy("score").count(), [], [F.desc("score")], tied)
-    ahead = F.col("running_total") - tied
-    standing = levels.select(
-        "score",
+    """Add each page's overall ``place`` and ``percentile``; tied pages share both."""
+    ahead, everyone = F.col("ahead"), F.col("everyone")
+    return _with_standing(ranks).select(
+        *ranks.columns,
         (ahead + 1).alias("place"),
         (100.0 * (everyone - ahead) / everyone).alias("percentile"),
     )
-    return look_up(scored, standing, ["score"]).drop("score")
+
+
+def run_agreement(old_ranks: DataFrame, new_ranks: DataFrame) -> DataFrame:
+    """One row on how far two runs agree, as a check before the new one is published.
+
+    It counts the pages ``in_both``, ``only_old`` and ``only_new``. ``spearman`` correlates the two
+    orders of the pages in both, and is null if one of them has no order.
+    """
+    old, new = F.col("old"), F.col("new")
+    paired, pages = checkpoint_with_totals(
+        old_ranks.select("id", F.col("rank").alias("old")).join(
+            new_ranks.select("id", F.col("rank").alias("new")), "id", "full"
+        ),
+        in_both=F.count(old + new),
+        only_old=F.count_if(new.isNull()),
+        only_new=F.count_if(old.isNull()),
+    )
+
+    def places(run: str) -> DataFrame:
+        standing = _with_standing(paired.dropna().select("id", F.col(run).alias("rank")))
+        return standing.select("id", (F.col("ahead") + F.col("tied") / 2).alias(run))
+
+    spearman = F.try_divide(F.covar_pop(old, new), F.stddev_pop(old) * F.stddev_pop(new))
+    counts = [F.lit(count).cast("long").alias(name) for name, count in pages.items()]
+    return places("old").join(places("new"), "id").agg(*counts, spearman.alias("spearman"))
 
 
 def estimate_quantiles(ranks: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -83,5 +103,18 @@ def top_contributors(
     )
 
 
+def _with_standing(ranks: DataFrame) -> DataFrame:
+    """Add how many pages are ``ahead`` of each, how many ``tied`` with it, and ``everyone``.
+
+    Pages are counted by score first, and the counts are added up across sorted ranges, so no task
+    sees all ranks.
+    """
+    scored = ranks.withColumn("score", comparable(F.col("rank")))
+    tied = F.col("count")
+    levels = with_running_total(scored.groupBy("score").count(), [], [F.desc("score")], tied)
+    standing = levels.select("score", F.col("running_total") - tied, tied, "group_total")
+    return look_up(scored, standing.toDF("score", "ahead", "tied", "everyone"), ["score"])
+
+
 def _best_first() -> Order:
     return [comparable(F.col("rank")).desc(), "id"]

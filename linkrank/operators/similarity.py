@@ -59,7 +59,7 @@ def similar_sets(
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:
-    """Each set's members as numbers, with their ``frequency``, ``position`` and the set's ``size``."""
+    """Each set's ``size``, and its members by ``number``, ``frequency`` and ``position``."""
     members = checkpoint(members.select("id", "member").distinct())
     frequencies = (
         members.groupBy("member")
@@ -75,7 +75,8 @@ def _candidates(ranked: DataFrame, min_jaccard: float, min_shared: int) -> DataF
     """Pairs of a ``small`` and a ``large`` set that share a member early enough to be similar."""
 
     def overlap_needed(total_size: Column) -> Column:
-        return F.greatest(F.lit(min_shared), total_size * (_SLACK * min_jaccard / (1 + min_jaccard)))
+        for_jaccard = total_size * (_SLACK * min_jaccard / (1 + min_jaccard))
+        return F.greatest(for_jaccard, F.lit(min_shared))
 
     def side(name: str, smallest_partner: Column) -> DataFrame:
         room = size - F.col("position") + 1

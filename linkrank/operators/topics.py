@@ -19,9 +19,10 @@ from linkrank.operators.pagerank import (
     require_iterations,
 )
 from linkrank.operators.propagation import spread_minimum
-from linkrank.plans.checkpoints import checkpoint, repeat
+from linkrank.plans.checkpoints import checkpoint, checkpoint_with_totals, repeat
 from linkrank.plans.links import Links, lay_out
 from linkrank.plans.ordering import with_positions
+from linkrank.plans.settings import partitions_for
 from linkrank.plans.skew import look_up
 
 
@@ -78,7 +79,9 @@ def _seeds(links: Links, topic_pages: DataFrame) -> DataFrame:
 
 def _batches(seeds: DataFrame) -> Iterator[_Batch]:
     """The topics, as many at a time as share one pass over the links. Each is a column there."""
-    topics = (_Topic(*row) for row in seeds.groupBy("topic").count().toLocalIterator(True))
+    sizes, totals = checkpoint_with_totals(seeds.groupBy("topic").count(), topics=F.count("*"))
+    gathered = sizes.coalesce(partitions_for(seeds.sparkSession, totals["topics"]))
+    topics = (_Topic(*row) for row in gathered.toLocalIterator())
     for batch in batched(topics, SCORES_PER_PASS):
         yield {f"topic_{n}": topic for n, topic in enumerate(batch)}
 

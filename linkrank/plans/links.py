@@ -5,8 +5,8 @@ iteration joins one value for each page to them and aggregates by target. That a
 values partitioned just as the blocks are, so an iteration costs a single shuffle, of partial
 aggregates, which also absorb pages that very many others link to.
 
-A source with too many edges for one task is split into blocks in different partitions. No block is
-therefore longer than half a partition, whose rows ``spark.linkrank.maxPartitionRows`` limits.
+A hot source, one with too many edges for a task, is split into blocks in different partitions. So
+no block is longer than the limit at which a key counts as hot.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -56,8 +56,7 @@ class Links:
     def join(self, values: DataFrame) -> DataFrame:
         """The edges that leave an ``id`` of ``values``, with that row's other columns.
 
-        An edge has ``src``, ``dst``, its weights and their totals. The hash table is built on the
-        blocks, the side whose size in a partition is bounded.
+        An edge has ``src``, ``dst``, its weights and their totals.
         """
         joined = self._beside_blocks(values, "inner")
         return joined.select(*self._edge_columns, *_beyond_id(values))
@@ -90,14 +89,15 @@ class Links:
 
     def _beside_blocks(self, values: DataFrame, how: str) -> DataFrame:
         by_source = self.profile.replicate(values.withColumnRenamed("id", "src"))
-        return self._hashed_blocks.join(by_source, self.profile.salted_keys, how)
+        return self._hinted_blocks.join(by_source, self.profile.salted_keys, how)
 
     def _unfold(self, targets: Column) -> Column:
         return F.inline(targets) if self.weights else F.explode(targets).alias("dst")
 
     @cached_property
-    def _hashed_blocks(self) -> DataFrame:
-        return self.blocks.hint("shuffle_hash")
+    def _hinted_blocks(self) -> DataFrame:
+        """Blocks are hashed if a partition fits in memory, and else were stored sorted."""
+        return self.blocks.hint("shuffle_hash" if self.profile.fits_in_memory else "merge")
 
     @cached_property
     def _edge_columns(self) -> list[Column]:
@@ -139,6 +139,8 @@ def lay_out(
             edges = _merge_copies(edges, weights)
             weights = weights or [WEIGHT]
         blocks = _group_into_blocks(edges, profile, weights, distinct)
+        if not profile.fits_in_memory:
+            blocks = blocks.sortWithinPartitions(*profile.salted_keys)
         with _kept(blocks, storage_level) as kept:
             yield Links(kept, _noting_hub_totals(profile, kept, weights), weights)
 

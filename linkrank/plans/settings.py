@@ -11,9 +11,15 @@ from pyspark.sql import SparkSession
 
 MIN_PARTITION_ROWS = "spark.linkrank.minPartitionRows"
 MAX_PARTITION_ROWS = "spark.linkrank.maxPartitionRows"
+MAX_PARTITIONS = "spark.linkrank.maxPartitions"
 MIN_HOT_KEY_ROWS = "spark.linkrank.minHotKeyRows"
 
-_DEFAULTS = {MIN_PARTITION_ROWS: 20_000, MAX_PARTITION_ROWS: 2_000_000, MIN_HOT_KEY_ROWS: 20_000}
+_DEFAULTS = {
+    MIN_PARTITION_ROWS: 20_000,
+    MAX_PARTITION_ROWS: 2_000_000,
+    MAX_PARTITIONS: 40_000,
+    MIN_HOT_KEY_ROWS: 20_000,
+}
 
 _session_locks: WeakKeyDictionary = WeakKeyDictionary()
 
@@ -34,14 +40,16 @@ def partitions_for(spark: SparkSession, rows: int, wanted: int | None = None) ->
     """How many partitions to give ``rows`` rows.
 
     Without ``wanted``, one for each core that can be kept busy. In either case the count rises
-    until no partition exceeds the row limit, which is what bounds the memory of a task.
+    until a partition fits in a task's memory. It stops at a maximum, because a shuffle's
+    bookkeeping grows with the square of the count; larger partitions then spill.
     """
     if wanted is None:
         worthwhile = math.ceil(rows / setting(spark, MIN_PARTITION_ROWS))
         wanted = max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
     elif wanted < 1:
         raise ValueError(f"the partition count must be at least 1, got {wanted}")
-    return max(wanted, math.ceil(rows / setting(spark, MAX_PARTITION_ROWS)))
+    needed = math.ceil(rows / setting(spark, MAX_PARTITION_ROWS))
+    return max(wanted, min(needed, setting(spark, MAX_PARTITIONS)))
 
 
 @contextmanager

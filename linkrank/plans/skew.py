@@ -16,19 +16,22 @@ _ROWS = "_rows"
 
 # A hot key is cut finer than strictly needed, because its slices land in partitions by hash.
 _OVERSLICING = 8
+_MAX_HOT_KEYS = 500_000
 
 
 @dataclass(frozen=True)
 class KeyProfile:
     """How a table's rows spread over its keys, and how to salt those that hold too many.
 
-    A key is hot if it alone would fill more than half of an average partition. So ``hot`` has
-    fewer than two rows for each partition, however skewed the table is, and is safe to broadcast.
-    It is ``None`` if no key is hot, and then nothing is salted.
+    A key is hot if it alone would fill more than half of an average partition, or of a task's
+    memory. It must also hold more than a fixed share of all rows, so ``hot`` has a fixed greatest
+    length however large or skewed the table is, and is safe to broadcast. It is ``None`` if no key
+    is hot, and then nothing is salted.
     """
 
     keys: list[str]
     partitions: int
+    fits_in_memory: bool
     hot: DataFrame | None
 
     @property
@@ -86,11 +89,11 @@ def profile_keys(
     )
     total, largest = (size or 0 for size in (sizes.get["total"], sizes.get["largest"]))
     partitions = settings.partitions_for(spark, total, num_partitions)
-    limit = max(floor, total / (2 * partitions))
-    if largest <= limit:
-        return KeyProfile(list(keys), partitions, None)
+    average, capacity = total / partitions, settings.setting(spark, settings.MAX_PARTITION_ROWS)
+    limit = max(floor, min(average, capacity) / 2, total / _MAX_HOT_KEYS)
     slices = F.ceil(rows * _OVERSLICING / limit).cast("int").alias(_SLICES)
-    return KeyProfile(list(keys), partitions, large.where(rows > limit).select(*keys, slices))
+    hot = large.where(rows > limit).select(*keys, slices) if largest > limit else None
+    return KeyProfile(list(keys), partitions, average <= capacity, hot)
 
 
 def look_up(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -119,7 +119,7 @@ PAGE_PROFILES_SQL = sql.statement(
 
 
 def graph_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The crawl in one row: its size, repeats, self-links, dead ends, orphans and largest degrees."""
+    """The crawl in one row: size, repeats, self-links, dead ends, orphans and top degrees."""
     return degrees.summarize(web_graph(spark, sf_dir))
 
 
@@ -127,7 +127,8 @@ GRAPH_SUMMARY_SQL = sql.statement(
     """SELECT count(*) AS vertices, (SELECT count(*) FROM web) AS edges,
            (SELECT count(DISTINCT (src, dst)) FROM web) AS distinct_edges,
            (SELECT count(*) FROM web WHERE src = dst) AS self_links,
-           count(*) FILTER (out_degree = 0) AS dead_ends, count(*) FILTER (in_degree = 0) AS orphans,
+           count(*) FILTER (out_degree = 0) AS dead_ends,
+           count(*) FILTER (in_degree = 0) AS orphans,
            coalesce(max(out_degree), 0) AS max_out_degree,
            coalesce(max(in_degree), 0) AS max_in_degree
     FROM degrees""",
@@ -182,7 +183,8 @@ BUCKET_BALANCE_SQL = sql.statement(
     sql.WIKI,
     _degrees_of("wiki"),
     """buckets AS (
-    SELECT n AS bucket_count, unnest(range(n))::INTEGER AS bucket FROM (VALUES (30), (337)) t(n))""",
+    SELECT n AS bucket_count, unnest(range(n))::INTEGER AS bucket
+    FROM (VALUES (30), (337)) t(n))""",
     f"""placed AS (
     SELECT *, 30 AS bucket_count, {sql.bucket("id", 30)} AS bucket FROM degrees
     UNION ALL SELECT *, 337, {sql.bucket("id", 337)} FROM degrees)""",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import cleaning, convergence, hosts, rank_reports
+from linkrank.operators.saved_ranks import parse_saved_ranks
 from linkrank.queries import sql
 from linkrank.queries.inputs import web_graph, web_ranks, wiki_graph, wiki_ranks
 from linkrank.sources.tables import read_table
@@ -42,6 +43,27 @@ def approx_rank_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rank_reports.estimate_quantiles(wiki_ranks(spark, sf_dir))
 
 
+def rank_run_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the wiki's fresh ranks agree with the saved ones, in pages and in order."""
+    saved = parse_saved_ranks(read_table(spark, sf_dir, "saved_rank_lines"))
+    return rank_reports.run_agreement(saved, wiki_ranks(spark, sf_dir))
+
+
+RUN_AGREEMENT_SQL = sql.statement(
+    """SELECT count(*) AS in_both, (SELECT count(*) FROM saved) - count(*) AS only_old,
+           (SELECT count(*) FROM ranks) - count(*) AS only_new,
+           nullif(corr(old_place, new_place), 'NaN') AS spearman
+    FROM (SELECT rank() OVER (ORDER BY x) + count(*) OVER (PARTITION BY x) / 2 AS old_place,
+                 rank() OVER (ORDER BY y) + count(*) OVER (PARTITION BY y) / 2 AS new_place
+          FROM paired)""",
+    sql.WIKI_RANKS,
+    sql.SAVED,
+    f"""paired AS (
+    SELECT {sql.comparable("saved.rank")} AS x, {sql.comparable("ranks.rank")} AS y
+    FROM saved JOIN ranks USING (id))""",
+)
+
+
 def rank_iteration_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many pages and how much rank each iteration over the crawl leaves, and what moved."""
     return convergence.trace_iterations(web_graph(spark, sf_dir))

@@ -54,7 +54,8 @@ WEAK_COMPONENTS_SQL = sql.statement(
     SELECT id, id FROM ids
     UNION ALL
     SELECT dst, min(news.component)
-    FROM smallest news JOIN neighbours ON src = news.id JOIN recurring.smallest known ON known.id = dst
+    FROM smallest news JOIN neighbours ON src = news.id
+    JOIN recurring.smallest known ON known.id = dst
     WHERE news.component < known.component GROUP BY dst)""",
 )
 
@@ -161,7 +162,8 @@ def triangle_clustering(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 TRIANGLES_SQL = sql.statement(
-    """SELECT *, if(neighbours < 2, 0, 2 * triangles / (neighbours * (neighbours - 1))) AS clustering
+    """SELECT *,
+           if(neighbours < 2, 0, 2 * triangles / (neighbours * (neighbours - 1))) AS clustering
     FROM (SELECT id, (SELECT count(*) FROM near WHERE src = id) AS neighbours,
                  (SELECT count(*) FROM corners WHERE corner = id) AS triangles
           FROM ids)""",

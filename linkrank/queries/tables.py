@@ -15,7 +15,7 @@ from linkrank.streaming.feeds import split_in_order
 
 
 def edge_list_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The crawl as a checked edge table. A malformed line fails the write, which commits nothing."""
+    """The crawl as a checked edge table. A malformed line fails it, and no edge is stored."""
     edges = cleaning.edge_list_edges(read_table(spark, sf_dir, "web_link_lines"), strict=True)
     return write_table(edges, scratch_path(spark, "web-edges"))
 

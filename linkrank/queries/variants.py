@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from linkrank.operators import changes, convergence, hosts, rank_variants, redirects, topics
 from linkrank.operators.cleaning import weighted_edge_list_edges
 from linkrank.operators.edges import reverse
+from linkrank.operators.identities import merge_same_address, merge_title_variants
 from linkrank.operators.pagerank import WIKI_ITERATIONS, pagerank
 from linkrank.operators.saved_ranks import parse_saved_ranks
 from linkrank.operators.spam import majority_verdicts
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.queries import sql
 from linkrank.queries.inputs import recrawl_graph, web_graph, wiki_graph
+from linkrank.queries.tables import bucketed_link_table
 from linkrank.sources.tables import read_table
 
 # (reset, damping): low, usual and high damping.
@@ -187,6 +189,48 @@ REDIRECTED_RANKS_SQL = sql.statement(
 )
 
 
+def pagerank_titles_tidied(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank the wiki with titles merged that differ only in spacing, underscores or a section."""
+    return pagerank(merge_title_variants(wiki_graph(spark, sf_dir)), WIKI_ITERATIONS)
+
+
+def _tidied(title: str) -> str:
+    spaced = rf"trim(regexp_replace({title}, '[_\p{{Z}}\x85]+', ' ', 'g'))"
+    return f"trim(regexp_extract({spaced}, '^#?[^#]*')) AS {title}"
+
+
+TIDIED_TITLE_RANKS_SQL = sql.statement(
+    "SELECT * FROM ranks",
+    sql.WIKI,
+    f"tidied AS (SELECT {_tidied('src')}, {_tidied('dst')} FROM wiki)",
+    sql.ranking("tidied WHERE dst <> ''", 5),
+)
+
+
+def pagerank_addresses_merged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank the crawl with pages of the same address merged into the one with the smallest id."""
+    edges = merge_same_address(web_graph(spark, sf_dir), read_table(spark, sf_dir, "web_urls"))
+    return pagerank(edges, weight="links")
+
+
+MERGED_ADDRESS_RANKS_SQL = sql.statement(
+    "SELECT * FROM ranks",
+    sql.WEB,
+    """keepers AS (
+    SELECT page_id, min(page_id) OVER (PARTITION BY url) AS keeper
+    FROM web_urls WHERE url <> '')""",
+    """merged AS (
+    SELECT coalesce(a.keeper, src) AS src, coalesce(b.keeper, dst) AS dst
+    FROM web LEFT JOIN keepers a ON a.page_id = src LEFT JOIN keepers b ON b.page_id = dst)""",
+    sql.ranking("merged", 10),
+)
+
+
+def pagerank_stored_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank the wiki from its stored link table, as repeated runs would, instead of from lines."""
+    return pagerank(bucketed_link_table(spark, sf_dir), WIKI_ITERATIONS, weight="links")
+
+
 def pagerank_weekly_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wiki's ranks as it stood at the end of each week of link changes."""
     usable = changes.usable_changes(read_table(spark, sf_dir, "link_changes"))

@@ -72,9 +72,8 @@ def strong_components(edges) -> dict[str, frozenset[str]]:
 
 def bow_tie(edges) -> dict[str, str]:
     core = min(min(strong_components(edges).values(), key=lambda c: (-len(c), min(c))))
-    fed, feeding, joined = (
-        distances(targets(way), core).keys() for way in (edges, reverse(edges), edges + reverse(edges))
-    )
+    ways = edges, reverse(edges), edges + reverse(edges)
+    fed, feeding, joined = (distances(targets(way), core).keys() for way in ways)
     regions = {"core": fed & feeding, "in": feeding, "out": fed, "tendril": joined}
     return {
         page: next((name for name, members in regions.items() if page in members), "disconnected")

@@ -118,7 +118,7 @@ def skewed_graph(seed: int = 0, pages: int = 80) -> list[tuple[str, str]]:
     to, a closed ring, and islands.
     """
     chance = random.Random(seed)
-    ids = [str(n) for n in range(pages)] + ["", "01", "1 ", "a,(b)", "é", "\U0001f600", "￿"]
+    ids = [str(n) for n in range(pages)] + ["", "01", "1 ", "a,(b)", "é", "\U0001f600", "\uffff"]
     edges = [(chance.choice(ids), chance.choice(ids)) for _ in range(pages + 40)]
     edges += [(HUB, page) for page in chance.sample(ids, pages - 5)] + [(HUB, "7")] * 40
     edges += [(page, HUB) for page in chance.sample(ids, pages - 5)] + [("9", HUB)] * 30

@@ -28,9 +28,9 @@ LINES = [
     ("a\tCategory:X", ("a", "Category:X"), None),
     ("Category:X\ta", ("Category:X", "a"), ("category:x", "a")),
     ("a\t\x85", ("a", "\x85"), ("a", "\x85")),
-    ("a\tb\t ", ("a", "b"), None),
+    ("a\tb\t\u2028", ("a", "b"), None),
     ("ÉCOLE\tΟΔΟΣ", ("ÉCOLE", "ΟΔΟΣ"), ("école", "οδος")),
-    ("ΟΔΟΣ\tİ", ("ΟΔΟΣ", "İ"), ("οδος", "i̇")),
+    ("ΟΔΟΣ\tİ", ("ΟΔΟΣ", "İ"), ("οδος", "i\u0307")),
 ]
 
 
@@ -75,13 +75,13 @@ def test_categories_can_be_kept(spark):
 
 def test_only_plain_decimals_are_weights(spark):
     thirds = {"": 1.0, "\t0.25": 0.25, "\t2\tx": 2.0, "\t0": 0.0, "\t\t3": 1.0, "\t1234567890": 1.0}
-    thirds |= dict.fromkeys(["\t-1", "\tNaN", "\t0,5", "\t 2", "\t2.", "\t2 "], 1.0)
+    thirds |= dict.fromkeys(["\t-1", "\tNaN", "\t0,5", "\t 2", "\t2.", "\t2\u2028"], 1.0)
     edges = cleaning.weighted_edge_list_edges(line_frame(spark, [f"5\t7{t}" for t in thirds]))
     assert rows(edges.select("weight")) == [(weight,) for weight in thirds.values()]
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text("\t\t#:aAΣİ é\U0001f600\x85 ", max_size=8), min_size=100))
+@given(st.lists(st.text("\t\t#:aAΣİ é\U0001f600\x85\u2028", max_size=8), min_size=100))
 def test_any_lines_parse_like_a_plain_split(spark, texts):
     as_written = [text.rstrip("\t").split("\t") for text in texts]
     folded = [text.lower().rstrip("\t").split("\t") for text in texts]
@@ -100,8 +100,8 @@ def test_wiki_cleaning_is_one_stage_that_folds_each_title_once(spark, small_data
 
 
 def test_problem_lines_are_classified(spark):
-    problems = audits.edge_list_problems(line_frame(spark, ["\t\t", " ", "\tb", "a\t\tc", "a\tb", "#"]))
-    assert rows(problems.drop("line")) == [
+    crawl = line_frame(spark, ["\t\t", " ", "\tb", "a\t\tc", "a\tb", "#"])
+    assert rows(audits.edge_list_problems(crawl).drop("line")) == [
         (0, "blank", True),
         (1, "one_field", True),
         (2, "empty_id", False),

@@ -10,7 +10,7 @@ from linkrank.operators.betweenness import betweenness
 from linkrank.queries import profiles, reports, scores
 from linkrank.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import HUB, edge_frame, frame, keyed, rows, skewed_graph, table_rows
+from tests.support import edge_frame, frame, keyed, rows, skewed_graph, table_rows
 
 GRAPH = skewed_graph()
 
@@ -43,7 +43,8 @@ def assert_close_centralities(found: dict, exact: dict) -> None:
 
 def test_harmonic_centrality_of_a_crawl_is_close(spark, medium_dataset):
     exact = brute_force.harmonic_centrality(brute_force.web_edges(medium_dataset))
-    assert_close_centralities(keyed(scores.approx_harmonic_centrality(spark, medium_dataset)), exact)
+    found = keyed(scores.approx_harmonic_centrality(spark, medium_dataset))
+    assert_close_centralities(found, exact)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -113,8 +114,10 @@ def test_spam_outscores_honest_pages_among_the_held_out(spark, medium_dataset):
         np.array([score for _, label, held_out, score in found if held_out and label is kind])
         for kind in (True, False)
     )
-    assert sorted(row[0] for row in found) == brute_force.pages(brute_force.web_edges(medium_dataset))
-    assert all(0 <= score <= 1 and held == page.endswith(("0", "5")) for page, _, held, score in found)
+    pages = brute_force.pages(brute_force.web_edges(medium_dataset))
+    assert sorted(row[0] for row in found) == pages
+    assert all(held_out == page.endswith(("0", "5")) for page, _, held_out, _ in found)
+    assert all(0 <= row[-1] <= 1 for row in found)
     assert (spammy[:, None] > honest).mean() > 0.8
 
 
@@ -196,4 +199,5 @@ def test_reading_only_the_head_of_long_lists_misses_no_suggestion(spark, monkeyp
 
 def test_a_source_with_few_candidates_gets_them_all(spark):
     edges = [("a", "b"), ("a", "a"), ("b", "c"), ("", "a"), ("", "b"), ("", "c")]
-    assert_whole_suggestions(rows(recommendations.recommend_links(edge_frame(spark, edges))), edges, 10)
+    found = rows(recommendations.recommend_links(edge_frame(spark, edges)))
+    assert_whole_suggestions(found, edges, 10)

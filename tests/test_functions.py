@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkrank.functions.buckets import key_bucket, string_hash
-from linkrank.functions.names import host_of
+from linkrank.functions.names import host_of, tidy_title
 from linkrank.functions.ranks import format_rank_line, is_rank_line, parse_rank_line
 from linkrank.functions.times import hour_start, week_end
 from tests.support import frame, keyed, line_frame, rows, utc
@@ -54,7 +54,7 @@ def test_rank_lines_keep_any_id_and_every_digit(spark):
         ("a,b", 0.1 + 0.2, "(a,b,0.30000000000000004)"),
         ("(x),1.0)", 12345678.9, "((x),1.0),1.23456789E7)"),
         ("", 0.00025, "(,2.5E-4)"),
-        ('"\U0001f600"  \x85', 2.0, '("\U0001f600"  \x85,2.0)'),
+        ('"\U0001f600" \u2028\x85', 2.0, '("\U0001f600" \u2028\x85,2.0)'),
     ]
     line = format_rank_line(F.col("id"), F.col("rank"))
     ranks = frame(spark, cases, "id string, rank double")
@@ -63,8 +63,8 @@ def test_rank_lines_keep_any_id_and_every_digit(spark):
 
 def test_damaged_rank_lines_are_recognised(spark):
     # Deliberately corrupted lines, made up for this test.
-    damaged = ["", "(a,1)", "(a,NaN)", "(a,-1.0)", "(a,1.0", " (a,1.0)", "(a,1.0) ", "(1.0)"]
-    damaged += ["(a,1.0E100)", "(a,1.0e1)", "(a,)", "(a,١.٠)"]
+    damaged = ["", "(a,1)", "(a,NaN)", "(a,-1.0)", "(a,1.0", " (a,1.0)", "(a,1.0)\u2028", "(1.0)"]
+    damaged += ["(a,1.0E100)", "(a,1.0e1)", "(a,)", "(a,\u0661.\u0660)"]
     assert not any(applied(spark, is_rank_line, damaged).values())
 
 
@@ -80,6 +80,12 @@ def test_host_ignores_scheme_port_and_case(spark):
     assert applied(spark, host_of, hosts) == hosts
 
 
+def test_titles_lose_sections_and_odd_spacing(spark):
+    titles = dict.fromkeys(["a b", " a__b\xa0", "a b #c#d", "a\xa0 b\u2028", "a_b\x85"], "a b")
+    titles |= {"#1 hit#chart": "#1 hit", " #a": "#a", "_": "", "": ""}
+    assert applied(spark, tidy_title, titles) == titles
+
+
 def test_hours_and_weeks_are_cut_in_utc(spark):
     cases = [
         ("2025-03-09 23:59:59", "2025-03-09 23:00", "2025-03-10"),

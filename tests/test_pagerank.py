@@ -145,8 +145,9 @@ class TestVariantsAroundAHub:
     def test_tied_pages_share_their_place(self, spark):
         ranks = [(f"p{n}", 0.15 + n * 1e-12 if n < 150 else float(n)) for n in range(300)]
         found = rank_reports.with_percentiles(frame(spark, ranks, "id string, rank double"))
-        expected = [(p, r, 151, 50.0) if r < 1 else (p, r, 300 - int(r), (r + 1) / 3) for p, r in ranks]
-        assert_same_rows(rows(found), expected)
+        tied = [(page, rank, 151, 50.0) for page, rank in ranks[:150]]
+        others = [(page, rank, 300 - int(rank), (rank + 1) / 3) for page, rank in ranks[150:]]
+        assert_same_rows(rows(found), tied + others)
 
 
 @pytest.mark.parametrize(
@@ -157,6 +158,13 @@ def test_ranking_stops_when_settled_or_at_the_limit(spark, edges, outcome):
     assert {row[2:] for row in rows(ranks)} == outcome
 
 
+@pytest.mark.parametrize("new, spearman", [([9.0, 5.0, 0.2], -1.0), ([1.0, 1.0, 1.0], None)])
+def test_runs_agree_by_the_order_of_their_common_pages(spark, new, spearman):
+    old_ranks = frame(spark, zip("abcx", [1.0, 2.0, 3.0, 2.5]), "id string, rank double")
+    new_ranks = frame(spark, zip("abc", new), "id string, rank double")
+    assert_same_rows(rows(rank_reports.run_agreement(old_ranks, new_ranks)), [(3, 1, 0, spearman)])
+
+
 def test_a_page_leaving_is_not_convergence(spark):
     ranks = convergence.rank_until_converged(edge_frame(spark, "zz ab bc"))
     assert rows(ranks) == [("z", 1.0, 4, True)]

@@ -14,6 +14,7 @@ from linkrank.plans.layout import partition_by_key
 from linkrank.plans.links import lay_out
 from linkrank.plans.ordering import top_per_group, with_positions, with_running_total
 from linkrank.plans.skew import SLICE, look_up, profile_keys
+from tests import brute_force
 from tests.support import HUB, cached_tables, edge_frame, frame, keyed, physical_plan, rows
 
 # One source holds a third of these edges.
@@ -59,6 +60,7 @@ def test_partition_count_grows_with_the_data(spark):
     assert settings.partitions_for(spark, 10, wanted=30) == 30
     assert settings.partitions_for(spark, 10**10) == settings.partitions_for(spark, 10**10, 30)
     assert settings.partitions_for(spark, 10**10) == 5000
+    assert settings.partitions_for(spark, 10**13) == 40_000
 
 
 def test_settings_and_cache_are_restored_after_a_failure(spark):
@@ -103,6 +105,15 @@ class TestHotKeys:
         assert degrees == [(out_degree,)] * 201
         assert len(set(partitions)) == 9
 
+    def test_oversized_partitions_are_merged_without_sorting_the_links_again(self, spark):
+        with settings.overridden(spark, {settings.MAX_PARTITIONS: 2}):
+            with lay_out(edge_frame(spark, LOPSIDED), num_partitions=1) as links:
+                ranking = Ranking(links)
+                ranks = ranking.iterate(ranking.run(0))
+                plan = physical_plan(ranks)
+        assert "SortMergeJoin" in plan and plan.count("Sort [") == 1
+        assert keyed(ranks) == pytest.approx(brute_force.pagerank(LOPSIDED, 1))
+
     def test_partitioning_keeps_ordinary_keys_together_and_splits_the_hub(self, spark):
         placed = partition_by_key(edge_frame(spark, LOPSIDED), "src", 10)
         found = rows(placed.withColumn("partition", F.spark_partition_id()))

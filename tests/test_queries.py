@@ -61,12 +61,16 @@ STATEMENTS = {
     variants.pagerank_by_topic: variants.TOPIC_SCORES_SQL,
     variants.pagerank_hosts: variants.HOST_RANKS_SQL,
     variants.pagerank_redirects_resolved: variants.REDIRECTED_RANKS_SQL,
+    variants.pagerank_titles_tidied: variants.TIDIED_TITLE_RANKS_SQL,
+    variants.pagerank_addresses_merged: variants.MERGED_ADDRESS_RANKS_SQL,
+    variants.pagerank_stored_links: ranking.WIKI_RANKS_SQL,
     variants.pagerank_weekly_history: variants.WEEKLY_RANKS_SQL,
     variants.trusted_rank_share: variants.TRUSTED_SHARES_SQL,
     variants.crawl_rank_movers: variants.RANK_MOVEMENT_SQL,
     reports.top_ranked_pages: reports.TOP_PAGES_SQL,
     reports.rank_percentiles: reports.RANK_PERCENTILES_SQL,
     reports.rank_iteration_trace: reports.ITERATION_TRACE_SQL,
+    reports.rank_run_agreement: reports.RUN_AGREEMENT_SQL,
     reports.vanished_pages: reports.VANISHED_PAGES_SQL,
     reports.top_rank_contributors: reports.TOP_CONTRIBUTORS_SQL,
     reports.category_top_pages: reports.CATEGORY_TOP_PAGES_SQL,

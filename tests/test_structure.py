@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from linkrank.operators import communities, components, hosts, redirects, similarity, topics
+from linkrank.operators.identities import merge_same_address
 from linkrank.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.support import HUB, assert_same_rows, edge_frame, frame, keyed, rows, skewed_graph
@@ -67,10 +68,20 @@ class TestAroundAHub:
     def test_links_between_hosts(self, spark):
         host = {p: f"site-{len(p) % 3}.test" for p in brute_force.pages(GRAPH) if p != "7"}
         urls = [(page, f"http://{name.upper()}:80/") for page, name in host.items()] + [("7", None)]
-        crossing = [(host[a], host[b]) for a, b in GRAPH if "7" not in (a, b) and host[a] != host[b]]
-        found = hosts.rank_hosts(edge_frame(spark, GRAPH), frame(spark, urls, SCHEMAS["web_urls"]), 2)
+        between = [(host[a], host[b]) for a, b in GRAPH if "7" not in (a, b)]
+        crossing = [(a, b) for a, b in between if a != b]
+        table = frame(spark, urls, SCHEMAS["web_urls"])
+        found = hosts.rank_hosts(edge_frame(spark, GRAPH), table, 2)
         assert keyed(found) == pytest.approx(brute_force.pagerank(crossing, 2), rel=1e-9)
 
+    def test_a_third_of_all_pages_may_share_an_address(self, spark):
+        copies = [str(n) for n in range(10, 45)]
+        urls = [(page, "http://same.test/") for page in copies]
+        table = frame(spark, urls + [("1", ""), ("2", ""), ("3", None)], SCHEMAS["web_urls"])
+        merged = merge_same_address(edge_frame(spark, GRAPH), table)
+        expected = Counter(tuple("10" if end in copies else end for end in edge) for edge in GRAPH)
+        assert keyed(merged.groupBy("src", "dst").sum("links")) == expected
+
     def test_redirects_are_followed_to_the_end(self, spark):
         forwarding = [("HUB", "b"), ("hub", "A"), ("a", "End"), ("7", "7"), ("3", "File:x")]
         table = frame(spark, forwarding + [("end", None)], SCHEMAS["wiki_redirects"])

@@ -4,10 +4,11 @@ from pyspark.sql import functions as F
 
 from linkrank.jobs.tables import LinkTable, RankTable
 from linkrank.operators.adjacency import backlink_chunks, link_shares
+from linkrank.operators.cleaning import edge_list_edges
 from linkrank.sources.tables import SCHEMAS, write_bucketed_table, write_table
 from linkrank.sources.versioned import VersionedTable
 from tests import brute_force
-from tests.support import edge_frame, frame, keyed, rows, skewed_graph, utc
+from tests.support import edge_frame, frame, keyed, line_frame, rows, skewed_graph, utc
 
 COUNTS = "id string, n int"
 
@@ -17,6 +18,13 @@ def test_a_table_keeps_empty_ids_apart_from_null(spark, tmp_path):
     assert rows(stored) == [("", None)]
 
 
+def test_a_malformed_line_leaves_no_edges_in_the_table(spark, tmp_path):
+    edges = edge_list_edges(line_frame(spark, ["a\tb"] * 50 + ["cut off"]), strict=True)
+    with pytest.raises(PySparkException, match="fewer than two fields"):
+        write_table(edges, str(tmp_path / "edges"))
+    assert not list(tmp_path.glob("edges/part-*"))
+
+
 def test_a_bucket_can_be_read_without_the_others(spark, tmp_path):
     links = link_shares(edge_frame(spark, [("école", "a"), ("école", "a"), ("", "a")]), buckets=30)
     write_bucketed_table(links, str(tmp_path / "links"))
