@@ -1,6 +1,7 @@
 """Clean link dumps, rank their pages, and study the graph, on Spark."""
 
 import argparse
+import re
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -39,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     if options.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {query.__doc__.splitlines()[0]}")
+            summary = re.sub(":func:|`", "", query.__doc__.splitlines()[0])
+            print(f"{name}: {summary}")
         return
     if options.command == "stream" and options.dump and options.job != "rank-refresh":
         parser.error("--dump only applies to rank-refresh")

@@ -8,10 +8,10 @@ WEEK_MICROS = 7 * 24 * HOUR_MICROS
 _FIRST_MONDAY_MICROS = 4 * 24 * HOUR_MICROS
 
 
-def hour_start(moment: Column) -> Column:
-    """The beginning of the UTC hour that holds ``moment``."""
+def period_start(moment: Column, minutes: int) -> Column:
+    """The beginning of the UTC hour, quarter hour or such like that holds ``moment``."""
     micros = F.unix_micros(moment)
-    return F.timestamp_micros(micros - F.pmod(micros, HOUR_MICROS))
+    return F.timestamp_micros(micros - F.pmod(micros, minutes * HOUR_MICROS // 60))
 
 
 def week_end(moment: Column) -> Column:

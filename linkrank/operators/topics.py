@@ -80,7 +80,7 @@ def _seeds(links: Links, topic_pages: DataFrame) -> DataFrame:
 def _batches(seeds: DataFrame) -> Iterator[_Batch]:
     """The topics, as many at a time as share one pass over the links. Each is a column there."""
     sizes, totals = checkpoint_with_totals(seeds.groupBy("topic").count(), topics=F.count("*"))
-    gathered = sizes.coalesce(partitions_for(seeds.sparkSession, totals["topics"]))
+    gathered = sizes.coalesce(partitions_for(seeds.sparkSession, totals["topics"], wanted=1))
     topics = (_Topic(*row) for row in gathered.toLocalIterator())
     for batch in batched(topics, SCORES_PER_PASS):
         yield {f"topic_{n}": topic for n, topic in enumerate(batch)}

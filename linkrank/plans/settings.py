@@ -37,19 +37,25 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, rows: int, wanted: int | None = None) -> int:
-    """How many partitions to give ``rows`` rows.
+    """How many partitions to give ``rows`` rows: at least ``wanted``, or else the usual number.
 
-    Without ``wanted``, one for each core that can be kept busy. In either case the count rises
-    until a partition fits in a task's memory. It stops at a maximum, because a shuffle's
-    bookkeeping grows with the square of the count; larger partitions then spill.
+    The count rises until a partition fits in a task's memory. It stops at a maximum, because a
+    shuffle's bookkeeping grows with the square of the count; larger partitions then spill.
     """
-    if wanted is None:
-        worthwhile = math.ceil(rows / setting(spark, MIN_PARTITION_ROWS))
-        wanted = max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
-    elif wanted < 1:
+    if wanted is not None and wanted < 1:
         raise ValueError(f"the partition count must be at least 1, got {wanted}")
     needed = math.ceil(rows / setting(spark, MAX_PARTITION_ROWS))
-    return max(wanted, min(needed, setting(spark, MAX_PARTITIONS)))
+    at_least = wanted or _usual_partitions(spark, rows)
+    return max(at_least, min(needed, setting(spark, MAX_PARTITIONS)))
+
+
+def _usual_partitions(spark: SparkSession, rows: int) -> int:
+    """One for each core that can be kept busy, unless the session insists on its own count."""
+    adaptive = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"]
+    if any(spark.conf.get(name).lower() == "false" for name in adaptive):
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = math.ceil(rows / setting(spark, MIN_PARTITION_ROWS))
+    return max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
 
 
 @contextmanager

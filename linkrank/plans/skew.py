@@ -17,6 +17,7 @@ _ROWS = "_rows"
 # A hot key is cut finer than strictly needed, because its slices land in partitions by hash.
 _OVERSLICING = 8
 _MAX_HOT_KEYS = 500_000
+_REPEATS_PER_RUN = 2048
 
 
 @dataclass(frozen=True)
@@ -99,9 +100,10 @@ def profile_keys(
 def look_up(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be very skewed, to a ``table`` with few rows for each key.
 
-    The table is measured, and broadcast if it is within the session's broadcast threshold. If not,
-    the hot keys of ``facts`` are salted. That reads ``facts`` twice and keeps identical rows
-    together, so pass something cheap to compute in which copies have been merged.
+    ``how`` is ``inner`` or ``left``. The table is measured, and broadcast if it is within the
+    session's broadcast threshold. If not, the hot keys of ``facts`` are salted. That reads
+    ``facts`` twice and keeps identical rows together, so pass something cheap to compute in which
+    copies have been merged.
     """
     table, is_small = _measured(table)
     return _join_all(facts, [(table, list(on))], is_small, how)
@@ -129,6 +131,21 @@ def look_up_ends(
     return _join_all(pairs, tables, is_small, how)
 
 
+def fan_out(frame: DataFrame, name: str, stop: Column, step: int = 1) -> DataFrame:
+    """Repeat each row with ``name`` at 0, ``step``, ... below its ``stop``, which is positive.
+
+    A row with very many repeats is first cut into runs that are dealt over all tasks. Other rows
+    are not shuffled. ``frame`` is read twice.
+    """
+    run, first = step * _REPEATS_PER_RUN, F.col("_first")
+    runs = F.explode(F.sequence(F.lit(0), stop - 1, F.lit(run)))
+    long_rows = frame.where(stop > run).withColumn("_first", runs)
+    pieces = frame.where(stop <= run).withColumn("_first", F.lit(0))
+    repeats = F.explode(F.sequence(first, F.least(first + run, stop) - 1, F.lit(step)))
+    dealt = long_rows.repartition(*long_rows.columns)
+    return pieces.union(dealt).withColumn(name, repeats).drop("_first")
+
+
 def _join_all(
     facts: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], is_small: bool, how: str
 ) -> DataFrame:

@@ -1,13 +1,31 @@
 """Running results over a stream of link changes, for update mode. They work on batches as well."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import stack
-from linkrank.functions.times import hour_start, is_later_by_more_than
+from linkrank.functions.times import is_later_by_more_than, period_start
 from linkrank.operators.changes import latest_change, usable_changes
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch of rows, without a shuffle or any state.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would
+    otherwise all be sent to the one task that keeps their key.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def link_states(changes: DataFrame) -> DataFrame:
     """Each edited link's latest change, whether it is ``present``, and its number of ``changes``.
 
@@ -15,7 +33,7 @@ def link_states(changes: DataFrame) -> DataFrame:
     one id for each change.
     """
     return (
-        usable_changes(changes)
+        thin_copies(usable_changes(changes))
         .dropDuplicates(["change_id"])
         .groupBy("src", "dst")
         .agg(latest_change().alias("latest"), F.count("*").alias("changes"))
@@ -38,10 +56,11 @@ def hourly_activity(changes: DataFrame, late_after_hours: int = 1) -> DataFrame:
         ]
     )
     is_change, present = F.col("is_change"), F.col("present")
-    hour = hour_start(F.col("changed_at")).alias("hour_start")
+    hour = period_start(F.col("changed_at"), 60).alias("hour_start")
     return (
         usable_changes(changes)
         .select(hour, present, is_late.alias("is_late"), facts)
+        .transform(thin_copies)
         .dropDuplicates(["hour_start", "is_change", "subject"])
         .groupBy("hour_start")
         .agg(
@@ -61,16 +80,20 @@ def inlink_bursts(changes: DataFrame, min_sources: int = 5, max_delay_hours: int
     """
     changed_at, received_at = F.col("changed_at"), F.col("received_at")
     is_too_late = is_later_by_more_than(received_at, changed_at, max_delay_hours)
-    additions = usable_changes(changes).where(F.col("present") & ~is_too_late)
+    quarter = period_start(changed_at, 15).alias("quarter")
+    additions = thin_copies(
+        usable_changes(changes)
+        .where(F.col("present") & ~is_too_late)
+        .select(quarter, "dst", "src", (changed_at <= received_at).alias("is_credible"))
+    )
     # One change stamped far in the future would push a plain watermark past windows that are still
     # open. Spark follows the slowest watermark, so a second one over the credibly stamped changes
     # holds it back. The copies that this adds are dropped with all other duplicates.
     delay = f"{max_delay_hours + 1} hours"
-    credible = additions.where(changed_at <= received_at)
     return (
-        additions.withWatermark("changed_at", delay)
-        .union(credible.withWatermark("changed_at", delay))
-        .select(F.window(changed_at, "1 hour", "15 minutes"), "dst", "src")
+        additions.withWatermark("quarter", delay)
+        .union(additions.where("is_credible").withWatermark("quarter", delay))
+        .select(F.window("quarter", "1 hour", "15 minutes"), "dst", "src")
         .dropDuplicates(["window", "dst", "src"])
         .groupBy("window", "dst")
         .agg(F.count("*").alias("sources"))

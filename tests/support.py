@@ -84,12 +84,12 @@ def assert_same_rows(actual, expected) -> None:
         assert list(got) == close
 
 
-def assert_matches_sql(result: DataFrame, statement: str, dataset: str) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, dataset: str) -> None:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.read_parquet(f"{dataset}/{name}.parquet").create_view(name)
         expected = database.sql(statement).to_arrow_table()
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(rows(result), rows(expected))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.buckets import key_bucket, string_hash
 from linkrank.functions.names import host_of, tidy_title
 from linkrank.functions.ranks import format_rank_line, is_rank_line, parse_rank_line
-from linkrank.functions.times import hour_start, week_end
+from linkrank.functions.times import period_start, week_end
 from tests.support import frame, keyed, line_frame, rows, utc
 
 # Keys with the hash that the JVM gives them and their buckets of 30 and of 337.
@@ -95,4 +95,4 @@ def test_hours_and_weeks_are_cut_in_utc(spark):
     expected = [tuple(map(utc, case)) for case in cases]
     moment = F.col("moment")
     moments = frame(spark, expected, "moment timestamp")
-    assert rows(moments.select(moment, hour_start(moment), week_end(moment))) == expected
+    assert rows(moments.select(moment, period_start(moment, 60), week_end(moment))) == expected

@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.pagerank import Ranking
 from linkrank.plans import settings
-from linkrank.plans.checkpoints import CHECKPOINT_DIR, scratch_path, shared_folder
+from linkrank.plans.checkpoints import CHECKPOINT_DIR, checkpoint, scratch_path, shared_folder
 from linkrank.plans.layout import partition_by_key
 from linkrank.plans.links import lay_out
 from linkrank.plans.ordering import top_per_group, with_positions, with_running_total
-from linkrank.plans.skew import SLICE, look_up, profile_keys
+from linkrank.plans.skew import SLICE, fan_out, look_up, profile_keys
 from tests import brute_force
-from tests.support import HUB, cached_tables, edge_frame, frame, keyed, physical_plan, rows
+from tests.support import (
+    HUB,
+    cached_tables,
+    edge_frame,
+    frame,
+    keyed,
+    lose_executor_data,
+    physical_plan,
+    rows,
+)
 
 # One source holds a third of these edges.
 LOPSIDED = [(HUB if n % 3 == 0 else f"s{n % 100}", f"t{n:03d}") for n in range(600)]
@@ -44,6 +53,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert [shared_folder(cluster)] == cluster.chosen == ["hdfs:///shared"]
 
 
+def test_only_a_checkpoint_outlives_the_executors(spark):
+    fresh = spark.range(3).selectExpr("reflect('java.util.UUID', 'randomUUID') AS id")
+    shuffled, cached, saved = fresh.repartition(2, "id"), fresh.limit(2).cache(), checkpoint(fresh)
+    before = [table.collect() for table in (shuffled, cached, saved)]
+    lose_executor_data(spark)
+    after = [table.collect() for table in (shuffled, cached, saved)]
+    cached.unpersist()
+    assert [old == new for old, new in zip(before, after)] == [False, False, True]
+
+
 def test_a_single_machine_gets_a_temporary_folder():
     laptop = session_without_folder("local[2]")
     assert [shared_folder(laptop)] == laptop.chosen
@@ -63,6 +82,11 @@ def test_partition_count_grows_with_the_data(spark):
     assert settings.partitions_for(spark, 10**13) == 40_000
 
 
+def test_a_session_that_does_not_coalesce_keeps_its_partition_count(spark):
+    with settings.overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert settings.partitions_for(spark, 10) == 8
+
+
 def test_settings_and_cache_are_restored_after_a_failure(spark):
     before = spark.conf.getAll, cached_tables(spark)
     with pytest.raises(ZeroDivisionError):
@@ -129,6 +153,15 @@ class TestHotKeys:
         merges = [step for step in physical_plan(joined).splitlines() if "SortMergeJoin" in step]
         assert merges and all(SLICE in step for step in merges)
 
+    def test_a_row_with_very_many_repeats_is_expanded_by_all_tasks(self, spark):
+        stops = {"short": 1, "one run": 4096, HUB: 90_001}
+        table = frame(spark, stops.items(), "id string, stop bigint")
+        repeated = fan_out(table, "offset", F.col("stop"), step=2)
+        found = rows(repeated.select("id", "offset", F.spark_partition_id()))
+        expected = [(key, offset) for key, stop in stops.items() for offset in range(0, stop, 2)]
+        assert sorted(row[:2] for row in found) == sorted(expected)
+        assert len({partition for key, _, partition in found if key == HUB}) == 3
+
     def test_positions_are_exact_across_the_ranges_of_a_hub(self, spark):
         shuffled = random.Random(1).sample(LOPSIDED, len(LOPSIDED))
         numbered = with_positions(edge_frame(spark, shuffled), ["src"], ["dst"])

@@ -1,5 +1,9 @@
-"""Every ready-made query against its SQL, and on a dataset without any rows."""
+"""Every ready-made query against its SQL, on a small dataset and on one without any rows."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,7 +21,7 @@ from linkrank.queries import (
 )
 from linkrank.queries.catalog import all_queries
 from linkrank.sources.tables import SCHEMAS
-from tests.support import arrow_table, assert_matches_sql, cached_tables, rows
+from tests.support import arrow_table, assert_matches_sql, cached_tables
 
 STATEMENTS = {
     ranking.pagerank_edge_list: ranking.WEB_RANKS_SQL,
@@ -127,34 +131,47 @@ ESTIMATES = [
 ]
 
 
-def name_of(query) -> str:
-    return query.__name__
+@pytest.fixture(scope="module")
+def datasets(spark, small_dataset, tmp_path_factory) -> dict[str, str]:
+    empty = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table([], schema), empty / f"{name}.parquet")
+    return {"small": small_dataset, "empty": str(empty)}
 
 
 @pytest.fixture(scope="module")
-def empty_dataset(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table([], schema), folder / f"{name}.parquet")
-    return str(folder)
+def results(request, spark, datasets):
+    """The results that the selected tests need, computed side by side in separate sessions."""
+    worker = threading.local()
 
+    def open_session() -> None:
+        worker.session = spark.newSession()
 
-def test_every_query_is_covered():
-    assert set(all_queries().values()) <= {*STATEMENTS, *ESTIMATES}
+    def run(query, dataset: str) -> pa.Table:
+        settings = worker.session.conf.getAll
+        result = query(worker.session, datasets[dataset]).toArrow()
+        assert worker.session.conf.getAll == settings
+        return result
+
+    cached = cached_tables(spark)
+    cases = [t.callspec.params for t in request.session.items if "results" in t.fixturenames]
+    pool = ThreadPoolExecutor(4, initializer=open_session)
+    yield {(case["query"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+    assert cached_tables(spark) == cached
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_query_matches_its_sql_and_leaves_the_session_as_it_was(spark, small_dataset, query):
-    before = spark.conf.getAll, cached_tables(spark)
-    assert_matches_sql(query(spark, small_dataset), STATEMENTS[query], small_dataset)
-    assert (spark.conf.getAll, cached_tables(spark)) == before
+def test_every_query_is_covered():
+    assert set(all_queries().values()) <= {*STATEMENTS, *ESTIMATES}
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_query_matches_its_sql_without_any_rows(spark, empty_dataset, query):
-    assert_matches_sql(query(spark, empty_dataset), STATEMENTS[query], empty_dataset)
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("dataset", ["small", "empty"])
+def test_query_matches_its_sql(results, datasets, dataset, query):
+    assert_matches_sql(results[query, dataset].result(), STATEMENTS[query], datasets[dataset])
 
 
-@pytest.mark.parametrize("query", ESTIMATES, ids=name_of)
-def test_nothing_is_estimated_without_any_rows(spark, empty_dataset, query):
-    assert rows(query(spark, empty_dataset)) == []
+@pytest.mark.parametrize("query", ESTIMATES)
+@pytest.mark.parametrize("dataset", ["small", "empty"])
+def test_there_are_estimates_exactly_if_there_are_links(results, dataset, query):
+    assert (results[query, dataset].result().num_rows == 0) == (dataset == "empty")

@@ -14,7 +14,7 @@ from linkrank.sources.tables import SCHEMAS
 from linkrank.streaming import aggregates, jobs
 from linkrank.streaming.feeds import split_in_order
 from linkrank.streaming.sinks import RankSink
-from tests.support import arrow_table, edge_frame, keyed, rows, utc
+from tests.support import arrow_table, edge_frame, keyed, physical_plan, rows, utc
 
 NOON = utc("2025-03-03 12:00")
 
@@ -49,6 +49,13 @@ def test_batches_hold_every_row_once_and_in_order(spark):
     assert all(batches) and sum(batches, []) == sorted(rows(numbers))
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    others = F.when(F.col("id") % 10_000 == 0, F.col("id").cast("string")).alias("src")
+    thinned = aggregates.thin_copies(spark.range(20_000, numPartitions=2).select(others))
+    assert sorted(rows(thinned), key=repr) == [("0",), ("10000",), (None,), (None,)]
+    assert "Exchange" not in physical_plan(thinned)
+
+
 def test_edges_are_appended_once_across_restarts(deliver):
     deliver(jobs.WIKI_EDGES, [(1, "s", "A\tB")], [(2, "s", "a\tFile:x")])
     deliver(jobs.WIKI_EDGES)
