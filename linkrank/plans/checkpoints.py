@@ -85,9 +85,9 @@ def repeat_while(
 def as_scratch_table(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
-    A checkpoint keeps the optimizer's size estimate, and a loop that joins a table with itself
-    squares that estimate in each pass until planning stalls on the arithmetic. Such loops cut
-    their lineage here instead, which resets the estimate to the true size.
+    Unlike a checkpoint this compresses the rows, forgets their partitioning, and resets the
+    optimizer's size estimate. A loop that joins a table with itself needs that reset, as it squares
+    the estimate in each pass until planning stalls on the arithmetic.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
