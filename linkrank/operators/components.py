@@ -31,14 +31,19 @@ def weak_components(edges: DataFrame) -> DataFrame:
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Each page's ``component`` of pages that all reach each other, and its ``component_size``.
+    """Each page's ``component`` of pages that all reach each other, and its ``component_size``."""
+    return _strong_components(checkpoint(edges.select("src", "dst").distinct()))
+
+
+def _strong_components(pairs: DataFrame) -> DataFrame:
+    """The strong components of distinct, checkpointed ``pairs``.
 
     A page whose smallest ancestor is also its smallest descendant is in that page's component.
     Other pages can share a component only if they agree in both, so all edges between pages that
     differ are dropped, and what is left, a much smaller graph, is labelled again.
     """
     ancestor, descendant = F.col(_ANCESTOR), F.col(_DESCENDANT)
-    remaining = checkpoint(edges.select("src", "dst").distinct())
+    remaining = pairs.select("src", "dst")
     phases = []
     while not phases or not remaining.isEmpty():
         labels = _reach_labels(remaining, seed=len(phases))
@@ -62,7 +67,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def rank_traps(edges: DataFrame) -> DataFrame:
     """The strong components with an edge inside and none leaving, which keep all rank they get."""
     pairs = checkpoint(count_pairs(edges))
-    components = checkpoint(strong_components(pairs))
+    components = checkpoint(_strong_components(pairs))
     between = look_up_ends(pairs, components.select("id", "component")).select(
         F.col("src_component").alias("src"),
         F.col("dst_component").alias("dst"),
@@ -101,7 +106,7 @@ def bow_tie_regions(edges: DataFrame) -> DataFrame:
     labels = _reach_labels(pairs, with_islands=True)
     pivot = _smallest_number(labels)
     if pivot is not None and not _is_in_largest_component(labels, pivot):
-        core = strong_components(pairs).orderBy(F.desc("component_size"), "component").first()
+        core = _strong_components(pairs).orderBy(F.desc("component_size"), "component").first()
         labels = _reach_labels(pairs, with_islands=True, first=core["component"])
         pivot = _smallest_number(labels)
     is_fed, feeds = F.col(_ANCESTOR) == pivot, F.col(_DESCENDANT) == pivot
