@@ -23,7 +23,7 @@ class LicenseRule:
 
 def _rules(priority: int, table: str) -> tuple[LicenseRule, ...]:
     lines = (line.split(maxsplit=2) for line in table.strip().splitlines())
-    version = "(?: ?v ?| version | ver | ?)"
+    version = "(?:v| v ?| version | ver | ?)"
     return tuple(
         LicenseRule(label, tuple(keywords.split("|")), pattern.replace("~", version), priority)
         for label, keywords, pattern in lines
