@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkrank.llm.frames import stored
@@ -18,8 +18,9 @@ from linkrank.operators.edges import both_directions
 from linkrank.plans.ordering import with_positions, with_running_total
 
 ID_BYTES = 8
-# Requests are summed by origin, target and priority: at most shards² * 8 * 32 rows of totals.
-_GAIN_CLASSES = 8
+# Requests are summed by origin, target and priority: at most shards² * 4 * 3 * 32 rows of totals.
+_GAIN_CLASSES = 4
+_CROWD_CLASSES = 3
 _LOTS = 32
 
 
@@ -58,14 +59,14 @@ def shard_documents(
     linked = stored(
         rows.groupBy("doc_id")
         .agg(F.sum("size").alias("size"))
-        .join(edges.select(F.col("src").alias("doc_id")).distinct(), "doc_id")
+        .join(edges.groupBy("src").count().toDF("doc_id", "degree"), "doc_id")
     )
     total = rows.agg(F.sum("size")).first()[0] or 0
     capacity = math.ceil((1 + slack) * total / shards)
     start = stored(_poured(linked, [1.0] * shards, seed))
     settled, loads = _propagate(start, edges, shards, capacity, max_iterations, seed)
 
-    known = stored(rows.drop("digest").join(settled.drop("size"), "doc_id", "left"))
+    known = stored(rows.drop("digest").join(settled.select("doc_id", "shard"), "doc_id", "left"))
     is_free = F.col("shard").isNull()
     filled = _poured(known.where(is_free).drop("shard"), _room_below_level(loads, total), seed)
     placed = stored(known.where(~is_free).unionByName(filled))
@@ -111,7 +112,7 @@ def _propagate(
         cutoffs, loads = _admit(due, loads, capacity)
         moves = F.col("priority") >= F.get(F.lit(cutoffs), F.col("target"))
         shard = F.when(moves, F.col("target")).otherwise(F.col("shard"))
-        state = wishes.select("doc_id", "size", shard.alias("shard"))
+        state = wishes.select("doc_id", "size", "degree", shard.alias("shard"))
         idle = 0 if any(r.priority >= cutoffs[r.target] for r in due) else idle + 1
         if not requests or idle == 2:
             break
@@ -122,13 +123,16 @@ def _wishes(state: DataFrame, edges: DataFrame, iteration: int, seed: int) -> Da
     """The ``target`` shard that would cut fewer of a document's links, and its ``priority``.
 
     Two neighbours must not just swap places, so documents follow smaller ids in even iterations and
-    greater ones in odd iterations. Out of turn their priority is null.
+    greater ones in odd iterations. Out of turn their priority is null. Among equal gains, those who
+    follow a hub come last, as its crowd may not fit into any shard.
     """
-    favourite = F.max_by(F.struct("shard", "votes", "guide"), F.struct("votes", _descending("guide")))
+    preference = F.struct("votes", F.bitwise_not(F.col("guide").cast("long")))
+    favourite = F.max_by(F.struct("shard", "votes", "guide", "crowd"), preference)
     tallies = (
-        edges.join(state.select(F.col("doc_id").alias("dst"), "shard"), "dst")
+        edges.join(state.select(F.col("doc_id").alias("dst"), "shard", "degree"), "dst")
         .groupBy(F.col("src").alias("doc_id"), "shard")
-        .agg(F.count("*").alias("votes"), F.min("dst").alias("guide"))
+        .agg(F.count("*"), F.min("dst"), F.min("degree"))
+        .toDF("doc_id", "shard", "votes", "guide", "crowd")
         .groupBy("doc_id")
         .agg(
             favourite.alias("best"),
@@ -138,7 +142,9 @@ def _wishes(state: DataFrame, edges: DataFrame, iteration: int, seed: int) -> Da
     gain = F.col("best.votes") - F.zeroifnull(F.try_element_at("votes", F.col("shard")))
     is_due = (F.col("best.guide") < F.col("doc_id")) == (iteration % 2 == 0)
     lot = F.pmod(F.xxhash64("doc_id", F.lit(iteration), F.lit(seed)), _LOTS)
-    priority = F.least(F.floor(F.log2(gain)), F.lit(_GAIN_CLASSES - 1)) * _LOTS + lot
+    gain_class = F.least(F.floor(F.log2(gain)), F.lit(_GAIN_CLASSES - 1))
+    crowd_class = F.least(F.floor(F.log10("best.crowd")), F.lit(_CROWD_CLASSES - 1))
+    priority = ((gain_class + 1) * _CROWD_CLASSES - crowd_class) * _LOTS + lot
     return state.join(tallies, "doc_id", "left").select(
         *state.columns,
         F.when(gain > 0, F.col("best.shard")).alias("target"),
@@ -146,10 +152,6 @@ def _wishes(state: DataFrame, edges: DataFrame, iteration: int, seed: int) -> Da
     )
 
 
-def _descending(name: str) -> Column:
-    return F.bitwise_not(F.col(name).cast("long"))
-
-
 def _admit(
     requests: Sequence[Row], loads: Sequence[int], capacity: int
 ) -> tuple[list[int], list[int]]:
