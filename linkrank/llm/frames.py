@@ -4,16 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.plans.checkpoints import as_scratch_table
-from linkrank.plans.settings import overridden
+from linkrank.plans.settings import broadcast_limit, overridden
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
+_MAX_BROADCAST_KEYS = 500_000
+
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -29,6 +34,16 @@ def stored(frame: DataFrame) -> DataFrame:
         return as_scratch_table(frame)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count stored keys of a fixed width, and broadcast them if there are at most half a million.
+
+    Texts can then be picked where they lie. Beyond that, or if the session allows no broadcasts,
+    the join shuffles them.
+    """
+    is_allowed = broadcast_limit(keys.sparkSession) > 0
+    return F.broadcast(keys) if is_allowed and keys.count() <= _MAX_BROADCAST_KEYS else keys
+
+
 def whole_text() -> Column:
     """A document's ``text``, empty if it is null, with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
@@ -45,9 +60,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash)
 
 
-DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
-
-
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until it clashes with no column of ``frame``."""
     taken = {column.lower() for column in frame.columns}

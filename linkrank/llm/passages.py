@@ -23,11 +23,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import computed_once
-from linkrank.llm.frames import DOCUMENT_KEY_TYPE, document_key, stored, texts_of, whole_text
+from linkrank.llm.frames import (
+    DOCUMENT_KEY_TYPE,
+    broadcast_if_few,
+    document_key,
+    stored,
+    texts_of,
+    whole_text,
+)
 from linkrank.llm.words import Tokens, packed, places_within, scramble, slices, split_words
 
 _LOW_HALF = np.uint64(2**32 - 1)
-# Equal hashes are ordered by scattered positions, which keeps the tree of a repetitive text shallow.
+# Equal hashes are ordered by scattered positions, to keep the tree of a repetitive text shallow.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 _WORD_BYTES = 4
@@ -93,20 +100,23 @@ def remove_repeated_passages(
     """
     found = _passages(documents, search).groupBy("document")
     listed = stored(found.agg(F.sort_array(F.collect_set(F.struct(_PASSAGE.names))).alias("found")))
-    passages = F.coalesce("found", F.array())
+    rows = documents.select(document_key().alias("document"), "text")
+    affected = broadcast_if_few(listed.select("document"))
     cut = F.arrow_udf(_without_passages, "struct<text: string, words: bigint>")
-    return (
-        documents.select(document_key().alias("document"), "text")
-        .join(listed, "document", "left")
-        .withColumn("cut", cut(F.when(F.col("found").isNotNull(), whole_text()), "found"))
+    shortened = (
+        rows.join(affected, "document", "left_semi")
+        .join(listed, "document")
+        .withColumn("cut", cut(whole_text(), "found"))
         .select(
             "document.doc_id",
-            F.zeroifnull("cut.words").alias("n_removed_words"),
-            F.sort_array(F.array_distinct(passages["source_doc_id"])).alias("source_doc_ids"),
-            passages.alias("passages"),
-            F.coalesce("cut.text", "text").alias("text"),
+            F.col("cut.words").alias("n_removed_words"),
+            F.sort_array(F.array_distinct("found.source_doc_id")).alias("source_doc_ids"),
+            F.col("found").alias("passages"),
+            "cut.text",
         )
     )
+    whole = rows.join(affected, "document", "left_anti")
+    return shortened.union(whole.select("document.doc_id", F.lit(0), F.array(), F.array(), "text"))
 
 
 def _passages(documents: DataFrame, search: PassageSearch) -> DataFrame:
@@ -182,7 +192,9 @@ def _window_rows(part: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.Rec
 
 def _paired_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
     """Where shortest passages may start, ``first`` to ``last``, to share a source's min-hash."""
-    context = F.explode(F.array_distinct(F.array(F.lit(0), "before", "after")))
+    anywhere, contexts = F.lit(0), F.col("contexts")
+    context = F.explode(F.array_distinct(F.array(anywhere, "before", "after")))
+    needed = F.when(F.array_contains(contexts, anywhere), F.array(anywhere)).otherwise(contexts)
     keyed = windows.withColumn("context", context).drop("before", "after")
     widest_first = -(F.col("left") + F.col("right"))
     earliest = F.min(F.struct("doc_id", widest_first.alias("order"), "centre", "left", "right"))
@@ -190,7 +202,9 @@ def _paired_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
         keyed.groupBy("signature", "context")
         .agg(earliest.alias("source"), F.max("doc_id").alias("last_id"))
         .where(F.col("source.doc_id") < F.col("last_id"))
-        .drop("last_id")
+        .groupBy("signature", "source")
+        .agg(F.collect_list("context").alias("contexts"))
+        .select("signature", "source", F.explode(needed).alias("context"))
     )
     centre = F.col("centre")
     return (
@@ -259,7 +273,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) ->
 
     involved = candidates.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
     words = stored(
-        texts.join(involved.distinct(), "doc_id", "left_semi")
+        texts.join(broadcast_if_few(stored(involved.distinct())), "doc_id", "left_semi")
         .select(document_key().alias("document"), "text")
         .dropDuplicates(["document"])
         .mapInArrow(hash_words, f"document {DOCUMENT_KEY_TYPE}, words binary")
@@ -355,5 +369,5 @@ def _without_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:
             resume, removed = places[done], removed + done - start
         return {"text": b"".join([*pieces, text[resume:]]), "words": removed}
 
-    results = [cut(row) if text.is_valid else None for row, text in enumerate(texts)]
+    results = [cut(row) for row in range(len(texts))]
     return pa.array(results, pa.struct([("text", pa.string()), ("words", pa.int64())]))
