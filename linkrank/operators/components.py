@@ -25,7 +25,7 @@ _ISLAND = "island"
 def weak_components(edges: DataFrame) -> DataFrame:
     """Each page's ``component`` and ``component_size`` when direction is ignored."""
     with lay_out(both_directions(edges.select("src", "dst")), distinct=True) as links:
-        pages = _numbered(links, F.sum("out_weight")).withColumn(_ISLAND, F.col("number"))
+        pages = _numbered(links, F.max("out_weight")).withColumn(_ISLAND, F.col("number"))
         labels = spread_minimum(links, pages, {_ISLAND: F.col(_ISLAND)}, _take_shortcuts)
     return _named(labels.select("id", _ISLAND), [_ISLAND])
 
@@ -172,7 +172,7 @@ def _reach_labels(
         offers[_ISLAND] = F.col(_ISLAND)
     number = F.when(F.col("id") == first, -1).otherwise(F.col("number"))
     with lay_out(pairs.select(both_ways), weights=["forward", "backward"]) as links:
-        ways_through = F.sum("out_forward").cast("double") * F.sum("out_backward")
+        ways_through = F.max("out_forward").cast("double") * F.max("out_backward")
         pages = _numbered(links, ways_through, seed)
         labelled = pages.withColumns(dict.fromkeys(["number", *offers], number))
         return spread_minimum(links, labelled, offers, _take_shortcuts)

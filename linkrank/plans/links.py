@@ -5,8 +5,9 @@ iteration joins one value for each page to them and aggregates by target. That a
 values partitioned just as the blocks are, so an iteration costs a single shuffle, of partial
 aggregates, which also absorb pages that very many others link to.
 
-A hot source, one with too many edges for a task, is split into blocks in different partitions. So
-no block is longer than the limit at which a key counts as hot.
+Sizes are measured in bytes. A hot source, one with too much for a task, is split over partitions,
+and every long list is cut into blocks of at most ``MAX_BLOCK_BYTES``. The blocks are stored sorted
+and only ever streamed: a join hashes the values if they are few and narrow, and else merges.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,13 +18,15 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkrank.plans.checkpoints import checkpoint
-from linkrank.plans.settings import fixed_partitioning
+from linkrank.plans.settings import broadcast_limit, fixed_partitioning
 from linkrank.plans.skew import KeyProfile, profile_keys
 
 WEIGHT = "weight"
 IS_OWN = "is_own"
+MAX_BLOCK_BYTES = 64 << 10
 
 
 def total_of(weight: str) -> str:
@@ -43,6 +46,11 @@ class Links:
     profile: KeyProfile
     weights: Sequence[str]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether all edges, as measured, are within the session's broadcast threshold."""
+        return self.profile.total_bytes <= broadcast_limit(self.blocks.sparkSession)
+
     def sources(self) -> DataFrame:
         """The ``id`` of every page with an outgoing edge."""
         return self.blocks.select(F.col("src").alias("id")).distinct()
@@ -56,17 +64,23 @@ class Links:
     def join(self, values: DataFrame) -> DataFrame:
         """The edges that leave an ``id`` of ``values``, with that row's other columns.
 
-        An edge has ``src``, ``dst``, its weights and their totals.
+        An edge has ``src``, ``dst``, its weights and their totals. No id may have several rows.
         """
         joined = self._beside_blocks(values, "inner")
         return joined.select(*self._edge_columns, *_beyond_id(values))
 
+    def join_many(self, values: DataFrame) -> DataFrame:
+        """Like :meth:`join`, for any number of rows for each id, which are never held in memory."""
+        blocks = self.blocks.hint("broadcast" if self.is_small else "merge")
+        joined = blocks.join(self._by_source(values), self.profile.salted_keys)
+        return joined.select(*self._edge_columns, *_beyond_id(values))
+
     def sender(self, is_sending: Column) -> Callable[[DataFrame], DataFrame]:
         """Like :meth:`join`, for loops in which a page also needs its own earlier values.
 
         The returned function addresses each row to its own ``id``, marked ``is_own``, and if it
         meets ``is_sending``, to the ``id`` of each target as well. It reads the values once, so
-        steps can be chained without the plan doubling. A hub gets its own row several times.
+        steps can be chained without the plan doubling. A hub gets its own row from each block.
         """
         targets = F.coalesce(F.when(is_sending, F.col("targets")), F.array())
         edges = self._unfold(F.array_prepend(targets, None))
@@ -88,17 +102,19 @@ class Links:
         return self.weight(name) / F.col(total_of(name))
 
     def _beside_blocks(self, values: DataFrame, how: str) -> DataFrame:
-        by_source = self.profile.replicate(values.withColumnRenamed("id", "src"))
-        return self._hinted_blocks.join(by_source, self.profile.salted_keys, how)
+        """A few numbers for each page are no larger than the edges, which have been sized."""
+        types = [values.schema[name].dataType for name in _beyond_id(values)]
+        is_narrow = all(isinstance(kind, T.NumericType | T.BooleanType) for kind in types)
+        strategy = "shuffle_hash" if is_narrow and self.profile.fits_in_memory else "merge"
+        by_source = self._by_source(values).hint(strategy)
+        return self.blocks.join(by_source, self.profile.salted_keys, how)
+
+    def _by_source(self, values: DataFrame) -> DataFrame:
+        return self.profile.replicate(values.withColumnRenamed("id", "src"))
 
     def _unfold(self, targets: Column) -> Column:
         return F.inline(targets) if self.weights else F.explode(targets).alias("dst")
 
-    @cached_property
-    def _hinted_blocks(self) -> DataFrame:
-        """Blocks are hashed if a partition fits in memory, and else were stored sorted."""
-        return self.blocks.hint("shuffle_hash" if self.profile.fits_in_memory else "merge")
-
     @cached_property
     def _edge_columns(self) -> list[Column]:
         return [F.col("src"), self._unfold(F.col("targets")), *self._totals]
@@ -138,9 +154,8 @@ def lay_out(
         if profile.hot is not None and not distinct:
             edges = _merge_copies(edges, weights)
             weights = weights or [WEIGHT]
-        blocks = _group_into_blocks(edges, profile, weights, distinct)
-        if not profile.fits_in_memory:
-            blocks = blocks.sortWithinPartitions(*profile.salted_keys)
+        lists = _group_by_source(edges, profile, weights, distinct)
+        blocks = _cut_into_blocks(lists, weights).sortWithinPartitions(*profile.salted_keys)
         with _kept(blocks, storage_level) as kept:
             yield Links(kept, _noting_hub_totals(profile, kept, weights), weights)
 
@@ -151,17 +166,30 @@ def _merge_copies(edges: DataFrame, weights: Sequence[str]) -> DataFrame:
     return edges.groupBy("src", "dst").agg(*sums)
 
 
-def _group_into_blocks(
+def _group_by_source(
     edges: DataFrame, profile: KeyProfile, weights: Sequence[str], distinct: bool
 ) -> DataFrame:
     spread = profile.spread(edges.select("src", "dst", *weights), by=["dst"])
     groups = spread.groupBy(*profile.salted_keys)
+    longest = F.max(F.octet_length(F.col("dst").cast("string"))).alias("longest")
     if weights:
         totals = [F.sum(name).alias(total_of(name)) for name in weights]
-        return groups.agg(F.collect_list(F.struct("dst", *weights)).alias("targets"), *totals)
+        targets = F.collect_list(F.struct("dst", *weights)).alias("targets")
+        return groups.agg(targets, longest, *totals)
     collect = F.collect_set if distinct else F.collect_list
-    blocks = groups.agg(collect("dst").alias("targets"))
-    return blocks.withColumn(total_of(WEIGHT), F.size("targets").cast("long"))
+    lists = groups.agg(collect("dst").alias("targets"), longest)
+    return lists.withColumn(total_of(WEIGHT), F.size("targets").cast("long"))
+
+
+def _cut_into_blocks(lists: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Every block keeps its list's totals. A target beyond the limit gets a block of its own."""
+    edge_bytes = F.col("longest") + 8 * (4 + len(weights))
+    length = F.greatest((MAX_BLOCK_BYTES / edge_bytes).cast("int"), F.lit(1))
+    return (
+        lists.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("targets"), length)))
+        .withColumn("targets", F.slice("targets", "first", length))
+        .drop("first", "longest")
+    )
 
 
 @contextmanager
@@ -183,7 +211,8 @@ def _noting_hub_totals(
         return profile
     totals = [total_of(name) for name in weights or [WEIGHT]]
     sums = [F.sum(total).alias(_of_hub(total)) for total in totals]
-    return profile.noting(profile.hot_rows(blocks).groupBy("src").agg(*sums))
+    parts = profile.hot_rows(blocks).select(*profile.salted_keys, *totals).distinct()
+    return profile.noting(parts.groupBy("src").agg(*sums))
 
 
 def _of_hub(total: str) -> str:

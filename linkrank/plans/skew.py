@@ -18,6 +18,8 @@ _ROWS = "_rows"
 _OVERSLICING = 8
 _MAX_HOT_KEYS = 500_000
 _REPEATS_PER_RUN = 2048
+# The limits on rows are meant for rows of up to this size. A longer one counts as several.
+_ROW_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,7 @@ class KeyProfile:
     keys: list[str]
     partitions: int
     fits_in_memory: bool
+    total_bytes: int
     hot: DataFrame | None
 
     @property
@@ -77,24 +80,29 @@ class KeyProfile:
 def profile_keys(
     frame: DataFrame, keys: Sequence[str], num_partitions: int | None = None
 ) -> KeyProfile:
-    """Size ``frame`` and find its hot keys, in one pass that shuffles only partial counts."""
+    """Size ``frame`` and find its hot keys, in one pass that shuffles only partial sums.
+
+    Long rows weigh by their bytes, so a key with few but long rows is hot too.
+    """
     spark = frame.sparkSession
     floor = settings.setting(spark, settings.MIN_HOT_KEY_ROWS)
-    rows = F.col(_ROWS)
+    rows, key_bytes = F.col(_ROWS), F.sum(_row_bytes(frame))
+    weight = F.greatest(F.count("*"), F.floor(key_bytes / _ROW_BYTES))
+    measures = {"total": F.sum(rows), "largest": F.max(rows), "bytes": F.sum("_bytes")}
     sizes = Observation()
     large = checkpoint(
         frame.groupBy(*keys)
-        .agg(F.count("*").alias(_ROWS))
-        .observe(sizes, F.sum(rows).alias("total"), F.max(rows).alias("largest"))
+        .agg(weight.alias(_ROWS), key_bytes.alias("_bytes"))
+        .observe(sizes, *[measure.alias(name) for name, measure in measures.items()])
         .where(rows > floor)
     )
-    total, largest = (size or 0 for size in (sizes.get["total"], sizes.get["largest"]))
+    total, largest, total_bytes = (sizes.get[name] or 0 for name in measures)
     partitions = settings.partitions_for(spark, total, num_partitions)
     average, capacity = total / partitions, settings.setting(spark, settings.MAX_PARTITION_ROWS)
     limit = max(floor, min(average, capacity) / 2, total / _MAX_HOT_KEYS)
     slices = F.ceil(rows * _OVERSLICING / limit).cast("int").alias(_SLICES)
     hot = large.where(rows > limit).select(*keys, slices) if largest > limit else None
-    return KeyProfile(list(keys), partitions, average <= capacity, hot)
+    return KeyProfile(list(keys), partitions, average <= capacity, total_bytes, hot)
 
 
 def look_up(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -163,11 +171,14 @@ def _join_all(
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint a table and tell whether it is small enough to broadcast."""
-    row_bytes = sum((_bytes(F.col(f.name), f.dataType) for f in table.schema), F.lit(8))
-    table, totals = checkpoint_with_totals(table, size=F.sum(row_bytes))
+    table, totals = checkpoint_with_totals(table, size=F.sum(_row_bytes(table)))
     return table, (totals["size"] or 0) <= settings.broadcast_limit(table.sparkSession)
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    return sum((_bytes(F.col(f.name), f.dataType) for f in table.schema), F.lit(8))
+
+
 def _bytes(value: Column, data_type: T.DataType) -> Column:
     """An upper estimate of the memory that a value takes in one of Spark's rows."""
     if isinstance(data_type, T.StringType | T.BinaryType):

@@ -11,7 +11,7 @@ from linkrank.operators.pagerank import Ranking
 from linkrank.plans import settings
 from linkrank.plans.checkpoints import CHECKPOINT_DIR, checkpoint, scratch_path, shared_folder
 from linkrank.plans.layout import partition_by_key
-from linkrank.plans.links import lay_out
+from linkrank.plans.links import MAX_BLOCK_BYTES, lay_out
 from linkrank.plans.ordering import top_per_group, with_positions, with_running_total
 from linkrank.plans.skew import SLICE, fan_out, look_up, profile_keys
 from tests import brute_force
@@ -110,6 +110,26 @@ def test_an_iteration_shuffles_only_partial_sums(spark, num_partitions):
     assert "Broadcast" not in plan
 
 
+def test_only_narrow_values_are_hashed_and_never_the_links(spark):
+    with lay_out(edge_frame(spark, LOPSIDED)) as links:
+        ranks = Ranking(links).run(0)
+        narrow = physical_plan(links.join(ranks))
+        wide = physical_plan(links.join(ranks.select("id", F.array("rank"))))
+    join, left, *_ = narrow[narrow.index("ShuffledHashJoin") :].split("+- *", 2)
+    assert "BuildRight" in join and "targets" in left
+    assert "SortMergeJoin" in wide and wide.count("Sort [") == 1
+
+
+def test_long_titles_count_by_their_bytes_and_give_only_small_blocks(spark):
+    edges = [(HUB, f"{n} {'x' * 5000}") for n in range(1200)] + [("a", HUB), (HUB, "a")]
+    edges += [("b", f"{n} {'x' * 5000}") for n in range(100)] + [("a", "b")]
+    with lay_out(edge_frame(spark, edges)) as links:
+        sizes = links.blocks.select(F.octet_length(F.array_join("targets.dst", "")))
+        assert max(rows(sizes))[0] <= MAX_BLOCK_BYTES
+        assert links.profile.partitions > 1 and rows(links.profile.hot.select("src")) == [(HUB,)]
+        assert keyed(Ranking(links).run(3)) == pytest.approx(brute_force.pagerank(edges, 3))
+
+
 @pytest.mark.usefixtures("as_if_large")
 class TestHotKeys:
     def test_only_the_hub_is_hot(self, spark):
