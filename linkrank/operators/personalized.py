@@ -1,6 +1,6 @@
 """Personalized PageRank from every page at once."""
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,45 +9,39 @@ from linkrank.operators.adjacency import link_shares
 from linkrank.operators.degrees import degrees
 from linkrank.operators.edges import reverse
 from linkrank.operators.pagerank import DAMPING
-from linkrank.plans.checkpoints import checkpoint, checkpoint_with_totals
+from linkrank.plans.checkpoints import checkpoint, repeat
 from linkrank.plans.links import lay_out
 from linkrank.plans.ordering import top_per_group
 
 
 def personalized_ranks(
-    edges: DataFrame, count: int = 10, damping: float = DAMPING, resolution: float = 0.005
+    edges: DataFrame, count: int = 10, damping: float = DAMPING, tolerance: float = 0.05
 ) -> DataFrame:
     """For each ``src``, the ``count`` other pages where a surfer starting there likeliest stops.
 
-    The surfer goes on with probability ``damping`` and always stops at a dead end. The chance of
-    stopping at a page after exactly k clicks is pushed backwards along the edges, one click in
-    each pass, for as long as it is at least ``resolution``. So ``score`` is a slight underestimate
-    that a finer resolution brings closer. A page's chances sum to at most 1, hence it never pushes
-    more than ``1 / resolution`` of them, whatever its degree.
+    The surfer goes on with probability ``damping`` and always stops at a dead end. Every page holds
+    its likeliest stops, and in each pass rebuilds them from those of its targets, one click deeper.
+    No chance is too small to be passed on, so a list is short only if fewer pages are reachable.
+
+    ``score`` is an underestimate that ``tolerance`` governs. Passes go on until the surfers still
+    under way are less than half of it. A page holds at least ``1 / tolerance`` stops, and as its
+    chances sum to at most 1, those include every stop that reaches the tolerance.
     """
-    if not (0 < damping < 1 and 0 < resolution < 1):
-        raise ValueError("damping and resolution must be between 0 and 1")
+    if not (0 < damping < 1 and 0 < tolerance < 1):
+        raise ValueError("damping and tolerance must be between 0 and 1")
+    held = max(count + 1, math.ceil(1 / tolerance))
+    clicks = max(count, math.floor(math.log(tolerance / 2, damping)))
     shares = checkpoint(link_shares(edges).select("src", "dst", "share"))
-    stops_here = F.when(F.col("out_degree") == 0, 1.0).otherwise(1 - damping)
-    pushing = degrees(shares).select("id", F.col("id").alias("stop"), stops_here.alias("chance"))
-    is_worth_pushing = F.col("chance") >= resolution
-    by_clicks = []
+    stops_here = F.when(F.col("out_degree") == 0, 1.0).otherwise(1 - damping).alias("score")
+    at_once = checkpoint(degrees(shares).select("id", F.col("id").alias("stop"), stops_here))
     with lay_out(reverse(shares), weights=["share"]) as backlinks:
-        chance = (damping * F.sum(F.col("share") * F.col("chance"))).alias("chance")
-        while True:
-            pushed = backlinks.join(pushing).withColumnRenamed("dst", "id")
-            chances, totals = checkpoint_with_totals(
-                pushed.groupBy("id", "stop").agg(chance), pushing=F.count_if(is_worth_pushing)
-            )
-            by_clicks.append(chances)
-            if totals["pushing"] == 0:
-                break
-            pushing = chances.where(is_worth_pushing)
-    scores = (
-        reduce(DataFrame.union, by_clicks)
-        .toDF("src", "id", "chance")
-        .where(F.col("src") != F.col("id"))
-        .groupBy("src", "id")
-        .agg(F.sum("chance").alias("score"))
-    )
-    return top_per_group(scores, ["src"], [F.desc("score"), "id"], count).drop("place")
+
+        def deepen(stops: DataFrame) -> DataFrame:
+            onward = damping * F.col("share") * F.col("score")
+            later = backlinks.join_many(stops).select("dst", "stop", onward)
+            summed = at_once.union(later).groupBy("id", "stop").agg(F.sum("score").alias("score"))
+            return top_per_group(summed, ["id"], [F.desc("score"), "stop"], held).drop("place")
+
+        scores = repeat(deepen, at_once, clicks).toDF("src", "id", "score")
+    others = scores.where(F.col("src") != F.col("id"))
+    return top_per_group(others, ["src"], [F.desc("score"), "id"], count).drop("place")

@@ -116,6 +116,23 @@ def betweenness(edges) -> dict[str, float]:
     return scores
 
 
+def accumulated_betweenness(edges) -> dict[str, float]:
+    """The same values by walking back from each source's farthest pages, for larger graphs."""
+    links = targets(edges)
+    scores = dict.fromkeys(links, 0.0)
+    for start in links:
+        found = distances(links, start)
+        steps = [(a, b) for a, distance in found.items() for b in links[a] if found[b] > distance]
+        paths, credit = Counter({start: 1}), Counter()
+        for a, b in steps:
+            paths[b] += paths[a]
+        for a, b in reversed(steps):
+            credit[a] += paths[a] / paths[b] * (1 + credit[b])
+        for page in credit.keys() - {start}:
+            scores[page] += credit[page]
+    return scores
+
+
 def stopping_chances(edges, damping: float = 0.85) -> tuple[dict[str, int], np.ndarray]:
     """Each page's index, and the chance that a surfer from one page stops at another."""
     index = {page: n for n, page in enumerate(pages(edges))}

@@ -1,12 +1,15 @@
 """The estimated and learned results, against exact values or held-out data."""
 
+import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from linkrank.operators import centrality, embeddings, personalized, recommendations, spam
-from linkrank.operators.betweenness import betweenness
+from linkrank.operators.betweenness import betweenness, origins_needed
 from linkrank.queries import profiles, reports, scores
 from linkrank.sources.tables import SCHEMAS
 from tests import brute_force
@@ -55,15 +58,38 @@ def test_harmonic_centrality_around_a_hub_is_close(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_betweenness_is_exact_when_every_source_is_drawn(spark):
-    found = keyed(betweenness(edge_frame(spark, GRAPH), samples=1000))
+    found = keyed(betweenness(edge_frame(spark, GRAPH)))
     assert found == pytest.approx(brute_force.betweenness(GRAPH))
+    assert found == pytest.approx(brute_force.accumulated_betweenness(GRAPH))
 
 
-def test_sampled_betweenness_finds_the_bridges(spark, small_dataset):
-    exact = brute_force.betweenness(brute_force.web_edges(small_dataset))
-    found = keyed(scores.approx_betweenness(spark, small_dataset))
-    assert found.keys() == exact.keys()
-    assert np.corrcoef([found[page] for page in exact], list(exact.values()))[0, 1] > 0.9
+def test_sampled_betweenness_keeps_its_bound_and_finds_the_bridges(spark, medium_dataset):
+    edges = brute_force.web_edges(medium_dataset)
+    exact, sources = brute_force.accumulated_betweenness(edges), len({src for src, _ in edges})
+    assert keyed(scores.approx_betweenness(spark, medium_dataset)) == pytest.approx(exact)
+    assert origins_needed(len(exact), 0.08, 0.1) < sources / 2
+    found = keyed(betweenness(edge_frame(spark, edges), error=0.08))
+    assert max(abs(found[page] - exact[page]) for page in exact) <= 0.08 * sources * len(exact)
+    top, true_top = (set(sorted(values, key=values.get)[-100:]) for values in (found, exact))
+    assert len(top & true_top) >= 90
+
+
+def test_betweenness_crosses_a_graph_150_levels_deep(spark):
+    found = keyed(betweenness(edge_frame(spark, [(str(n), str(n + 1)) for n in range(150)])))
+    assert found == {str(n): n * (150 - n) for n in range(151)}
+
+
+def assert_whole_lists(found: dict, edges, count: int) -> None:
+    links = brute_force.targets(edges)
+    reachable = {src: len(brute_force.distances(links, src)) - 1 for src in links}
+    assert Counter(src for src, _ in found) == {s: min(count, n) for s, n in reachable.items() if n}
+
+
+def test_personalized_lists_are_whole_behind_a_hub_and_along_a_chain(spark):
+    edges = [("s", "h"), *[("h", f"p{n}") for n in range(300)]]
+    edges += [(f"p{n}", f"p{n}") for n in range(300)] + [(str(n), str(n + 1)) for n in range(14)]
+    found = keyed(personalized.personalized_ranks(edge_frame(spark, edges), damping=0.5))
+    assert_whole_lists(found, edges, 10)
 
 
 def test_personalized_ranks_of_a_crawl_are_close(spark, medium_dataset):
@@ -72,17 +98,16 @@ def test_personalized_ranks_of_a_crawl_are_close(spark, medium_dataset):
     found = keyed(scores.approx_personalized_ranks(spark, medium_dataset))
     shortfalls = [exact[index[src], index[page]] - score for (src, page), score in found.items()]
     likely = {(a, b) for a, b in zip(*np.nonzero(exact >= 0.1)) if a != b}
-    listed = Counter(src for src, _ in found)
     assert min(found.values()) > 0 and min(shortfalls) > -1e-9
     assert np.quantile(shortfalls, 0.98) < 0.05
     assert len(likely & {(index[a], index[b]) for a, b in found}) >= 0.98 * len(likely)
-    assert listed.keys() == {src for src, dst in edges if src != dst} and max(listed.values()) == 10
+    assert_whole_lists(found, edges, 10)
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_fine_resolution_makes_personalized_ranks_all_but_exact(spark):
+def test_a_fine_tolerance_makes_personalized_ranks_all_but_exact(spark):
     index, exact = brute_force.stopping_chances(GRAPH, damping=0.3)
-    found = personalized.personalized_ranks(edge_frame(spark, GRAPH), 3, 0.3, resolution=1e-4)
+    found = personalized.personalized_ranks(edge_frame(spark, GRAPH), 3, 0.3, tolerance=1e-4)
     for src, page, score in rows(found):
         assert score == pytest.approx(exact[index[src], index[page]], abs=2e-4)
         assert score > np.sort(np.delete(exact[index[src]], index[src]))[-3] - 2e-4
@@ -121,6 +146,19 @@ def test_spam_outscores_honest_pages_among_the_held_out(spark, medium_dataset):
     assert (spammy[:, None] > honest).mean() > 0.8
 
 
+def test_held_out_verdicts_do_not_influence_spam_scores(spark, small_dataset, tmp_path):
+    verdicts = table_rows(small_dataset, "spam_labels")
+    for verdict in verdicts:
+        if verdict["page_id"].endswith(("0", "5")):
+            verdict["is_spam"] = not verdict["is_spam"]
+    pq.write_table(pa.Table.from_pylist(verdicts), tmp_path / "spam_labels.parquet")
+    (tmp_path / "web_link_lines.parquet").symlink_to(f"{small_dataset}/web_link_lines.parquet")
+    given, flipped = (scores.link_spam_classifier(spark, str(d)) for d in (small_dataset, tmp_path))
+    assert keyed(flipped.select("id", "label")) != keyed(given.select("id", "label"))
+    expected = pytest.approx(keyed(given.select("id", "spam_score")), abs=1e-6)
+    assert keyed(flipped.select("id", "spam_score")) == expected
+
+
 def test_verdicts_need_a_majority(spark):
     # Made-up verdicts.
     votes = {"a": [True, True, False], "b": [True, False, None], "c": [None], "d": [False, None]}
@@ -175,26 +213,40 @@ def test_recommendations_foresee_more_edits_than_popularity(spark, medium_datase
     assert sum(row[-1] for row in found) > 1.5 * by_popularity
 
 
+def hub_graph() -> list[tuple[str, str]]:
+    """Forty pages that each link to some of four overlapping index pages and of a popular few."""
+    chance = random.Random(0)
+    edges = [(f"index{n}", f"t{t}") for n in range(4) for t in chance.sample(range(400), 150 + 40 * n)]
+    for n in range(40):
+        edges += [(f"s{n}", f"index{i}") for i in chance.sample(range(4), n % 5)]
+        edges += [(f"s{n}", f"t{t}") for t in range(30) if chance.random() < 0.8 / (t + 1)]
+    return edges
+
+
+def every_score(edges) -> dict[str, dict[str, float]]:
+    """Fits the weights on every path and returned link, and scores every allowed pair."""
+    out = {page: targets - {page} for page, targets in brute_force.targets(edges).items()}
+    into, sources = brute_force.targets(brute_force.reverse(edges)), {src for src, _ in edges}
+    paths = [(s, t, len(out[m]) ** -0.5) for s in sources for m in out[s] for t in out[m]]
+    returned = [(s, t, len(out[t]) ** -0.5) for t in out if into[t] for s in out[t] & sources]
+    scored = {s: {t: len(into[t]) / len(sources) for t in into if into[t]} for s in sources}
+    for signs in (paths, returned):
+        weight = sum(x for s, t, x in signs if t in out[s]) / (sum(x * x for *_, x in signs) or 1)
+        for src, dst, strength in signs:
+            scored[src][dst] += weight * strength
+    return {s: {t: v for t, v in scored[s].items() if t not in out[s] | {s}} for s in sources}
+
+
 @pytest.mark.usefixtures("as_if_large")
-def test_reading_only_the_head_of_long_lists_misses_no_suggestion(spark, monkeypatch):
-    weights = {"paths": 0.5, "returned": 0.3, "popularity": 0.9}
-    monkeypatch.setattr(recommendations, "_fit_weights", lambda _: weights)
-    monkeypatch.setattr(recommendations, "_ENTRIES_PER_ROW", 2)
-    out, into = brute_force.targets(GRAPH), brute_force.targets(brute_force.reverse(GRAPH))
-    sources = [page for page in out if out[page]]
-
-    def score(src: str, dst: str) -> float:
-        lengths = [len(out[middle]) for middle in out[src] & into[dst]]
-        nearby = 0.5 * sum(n**-0.5 for n in lengths if n <= 3)
-        nearby += 0.3 * len(out[dst]) ** -0.5 if src in out[dst] else 0
-        listed = [0.5 * n**-0.5 for n in lengths if n > 3]
-        return max([nearby, *listed]) + 0.9 * len(into[dst]) / len(sources)
-
-    found = rows(recommendations.recommend_links(edge_frame(spark, GRAPH), count=4, long_list=3))
-    assert_whole_suggestions(found, GRAPH, 4)
+@pytest.mark.parametrize("edges", [GRAPH, hub_graph()], ids=["skewed", "hubs"])
+def test_cutting_long_lists_changes_no_suggestion_and_no_score(spark, monkeypatch, edges):
+    monkeypatch.setattr(recommendations, "_HEADS_WORTH_READING", 1)
+    monkeypatch.setattr(recommendations, "_ENTRIES_PER_ROW", 4)
+    found = rows(recommendations.recommend_links(edge_frame(spark, edges), count=4))
+    assert_whole_suggestions(found, edges, 4)
+    exact = every_score(edges)
     for src, dst, place, given in found:
-        every_score = [score(src, page) for page in out.keys() - out[src] - {src} if into[page]]
-        assert given == pytest.approx(score(src, dst)) == sorted(every_score)[-place]
+        assert given == pytest.approx(exact[src][dst]) == sorted(exact[src].values())[-place]
 
 
 def test_a_source_with_few_candidates_gets_them_all(spark):
