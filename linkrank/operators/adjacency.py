@@ -1,57 +1,71 @@
 """A graph in the shapes that are worth storing: lists by source, by target, and weighted pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import count_pairs
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.layout import BUCKET, with_bucket
-from linkrank.plans.ordering import with_positions
-from linkrank.plans.skew import look_up
+from linkrank.plans.ordering import with_running_total
+from linkrank.plans.skew import fan_out, look_up, profile_keys
 
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """Each ``src`` with all its targets in ``dsts``, sorted and with repeats, and ``out_degree``.
 
-    A whole list has to fit in one row. If a source may have tens of millions of edges, use
-    :func:`outlink_chunks` instead. Ranking depends on neither.
+    A hub's targets are counted and sorted by many tasks, and the last only joins the finished
+    chunks. The whole list still has to fit in one row, so beyond tens of millions of edges for a
+    source use :func:`outlink_chunks` instead. Ranking depends on neither.
     """
-    lists = edges.groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("dsts"))
+    edges = edges.select("src", "dst")
+    profile = profile_keys(edges, ["src"])
+    ordinary = edges if profile.hot is None else profile.other_rows(edges)
+    lists = ordinary.groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("dsts"))
+    if profile.hot is not None:
+        chunks = outlink_chunks(profile.hot_rows(edges))
+        lists = lists.union(chunks.groupBy("src").agg(_joined_in_order("chunk_no", "dsts")))
     return lists.withColumn("out_degree", F.size("dsts").cast("long"))
 
 
-def chunked_lists(edges: DataFrame, key: str, member: str, chunk_size: int = 1000) -> DataFrame:
-    """The distinct ``member`` values of each ``key``, sorted and cut into chunks.
+def chunked_lists(pairs: DataFrame, key: str, member: str, chunk_size: int = 1000) -> DataFrame:
+    """The ``member`` values of each ``key``, each ``links`` times, sorted and cut into chunks.
 
-    Returns the key, ``chunk_no`` from 0, the chunk's ``members`` and the key's ``total_members``.
-    No task ever holds a hub's whole list.
+    ``pairs`` has each key and member once. Returns the key, ``chunk_no`` from 0, the chunk's
+    ``members`` and the key's ``total_members``. No task ever holds a hub's whole list, or all
+    repeats of a member.
     """
     if chunk_size < 1:
         raise ValueError(f"chunk_size must be at least 1, got {chunk_size}")
-    pairs = checkpoint(edges.select(key, member).distinct())
-    chunk_no = F.floor((F.col("position") - 1) / chunk_size).cast("int").alias("chunk_no")
+    runs = checkpoint(with_running_total(checkpoint(pairs), [key], [member], F.col("links")))
+    start, stop = F.col("running_total") - F.col("links"), F.col("running_total")
+    aligned = start - start % chunk_size
+    first = aligned + F.col("offset")
+    repeats = (F.least(stop, first + chunk_size) - F.greatest(start, first)).cast("int")
     return (
-        with_positions(pairs, [key], [member])
-        .groupBy(key, chunk_no)
-        .agg(
-            F.sort_array(F.collect_list(member)).alias("members"),
-            F.max("group_size").alias("total_members"),
-        )
+        fan_out(runs, "offset", stop - aligned, chunk_size)
+        .withColumn("members", F.array_repeat(member, repeats))
+        .groupBy(key, (first / chunk_size).cast("int").alias("chunk_no"))
+        .agg(_joined_in_order(member, "members"), F.max("group_total").alias("total_members"))
     )
 
 
 def outlink_chunks(edges: DataFrame, chunk_size: int = 1000) -> DataFrame:
-    """Paged adjacency lists: each ``src`` with its ``dsts`` in :func:`chunked_lists`."""
-    chunks = chunked_lists(edges, "src", "dst", chunk_size)
+    """Paged adjacency lists: each ``src`` with its ``dsts``, repeats too, in chunks."""
+    chunks = chunked_lists(count_pairs(edges), "src", "dst", chunk_size)
     return chunks.withColumnsRenamed({"members": "dsts", "total_members": "total_targets"})
 
 
 def backlink_chunks(edges: DataFrame, chunk_size: int = 1000) -> DataFrame:
-    """A paged "what links here": each ``dst`` with its ``srcs`` in :func:`chunked_lists`."""
-    chunks = chunked_lists(edges, "dst", "src", chunk_size)
+    """A paged "what links here": each ``dst`` with its distinct ``srcs`` in chunks."""
+    pairs = edges.select("src", "dst").distinct().withColumn("links", F.lit(1))
+    chunks = chunked_lists(pairs, "dst", "src", chunk_size)
     return chunks.withColumnsRenamed({"members": "srcs", "total_members": "total_sources"})
 
 
+def _joined_in_order(order: str, pieces: str) -> Column:
+    return F.flatten(F.sort_array(F.collect_list(F.struct(order, pieces)))[pieces]).alias(pieces)
+
+
 def link_shares(edges: DataFrame, buckets: int | None = None) -> DataFrame:
     """Each pair once, with its ``links``, its source's ``out_degree`` and their ratio, ``share``.
 

@@ -45,7 +45,7 @@ ADJACENCY_LISTS_SQL = sql.statement(
 
 
 def outlink_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each wiki page's distinct targets in chunks of 1,000: adjacency for pages of any size."""
+    """Each wiki page's full list of targets in chunks of 1,000, for pages of any size."""
     chunks = adjacency.outlink_chunks(wiki_graph(spark, sf_dir))
     return write_table(chunks, scratch_path(spark, "outlinks"))
 
@@ -56,20 +56,22 @@ def backlink_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_table(chunks, scratch_path(spark, "backlinks"))
 
 
-def _chunks_sql(key: str, member: str, total: str) -> str:
+def _chunks_sql(key: str, member: str, total: str, edges: str) -> str:
     return sql.statement(
         f"""SELECT {key}, chunk_no, list({member} ORDER BY {member}) AS {member}s, {total}
         FROM (SELECT *, count(*) OVER (PARTITION BY {key}) AS {total},
                      (row_number() OVER (PARTITION BY {key} ORDER BY {member}) - 1)::INTEGER
                      // 1000 AS chunk_no
-              FROM (SELECT DISTINCT src, dst FROM wiki))
+              FROM {edges})
         GROUP BY {key}, chunk_no, {total}""",
         sql.WIKI,
     )
 
 
-OUTLINK_CHUNKS_SQL = _chunks_sql("src", "dst", "total_targets")
-BACKLINK_CHUNKS_SQL = _chunks_sql("dst", "src", "total_sources")
+OUTLINK_CHUNKS_SQL = _chunks_sql("src", "dst", "total_targets", "wiki")
+BACKLINK_CHUNKS_SQL = _chunks_sql(
+    "dst", "src", "total_sources", "(SELECT DISTINCT src, dst FROM wiki)"
+)
 
 
 def bucketed_link_table(spark: SparkSession, sf_dir: str) -> DataFrame:
