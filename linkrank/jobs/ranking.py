@@ -1,7 +1,5 @@
 """Ranking jobs from text files of links to text files of ranks."""
 
-import hashlib
-import uuid
 from collections.abc import Iterator
 
 from pyspark import StorageLevel
@@ -43,9 +41,12 @@ def rank_edge_list(
     lines = text.read_lines(spark, source)
     edges = cleaning.edge_list_edges(lines, strict=quarantine is None)
     ranks = pagerank(edges, iterations, num_partitions=num_partitions, storage_level=storage_level)
-    if quarantine is not None:
-        text.write_lines(cleaning.malformed_lines(lines), quarantine)
-    return _deliver(ranks, output, buckets)
+    with files.staged(spark, quarantine, output) as (quarantine_draft, output_draft):
+        if quarantine is not None:
+            text.write_lines(cleaning.malformed_lines(lines), quarantine_draft)
+        if output is not None:
+            text.write_ranks(ranks, output_draft, buckets)
+    return _result(ranks, output, buckets)
 
 
 def rank_wiki_dump(
@@ -71,7 +72,10 @@ def rank_wiki_dump(
     _check_options(spark, iterations, buckets, output)
     edges = cleaning.wiki_edges(text.read_lines(spark, source), keep_categories)
     ranks = pagerank(edges, iterations, num_partitions=num_partitions, storage_level=storage_level)
-    return _deliver(ranks, output, buckets)
+    if output is not None:
+        with files.staged(spark, output) as (draft,):
+            text.write_ranks(ranks, draft, buckets)
+    return _result(ranks, output, buckets)
 
 
 def iter_ranks(ranks: DataFrame) -> Iterator[tuple[str, float]]:
@@ -92,12 +96,13 @@ def rank_edge_list_resumably(
 
     Call it again with the same paths after any interruption. ``output`` appears, whole, only when
     the last iteration is done. ``stop_after`` ends this run at that iteration, for instance to fit
-    a time slot; the result is then ``None``.
+    a time slot; the result is then ``None``. Progress is refused if any input file has been added,
+    removed or modified since.
     """
     require_iterations(iterations, at_least=1)
     files.require_absent(spark, output)
     saved = VersionedTable(spark, progress, "id string, rank double", ["id"])
-    prefix = f"input-{hashlib.sha256(source.encode()).hexdigest()[:16]}-iteration-"
+    prefix = f"input-{files.fingerprint(spark, source)}-iteration-"
     done = _iterations_saved(saved, prefix)
     if done > iterations:
         raise ValueError(f"{progress} is already past iteration {iterations}")
@@ -111,9 +116,8 @@ def rank_edge_list_resumably(
                 saved.replace(ranking.iterate(ranks), f"{prefix}{number}")
     if last < iterations:
         return None
-    unfinished = f"{output.rstrip('/')}.unfinished-{uuid.uuid4().hex}"
-    text.write_ranks(saved.read(), unfinished)
-    files.publish(spark, unfinished, output)
+    with files.staged(spark, output) as (draft,):
+        text.write_ranks(saved.read(), draft)
     return text.read_ranks(spark, output)
 
 
@@ -135,9 +139,8 @@ def _check_options(
     files.require_absent(spark, *outputs)
 
 
-def _deliver(ranks: DataFrame, output: str | None, buckets: int | None) -> DataFrame:
+def _result(ranks: DataFrame, output: str | None, buckets: int | None) -> DataFrame:
     if output is not None:
-        text.write_ranks(ranks, output, buckets)
         return text.read_ranks(ranks.sparkSession, output, bucketed=buckets is not None)
     if buckets is None:
         return ranks

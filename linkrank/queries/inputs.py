@@ -35,7 +35,10 @@ def web_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def as_text_files(spark: SparkSession, sf_dir: str, table: str) -> str:
-    """Export a table's lines, unchanged, for the jobs that read text; returns the folder."""
-    folder = scratch_path(spark, table)
-    write_lines(read_table(spark, sf_dir, table), folder)
+    """Export a table's lines, unchanged, for the jobs that read text; returns the folder.
+
+    Lines that name their ``shard`` go to files of that shard's own, without a shuffle.
+    """
+    lines, folder = read_table(spark, sf_dir, table), scratch_path(spark, table)
+    write_lines(lines, folder, by=["shard"] if "shard" in lines.columns else [])
     return folder

@@ -29,7 +29,7 @@ CRAWL_LINES_SQL = "SELECT line FROM web_link_lines"
 
 def scan_text_glob(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line of the wiki dump, read from the text files that a glob matches."""
-    return text.read_lines(spark, f"{as_text_files(spark, sf_dir, 'wiki_link_lines')}/part-*")
+    return text.read_lines(spark, f"{as_text_files(spark, sf_dir, 'wiki_link_lines')}/*")
 
 
 DUMP_LINES_SQL = "SELECT line FROM wiki_link_lines"

@@ -1,6 +1,11 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -42,3 +47,33 @@ def publish(spark: SparkSession, finished: str, target: str) -> None:
     file_system, source = _resolve(spark, finished)
     if not file_system.rename(source, _resolve(spark, target)[1]):
         raise OSError(f"could not rename {finished} to {target}")
+
+
+@contextmanager
+def staged(spark: SparkSession, *targets: str | None) -> Iterator[list[str | None]]:
+    """Paths to write instead of the new folders ``targets``, which they become if all goes well.
+
+    After a failure no target exists, so the job can simply be run again. What it had written stays
+    beside the targets under names with ``.unfinished-``. A target of ``None`` is skipped.
+    """
+    require_absent(spark, *targets)
+    suffix = f".unfinished-{uuid.uuid4().hex}"
+    drafts = [None if target is None else target.rstrip("/") + suffix for target in targets]
+    yield drafts
+    require_absent(spark, *targets)
+    for draft, target in zip(drafts, targets):
+        if target is not None:
+            publish(spark, draft, target)
+
+
+def fingerprint(spark: SparkSession, source: str) -> str:
+    """A digest of the names, sizes and modification times of a file, folder or glob's files."""
+    listing = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)
+    digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(digest or 0) % 2**64:016x}"
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only paths that they created earlier in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.plans.layout import BUCKET, gather_buckets
+from linkrank.sources.files import staged
 
 SCHEMAS = {
     # A wiki's link dump, "linking title<TAB>linked title", and the file each line came from.
@@ -35,12 +36,14 @@ def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
 
 
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
-    """Write a new Parquet table and return it as stored."""
-    frame.write.parquet(folder)
+    """Write a new Parquet table and return it as stored. A failure leaves no ``folder``."""
+    with staged(frame.sparkSession, folder) as (draft,):
+        frame.write.parquet(draft)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def write_bucketed_table(frame: DataFrame, folder: str) -> DataFrame:
     """Like :func:`write_table`, with a subfolder for each ``bucket`` that can be read alone."""
-    gather_buckets(frame).write.partitionBy(BUCKET).parquet(folder)
+    with staged(frame.sparkSession, folder) as (draft,):
+        gather_buckets(frame).write.partitionBy(BUCKET).parquet(draft)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -18,9 +18,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths, recursiveFileLookup=True).toDF("line")
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write each ``line`` unchanged to text files in a new folder."""
-    lines.select("line").write.text(folder)
+def write_lines(lines: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    """Write each ``line`` unchanged to text files in a new folder, in subfolders ``by`` columns."""
+    lines.select("line", *by).write.partitionBy(*by).text(folder)
 
 
 def rank_lines(ranks: DataFrame) -> DataFrame:

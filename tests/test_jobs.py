@@ -4,9 +4,19 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from linkrank import iter_ranks, rank_edge_list, rank_edge_list_resumably, rank_wiki_dump
 from linkrank.jobs.tables import import_saved_ranks
+from linkrank.queries import steps
+from linkrank.sources import text
 from linkrank.sources.text import read_lines
 from tests import brute_force
-from tests.support import cached_tables, keyed, read_text, rows, skewed_graph, write_text
+from tests.support import (
+    cached_tables,
+    keyed,
+    read_text,
+    rows,
+    skewed_graph,
+    table_rows,
+    write_text,
+)
 
 GRAPH = [(src, dst) for src, dst in skewed_graph() if dst]
 CACHE = StorageLevel.MEMORY_ONLY
@@ -121,6 +131,33 @@ def test_progress_on_another_input_is_refused(spark, crawl, tmp_path, output):
         rank_edge_list_resumably(spark, other, str(output), progress)
 
 
+def test_progress_is_refused_once_the_input_has_been_replaced(spark, tmp_path, output):
+    source = tmp_path / "links.txt"
+    paths = write_text(source, ["a\tb", "b\ta"]), str(output), str(tmp_path / "progress")
+    rank_edge_list_resumably(spark, *paths, stop_after=1)
+    write_text(source, ["x\ty", "a\ta"])
+    with pytest.raises(ValueError, match="another input"):
+        rank_edge_list_resumably(spark, *paths)
+
+
+def test_a_stop_after_the_quarantine_does_not_block_the_retry(spark, tmp_path, output, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    source = write_text(tmp_path / "bad.txt", ["a\ta", "cut off"])
+    options = {"iterations": 1, "quarantine": str(tmp_path / "aside")}
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="crash"):
+        patched.setattr(text, "write_ranks", crash)
+        rank_edge_list(spark, source, str(output), **options)
+    assert keyed(rank_edge_list(spark, source, str(output), **options)) == {"a": 1.0}
+    assert read_text(tmp_path / "aside") == ["cut off"]
+
+
+def test_the_wiki_is_read_from_a_file_for_each_shard(spark, small_dataset):
+    shards = {row["shard"] for row in table_rows(small_dataset, "wiki_link_lines")}
+    assert len(steps.scan_text_glob(spark, small_dataset).inputFiles()) == len(shards) > 1
+
+
 def test_saved_ranks_are_imported_and_bad_lines_set_aside(spark, tmp_path):
     # Deliberately corrupted lines, made up for this test.
     damaged = ["", "(a,NaN)", "(cut"]
