@@ -13,12 +13,14 @@ MIN_PARTITION_ROWS = "spark.linkrank.minPartitionRows"
 MAX_PARTITION_ROWS = "spark.linkrank.maxPartitionRows"
 MAX_PARTITIONS = "spark.linkrank.maxPartitions"
 MIN_HOT_KEY_ROWS = "spark.linkrank.minHotKeyRows"
+KEEP_SNAPSHOTS = "spark.linkrank.keepSnapshots"
 
 _DEFAULTS = {
     MIN_PARTITION_ROWS: 20_000,
     MAX_PARTITION_ROWS: 2_000_000,
     MAX_PARTITIONS: 40_000,
     MIN_HOT_KEY_ROWS: 20_000,
+    KEEP_SNAPSHOTS: 0,
 }
 
 _session_locks: WeakKeyDictionary = WeakKeyDictionary()

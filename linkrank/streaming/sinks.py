@@ -2,18 +2,21 @@
 
 Each sink owns one folder, with the stream's checkpoint beside the table, so the two cannot be
 paired wrongly. ``start`` runs until the feed is caught up, or for good if given an ``interval``
-such as ``"1 minute"``.
+such as ``"1 minute"``. Updated tables keep all their versions, unless the session sets
+``spark.linkrank.keepSnapshots``; a running stream then expires the older ones that it wrote.
 """
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkrank.jobs.tables import LinkTable
+from linkrank.operators.changes import usable_changes
 from linkrank.operators.pagerank import WIKI_ITERATIONS, pagerank
-from linkrank.plans.checkpoints import checkpoint
-from linkrank.plans.settings import overridden
+from linkrank.plans.settings import KEEP_SNAPSHOTS, overridden, setting
 from linkrank.sources.versioned import VersionedTable
 
 # For stateful jobs, unless the session says otherwise.
@@ -50,7 +53,7 @@ class UpsertSink:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         self._folder = folder
-        self._table = VersionedTable(spark, f"{folder}/table", schema, keys)
+        self._table = _result_table(spark, folder, schema, keys)
 
     def start(self, aggregate: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Store the rows that each batch changes. A batch that Spark repeats is stored once."""
@@ -74,17 +77,17 @@ class UpsertSink:
 
 
 class RankSink:
-    """Published wiki ranks, recomputed whenever a batch of link changes has come in."""
+    """Published wiki ranks, recomputed whenever a batch of link changes alters the graph."""
 
     def __init__(self, spark: SparkSession, folder: str, iterations: int = WIKI_ITERATIONS):
         self._folder = folder
         self._iterations = iterations
-        self._links = LinkTable(spark, f"{folder}/links")
-        self._ranks = VersionedTable(spark, f"{folder}/table", "id string, rank double", ["id"])
+        self._links = LinkTable(spark, f"{folder}/links", _kept_snapshots(spark))
+        self._ranks = _result_table(spark, folder, "id string, rank double", ["id"])
 
     def load(self, edges: DataFrame) -> None:
-        """Store the dump that the changes apply to, unless that has been done."""
-        self._links.load(edges)
+        """Store the dump that the changes apply to, unless that has been done. It never expires."""
+        LinkTable(edges.sparkSession, f"{self._folder}/links").load(edges)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Merge each batch into the links, then publish the ranks of the graph so far."""
@@ -95,11 +98,29 @@ class RankSink:
         return self._ranks.read()
 
     def _refresh(self, changes: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if not self._ranks.has(label):
-            self._links.merge(changes, str(batch_id))
-            edges = checkpoint(self._links.read().select("src", "dst"))
-            self._ranks.replace(pagerank(edges, self._iterations), label)
+        """Ranks are labelled with a digest of their graph, which tells if they are still current."""
+        published = self._ranks.commits()
+        if published and usable_changes(changes).isEmpty():
+            return
+        self._links.merge(changes, str(batch_id))
+        edges = self._links.read().select("src", "dst").persist(StorageLevel.DISK_ONLY)
+        try:
+            graph = f"graph{edges.agg(F.bit_xor(F.xxhash64('src', 'dst'))).first()[0]}"
+            if not published or not published[-1].label.endswith(graph):
+                self._ranks.replace(pagerank(edges, self._iterations), f"batch-{batch_id}-{graph}")
+        finally:
+            edges.unpersist()
+
+
+def _kept_snapshots(spark: SparkSession) -> int | None:
+    return setting(spark, KEEP_SNAPSHOTS) or None
+
+
+def _result_table(
+    spark: SparkSession, folder: str, schema: str, keys: Sequence[str]
+) -> VersionedTable:
+    kept = _kept_snapshots(spark)
+    return VersionedTable(spark, f"{folder}/table", schema, keys, keep_snapshots=kept)
 
 
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkrank.plans.settings import overridden
 from linkrank.sources import files
 from linkrank.sources.tables import SCHEMAS
-from linkrank.streaming import aggregates, jobs
+from linkrank.streaming import aggregates, jobs, sinks
 from linkrank.streaming.feeds import split_in_order
 from linkrank.streaming.sinks import RankSink
 from tests.support import arrow_table, edge_frame, keyed, physical_plan, rows, utc
@@ -112,3 +112,20 @@ def test_ranks_are_published_whole_after_each_batch(spark, deliver, tmp_path):
     second = deliver(job, [change(2, "remove"), change(1, dst="C")])
     assert keyed(first) == pytest.approx({"b": 0.575, "c": 0.575})
     assert keyed(second) == {"c": 1.0}
+
+
+def test_ranks_follow_a_stop_after_the_merge_and_rest_while_nothing_changes(
+    spark, deliver, tmp_path, monkeypatch
+):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    job = replace(jobs.RANK_REFRESH, sink=partial(RankSink, iterations=1))
+    RankSink(spark, str(tmp_path / "job")).load(edge_frame(spark, "ab"))
+    assert keyed(deliver(job, [change(1, "touch")])) == {"b": 1.0}
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "pagerank", crash)
+        assert keyed(deliver(job, [change(2, "touch")], [change(3)])) == {"b": 1.0}
+        with pytest.raises(StreamingQueryException, match="crash"):
+            deliver(job, [change(4, dst="c")])
+    assert keyed(deliver(job)) == pytest.approx({"b": 0.575, "c": 0.575})

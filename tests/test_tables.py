@@ -3,12 +3,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkrank.jobs.tables import LinkTable, RankTable
-from linkrank.operators.adjacency import backlink_chunks, link_shares
+from linkrank.operators.adjacency import (
+    adjacency_lists,
+    backlink_chunks,
+    link_shares,
+    outlink_chunks,
+)
 from linkrank.operators.cleaning import edge_list_edges
 from linkrank.sources.tables import SCHEMAS, write_bucketed_table, write_table
 from linkrank.sources.versioned import VersionedTable
 from tests import brute_force
-from tests.support import edge_frame, frame, keyed, line_frame, rows, skewed_graph, utc
+from tests.support import edge_frame, frame, keyed, line_frame, physical_plan, rows, skewed_graph, utc
 
 COUNTS = "id string, n int"
 
@@ -18,11 +23,12 @@ def test_a_table_keeps_empty_ids_apart_from_null(spark, tmp_path):
     assert rows(stored) == [("", None)]
 
 
-def test_a_malformed_line_leaves_no_edges_in_the_table(spark, tmp_path):
+def test_a_malformed_line_leaves_no_table_and_the_path_free(spark, tmp_path):
     edges = edge_list_edges(line_frame(spark, ["a\tb"] * 50 + ["cut off"]), strict=True)
     with pytest.raises(PySparkException, match="fewer than two fields"):
         write_table(edges, str(tmp_path / "edges"))
-    assert not list(tmp_path.glob("edges/part-*"))
+    assert not (tmp_path / "edges").exists()
+    assert rows(write_table(edge_frame(spark, "ab"), str(tmp_path / "edges"))) == [("a", "b")]
 
 
 def test_a_bucket_can_be_read_without_the_others(spark, tmp_path):
@@ -42,6 +48,37 @@ def test_backlinks_of_a_hub_are_cut_into_sorted_chunks(spark):
     assert sorted(rows(backlink_chunks(edge_frame(spark, graph), 16))) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hub_s_lists_and_chunks_unfold_to_exactly_the_edges(spark):
+    graph = sorted(skewed_graph(pages=150))
+    edges = edge_frame(spark, graph[::-1])
+    lists, chunks = sorted(rows(adjacency_lists(edges))), sorted(rows(outlink_chunks(edges, 16)))
+    assert [(src, dst) for src, dsts, _ in lists for dst in dsts] == graph
+    assert "Union" in physical_plan(adjacency_lists(edges))
+    assert chunks == [
+        (src, start // 16, dsts[start : start + 16], out_degree)
+        for src, dsts, out_degree in lists
+        for start in range(0, out_degree, 16)
+    ]
+
+
+def test_reading_an_updated_table_scans_its_snapshot_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), COUNTS, ["id"], order_by=["n"])
+    table.replace(frame(spark, [("a", 5), ("b", 5)], COUNTS), "start")
+    table.upsert(frame(spark, [("a", 1), ("b", 9)], COUNTS), "update")
+    assert keyed(table.read()) == {"a": 5, "b": 9}
+    assert physical_plan(table.read()).count("FileScan") == 2
+
+
+def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), COUNTS, ["id"]).replace(frame(spark, [], COUNTS), "other")
+    table = VersionedTable(spark, str(tmp_path), COUNTS, ["id"], keep_snapshots=2)
+    for n in range(4):
+        table.replace(frame(spark, [("a", n)], COUNTS), str(n))
+    assert [commit.label for commit in table.commits()] == ["other", "2", "3"]
+    assert len(list(tmp_path.glob("data/*"))) == 3 and keyed(table.read()) == {"a": 3}
+
+
 def test_updates_win_in_order_and_survive_compaction(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), COUNTS, ["id"], max_updates=2)
     assert rows(table.read()) == []
