@@ -22,8 +22,8 @@ def roots_of(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     ends = stack([{"end": F.col("node"), "up": 1}, {"end": F.col("parent"), "up": 0}])
-    degrees = links.select(ends).groupBy("end").agg(F.max("up").alias("up"), F.count("*").alias("n"))
-    return degrees.where((F.col("up") == 1) & (F.col("n") > 1)).count() == 0
+    is_inner = ((F.max("up") == 1) & (F.count("*") > 1)).alias("is_inner")
+    return links.select(ends).groupBy("end").agg(is_inner).where("is_inner").count() == 0
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class LicenseRule:
-    """A signature. ``priority``, from 1 to 100, settles overlaps and is its confidence in percent."""
+    """A signature. Its ``priority``, a confidence from 1 to 100, settles overlaps."""
 
     label: str
     keywords: tuple[str, ...]

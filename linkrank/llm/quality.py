@@ -183,7 +183,8 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(own, F.lit(0), lambda total, more: total + more)
 
     exactly = _using(_using(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    return F.when(count < 2, 0).when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(exactly)
+    all_differ = F.size(F.array_distinct(hashes)) == count
+    return F.when(count < 2, 0).when(all_differ, 0).otherwise(exactly)
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:

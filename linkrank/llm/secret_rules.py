@@ -60,7 +60,9 @@ FORMAT_RULES = (
         checksums.passes_bech32,
     ),
     _token("nostr_key", "nsec1", rf"nsec1[{checksums.BECH32}]{{58}}", checksums.passes_bech32),
-    _token("wallet_key", "xprv yprv zprv", rf"[xyz]prv{_BASE58}{{107}}", checksums.passes_base58check),
+    _token(
+        "wallet_key", "xprv yprv zprv", rf"[xyz]prv{_BASE58}{{107}}", checksums.passes_base58check
+    ),
     _token(
         "iban",
         "iban",
@@ -70,7 +72,9 @@ FORMAT_RULES = (
     SecretRule(
         "card", ("x" * 15, "xxxx-xxxx-xxxx-xxxx"), _CARD, check=checksums.passes_luhn, by_shape=True
     ),
-    _token("jwt", "eyj", r"(?<![_-])eyJ[\w-]{8,}+\.[\w-]++\.[\w-]{16,}+", checksums.has_jose_header),
+    _token(
+        "jwt", "eyj", r"(?<![_-])eyJ[\w-]{8,}+\.[\w-]++\.[\w-]{16,}+", checksums.has_jose_header
+    ),
     _token("github_fine_grained", "github_pat_", r"github_pat_\w{82}"),
     _token("gitlab", "glpat-", r"glpat-[\w-]{20,}+"),
     _token("google_api", "aiza", r"AIza[\w-]{35}"),

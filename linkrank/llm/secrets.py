@@ -18,9 +18,8 @@ from linkrank.llm.secret_rules import STANDARD_RULES, SecretRule
 _SPAN = "struct<kind: string, start: bigint, end: bigint, value_start: bigint, value_end: bigint>"
 _POSITIONS = ("start", "end", "value_start", "value_end")
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), *[(name, pa.int64()) for name in _POSITIONS]]))
-_SHAPES = bytes(
-    ord("x" if byte in b"0123456789abcdef" else "-" if byte in b" -" else ".") for byte in range(256)
-)
+_SHAPE_OF = dict.fromkeys(b"0123456789abcdef", b"x") | dict.fromkeys(b" -", b"-")
+_SHAPES = b"".join(_SHAPE_OF.get(byte, b".") for byte in range(256))
 
 
 def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES) -> DataFrame:
@@ -96,7 +95,8 @@ class _Scanner:
                 continue
             resume[number] = match.end()
             rule, value = self.rules[number], match.re.groupindex.get("value", 0)
-            if len(match[value]) >= rule.min_length and (not rule.check or rule.check(match[value])):
+            secret = match[value]
+            if len(secret) >= rule.min_length and (rule.check is None or rule.check(secret)):
                 found.append((rule.kind, *match.span(), *match.span(value)))
         return found
 

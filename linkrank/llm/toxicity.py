@@ -89,7 +89,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", model.score().alias("score"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, with all their columns, whose score is below ``threshold``."""
     return documents.where(model.score() < threshold)
 
@@ -126,10 +128,11 @@ def _without_copies(examples: DataFrame) -> DataFrame:
         for part in slices(batches):
             shingles = _tokens(part["text"]).shingles(5)
             worded = np.flatnonzero(shingles.lengths)
+            ids = part["doc_id"].take(worded)
             for band in range(_COPY_BANDS):
                 hashes = (scramble(shingles.values, 2 * band + row) for row in range(2))
                 key = sum(np.minimum.reduceat(own, shingles.offsets[worded]) for own in hashes)
-                yield pa.record_batch({"doc_id": part["doc_id"].take(worded), "key": key.view("i8")})
+                yield pa.record_batch({"doc_id": ids, "key": key.view(np.int64)})
 
     firsts = examples.mapInArrow(bands, "doc_id bigint, key bigint").groupBy("key").min("doc_id")
     wins = firsts.toDF("key", "doc_id").groupBy("doc_id").count()
@@ -138,7 +141,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _ngram_counts(examples: DataFrame) -> DataFrame:
-    """For each stem, word and bigram: the documents that hold it, by fold and class in ``cells``."""
+    """For each stem, word and bigram: its ``documents``, and in ``cells`` by fold and class."""
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -151,8 +154,8 @@ def _ngram_counts(examples: DataFrame) -> DataFrame:
                 (_WORD, texts, 0, words),
                 (_BIGRAM, texts[inner], words[inner], words[inner + 1]),
             ):
-                found = pd.DataFrame({"kind": kind, "context": context, "token": token, "text": text})
-                found = found.drop_duplicates()
+                columns = {"kind": kind, "context": context, "token": token, "text": text}
+                found = pd.DataFrame(columns).drop_duplicates()
                 found["cell"] = cells[found.pop("text")]
                 yield pa.RecordBatch.from_pandas(found, preserve_index=False)
 
@@ -248,7 +251,7 @@ def _estimate(stems: dict, words: dict, bigrams: dict, bigram_types: int) -> dic
 
 
 def _toxic_part(cells: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
-    """The toxic part of each count: ``expected``, moved by the surplus that chance cannot explain."""
+    """The toxic part of each count: ``expected``, moved by any surplus beyond chance."""
     toxic, total = cells[:, :, 1].sum(axis=1), cells.sum(axis=(1, 2))
     surplus = toxic - expected * total
     chance = _DISCOUNT + _DEVIATIONS * np.sqrt(total * expected * (1 - expected))
