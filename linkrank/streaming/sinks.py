@@ -98,7 +98,7 @@ class RankSink:
         return self._ranks.read()
 
     def _refresh(self, changes: DataFrame, batch_id: int) -> None:
-        """Ranks are labelled with a digest of their graph, which tells if they are still current."""
+        """Ranks are labelled with a digest of their graph, which tells if they are current."""
         published = self._ranks.commits()
         if published and usable_changes(changes).isEmpty():
             return

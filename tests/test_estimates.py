@@ -216,7 +216,8 @@ def test_recommendations_foresee_more_edits_than_popularity(spark, medium_datase
 def hub_graph() -> list[tuple[str, str]]:
     """Forty pages that each link to some of four overlapping index pages and of a popular few."""
     chance = random.Random(0)
-    edges = [(f"index{n}", f"t{t}") for n in range(4) for t in chance.sample(range(400), 150 + 40 * n)]
+    indexes = [chance.sample(range(400), length) for length in (150, 190, 230, 270)]
+    edges = [(f"index{n}", f"t{t}") for n, listed in enumerate(indexes) for t in listed]
     for n in range(40):
         edges += [(f"s{n}", f"index{i}") for i in chance.sample(range(4), n % 5)]
         edges += [(f"s{n}", f"t{t}") for t in range(30) if chance.random() < 0.8 / (t + 1)]

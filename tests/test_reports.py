@@ -89,7 +89,7 @@ def test_rank_totals_and_link_exchanges_of_hosts(check):
     for page, rank in ranks.items():
         by_host[HOSTS.get(page, "")].append(rank)
     total = sum(ranks.values())
-    totals = [(host, len(own), sum(own), max(own), sum(own) / total) for host, own in by_host.items()]
+    totals = [(h, len(own), sum(own), max(own), sum(own) / total) for h, own in by_host.items()]
     check(reports.host_rank_totals, totals)
     pairs = {(src, dst) for src, dst in EDGES if src in HOSTS and dst in HOSTS}
     links = Counter((HOSTS[src], HOSTS[dst]) for src, dst in pairs)
@@ -129,7 +129,7 @@ def test_degrees_and_their_summaries(check):
     described = [(p, OUT[p], IN[p], len(out[p]), len(into[p]), kinds[p]) for p in PAGES]
     check(profiles.vertex_degrees, described)
 
-    ends = [(way, page, counts[page]) for way, counts in (("in", IN), ("out", OUT)) for page in PAGES]
+    ends = [(way, p, counts[p]) for way, counts in (("in", IN), ("out", OUT)) for p in PAGES]
     check(profiles.approx_heavy_hitters, [row for row in ends if row[2] >= 0.001 * len(EDGES)])
     pages = Counter((way, degree) for way, _, degree in ends)
     tails = {key: sum(w == key[0] and d >= key[1] for w, _, d in ends) for key in pages}
@@ -141,7 +141,8 @@ def test_degrees_and_their_summaries(check):
 
 
 def test_links_by_namespace(check):
-    check(profiles.namespace_link_counts, [("", 1, 1, 1), ("category", 15, 14, 2), ("file", 3, 2, 2)])
+    expected = [("", 1, 1, 1), ("category", 15, 14, 2), ("file", 3, 2, 2)]
+    check(profiles.namespace_link_counts, expected)
 
 
 def test_spellings_of_a_title_tie_by_code_point(spark, tmp_path):

@@ -13,7 +13,16 @@ from linkrank.operators.cleaning import edge_list_edges
 from linkrank.sources.tables import SCHEMAS, write_bucketed_table, write_table
 from linkrank.sources.versioned import VersionedTable
 from tests import brute_force
-from tests.support import edge_frame, frame, keyed, line_frame, physical_plan, rows, skewed_graph, utc
+from tests.support import (
+    edge_frame,
+    frame,
+    keyed,
+    line_frame,
+    physical_plan,
+    rows,
+    skewed_graph,
+    utc,
+)
 
 COUNTS = "id string, n int"
 
