@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from linkrank.llm.frames import DOCUMENT_KEY_TYPE, document_key, stored, whole_t
 from linkrank.llm.words import offsets_of, packed, slices, unpacked
 
 ID_BYTES = 4
-_NUMBER_BYTES = 3
 _COMMON_WORD_BYTES = 32
 # Each lookup hashes the common words anew, so it should cover plenty of text.
 _LOOKUP_BYTES = 8 << 20
@@ -35,32 +35,36 @@ def load_tokenizer(name: str = "word_bpe_49k.json", folder: str | None = None) -
 
 
 def encode_texts(
-    documents: DataFrame, tokenizer: Tokenizer, max_common_words: int = 1_000_000
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    max_common_words: int = 1_000_000,
+    decode: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, without added tokens or truncation.
 
     The tokenizer must drop white space, as only then do words encode independently. At most
     ``max_common_words`` words of up to 32 bytes are broadcast; the result does not depend on it.
+    ``decode`` adds what :func:`decode_tokens` would, without a second Python process for each task.
+
     A null or blank text has no tokens, texts and words of any length are encoded whole, and every
     row comes back, also if it is repeated or has no id. An empty table gives no rows.
     """
-    if not 0 <= max_common_words < 256**_NUMBER_BYTES:
-        raise ValueError(f"max_common_words must be from 0 to {256**_NUMBER_BYTES - 1}")
     share = documents.sparkSession.sparkContext.broadcast
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
     table = stored(_word_table(texts, share(_word_encoder(tokenizer))))
     is_common = F.col("level") >= _lowest_common_level(table, max_common_words)
     common = table.where(is_common).toArrow().sort_by([("level", "descending")])
-    words, ids = (share(common[name].combine_chunks()) for name in ("word", "ids"))
+    words, ids = (share(_zipped(common.select([name]))) for name in ("word", "ids"))
     rare_ids = stored(
         _rare_words(texts, words)
         .join(table.where(~is_common), "word")
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
-    encoded = _assembled(_word_numbers(texts, words).join(rare_ids, "document", "left"), ids)
+    numbered = _word_numbers(texts, words).join(rare_ids, "document", "left")
+    encoded = _assembled(numbered, ids, share(_piece_table(tokenizer)) if decode else None)
     n_tokens = (F.octet_length("token_ids") / ID_BYTES).cast("long").alias("n_tokens")
-    return encoded.select("document.doc_id", n_tokens, "token_ids")
+    return encoded.select("document.doc_id", n_tokens, *encoded.columns[1:])
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -69,23 +73,31 @@ def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Ids are joined to the broadcast table of pieces, which is as small as the vocabulary. Null or no
     ids give the empty text, and an unknown id is skipped.
     """
-    if tokenizer.decoder is not None:
-        raise ValueError("the tokenizer must decode by joining its pieces with spaces")
-    size = max(tokenizer.get_vocab().values()) + 1
-    pieces = pa.array([*map(tokenizer.id_to_token, range(size)), None], pa.string())
-    table = encoded.sparkSession.sparkContext.broadcast(pieces)
+    pieces = encoded.sparkSession.sparkContext.broadcast(_piece_table(tokenizer))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "token_ids"):
-            rows, offsets = unpacked(part["token_ids"], ID_BYTES)
-            found = table.value.take(np.minimum(rows.view("<u4").ravel(), size))
-            known = _filtered(found, offsets, found.is_valid())
-            yield part.append_column("decoded", pc.binary_join(known, " "))
+        return _with_decoding(batches, pieces.value)
 
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit("")).schema)
 
 
+def _piece_table(tokenizer: Tokenizer) -> pa.Array:
+    """The piece of each id, and a null for all ids beyond the vocabulary."""
+    if tokenizer.decoder is not None:
+        raise ValueError("the tokenizer must decode by joining its pieces with spaces")
+    size = max(tokenizer.get_vocab().values()) + 1
+    return pa.array([*map(tokenizer.id_to_token, range(size)), None], pa.string())
+
+
+def _with_decoding(batches: Iterator[pa.RecordBatch], pieces: pa.Array) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches, "token_ids"):
+        ids, offsets = unpacked(part["token_ids"])
+        found = pieces.take(np.minimum(ids, len(pieces) - 1))
+        known = _filtered(found, offsets, found.is_valid())
+        yield part.append_column("decoded", pc.binary_join(known, " "))
+
+
 def _word_encoder(tokenizer: Tokenizer) -> str:
     plain = Tokenizer.from_str(tokenizer.to_str())
     plain.no_truncation()
@@ -96,6 +108,17 @@ def _word_encoder(tokenizer: Tokenizer) -> str:
     return plain.to_str()
 
 
+def _zipped(column: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, column.schema, options=options) as writer:
+        writer.write_table(column)
+    return sink.getvalue().to_pybytes()
+
+
+def _unzipped(column: Broadcast) -> pa.Array:
+    return pa.ipc.open_stream(column.value).read_all()[0].combine_chunks()
+
+
 def _filtered(values: pa.Array, offsets: np.ndarray, wanted: pa.Array) -> pa.ListArray:
     kept_before = offsets_of(wanted.to_numpy(zero_copy_only=False))
     return pa.ListArray.from_arrays(kept_before[offsets], values.filter(wanted))
@@ -117,8 +140,11 @@ def _word_table(texts: DataFrame, definition: Broadcast) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
+        # No word comes twice, and the library's cache would outlive the task.
+        tokenizer.model._resize_cache(0)
         for part in slices(batches, "word"):
-            found = tokenizer.encode_batch_fast(part["word"].to_pylist(), add_special_tokens=False)
+            words = part["word"].to_pylist()
+            found = (tokenizer.encode(word, add_special_tokens=False) for word in words)
             ids = pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
             yield part.append_column("ids", packed(ids.values.to_numpy(), ids.offsets.to_numpy()))
 
@@ -146,9 +172,10 @@ def _rare_words(texts: DataFrame, common: Broadcast) -> DataFrame:
     """Each document's uncommon words, with their ``position`` among those."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _unzipped(common)
         for part in slices(batches, size=_LOOKUP_BYTES):
             words = _split(part["text"])
-            is_rare = pc.invert(pc.is_in(words.values, common.value))
+            is_rare = pc.invert(pc.is_in(words.values, known))
             rare = _filtered(words.values, words.offsets.to_numpy(), is_rare)
             yield pa.record_batch({"document": part["document"], "words": rare})
 
@@ -159,29 +186,40 @@ def _rare_words(texts: DataFrame, common: Broadcast) -> DataFrame:
 def _word_numbers(texts: DataFrame, common: Broadcast) -> DataFrame:
     """Each text as its words' places among the common ones, from 1, and 0 for a rare word.
 
-    That is about half as much to shuffle as the text or its ids.
+    Compressed with bytes of equal weight together, that is half as much to shuffle as the text.
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, compress = _unzipped(common), zstandard.ZstdCompressor(1).compress
         for part in slices(batches, size=_LOOKUP_BYTES):
             words = _split(part["text"])
-            places = pc.index_in(words.values, common.value).fill_null(-1).to_numpy() + 1
-            digits = places.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :_NUMBER_BYTES]
-            numbers = packed(digits, words.offsets.to_numpy())
+            places = pc.index_in(words.values, known).fill_null(-1).to_numpy() + 1
+            digits = places.astype("<u4").view(np.uint8).reshape(-1, 4)
+            by_text = np.split(digits, words.offsets.to_numpy()[1:-1])
+            numbers = [compress(own.T.tobytes()) for own in by_text]
             yield pa.record_batch({"document": part["document"], "numbers": numbers})
 
     return texts.mapInArrow(number, f"document {DOCUMENT_KEY_TYPE}, numbers binary")
 
 
-def _assembled(numbered: DataFrame, common_ids: Broadcast) -> DataFrame:
+def _assembled(numbered: DataFrame, common_ids: Broadcast, pieces: Broadcast | None) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_number = pa.concat_arrays([pa.array([b""]), common_ids.value.cast(pa.binary())])
+        by_number = pa.concat_arrays([pa.array([b""]), _unzipped(common_ids).cast(pa.binary())])
+        decompress = zstandard.ZstdDecompressor().decompress
         for part in slices(batches, "numbers"):
-            digits, offsets = unpacked(part["numbers"], _NUMBER_BYTES)
-            numbers = np.pad(digits, ((0, 0), (0, 4 - _NUMBER_BYTES))).view("<u4").ravel()
+            planes = map(decompress, part["numbers"].to_pylist())
+            by_text = [np.frombuffer(own, np.uint8).reshape(4, -1).T for own in planes]
+            numbers = np.concatenate(by_text).ravel().view("<u4")
+            offsets = offsets_of([len(own) for own in by_text])
             rare = part["rare_ids"].flatten().cast(pa.binary())
             ids = pc.replace_with_mask(by_number.take(numbers), pa.array(numbers == 0), rare)
             joined = pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
             yield pa.record_batch({"document": part["document"], "token_ids": joined})
 
-    return numbered.mapInArrow(assemble, f"document {DOCUMENT_KEY_TYPE}, token_ids binary")
+    def assemble_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _with_decoding(assemble(batches), pieces.value)
+
+    schema = f"document {DOCUMENT_KEY_TYPE}, token_ids binary"
+    if pieces is None:
+        return numbered.mapInArrow(assemble, schema)
+    return numbered.mapInArrow(assemble_and_decode, f"{schema}, decoded string")

@@ -261,7 +261,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) ->
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = split_words(part["text"]).hashed()
-            hashes = packed(words.values.astype("<u4"), words.offsets)
+            hashes = packed(words.values, words.offsets)
             yield pa.record_batch({"document": part["document"], "words": hashes})
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,8 +8,18 @@ any more), ``labels`` (``doc_id``, ``toxic``) and ``embeddings`` (``vec_id``, ``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, jaccard, licenses, mixing, passages, quality, secrets, sharding
-from linkrank.llm import toxicity, vectors
+from linkrank.llm import (
+    bpe,
+    jaccard,
+    licenses,
+    mixing,
+    passages,
+    quality,
+    secrets,
+    sharding,
+    toxicity,
+    vectors,
+)
 from linkrank.llm.secret_rules import GENERIC_RULES
 
 # The weights of the sources in the order of their names, repeating.
@@ -37,7 +47,7 @@ def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups of equally labelled vectors linked by a cosine of 0.98, and the one to keep of each."""
+    """Groups of equally labelled vectors linked by a cosine of 0.98, and which to keep."""
     return vectors.embedding_groups(read_table(spark, sf_dir, "embeddings"), threshold=0.98)
 
 
@@ -50,9 +60,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each text's token count, and digests of its ids and their decoding to compare runs by."""
-    tokenizer = bpe.load_tokenizer()
-    encoded = bpe.encode_texts(read_table(spark, sf_dir), tokenizer)
-    return bpe.decode_tokens(encoded, tokenizer).select(
+    return bpe.encode_texts(read_table(spark, sf_dir), bpe.load_tokenizer(), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -67,13 +75,14 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document names, and where the three commonest are named."""
+    base_labels = F.sort_array(F.array_distinct("base_phrases.label"))
     return licenses.scan_licenses(read_table(spark, sf_dir)).select(
         "doc_id",
         "n_words",
         F.size("base_phrases").cast("long").alias("n_base"),
         F.array_min("base_phrases.start").alias("first_word"),
         F.array_max("base_phrases.start").alias("last_word"),
-        F.array_join(F.sort_array(F.array_distinct("base_phrases.label")), ",").alias("base_labels"),
+        F.array_join(base_labels, ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"),
         "score",
     )

@@ -28,9 +28,11 @@ def slices(
     """Cut batches between rows into about ``size`` bytes of ``column``, to bound work arrays."""
     for batch in filter(len, batches):
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1
+        cuts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+    # The worker lives on after its task, and would keep its peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -130,14 +132,12 @@ def split_words(texts: pa.Array | pa.ChunkedArray, folding: bytes = AT_WHITE_SPA
 
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """One binary value for each list of rows of ``values``."""
-    row_bytes = values.itemsize * int(np.prod(values.shape[1:]))
-    buffers = [(offsets * row_bytes).astype(np.int32), np.ascontiguousarray(values).ravel()]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+    """One binary value of little-endian unsigned 32-bit integers for each list of ``values``."""
+    buffers = map(pa.py_buffer, [4 * offsets.astype(np.int32), values.astype("<u4")])
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
 
 
-def unpacked(column: pa.Array, row_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of bytes and the offsets that were :func:`packed`. Null is an empty list."""
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that were :func:`packed`. Null is an empty list."""
     parts = column.fill_null(b"").to_pylist()
-    rows = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, row_bytes)
-    return rows, offsets_of([len(part) // row_bytes for part in parts])
+    return np.frombuffer(b"".join(parts), "<u4"), offsets_of([len(part) // 4 for part in parts])
