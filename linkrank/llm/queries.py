@@ -125,7 +125,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 24 shards of nearly equal bytes that keep equal texts together."""
-    return sharding.shard_documents(read_table(spark, sf_dir), shards=24).select(
+    return sharding.shard_documents(read_table(spark, sf_dir), shards=24, slack=0).select(
         "doc_id",
         "size",
         "text_crc32",
