@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark. All rows stay, and any ``n_chars`` is the length afterwards."""
+    """Replace credentials by a mark. All rows stay, and any ``n_chars`` is the new length."""
     redacted = secrets.redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -56,8 +56,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as the empty one.
     """
-    tokenizer = bpe.load_tokenizer()
-    return bpe.decode_tokens(bpe.encode_texts(docs, tokenizer), tokenizer)
+    return bpe.encode_texts(docs, bpe.load_tokenizer(), decode=True)
 
 
 STAGES = [
