@@ -12,6 +12,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 _MAX_BROADCAST_KEYS = 500_000
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -60,6 +64,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash)
 
 
+def row_digest() -> Column:
+    """A 128-bit digest of all columns, by which a decision on a row finds the row again."""
+    return F.unhex(F.md5(F.to_json(F.struct("*"), _EXACT_TIMES)))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until it clashes with no column of ``frame``."""
     taken = {column.lower() for column in frame.columns}

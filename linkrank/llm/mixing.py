@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import uniform
-from linkrank.llm.frames import WORD, stored, unused_name, whole_text
+from linkrank.llm.frames import WORD, row_digest, stored, unused_name, whole_text
 from linkrank.plans.ordering import with_positions, with_running_total
 from linkrank.plans.skew import look_up
 
@@ -44,16 +44,15 @@ def mix_sources(
     documents: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
     """The mix itself: each row, with all its columns, as many times as :func:`plan_mix` says."""
-    row = F.unhex(F.md5(F.to_json(F.struct("*"))))
     key, copies = unused_name(documents, "row"), unused_name(documents, "copies")
     taken = (
-        _plan(documents, row, weights, budget, max_copies, seed)
+        _plan(documents, row_digest(), weights, budget, max_copies, seed)
         .where(F.col("copies") > 0)
         .groupBy(F.col("row").alias(key))
         .agg(F.sum("copies").alias(copies))
     )
     return (
-        documents.withColumn(key, row)
+        documents.withColumn(key, row_digest())
         .dropDuplicates([key])
         .join(taken, key)
         .withColumn(copies, F.explode(_in_parts(F.col(copies))))

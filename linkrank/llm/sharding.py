@@ -10,14 +10,17 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from linkrank.llm.frames import stored
+from linkrank.llm.frames import row_digest, stored, unused_name
 from linkrank.operators.edges import both_directions
 from linkrank.plans.ordering import with_positions, with_running_total
+from linkrank.sources.files import staged
 
 ID_BYTES = 8
+SLACK = 0.02
+MAX_ITERATIONS = 12
 # Requests are summed by origin, target and priority: at most shards² * 4 * 3 * 32 rows of totals.
 _GAIN_CLASSES = 4
 _CROWD_CLASSES = 3
@@ -28,8 +31,8 @@ def shard_documents(
     documents: DataFrame,
     shards: int = 24,
     links: DataFrame | None = None,
-    slack: float = 0.02,
-    max_iterations: int = 12,
+    slack: float = SLACK,
+    max_iterations: int = MAX_ITERATIONS,
     seed: int = 0,
 ) -> DataFrame:
     """Each row's ``shard`` and its ``slot`` there, both from 0 and the slots without gaps.
@@ -43,6 +46,40 @@ def shard_documents(
     an id have no links, and links to unknown ids are ignored. Ties go by id, so reruns agree. Every
     row comes back, however long, and an empty table gives none.
     """
+    return _place(documents, F.lit(0), shards, links, slack, max_iterations, seed).drop("row")
+
+
+def write_shards(
+    documents: DataFrame,
+    folder: str,
+    shards: int = 24,
+    links: DataFrame | None = None,
+    slack: float = SLACK,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = 0,
+) -> None:
+    """Write all rows where :func:`shard_documents` puts them, to ``shard=N`` in a new ``folder``.
+
+    The Parquet files of a shard follow each other in the order of ``slot``, and a large shard is
+    written by many tasks. Earlier columns called ``shard`` or ``slot`` are replaced.
+    """
+    rows, key = documents.drop("shard", "slot"), unused_name(documents, "row")
+    with staged(documents.sparkSession, folder) as (draft,):
+        places = _place(rows, row_digest(), shards, links, slack, max_iterations, seed)
+        distinct = rows.withColumn(key, row_digest()).dropDuplicates([key])
+        placed = stored(distinct.join(places.select(F.col("row").alias(key), "shard", "slot"), key))
+        placed.drop(key).orderBy("shard", "slot").write.partitionBy("shard").parquet(draft)
+
+
+def _place(
+    documents: DataFrame,
+    row: Column,
+    shards: int,
+    links: DataFrame | None,
+    slack: float,
+    max_iterations: int,
+    seed: int,
+) -> DataFrame:
     if shards < 1 or slack < 0 or max_iterations < 0:
         raise ValueError("shards must be at least 1, and slack and max_iterations at least 0")
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -52,6 +89,7 @@ def shard_documents(
             (F.octet_length(content).cast("long") + ID_BYTES).alias("size"),
             F.crc32(content).alias("text_crc32"),
             F.unhex(F.md5("text")).alias("digest"),
+            row.alias("row"),
         )
     )
     links = _links_between_copies(rows) if links is None else links.select("src", "dst")
@@ -70,8 +108,8 @@ def shard_documents(
     is_free = F.col("shard").isNull()
     filled = _poured(known.where(is_free).drop("shard"), _room_below_level(loads, total), seed)
     placed = stored(known.where(~is_free).unionByName(filled))
-    return with_positions(placed, ["shard"], ["doc_id", "text_crc32", "size"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("position") - 1).alias("slot")
+    return with_positions(placed, ["shard"], ["doc_id", "text_crc32", "size", "row"]).select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("position") - 1).alias("slot"), "row"
     )
 
 

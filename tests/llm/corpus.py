@@ -42,8 +42,8 @@ ODD_ROWS = [
     (-4, "", None),
     (-3, " \t\r\n\x0b\x0c", "web"),
     (-2, "Two words", ""),
-    (-1, "ÉÀ İ ΟΔΟΣ é \U0001f600 a\x00b no break line \x1c \x85", "\U0001f600"),
-    (None, prose(10**6 + 2, 30), "￿"),
+    (-1, "ÉÀ İ ΟΔΟΣ e\u0301 \U0001f600 a\x00b no\u00a0break\u2028line \x1c \x85", "\U0001f600"),
+    (None, prose(10**6 + 2, 30), "\uffff"),
     (None, None, None),
     (2**62, LONG_TEXT, "books"),
     (9001, prose(10**6 + 3, 70), "web"),

@@ -9,8 +9,8 @@ from tests.support import assert_same_rows, frame, rows, table_rows
 
 TRICKY = [
     "It's 2024: we'll see <|endoftext|> and<|startoftext|>more <|ENDOFTEXT|> '",
-    "a ́b ᄀ ᅡ ǅ ß ﬁ ½ 中文，テスト ​　 ﻿",
-    " ",
+    "a \u0301b \u1100 \u1161 ǅ ß ﬁ ½ 中文，テスト \u200b\u3000 \ufeff",
+    "\u00a0",
     "\n trailing and leading \r\n",
 ]
 
@@ -54,7 +54,7 @@ def test_unknown_and_missing_ids_decode_to_nothing(spark, tokenizer):
 
 
 def test_an_empty_table_has_no_tokens(spark, tokenizer):
-    assert rows(bpe.decode_tokens(bpe.encode_texts(documents(spark, []), tokenizer), tokenizer)) == []
+    assert rows(bpe.encode_texts(documents(spark, []), tokenizer, decode=True)) == []
 
 
 def test_a_tokenizer_that_encodes_white_space_is_refused(spark):

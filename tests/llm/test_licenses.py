@@ -9,6 +9,7 @@ from linkrank.llm.license_rules import BASE_RULES, STANDARD_RULES, LicenseRule
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, fold
 from tests.support import assert_same_rows, keyed, rows, table_rows
 
+ALL_RULES = BASE_RULES + STANDARD_RULES
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 NOTICES = {
@@ -34,7 +35,10 @@ def base_places(text: str | None) -> tuple[int, list[tuple]]:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(text))
     wanted = [(phrase.split(), label) for phrase, label in PHRASES.items()]
     places = [
-        (label, n) for n in range(len(words)) for own, label in wanted if words[n : n + len(own)] == own
+        (label, n)
+        for n in range(len(words))
+        for own, label in wanted
+        if words[n : n + len(own)] == own
     ]
     return len(words), places
 
@@ -61,9 +65,9 @@ def test_priority_beats_length_and_only_contained_equals_yield(spark):
     assert detected(spark, ["a b c d", "b c"], rules) == [["left", "right"], ["inner"]]
 
 
-@pytest.mark.parametrize("priority", sorted({rule.priority for rule in STANDARD_RULES + BASE_RULES}))
+@pytest.mark.parametrize("priority", sorted({rule.priority for rule in ALL_RULES}))
 def test_no_match_of_a_rule_lacks_its_keywords(priority):
-    for rule in (rule for rule in STANDARD_RULES + BASE_RULES if rule.priority == priority):
+    for rule in (rule for rule in ALL_RULES if rule.priority == priority):
 
         @settings(max_examples=12, deadline=None, database=None, derandomize=True)
         @given(st.from_regex(rule.pattern.replace(r"\S", "x"), fullmatch=True))
@@ -74,13 +78,18 @@ def test_no_match_of_a_rule_lacks_its_keywords(priority):
 
 
 def test_base_phrases_stay_in_odd_and_long_texts(spark):
-    texts = ["MIT license mit_LICENSE", "Lesser General Public License", "mit license émit license"]
+    texts = ["MIT license mit_LICENSE", "Lesser General Public License", "émit license"]
+    texts.append("mit\u00a0license")
     corpus = [*enumerate(texts), *ODD_ROWS, (10, f"{LONG_TEXT} Apache-License 2.0")]
     scanned = rows(licenses.scan_licenses(documents(spark, corpus)))
     found = [(i, n, [(p["label"], p["start"]) for p in base]) for i, n, base, *_ in scanned]
     assert_same_rows(found, [(row[0], *base_places(row[1])) for row in corpus])
     verdicts = {row[0]: row[-2:] for row in scanned if row[-2:] != ([], 0.0)}
-    assert verdicts == {0: (["mit"], 0.6), 1: (["gpl", "lgpl"], 0.6), 10: (["apache", "apache-2.0"], 0.8)}
+    assert verdicts == {
+        0: (["mit"], 0.6),
+        1: (["gpl", "lgpl"], 0.6),
+        10: (["apache", "apache-2.0"], 0.8),
+    }
 
 
 def test_the_report_on_a_dataset_lists_all_base_phrases(spark, medium_dataset):

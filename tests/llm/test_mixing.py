@@ -64,7 +64,8 @@ def test_the_mix_repeats_whole_rows_as_planned(spark):
 
 
 def test_a_dataset_is_mixed_on_target(spark, medium_dataset):
-    corpus = [(r["doc_id"], r["text"], r["source"]) for r in table_rows(medium_dataset, "documents")]
+    table = table_rows(medium_dataset, "documents")
+    corpus = [(row["doc_id"], row["text"], row["source"]) for row in table]
     mix = queries.source_mix(spark, medium_dataset)
     plan = mix.select("doc_id", "source", "size", "source_size", "target", "copies")
     assert_on_target(rows(plan), corpus)

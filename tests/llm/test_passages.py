@@ -52,7 +52,8 @@ def checked_words(found: list[tuple], texts: dict[int, str]) -> set[tuple[int, i
 
 
 def around(passage: str, seed: int) -> str:
-    return f"{prose(seed, seed % 37)} open{seed} {passage} close{seed} {prose(seed + 7000, seed % 23)}"
+    before, after = prose(seed, seed % 37), prose(seed + 7000, seed % 23)
+    return f"{before} open{seed} {passage} close{seed} {after}"
 
 
 @pytest.mark.usefixtures("as_if_large")

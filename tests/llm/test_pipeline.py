@@ -28,7 +28,7 @@ def test_each_stage_s_decisions_take_effect(spark, dataset):
     for _, stage in corpus_pipeline.STAGES:
         tables.append(stored(stage(spark, tables[-1], str(dataset))))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
-    polite, distinct, safe, mixed = (rows(t.select("doc_id", "text", "source")) for t in tables[1:5])
+    polite, distinct, safe, mixed = ([row[:3] for row in rows(table)] for table in tables[1:5])
     redacted = (400, LEAK[1].replace("q" * 16, "[REDACTED]"), "s0")
     assert_same_rows(polite, [*CLEAN, *COPIES, LEAK, *ODD_ROWS])
     assert_same_rows(distinct, [*CLEAN, LEAK, *set(ODD_ROWS)])

@@ -12,8 +12,9 @@ from linkrank.llm.secret_rules import FORMAT_RULES, GENERIC_RULES
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
 from tests.support import assert_same_rows, keyed, rows, table_rows
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 UNFILTERED = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    ("assign", ASSIGNMENT, 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 ]
@@ -76,7 +77,7 @@ def spans(found) -> list[tuple]:
 
 def test_the_prefilter_changes_no_generic_match(spark):
     chance = random.Random(0)
-    pieces = ["token", "TOKEN", "toKen", "ſecret", "secret", "passwd", "Api_Key", "apikey"]
+    pieces = ["token", "TOKEN", "to\u212aen", "ſecret", "secret", "passwd", "Api_Key", "apikey"]
     pieces += ["=", "=", ":", " ", '"', "'", "\n", "\U0001f600", "İ", "AKIA", "akia", "X1" * 4]
     pieces += ["0f" * 4, "abcdef123456"]
     corpus = [(n, "".join(chance.choices(pieces, k=60))) for n in range(1500)] + ODD_ROWS
@@ -103,7 +104,8 @@ def test_a_token_without_an_algorithm_is_no_jwt(header):
 def test_redaction_marks_only_the_values(spark):
     text = f'é token = "{"0f" * 20}" or {CHECKED["card"]}.'
     redacted = secrets.redact_secrets(documents(spark, [(1, text), *ODD_ROWS]), mark="#")
-    assert_same_rows(rows(redacted), rows(documents(spark, [(1, 'é token = "#" or #.'), *ODD_ROWS])))
+    expected = documents(spark, [(1, 'é token = "#" or #.'), *ODD_ROWS])
+    assert_same_rows(rows(redacted), rows(expected))
 
 
 def test_the_report_on_a_dataset_counts_and_digests_the_generic_kinds(spark, medium_dataset):
@@ -112,7 +114,8 @@ def test_the_report_on_a_dataset_counts_and_digests_the_generic_kinds(spark, med
     for row in table_rows(medium_dataset, "documents"):
         own = ["{}:{}:{}".format(*span) for span in without_prefilter(row["text"])]
         counts = [sum(span.startswith(kind) for span in own) for kind, *_ in UNFILTERED]
-        expected.append((row["doc_id"], *counts, hashlib.sha256(",".join(own).encode()).hexdigest()))
+        digest = hashlib.sha256(",".join(own).encode()).hexdigest()
+        expected.append((row["doc_id"], *counts, digest))
         assert set(own) <= set(listed[row["doc_id"]].split(","))
     assert_same_rows(rows(report.drop("spans")), expected)
 

@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkrank.llm import queries, sharding
@@ -58,6 +59,18 @@ def test_odd_rows_all_get_a_slot(spark):
     assert_balanced(rows(sharding.shard_documents(documents(spark, ODD_ROWS))), ODD_ROWS, 24)
 
 
+def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
+    corpus = [*[(n, prose(n % 30, 20), "web") for n in range(60)], *ODD_ROWS[:7], *ODD_ROWS[8:12]]
+    sharding.write_shards(documents(spark, corpus), str(tmp_path / "shards"), 3)
+    written = []
+    for shard in range(3):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/part-*"))
+        own = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert own and [row["slot"] for row in own] == list(range(len(own)))
+        written += [(row["doc_id"], row["text"], row["source"]) for row in own]
+    assert_same_rows(written, corpus)
+
+
 def test_a_dataset_s_copies_share_a_shard(spark, medium_dataset):
     corpus = [(row["doc_id"], row["text"]) for row in table_rows(medium_dataset, "documents")]
     placed = rows(queries.document_shards(spark, medium_dataset).drop("law", "grown_shard"))

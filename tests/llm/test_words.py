@@ -7,7 +7,7 @@ from linkrank.llm import buckets, components, words
 from tests.llm.corpus import fold, split
 from tests.support import frame, keyed
 
-TEXTS = st.lists(st.text("aAb é\n\t\x00 ", max_size=60), max_size=6)
+TEXTS = st.lists(st.text("aAb é\n\t\x00\u00a0", max_size=60), max_size=6)
 
 
 def assert_same_equalities(hashes: list, originals: list) -> None:
