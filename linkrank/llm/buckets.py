@@ -1,20 +1,24 @@
 """From shared keys to groups of near duplicates, without ever listing a bucket's pairs as rows.
 
 1. Rows of equal content become one *node*, so any number of copies is compared once.
-2. Nodes that share a key meet in a *bucket*. Keys with the same first holder use one bucket, so
-   near copies, which share most of their keys, meet a few times and not once for each key.
+2. Nodes that share a key meet in a *bucket*. Keys with the same first holder use one bucket, and a
+   bucket is skipped if its members all meet in an earlier one. So near copies, which share most of
+   their keys, meet about once and not once for each key.
 3. A large bucket is cut into blocks, and each pair of blocks is a *tile* of bounded size. Tiles are
    compared in separate tasks, and a pair counts only in the first bucket that it shares.
 4. A tile reports one row for each linked node: its number of links and the smallest node in reach.
 
-Nothing is capped. The comparisons within a bucket do grow with the square of its distinct members,
-as exact link counts require.
+Nothing is capped. In a crowded bucket, all members within half the link distance of a pivot form a
+*clique*: by the triangle inequality they all link, so they are counted and not compared. A flood of
+close variants thus takes linear work. Members that are neither that close nor filtered out take
+work that grows with the square of their number, as exact link counts require.
 """
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,7 @@ from linkrank.llm.frames import stored
 
 BLOCK_SIZE = 512
 _BLOCK_BYTES = 4 << 20
+_CROWDED_BLOCKS = 8
 _FEW_HOLDERS = 8
 _TOKENS_PER_PRODUCT = 2048
 
@@ -63,30 +68,27 @@ def find_buckets(nodes: DataFrame) -> DataFrame:
     )
 
 
-def compare_in_buckets(members: DataFrame, verify: Verifier, block_size: int) -> DataFrame:
-    """Verify all pairs that share a bucket. Returns ``node``, ``parent`` and ``links`` by tile.
+def compare_in_buckets(
+    members: DataFrame, verify: Verifier, verify_at_half: Verifier, block_size: int
+) -> DataFrame:
+    """Decide all pairs that share a bucket. Returns rows of ``node``, ``parent`` and ``links``.
 
     ``members`` has ``node``, ``copies``, ``buckets``, whatever ``verify`` reads, and the ``bytes``
-    of that.
+    of that. ``verify_at_half`` is the same test at half the distance.
     """
     if block_size < 1:
         raise ValueError(f"block_size must be at least 1, got {block_size}")
-    placed = stored(members).withColumn("bucket", F.explode("buckets"))
-    needed = F.ceil(F.greatest(F.count("*") / block_size, F.sum("bytes") / _BLOCK_BYTES))
-    large = stored(placed.groupBy("bucket").agg(needed.alias("blocks")).where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = (
-        placed.join(large, "bucket", "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("bucket", "low", "high")
-    )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile.sort_by("node"), verify)
-
-    return stored(tiles.applyInArrow(compare, "node bigint, parent bigint, links bigint"))
+    members = stored(members.withColumn("clique", F.lit(None).cast("long")))
+    layout = _layout(members, block_size)
+    crowded = layout.where(F.col("loose_blocks") > _CROWDED_BLOCKS)
+    if crowded.count() == 0:
+        return _compare_tiles(members, layout, verify)
+    cliques = _cliques(members, crowded, verify_at_half)
+    members = stored(members.drop("clique").join(cliques.drop("copies"), "node", "left"))
+    totals = cliques.groupBy("clique").agg(F.min("node"), F.sum("copies"))
+    totals = stored(totals.toDF("clique", "parent", "total"))
+    inside = cliques.join(totals, "clique").selectExpr("node", "parent", "total - copies AS links")
+    return _compare_tiles(members, _layout(members, block_size), verify).union(stored(inside))
 
 
 def with_components(rows: DataFrame, nodes: DataFrame, compared: DataFrame) -> DataFrame:
@@ -107,6 +109,80 @@ def with_components(rows: DataFrame, nodes: DataFrame, compared: DataFrame) -> D
     )
 
 
+def _in_buckets(members: DataFrame) -> DataFrame:
+    return members.withColumn("bucket", F.explode("buckets"))
+
+
+def _layout(members: DataFrame, block_size: int) -> DataFrame:
+    """For each needed bucket: its largest clique as ``core``, its blocks and a random ``pivot``."""
+    filled = F.greatest(F.count("*") / block_size, F.sum("bytes") / _BLOCK_BYTES)
+    first, clique = F.array_min("buckets"), F.col("clique")
+    parts = _in_buckets(members).groupBy("bucket", clique)
+    parts = parts.agg(
+        F.ceil(filled).alias("blocks"),
+        F.min(first).alias("least_first"),
+        F.max(first).alias("greatest_first"),
+        F.min(F.xxhash64("node")).alias("pivot"),
+    )
+    core = F.max(F.when(clique.isNotNull(), F.struct("blocks", clique)))
+    earlier = F.max("greatest_first")
+    layout = parts.groupBy("bucket").agg(
+        ((F.min("least_first") == earlier) & (earlier < F.col("bucket"))).alias("have_all_met"),
+        core["clique"].alias("core"),
+        F.zeroifnull(core["blocks"]).alias("core_blocks"),
+        (F.sum("blocks") - F.zeroifnull(core["blocks"])).alias("loose_blocks"),
+        F.min("pivot").alias("pivot"),
+    )
+    return stored(layout.where(~F.col("have_all_met")).drop("have_all_met"))
+
+
+def _cliques(members: DataFrame, crowded: DataFrame, verify_at_half: Verifier) -> DataFrame:
+    """Hold each member against the pivot of its most crowded bucket, a block at a time."""
+
+    def near_pivot(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("is_pivot", "descending")])
+        pairs = np.zeros((len(block), len(block)), bool)
+        pairs[0, 1:] = True
+        near = block.filter(verify_at_half(block, pairs)[0])
+        return pa.table({"node": near["node"], "copies": near["copies"], "clique": near["pivot"]})
+
+    blocks = F.col("loose_blocks")
+    choices = _in_buckets(members).join(crowded, "bucket").groupBy("node")
+    chosen = choices.agg(F.max(F.struct(blocks, "pivot")).alias("best")).select("node", "best.*")
+    tested = members.join(chosen, "node").withColumns(
+        {"block": F.pmod(F.xxhash64("node"), blocks), "is_pivot": F.lit(False)}
+    )
+    pivots = (
+        members.withColumn("pivot", F.xxhash64("node"))
+        .join(crowded.groupBy("pivot").agg(F.max(blocks).alias("loose_blocks")), "pivot")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("is_pivot", F.lit(True))
+    )
+    together = tested.unionByName(pivots).groupBy("pivot", "block")
+    return stored(together.applyInArrow(near_pivot, "node bigint, copies bigint, clique bigint"))
+
+
+def _compare_tiles(members: DataFrame, layout: DataFrame, verify: Verifier) -> DataFrame:
+    """Loose blocks meet all blocks of their bucket; those of its core need not meet each other."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile.sort_by("node"), verify)
+
+    loose, core, lot = F.col("loose_blocks"), F.col("core_blocks"), F.xxhash64("node")
+    in_core = F.col("clique") == F.col("core")
+    block = F.when(in_core, loose + F.pmod(lot, core)).otherwise(F.pmod(lot, loose))
+    partners = F.when(in_core, loose).otherwise(loose + core)
+    tiles = (
+        _in_buckets(members)
+        .join(layout.where(loose > 0), "bucket")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .groupBy("bucket", "low", "high")
+    )
+    return stored(tiles.applyInArrow(compare, "node bigint, parent bigint, links bigint"))
+
+
 def _compare_tile(tile: pa.Table, verify: Verifier) -> pa.Table:
     pairs = _pairs_to_decide(tile)
     involved = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
@@ -123,6 +199,8 @@ def _pairs_to_decide(tile: pa.Table) -> np.ndarray:
     bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
     buckets = [row.values.to_numpy() for row in tile["buckets"]]
     pairs = shared_counts([own[own < bucket] for own in buckets]) == 0
+    cliques = pc.coalesce(tile["clique"], tile["node"]).to_numpy()
+    pairs &= cliques[:, None] != cliques
     if low != high:
         blocks = tile["block"].to_numpy()
         pairs &= blocks[:, None] != blocks

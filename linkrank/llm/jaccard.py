@@ -7,7 +7,7 @@ Those must also overlap under further, pseudo-random orders before their whole s
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -25,7 +25,14 @@ from linkrank.llm.buckets import (
     shared_counts,
     with_components,
 )
-from linkrank.llm.frames import DOCUMENT_KEY_TYPE, document_key, stored, unused_name, whole_text
+from linkrank.llm.frames import (
+    DOCUMENT_KEY_TYPE,
+    broadcast_if_few,
+    document_key,
+    stored,
+    unused_name,
+    whole_text,
+)
 from linkrank.llm.words import Tokens, scramble, slices, split_words
 
 # Words and shingles are counted in this many hashed cells each, whatever the size of the corpus.
@@ -97,11 +104,13 @@ def _groups(
         .select("document", "node", "copies", "buckets")
     )
     members = (
-        texts.join(hopeful, "document")
+        texts.join(broadcast_if_few(hopeful.select("document")), "document", "left_semi")
         .dropDuplicates(["document"])
+        .join(hopeful, "document")
         .select("node", "copies", "buckets", "text", F.octet_length("text").alias("bytes"))
     )
-    compared = compare_in_buckets(members, join.verify, block_size)
+    closer = replace(join, threshold=(1 + join.threshold) / 2)
+    compared = compare_in_buckets(members, join.verify, closer.verify, block_size)
     return with_components(rows, nodes, compared)
 
 

@@ -7,7 +7,7 @@ table are candidates, and their cosine is then computed exactly.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from linkrank.llm.words import scramble
 # With cells this many link distances wide, a pair at the threshold shares one 80% of the time.
 _CELL_WIDTH = 4
 _ROWS_PER_PRODUCT = 1024
+_ROUNDING_MARGIN = 1e-12
 
 
 def embedding_groups(
@@ -67,7 +68,8 @@ def embedding_groups(
         .join(nodes, "node")
         .select("node", "copies", "buckets", "scope", vector, (8 * F.size(vector)).alias("bytes"))
     )
-    compared = buckets.compare_in_buckets(members, index.verify, block_size)
+    half_angle = replace(index, threshold=math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
+    compared = buckets.compare_in_buckets(members, index.verify, half_angle.verify, block_size)
     return buckets.with_components(rows, nodes, compared).select(
         F.col("id").alias("vec_id"),
         "n_links",

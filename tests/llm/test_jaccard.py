@@ -3,9 +3,18 @@ from fractions import Fraction
 
 import pytest
 
-from linkrank.llm import jaccard, queries
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, fold, link_groups, prose
-from tests.llm.corpus import shingles, split
+from linkrank.llm import buckets, jaccard, queries
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_ROWS,
+    documents,
+    edited,
+    fold,
+    link_groups,
+    prose,
+    shingles,
+    split,
+)
 from tests.support import assert_same_rows, rows, table_rows
 
 
@@ -39,6 +48,16 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, width, threshold, orde
     assert_same_rows(rows(found), brute_force(corpus, width, threshold))
 
 
+def test_a_flood_of_close_variants_is_counted_and_not_compared(spark, monkeypatch):
+    texts = [f"{prose(1, 300)} visitor {n}" for n in range(200)] + [prose(1, 300)] * 3
+    texts += [edited(prose(1, 300), *range(9, 9 * n, 9)) for n in range(4, 9)]
+    layouts, compare = [], buckets._compare_tiles
+    monkeypatch.setattr(buckets, "_compare_tiles", lambda *a: layouts.append(a[1]) or compare(*a))
+    found = jaccard.jaccard_groups(documents(spark, enumerate(texts)), 3, 0.9, block_size=8)
+    assert_same_rows(rows(found), brute_force(list(enumerate(texts)), 3, "0.9"))
+    assert max(rows(layouts[0].select("core_blocks", "loose_blocks"))) == (26, 1)
+
+
 def test_a_dataset_is_grouped_as_by_all_pairs(spark, small_dataset):
     corpus = [(row["doc_id"], row["text"]) for row in table_rows(small_dataset, "documents")]
     found = rows(queries.similar_documents(spark, small_dataset))

@@ -43,6 +43,7 @@ def test_a_crowd_and_odd_vectors_are_grouped_as_by_all_pairs(spark):
     table = [(n, at_cosine(centre, 0.99, chance), 1) for n in range(50)]
     table += [(50 + n, chance.standard_normal(16).tolist(), n % 2) for n in range(80)]
     table += [(200 + n, centre.tolist(), label) for n, label in enumerate([1, 1, 2, None, None])]
+    table += [(500 + n, at_cosine(centre, 0.998, chance), 1) for n in range(100)]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     odd += [[3.0, 4.0], [3e300, 4e300], [3e-300, 4e-300], [3.0, 4.0, 0.0], [-3.0, -4.0]]
     table += [(300 + n, vector, 7) for n, vector in enumerate(odd)]
@@ -56,7 +57,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     for n, vector in enumerate(chance.standard_normal((600, 64))):
         partner = at_cosine(vector, 0.980001 if n < 300 else 0.979999, chance)
         table += [(2 * n, vector.tolist(), 0), (2 * n + 1, partner, 0)]
-    dropped = [row[0] for row in rows(vectors.embedding_groups(embeddings(spark, table))) if not row[3]]
+    found = rows(vectors.embedding_groups(embeddings(spark, table)))
+    dropped = [vec_id for vec_id, *_, kept in found if not kept]
     assert len(dropped) >= 297 and max(dropped) < 600
 
 
