@@ -63,7 +63,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
 
 def _upward_lists(pairs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each page, as the number ``low``, with the better-connected neighbours ``above`` it."""
+    """Each page, as the number ``low``, with the better-connected neighbours ``above``, rising."""
     ends = [
         F.struct(F.col(f"{end}_neighbours").alias("degree"), F.col(f"{end}_number").alias("number"))
         for end in ("src", "dst")
@@ -71,13 +71,18 @@ def _upward_lists(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     return checkpoint(
         look_up_ends(pairs, pages)
         .groupBy(F.least(*ends)["number"].alias("low"))
-        .agg(F.collect_list(F.greatest(*ends)["number"]).alias("above"))
+        .agg(F.sort_array(F.collect_list(F.greatest(*ends)))["number"].alias("above"))
     )
 
 
 def _count_corners(lists: DataFrame) -> DataFrame:
     """How many ``triangles`` each page ``number`` is a corner of."""
-    lowest_edges = lists.select("low", F.explode("above").alias("middle"), "above")
+    beyond_middle = F.slice("above", F.col("place") + 2, F.size("above")).alias("above")
+    lowest_edges = (
+        lists.select("*", F.posexplode("above").alias("place", "middle"))
+        .where(F.col("place") + 1 < F.size("above"))
+        .select("low", "middle", beyond_middle)
+    )
     closed = look_up(lowest_edges, lists.toDF("middle", "above_middle"), ["middle"]).select(
         "low", "middle", F.array_intersect("above", "above_middle").alias("tops")
     )

@@ -3,7 +3,7 @@
 Members are ordered from rare to common. Two sets that overlap enough must already share one of
 their rarest members (prefix filtering; Bayardo et al., Xiao et al.), so only those are joined. A
 hub that is in most sets comes last in each and pairs up nothing. The candidates that this leaves
-are then compared in full.
+are then compared in full. Equal sets are merged beforehand and meet again only in the output.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.ordering import with_positions
-from linkrank.plans.skew import look_up, look_up_ends
+from linkrank.plans.skew import fan_out, look_up, look_up_ends
 
 # The sets that share a member are paired in slices of about this many, to spread the work.
 _SLICE_SETS = 512
@@ -42,25 +42,51 @@ def similar_sets(
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, got {min_jaccard}")
-    ranked = _rarest_first(members).where(F.col("size") >= max(min_size, min_shared))
+    members = checkpoint(members.select("id", "member").distinct())
+    twins = _twins(members, max(min_size, min_shared))
+    kinds = twins.where(F.col("index") == 0)
+    of_kinds = look_up(members, kinds.select("id", "kind"), ["id"]).select("kind", "member")
+    ranked = _rarest_first(checkpoint(of_kinds.toDF("id", "member")))
     ranked = checkpoint(ranked.where(F.col("frequency") > 1).drop("frequency"))
     candidates = _candidates(ranked, min_jaccard, min_shared)
     shared = F.col("shared")
-    return (
+    jaccard = (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("jaccard")
+    similar = (
         _count_shared(candidates, ranked)
-        .select(
-            F.least("small", "large").alias("id_a"),
-            F.greatest("small", "large").alias("id_b"),
-            shared,
-            (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("jaccard"),
-        )
+        .select("small", "large", shared, jaccard)
         .where((shared >= min_shared) & (F.col("jaccard") >= min_jaccard))
     )
+    equal = kinds.where(F.col("twins") > 1).select("kind", "kind", "size", F.lit(1.0))
+    return _for_all_twins(checkpoint(similar.union(equal)), twins)
+
+
+def _twins(members: DataFrame, min_size: int) -> DataFrame:
+    """Each large enough set's ``kind``, a 128-bit digest, and ``index`` among its ``twins``."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in range(2)]
+    sets = members.groupBy("id").agg(F.count("*"), F.concat_ws(" ", *halves))
+    sets = checkpoint(sets.toDF("id", "size", "kind").where(F.col("size") >= min_size))
+    columns = "id", "size", "kind", "position - 1 AS index", "group_size AS twins"
+    return checkpoint(with_positions(sets, ["kind"], ["id"]).selectExpr(*columns))
+
+
+def _for_all_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
+    """Turn pairs of kinds into all pairs of their sets, which many tasks produce."""
+    ends = ["small", "large"]
+    pairs = look_up_ends(pairs, twins.where("index = 0").selectExpr("kind AS id", "twins"), ends)
+    for end in ends:
+        pairs = fan_out(checkpoint(pairs), f"{end}_index", F.col(f"{end}_twins"))
+    names = twins.selectExpr("kind AS id", "index", "id AS name")
+    distinct = pairs.where("small != large OR small_index < large_index")
+    return look_up_ends(distinct, names, ends, also_on=["index"]).select(
+        F.least("small_name", "large_name").alias("id_a"),
+        F.greatest("small_name", "large_name").alias("id_b"),
+        "shared",
+        "jaccard",
+    )
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:
     """Each set's ``size``, and its members by ``number``, ``frequency`` and ``position``."""
-    members = checkpoint(members.select("id", "member").distinct())
     frequencies = (
         members.groupBy("member")
         .agg(F.count("*").alias("frequency"))

@@ -138,6 +138,7 @@ def overlapping_sets() -> dict[str, set[str]]:
 @pytest.mark.parametrize("limits", [(0.25, 3, 1), (0.8, 1, 5), (1.0, 1, 1)])
 def test_similar_sets_are_exactly_those_of_all_pairs(spark, limits):
     sets = overlapping_sets()
+    sets |= {f"{name} twin {n}": sets[name] for name in list(sets)[::5] for n in range(3)}
     members = frame(spark, [(k, m) for k in sets for m in sets[k]] * 2, "id string, member string")
     found = similarity.similar_sets(members, *limits)
     assert_same_rows(rows(found), brute_force.similar_sets(sets, *limits))
