@@ -8,6 +8,7 @@ Each line gives a label, the keywords, and the pattern. A rule is tried only on
 of its keywords, separated by ``|``, as a word.
 """
 
+import re
 from dataclasses import dataclass
 
 
@@ -25,11 +26,17 @@ def _rules(priority: int, table: str) -> tuple[LicenseRule, ...]:
     lines = (line.split(maxsplit=2) for line in table.strip().splitlines())
     version = "(?:v| v ?| version | ver | ?)"
     return tuple(
-        LicenseRule(label, tuple(keywords.split("|")), pattern.replace("~", version), priority)
+        LicenseRule(label, _spellings(keywords, pattern), pattern.replace("~", version), priority)
         for label, keywords, pattern in lines
     )
 
 
+def _spellings(keywords: str, pattern: str) -> tuple[str, ...]:
+    """The keywords, also with the pattern's version joined on, as in ``gpl3`` and ``gplv3``."""
+    endings = ["", *(mark + digit for digit in re.findall(r"~(\d)", pattern) for mark in ("", "v"))]
+    return tuple(keyword + ending for keyword in keywords.split("|") for ending in endings)
+
+
 # Phrases that always count, whatever else is found around them.
 BASE_RULES = _rules(50, """
 mit     mit      mit license
@@ -146,12 +153,12 @@ afl-2.1       academic     academic free licen[cs]e~2 1
 afl-3.0       academic|afl  (?:academic free licen[cs]e~|afl )3 0
 agpl-1.0      affero       affero (?:general public licen[cs]e|gpl)~1(?: 0)?
 agpl-3.0      affero       affero (?:general public licen[cs]e|gpl)~3(?: 0)?
-agpl-3.0      agpl|agpl3|agplv3  agpl~3(?: 0)?
+agpl-3.0      agpl         agpl~3(?: 0)?
 apache-1.0    apache       apache (?:software )?licen[cs]e~1 0
 apache-1.1    apache       apache (?:software )?licen[cs]e~1 1
 apache-2.0    apache       apache (?:software |public )?licen[cs]e~2(?: 0)?
-apache-2.0    apache|apache2|apachev2  (?:under (?:the )?|licen[cs]e )apache~2(?: 0)?
-apache-2.0    apache|apache2|apachev2  apache~2(?: 0)? licen[cs]ed?
+apache-2.0    apache       (?:under (?:the )?|licen[cs]e )apache~2(?: 0)?
+apache-2.0    apache       apache~2(?: 0)? licen[cs]ed?
 apsl-2.0      apple        apple public source licen[cs]e~2(?: 0)?
 artistic-1.0  artistic     artistic(?: licen[cs]e~| )1 0
 artistic-2.0  artistic     artistic(?: licen[cs]e~| )2 0
@@ -212,19 +219,19 @@ gpl-2.0       general      general public licen[cs]e(?: gpl)?~2(?: 0)?
 gpl-3.0       general      general public licen[cs]e(?: gpl)?~3(?: 0)?
 gpl-2.0       general      version 2 of the gnu general public licen[cs]e
 gpl-3.0       general      version 3 of the gnu general public licen[cs]e
-gpl-2.0       gpl|gpl2|gplv2  gpl~2(?: 0)?
-gpl-3.0       gpl|gpl3|gplv3  gpl~3(?: 0)?
+gpl-2.0       gpl          gpl~2(?: 0)?
+gpl-3.0       gpl          gpl~3(?: 0)?
 lgpl-2.0      lesser|library  (?:lesser|library) (?:general public licen[cs]e|gpl)~2(?: 0)?
 lgpl-2.1      lesser       lesser (?:general public licen[cs]e|gpl)~2 1
 lgpl-3.0      lesser       lesser (?:general public licen[cs]e|gpl)~3(?: 0)?
-lgpl-2.0      lgpl|lgpl2|lgplv2  lgpl~2(?: 0)?
-lgpl-2.1      lgpl|lgpl2|lgplv2  lgpl~2 1
-lgpl-3.0      lgpl|lgpl3|lgplv3  lgpl~3(?: 0)?
+lgpl-2.0      lgpl         lgpl~2(?: 0)?
+lgpl-2.1      lgpl         lgpl~2 1
+lgpl-3.0      lgpl         lgpl~3(?: 0)?
 lppl-1.3      latex|lppl   (?:latex project public licen[cs]e|lppl)~1 3[abc]?
 mit-0         attribution  mit no attribution(?: licen[cs]e)?
 mpl-1.0       mozilla|mpl  (?:mozilla public licen[cs]e|mpl)~1 0
 mpl-1.1       mozilla|mpl  (?:mozilla public licen[cs]e|mpl)~1 1
-mpl-2.0       mozilla|mpl|mpl2|mplv2  (?:mozilla public licen[cs]e|mpl)~2(?: 0)?
+mpl-2.0       mozilla|mpl  (?:mozilla public licen[cs]e|mpl)~2(?: 0)?
 mulanpsl-2.0  mulan        mulan (?:psl|permissive software licen[cs]e)~2
 ofl-1.1       font|ofl     (?:open font licen[cs]e|ofl)~1 1
 ogl-uk-3.0    government   open government licen[cs]e~3(?: 0)?
