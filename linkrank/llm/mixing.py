@@ -75,7 +75,7 @@ def _plan(
         raise ValueError("give at least one weight; weights and budget must be finite and >= 0")
     if max_copies < 1:
         raise ValueError(f"max_copies must be at least 1, got {max_copies}")
-    size, expected = F.col("size"), F.col("expected")
+    size = F.col("size")
     sized = stored(
         documents.select(
             "doc_id",
@@ -85,20 +85,30 @@ def _plan(
             row.alias("row"),
         )
     )
-    rate = F.when(size > 0, F.col("target") / F.col("source_size")).otherwise(0).cast(_EXACT)
-    targets = _targets(sized, weights, budget, max_copies)
-    rated = stored(look_up(sized, targets, ["source_key"]).withColumn("expected", rate))
-    order = [size.desc(), F.xxhash64("doc_id", F.lit(seed)), "doc_id", "row"]
-    end = F.col("running_total") + uniform(F.col("source_key"), F.lit(seed)).cast(_EXACT)
+    rates = _rates(_targets(sized, weights, budget, max_copies))
+    expected = F.when(size > 0, F.col("rate")).otherwise(0).cast(_EXACT)
+    # One sum runs over sorted ranges of all sources, so none is ever summed by a single task.
+    order = ["source_key", size.desc(), F.xxhash64("doc_id", F.lit(seed)), "doc_id", "row"]
+    summed = with_running_total(look_up(sized, rates, ["source_key"]), [], order, expected)
+    offset = uniform(F.col("source_key"), F.lit(seed)).cast(_EXACT)
+    end = F.col("running_total") - F.col("source_start") + offset
     copies = (F.floor(end) - F.floor(end - expected)).cast("long").alias("copies")
-    return with_running_total(rated, ["source_key"], order, expected).select(
-        "doc_id", "source", "size", "source_size", "target", copies, "row"
-    )
+    return summed.select("doc_id", "source", "size", "source_size", "target", copies, "row")
+
+
+def _rates(targets: DataFrame) -> DataFrame:
+    """The expected copies of each of a source's documents, and of all sources before it."""
+    rate = F.zeroifnull(F.try_divide("target", "source_size")).cast(_EXACT)
+    copies = (F.col("rate") * F.col("documents").cast("decimal(16, 0)")).cast("decimal(24, 12)")
+    summed = with_running_total(targets.withColumn("rate", rate), [], ["source_key"], copies)
+    start = (F.col("running_total") - copies).alias("source_start")
+    return summed.select("source_key", "source_size", "target", "rate", start)
 
 
 def _targets(sized: DataFrame, weights: Weights, budget: float, max_copies: int) -> DataFrame:
     """Raise the words for each unit of weight until the sources below their limit take the rest."""
-    sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
+    totals = F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("documents")
+    sources = sized.groupBy("source_key", "source").agg(*totals)
     sources = stored(_weighted(sources, weights))
     weight, limit = F.col("weight"), F.col("source_size") * float(max_copies)
     level = 0.0
@@ -110,7 +120,7 @@ def _targets(sized: DataFrame, weights: Weights, budget: float, max_copies: int)
         raised = (budget * words - (placed or 0)) / open_weight if open_weight else level
         if raised <= level:
             target = F.least(weight * level, limit).alias("target")
-            return sources.select("source_key", "source_size", target)
+            return sources.select("source_key", "source_size", "documents", target)
         level = raised
 
 
