@@ -171,14 +171,15 @@ def _compare_tiles(members: DataFrame, layout: DataFrame, verify: Verifier) -> D
     loose, core, lot = F.col("loose_blocks"), F.col("core_blocks"), F.xxhash64("node")
     in_core = F.col("clique") == F.col("core")
     block = F.when(in_core, loose + F.pmod(lot, core)).otherwise(F.pmod(lot, loose))
-    partners = F.when(in_core, loose).otherwise(loose + core)
+    partners, both = F.when(in_core, loose).otherwise(loose + core), ("block", "other")
     tiles = (
         _in_buckets(members)
         .join(layout.where(loose > 0), "bucket")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("bucket", "low", "high")
+        # As one value, or Spark would leave all tiles of a bucket where the join has put them.
+        .withColumn("tile", F.array("bucket", F.least(*both), F.greatest(*both)))
+        .groupBy("tile")
     )
     return stored(tiles.applyInArrow(compare, "node bigint, parent bigint, links bigint"))
 
@@ -196,7 +197,7 @@ def _compare_tile(tile: pa.Table, verify: Verifier) -> pa.Table:
 
 
 def _pairs_to_decide(tile: pa.Table) -> np.ndarray:
-    bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
+    bucket, low, high = tile["tile"][0].as_py()
     buckets = [row.values.to_numpy() for row in tile["buckets"]]
     pairs = shared_counts([own[own < bucket] for own in buckets]) == 0
     cliques = pc.coalesce(tile["clique"], tile["node"]).to_numpy()

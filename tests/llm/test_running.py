@@ -34,6 +34,12 @@ def test_losing_executors_after_every_step_changes_no_group(spark, small_dataset
     assert_same_rows(rows(queries.similar_documents(spark, small_dataset)), undisturbed)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_tiles_of_a_bucket_are_dealt_to_separate_tasks(spark, small_dataset, steps):
+    queries.embedding_duplicates(spark, small_dataset)
+    assert any("Exchange hashpartitioning(tile#" in plan for plan in steps)
+
+
 @pytest.mark.parametrize(
     "query", [queries.quality_verdicts, queries.source_mix, queries.document_shards]
 )
