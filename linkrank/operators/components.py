@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import stack
 from linkrank.operators.degrees import degrees
-from linkrank.operators.edges import both_directions, count_pairs, edge_ends
+from linkrank.operators.edges import both_directions, count_pairs, edge_ends, page_ids
 from linkrank.operators.propagation import previous, spread_minimum
 from linkrank.plans.checkpoints import as_scratch_table, checkpoint
 from linkrank.plans.links import Links, lay_out
@@ -38,23 +38,24 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def _strong_components(pairs: DataFrame) -> DataFrame:
     """The strong components of distinct, checkpointed ``pairs``.
 
-    A page whose smallest ancestor is also its smallest descendant is in that page's component.
-    Other pages can share a component only if they agree in both, so all edges between pages that
-    differ are dropped, and what is left, a much smaller graph, is labelled again.
+    Dead ends and orphans are trimmed first. A page whose smallest ancestor is also its smallest
+    descendant is in that page's component. Other pages can share a component only if they agree in
+    both, so all edges between pages that differ are dropped, and what is left, a much smaller
+    graph, is trimmed and labelled again.
     """
     ancestor, descendant = F.col(_ANCESTOR), F.col(_DESCENDANT)
-    remaining = pairs.select("src", "dst")
+    remaining = _without_loose_ends(pairs.select("src", "dst"))
     phases = []
     while not phases or not remaining.isEmpty():
         labels = _reach_labels(remaining, seed=len(phases))
         phases.append(labels.withColumn("phase", F.lit(len(phases))))
         undecided = labels.where(ancestor != descendant).select("id", _ANCESTOR, _DESCENDANT)
         alike = look_up_ends(remaining, undecided).where(_agree(_ANCESTOR) & _agree(_DESCENDANT))
-        remaining = as_scratch_table(_without_loose_ends(checkpoint(alike.select("src", "dst"))))
+        remaining = _without_loose_ends(checkpoint(alike.select("src", "dst")))
     decided = reduce(DataFrame.union, phases).where(ancestor == descendant)
     named = _named(decided.select("id", "phase", _ANCESTOR), ["phase", _ANCESTOR])
     return (
-        phases[0]
+        page_ids(pairs)
         .join(named, "id", "left")
         .select(
             "id",
@@ -139,7 +140,7 @@ def _without_loose_ends(pairs: DataFrame) -> DataFrame:
     """Drop self-links, and the edges of pages that lack a way in or a way out."""
     pairs = pairs.where(F.col("src") != F.col("dst"))
     passable = degrees(pairs).where((F.col("in_degree") > 0) & (F.col("out_degree") > 0))
-    return look_up_ends(pairs, passable.select("id")).select("src", "dst")
+    return as_scratch_table(look_up_ends(pairs, passable.select("id")).select("src", "dst"))
 
 
 def _named(members: DataFrame, keys: list[str]) -> DataFrame:
