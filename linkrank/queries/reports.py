@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators import cleaning, convergence, hosts, rank_reports
+from linkrank.operators import categories, cleaning, convergence, hosts, rank_reports
 from linkrank.operators.saved_ranks import parse_saved_ranks
 from linkrank.queries import sql
 from linkrank.queries.inputs import web_graph, web_ranks, wiki_graph, wiki_ranks
@@ -116,6 +116,12 @@ TOP_CONTRIBUTORS_SQL = sql.statement(
 )
 
 
+def category_hierarchy_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much rank each wiki category holds with all its subcategories."""
+    members = cleaning.category_members(read_table(spark, sf_dir, "wiki_link_lines"))
+    return categories.roll_up(wiki_ranks(spark, sf_dir), members)
+
+
 def category_top_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest-ranked pages of every wiki category."""
     members = cleaning.category_members(read_table(spark, sf_dir, "wiki_link_lines"))

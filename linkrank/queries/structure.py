@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators import communities, components, similarity, topics
+from linkrank.operators import communities, components, cores, similarity, topics
 from linkrank.queries import sql
 from linkrank.queries.inputs import web_graph, wiki_graph
 from linkrank.sources.tables import read_table
@@ -70,6 +70,11 @@ STRONG_COMPONENTS_SQL = sql.statement(
 )
 
 
+def core_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each crawled page's core number, which tells densely linked layers from the fringe."""
+    return cores.core_numbers(web_graph(spark, sf_dir))
+
+
 def rank_traps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The closed groups of crawled pages that take rank in and never pass it out."""
     return components.rank_traps(web_graph(spark, sf_dir))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.jobs import exports
 from linkrank.jobs.tables import LinkTable, RankTable, import_saved_ranks
-from linkrank.operators import adjacency, cleaning
+from linkrank.operators import adjacency, cleaning, history
+from linkrank.operators.changes import usable_changes
 from linkrank.operators.saved_ranks import parse_saved_ranks
 from linkrank.plans.checkpoints import scratch_path
 from linkrank.queries import sql
@@ -117,6 +119,20 @@ MERGED_RANKS_SQL = sql.statement(
 )
 
 
+def link_validity_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every period in which each wiki link existed, from the dump and its changes."""
+    usable = usable_changes(read_table(spark, sf_dir, "link_changes"))
+    periods = history.validity_periods(wiki_graph(spark, sf_dir), usable)
+    return write_table(periods, scratch_path(spark, "link-periods"))
+
+
+def wiki_numbered_edge_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The wiki as an edge list of page numbers with a dictionary, for other graph tools."""
+    folder = scratch_path(spark, "numbered-edges")
+    exports.write_numbered_edges(wiki_graph(spark, sf_dir), folder)
+    return exports.read_numbered_edges(spark, folder)
+
+
 def link_table_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wiki's stored links after all changes have been merged in, batch by batch."""
     table = LinkTable(spark, scratch_path(spark, "link-table"))

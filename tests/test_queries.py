@@ -119,7 +119,7 @@ STATEMENTS = {
     streams.stream_rank_refresh: streams.REFRESHED_RANKS_SQL,
 }
 
-ESTIMATES = [
+WITHOUT_SQL = [
     reports.approx_rank_quantiles,
     profiles.approx_distinct_referrers,
     scores.approx_personalized_ranks,
@@ -128,6 +128,10 @@ ESTIMATES = [
     scores.page_embeddings,
     scores.link_spam_classifier,
     scores.link_recommendations,
+    tables.link_validity_periods,
+    tables.wiki_numbered_edge_list,
+    structure.core_numbers,
+    reports.category_hierarchy_rollup,
 ]
 
 
@@ -162,7 +166,7 @@ def results(request, spark, datasets):
 
 
 def test_every_query_is_covered():
-    assert set(all_queries().values()) <= {*STATEMENTS, *ESTIMATES}
+    assert set(all_queries().values()) <= {*STATEMENTS, *WITHOUT_SQL}
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
@@ -171,7 +175,7 @@ def test_query_matches_its_sql(results, datasets, dataset, query):
     assert_matches_sql(results[query, dataset].result(), STATEMENTS[query], datasets[dataset])
 
 
-@pytest.mark.parametrize("query", ESTIMATES)
+@pytest.mark.parametrize("query", WITHOUT_SQL)
 @pytest.mark.parametrize("dataset", ["small", "empty"])
-def test_there_are_estimates_exactly_if_there_are_links(results, dataset, query):
+def test_there_are_rows_exactly_if_there_are_links(results, dataset, query):
     assert (results[query, dataset].result().num_rows == 0) == (dataset == "empty")
