@@ -1,14 +1,16 @@
-"""Handing a graph to tools that want numbered pages."""
+"""Storing a graph for other jobs and tools: with numbered pages, or in parts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.cleaning import edge_list_edges
 from linkrank.operators.edges import count_pairs, page_ids
+from linkrank.operators.partitioning import assign_parts
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.ordering import with_positions
-from linkrank.plans.skew import fan_out, look_up_ends
+from linkrank.plans.skew import fan_out, look_up, look_up_ends
 from linkrank.sources import files, text
+from linkrank.sources.tables import write_table
 
 
 def write_numbered_edges(edges: DataFrame, folder: str) -> None:
@@ -30,3 +32,12 @@ def read_numbered_edges(spark: SparkSession, folder: str) -> DataFrame:
     names = spark.read.parquet(f"{folder}/dictionary").selectExpr("number AS id", "id AS name")
     named = look_up_ends(pairs, names, ["src_no", "dst_no"])
     return named.selectExpr("src_no", "dst_no", "src_no_name AS src", "dst_no_name AS dst", "links")
+
+
+def write_partitioned_graph(edges: DataFrame, folder: str, parts: int) -> DataFrame:
+    """Write the ``assignment`` of pages to parts and the ``edges`` by part; returns the former."""
+    with files.staged(edges.sparkSession, folder) as (draft,):
+        assignment = write_table(assign_parts(edges, parts), f"{draft}/assignment")
+        placed = look_up(edges, assignment.selectExpr("id AS src", "part"), ["src"])
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{draft}/edges")
+    return edges.sparkSession.read.parquet(f"{folder}/assignment")

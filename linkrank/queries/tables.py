@@ -133,6 +133,12 @@ def wiki_numbered_edge_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exports.read_numbered_edges(spark, folder)
 
 
+def link_aware_partitioning(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The wiki's pages in 30 even parts that keep linked ones together; links are stored so too."""
+    folder = scratch_path(spark, "graph-parts")
+    return exports.write_partitioned_graph(wiki_graph(spark, sf_dir), folder, FEW_BUCKETS)
+
+
 def link_table_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wiki's stored links after all changes have been merged in, batch by batch."""
     table = LinkTable(spark, scratch_path(spark, "link-table"))

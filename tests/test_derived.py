@@ -34,3 +34,10 @@ def test_numbered_edges_keep_repeats_and_the_empty_id(spark, tmp_path):
     assert read_text(folder / "edges") == ["0\t2", "2\t1", "2\t1"]
     found = rows(exports.read_numbered_edges(spark, str(folder)))
     assert_same_rows(found, [(0, 2, "", "b", 1), (2, 1, "b", "a", 2)])
+
+
+def test_interleaved_triangles_each_get_a_part_that_can_be_read_alone(spark, tmp_path):
+    edges = edge_frame(spark, "ac ce ea bd df fb ac bb")
+    found = rows(exports.write_partitioned_graph(edges, str(tmp_path / "out"), 2))
+    assert_same_rows(found, [(page, n % 2, 1, 1) for n, page in enumerate("abcdef")])
+    assert spark.read.parquet(f"{tmp_path}/out/edges/part=1").count() == 4

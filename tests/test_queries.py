@@ -130,6 +130,7 @@ WITHOUT_SQL = [
     scores.link_recommendations,
     tables.link_validity_periods,
     tables.wiki_numbered_edge_list,
+    tables.link_aware_partitioning,
     structure.core_numbers,
     reports.category_hierarchy_rollup,
 ]
