@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.communities import label_propagation
 from linkrank.operators.degrees import degrees
+from linkrank.operators.edges import page_ids
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.ordering import with_positions
 from linkrank.plans.skew import look_up_ends
@@ -20,8 +21,9 @@ def assign_parts(edges: DataFrame, parts: int) -> DataFrame:
     if parts < 1:
         raise ValueError(f"parts must be at least 1, got {parts}")
     pairs = checkpoint(edges.select("src", "dst").distinct())
-    pages, links = checkpoint(degrees(pairs)), pairs.where("src != dst")
-    ordinary = pages.where(F.col("in_degree") + F.col("out_degree") <= pages.count() / parts)
+    pages, links = checkpoint(page_ids(pairs)), pairs.where("src != dst")
+    is_hub = F.col("in_degree") + F.col("out_degree") > pages.count() / parts
+    ordinary = degrees(links).where(~is_hub)
     found = label_propagation(look_up_ends(links, ordinary.select("id")))
     lined_up = with_positions(pages.join(found, "id", "left"), [], ["community", "id"])
     placed = checkpoint(lined_up.selectExpr("id", f"int((position - 1) * {parts} div group_size)"))
