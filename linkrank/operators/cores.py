@@ -1,30 +1,77 @@
 """Core numbers, which separate a graph's densely linked layers from its fringe."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.operators.components import weak_components
 from linkrank.operators.edges import both_directions, page_ids
-from linkrank.plans.checkpoints import STEPS_PER_CHECKPOINT, checkpoint, repeat
-from linkrank.plans.links import lay_out
+from linkrank.plans.checkpoints import (
+    STEPS_PER_CHECKPOINT,
+    as_scratch_table,
+    checkpoint,
+    checkpoint_with_totals,
+)
+from linkrank.plans.links import Links, lay_out
+from linkrank.plans.skew import look_up, look_up_ends
+
+# Most graphs settle before the components that a shortcut needs would repay their cost.
+_STEPS_PER_SHORTCUT = 6 * STEPS_PER_CHECKPOINT
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each page's exact ``core_number``, ignoring direction, repeats and self-links.
 
     Starting from its degree, a page takes the greatest k that k of its neighbours reach, until no
-    number falls (Montresor et al., 2013). A chain needs a step for every two of its pages.
+    number falls (Montresor et al., 2013). A fall that would creep along a chain page by page is
+    carried to its end in logarithmically many steps.
     """
     pairs = checkpoint(both_directions(edges.where("src != dst").select("src", "dst")).distinct())
-    reaching = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("k")))
     with lay_out(pairs, distinct=True) as links:
-
-        def lower(numbers: DataFrame) -> DataFrame:
-            counts = links.join(numbers).groupBy(F.col("dst").alias("id"), "k").count()
-            backed = counts.select("id", F.least("k", reaching).alias("k"))
-            return backed.groupBy("id").agg(F.max("k").alias("k"))
-
         numbers, before = pairs.groupBy("src").count().toDF("id", "k"), None
-        while (total := numbers.agg(F.sum("k")).first()[0]) != before:
-            numbers, before = repeat(lower, numbers, STEPS_PER_CHECKPOINT), total
+        for step in count(1):
+            numbers = _lowered(links, numbers)
+            if step % STEPS_PER_CHECKPOINT == 0:
+                numbers, totals = checkpoint_with_totals(numbers, k=F.sum("k"))
+                if totals == before:
+                    break
+                before = totals
+            if step % _STEPS_PER_SHORTCUT == 0:
+                numbers = _toppled(links, pairs, numbers)
     core_number = F.zeroifnull("k").cast("int").alias("core_number")
     return page_ids(edges).join(numbers, "id", "left").select("id", core_number)
+
+
+def _neighbours_by_number(links: Links, numbers: DataFrame) -> DataFrame:
+    """A graph of m edges has only about sqrt(m) distinct numbers, so even a hub gets few rows."""
+    return links.join(numbers).groupBy(F.col("dst").alias("id"), "k").count()
+
+
+def _lowered(links: Links, numbers: DataFrame) -> DataFrame:
+    reaching = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("k")))
+    backed = _neighbours_by_number(links, numbers).select("id", F.least("k", reaching).alias("k"))
+    return backed.groupBy("id").agg(F.max("k").alias("k"))
+
+
+def _toppled(links: Links, pairs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Lower at once every connected group of equal k in which one fall would bring down all.
+
+    A page with no more than k neighbours that reach k has none to spare. It falls as soon as one
+    of them does, and a page with fewer than k falls anyway.
+    """
+    fragile = as_scratch_table(
+        _neighbours_by_number(links, numbers)
+        .withColumnRenamed("k", "reached")
+        .join(numbers, "id")
+        .where(F.col("reached") >= F.col("k"))
+        .groupBy("id", "k")
+        .agg((F.sum("count") - F.col("k")).alias("spare"))
+        .where(F.col("spare") <= 0)
+    )
+    leaning = look_up_ends(pairs, fragile.select("id", "k")).where("src_k = dst_k")
+    groups = as_scratch_table(weak_components(as_scratch_table(leaning.select("src", "dst"))))
+    doomed = groups.join(fragile.where(F.col("spare") < 0), "id").select("component").distinct()
+    fallen = look_up(groups, doomed, ["component"]).select("id", F.lit(1).alias("fall"))
+    lowered = (F.col("k") - F.zeroifnull("fall")).alias("k")
+    return as_scratch_table(numbers.join(fallen, "id", "left").select("id", lowered))
