@@ -11,21 +11,40 @@ from linkrank.plans.skew import look_up
 def roll_up(ranks: DataFrame, members: DataFrame) -> DataFrame:
     """Each ``category``'s ``subcategories``, ``ranked_pages`` and ``total_rank`` at any depth.
 
-    A member counts once, however many routes or cycles lead to it.
+    A member counts once, however many routes or cycles lead to it. Only the hierarchy itself is
+    iterated; the pages, which far outnumber it, are joined to it once, and only if they are ranked.
     """
-    reached = found = as_scratch_table(members.select("category", "id"))
-    parents = found.where(is_category(F.col("id"))).toDF("parent", "category")
-    while not found.isEmpty():
-        above = look_up(found, parents, ["category"]).select("parent", "id")
-        found = as_scratch_table(above.toDF("category", "id").subtract(reached))
-        reached = reached.union(found)
-    is_subcategory = is_category(F.col("id")) & (F.col("id") != F.col("category"))
+    members = as_scratch_table(members.select("category", "id"))
+    hierarchy = _at_any_depth(members.where(is_category(F.col("id"))))
+    ranked = as_scratch_table(look_up(members, ranks.select("id", "rank"), ["id"]))
+    counted = ranked.unionByName(_lifted(ranked, hierarchy)).distinct().select("category", "rank")
+    subcategories = hierarchy.where("id != category").withColumnRenamed("id", "subcategory")
     return (
-        look_up(reached, ranks, ["id"], "left")
+        members.select("category")
+        .unionByName(subcategories, allowMissingColumns=True)
+        .unionByName(counted, allowMissingColumns=True)
         .groupBy("category")
         .agg(
-            F.count_if(is_subcategory).alias("subcategories"),
+            F.count("subcategory").alias("subcategories"),
             F.count("rank").alias("ranked_pages"),
             F.zeroifnull(F.sum("rank")).alias("total_rank"),
         )
     )
+
+
+def _at_any_depth(nested: DataFrame) -> DataFrame:
+    """Every category with all those below it, in logarithmically many steps (Ioannidis, 1986).
+
+    ``far`` holds the pairs exactly 1, 2, 4, ... levels apart, and ``near`` all closer ones.
+    """
+    near, far = nested.where(F.lit(False)), nested
+    while not far.isEmpty():
+        near = as_scratch_table(near.union(far).unionByName(_lifted(near, far)).distinct())
+        far = as_scratch_table(_lifted(far, far).subtract(near))
+    return near
+
+
+def _lifted(members: DataFrame, nested: DataFrame) -> DataFrame:
+    """Each row of ``members`` under every category that ``nested`` puts its own into."""
+    above = look_up(members, nested.toDF("parent", "category"), ["category"])
+    return above.withColumn("category", F.col("parent")).select(members.columns)
