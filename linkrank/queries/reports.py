@@ -122,6 +122,21 @@ def category_hierarchy_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return categories.roll_up(wiki_ranks(spark, sf_dir), members)
 
 
+CATEGORY_TOTALS_SQL = sql.statement(
+    """SELECT category,
+           count(*) FILTER (starts_with(id, 'category:') AND id <> category) AS subcategories,
+           count(rank) AS ranked_pages, coalesce(sum(rank), 0) AS total_rank
+    FROM members LEFT JOIN ranks USING (id) GROUP BY category""",
+    sql.WIKI_RANKS,
+    """filed AS MATERIALIZED (
+    SELECT DISTINCT dst AS category, src AS id
+    FROM wiki_links WHERE starts_with(dst, 'category:'))""",
+    """members(category, id) AS (
+    SELECT * FROM filed
+    UNION SELECT m.category, f.id FROM members m JOIN filed f ON f.category = m.id)""",
+)
+
+
 def category_top_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest-ranked pages of every wiki category."""
     members = cleaning.category_members(read_table(spark, sf_dir, "wiki_link_lines"))

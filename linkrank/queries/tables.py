@@ -126,6 +126,23 @@ def link_validity_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_table(periods, scratch_path(spark, "link-periods"))
 
 
+LINK_PERIODS_SQL = sql.statement(
+    """SELECT src, dst, (place // 2 + 1)::INTEGER AS period_no, changed_at AS valid_from, valid_to
+    FROM (SELECT *, row_number() OVER pair AS place, lead(changed_at) OVER pair AS valid_to
+          FROM turns WINDOW pair AS (PARTITION BY src, dst ORDER BY changed_at NULLS FIRST))
+    WHERE present""",
+    sql.WIKI,
+    sql.CHANGES,
+    """moments AS (
+    SELECT src, dst, changed_at, arg_max(present, change_id) AS present FROM changes GROUP BY ALL
+    UNION ALL SELECT DISTINCT src, dst, NULL, true FROM wiki)""",
+    """turns AS (
+    SELECT * FROM moments
+    QUALIFY present <> lag(present, 1, false)
+        OVER (PARTITION BY src, dst ORDER BY changed_at NULLS FIRST))""",
+)
+
+
 def wiki_numbered_edge_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wiki as an edge list of page numbers with a dictionary, for other graph tools."""
     folder = scratch_path(spark, "numbered-edges")
@@ -133,6 +150,16 @@ def wiki_numbered_edge_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exports.read_numbered_edges(spark, folder)
 
 
+NUMBERED_EDGES_SQL = sql.statement(
+    """SELECT a.number AS src_no, b.number AS dst_no, src, dst, count(*) AS links
+    FROM wiki JOIN numbers a ON a.id = src JOIN numbers b ON b.id = dst GROUP BY ALL""",
+    sql.WIKI,
+    """numbers AS (
+    SELECT id, row_number() OVER (ORDER BY id) - 1 AS number
+    FROM (SELECT src AS id FROM wiki UNION SELECT dst FROM wiki))""",
+)
+
+
 def link_aware_partitioning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wiki's pages in 30 even parts that keep linked ones together; links are stored so too."""
     folder = scratch_path(spark, "graph-parts")

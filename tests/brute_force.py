@@ -90,6 +90,19 @@ def communities(edges, iterations: int) -> dict[str, str]:
     return labels
 
 
+def core_numbers(edges) -> dict[str, int]:
+    neighbours = {page: set() for page in pages(edges)}
+    for src, dst in [*edges, *reverse(edges)]:
+        neighbours[src] |= {dst} - {src}
+    numbers, layer = {}, 0
+    while neighbours:
+        page = min(neighbours, key=lambda candidate: len(neighbours[candidate]))
+        numbers[page] = layer = max(layer, len(neighbours[page]))
+        for other in neighbours.pop(page):
+            neighbours[other].remove(page)
+    return numbers
+
+
 def harmonic_centrality(edges) -> dict[str, float]:
     into = targets(reverse(edges))
     return {page: sum(1 / d for d in distances(into, page).values() if d) for page in into}

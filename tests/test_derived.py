@@ -1,8 +1,29 @@
-"""Link histories, category totals, core numbers and numbered exports on hand-computed graphs."""
+"""Link histories, category totals, core numbers and exports, by hand and by brute force."""
+
+import math
+from collections import Counter
+from itertools import pairwise
+
+import pytest
 
 from linkrank.jobs import exports
 from linkrank.operators import categories, cores, history
-from tests.support import assert_same_rows, edge_frame, frame, keyed, read_text, rows, utc
+from linkrank.queries import structure, tables
+from tests import brute_force
+from tests.support import (
+    assert_same_rows,
+    edge_frame,
+    frame,
+    keyed,
+    read_text,
+    rows,
+    skewed_graph,
+    utc,
+)
+
+
+def chain(name: str, length: int) -> list[tuple[str, str]]:
+    return list(pairwise(f"{name}{n}" for n in range(length)))
 
 
 def test_periods_open_and_close_only_on_real_changes(spark):
@@ -23,6 +44,35 @@ def test_members_count_once_despite_routes_and_cycles(spark):
     assert_same_rows(rows(found), [(a, 2, 1, 2.0), (b, 2, 1, 2.0), (c, 0, 0, 0.0)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_totals_climb_a_deep_hierarchy_with_a_cycle_and_a_crowded_category(spark):
+    filed = [*chain("category:", 20), ("category:12", "category:7"), ("category:3", "category:3")]
+    filed += [("category:19", f"p{n}") for n in range(90)] + [("category:5", "p1")]
+    ranked = {f"p{n}": n + 0.5 for n in range(80)} | {"category:9": 4.0, "unfiled": 1.0}
+    links, expected = brute_force.targets(filed), []
+    for category in dict(filed):
+        below = {page for child in links[category] for page in brute_force.distances(links, child)}
+        nested = sum(page.startswith("category:") for page in below - {category})
+        held = [ranked[page] for page in below if page in ranked]
+        expected.append((category, nested, len(held), sum(held)))
+    ranks = frame(spark, ranked.items(), "id string, rank double")
+    found = categories.roll_up(ranks, frame(spark, filed, "category string, id string"))
+    assert_same_rows(rows(found), expected)
+
+
+def test_long_chains_and_ladders_fall_at_once_while_rings_stand(spark):
+    ladder = [*chain("left", 150), *chain("right", 150)]
+    ladder += [(f"left{n}", f"right{n}") for n in range(150)]
+    ring = [*chain("ring", 100), ("ring99", "ring0"), ("ring0", "tail0"), *chain("tail", 3000)]
+    edges = [*skewed_graph(), *ladder, *ring]
+    assert keyed(cores.core_numbers(edge_frame(spark, edges))) == brute_force.core_numbers(edges)
+
+
+def test_core_numbers_of_a_crawl_equal_peeling(spark, medium_dataset):
+    expected = brute_force.core_numbers(brute_force.web_edges(medium_dataset))
+    assert keyed(structure.core_numbers(spark, medium_dataset)) == expected
+
+
 def test_a_triangle_with_a_tail_has_two_layers(spark):
     found = keyed(cores.core_numbers(edge_frame(spark, "ab ba bc ca cd de ef zz")))
     assert found == dict(zip("abcdefz", [2, 2, 2, 1, 1, 1, 0]))
@@ -41,3 +91,14 @@ def test_interleaved_triangles_each_get_a_part_that_can_be_read_alone(spark, tmp
     found = rows(exports.write_partitioned_graph(edges, str(tmp_path / "out"), 2))
     assert_same_rows(found, [(page, n % 2, 1, 1) for n, page in enumerate("abcdef")])
     assert spark.read.parquet(f"{tmp_path}/out/edges/part=1").count() == 4
+
+
+def test_parts_of_a_wiki_are_even_and_hold_many_of_its_links(spark, medium_dataset):
+    edges = brute_force.wiki_edges(medium_dataset)
+    links, found = brute_force.targets(edges), tables.link_aware_partitioning(spark, medium_dataset)
+    part = keyed(found.select("id", "part"))
+    others = {page: links.get(page, set()) - {page} for page in brute_force.pages(edges)}
+    local = {page: sum(part[dst] == part[page] for dst in own) for page, own in others.items()}
+    assert_same_rows(rows(found), [(p, part[p], len(own), local[p]) for p, own in others.items()])
+    assert max(Counter(part.values()).values()) == math.ceil(len(part) / 30)
+    assert sum(local.values()) >= 0.45 * sum(map(len, others.values()))

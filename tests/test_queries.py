@@ -78,6 +78,7 @@ STATEMENTS = {
     reports.vanished_pages: reports.VANISHED_PAGES_SQL,
     reports.top_rank_contributors: reports.TOP_CONTRIBUTORS_SQL,
     reports.category_top_pages: reports.CATEGORY_TOP_PAGES_SQL,
+    reports.category_hierarchy_rollup: reports.CATEGORY_TOTALS_SQL,
     reports.host_rank_totals: reports.HOST_TOTALS_SQL,
     profiles.edge_list_validation: profiles.LINE_PROBLEMS_SQL,
     profiles.wiki_line_audit: profiles.LINE_OUTCOMES_SQL,
@@ -101,6 +102,8 @@ STATEMENTS = {
     tables.read_saved_ranks: tables.SAVED_RANKS_SQL,
     tables.rank_table_upsert: tables.MERGED_RANKS_SQL,
     tables.link_table_merge: tables.MERGED_LINKS_SQL,
+    tables.link_validity_periods: tables.LINK_PERIODS_SQL,
+    tables.wiki_numbered_edge_list: tables.NUMBERED_EDGES_SQL,
     structure.weak_components: structure.WEAK_COMPONENTS_SQL,
     structure.strong_components: structure.STRONG_COMPONENTS_SQL,
     structure.rank_traps: structure.RANK_TRAPS_SQL,
@@ -128,11 +131,8 @@ WITHOUT_SQL = [
     scores.page_embeddings,
     scores.link_spam_classifier,
     scores.link_recommendations,
-    tables.link_validity_periods,
-    tables.wiki_numbered_edge_list,
     tables.link_aware_partitioning,
     structure.core_numbers,
-    reports.category_hierarchy_rollup,
 ]
 
 
