@@ -11,11 +11,17 @@ A window is paired with the first document that has its signature, not with all
 passage that many documents share costs one pair for each. As that first document may hold only a
 scrap of the passage, the window is also paired with the first that agrees in the half passage
 before its centre, and with the first that agrees in the half after it.
+
+Words that those first holders leave uncovered are passed on to the other holders. Each shortest
+passage around such a word names *probes*: a few rare shingles, one of which any source must hold.
+A probe meets ever larger batches of its holders, until its words are covered or none is left.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +37,24 @@ from linkrank.llm.frames import (
     texts_of,
     whole_text,
 )
-from linkrank.llm.words import Tokens, packed, places_within, scramble, slices, split_words
+from linkrank.llm.words import (
+    Tokens,
+    offsets_of,
+    packed,
+    places_within,
+    scramble,
+    slices,
+    split_words,
+)
 
 _LOW_HALF = np.uint64(2**32 - 1)
 # Equal hashes are ordered by scattered positions, to keep the tree of a repetitive text shallow.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 _WORD_BYTES = 4
+# About how many holders a probe meets at first, and how many times more in each further batch.
+_FIRST_BATCH = 8
+_BATCH_GROWTH = 32
 
 _WINDOW = (
     "signature bigint, doc_id bigint, hash_no int, centre int, left int, right int, "
@@ -47,6 +64,10 @@ _PASSAGE = pa.schema(
     [(name, pa.int64()) for name in ("start", "end", "source_doc_id", "source_start", "source_end")]
     + [("similarity", pa.float64())]
 )
+_PROBE = pa.schema(
+    [(name, pa.int64()) for name in ("place", "shingle", "holders")]
+    + [("uncovered", pa.list_(pa.int32()))]
+)
 
 
 @dataclass(frozen=True)
@@ -76,6 +97,11 @@ class PassageSearch:
         """The shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """How many of them a similar source of the same length must hold."""
+        return max(1, math.ceil(2 * self.width * self.threshold / (1 + self.threshold) - 1e-9))
+
 
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages that a document with a smaller id holds too, verbatim or nearly.
@@ -121,8 +147,10 @@ def remove_repeated_passages(
 
 def _passages(documents: DataFrame, search: PassageSearch) -> DataFrame:
     texts = texts_of(documents).where(F.col("doc_id").isNotNull())
-    candidates = _overlapping(_paired_windows(_shared_windows(texts, search), search), search)
-    return _verified(texts, stored(candidates), search)
+    windows = _shared_windows(texts, search)
+    candidates = _overlapping(_paired_windows(windows, search), search)
+    found = stored(_verified(texts, stored(candidates), search))
+    return reduce(DataFrame.union, _further_passages(texts, windows, found, search), found)
 
 
 def compact_windows(hashes: Tokens, width: int) -> np.ndarray:
@@ -255,6 +283,173 @@ def _overlapping(pairs: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _further_passages(
+    texts: DataFrame, windows: DataFrame, found: DataFrame, search: PassageSearch
+) -> Iterator[DataFrame]:
+    """The passages over words that ``found`` leaves uncovered, for one batch of holders at a time.
+
+    Holders draw their turns by a hash of their id, so those of a common shingle need no sorting.
+    """
+    covered = stored(_coverage(found))
+    shingles = stored(_shingles_in_windows(texts, windows, covered, search))
+    probes = stored(_probes(shingles, covered, search))
+    if probes.isEmpty():
+        return
+    keys = stored(probes.select("shingle", "holders").distinct())
+    places = stored(
+        shingles.join(broadcast_if_few(keys), "shingle")
+        .groupBy("shingle", "holders", F.col("doc_id").alias("source_doc_id"))
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    )
+    turn = F.pmod(F.xxhash64("source_doc_id"), F.lit(2**32)) / 2**32 * F.col("holders")
+    done, until, margin = 0, _FIRST_BATCH, 2 * search.min_words
+    while not probes.isEmpty():
+        candidates = stored(
+            probes.select("document.doc_id", "place", "shingle")
+            .join(places.where((turn >= done) & (turn < until)), "shingle")
+            .where(F.col("source_doc_id") < F.col("doc_id"))
+            .groupBy("doc_id", "source_doc_id")
+            .agg(
+                F.greatest(F.min("place") - margin, F.lit(0)).alias("start"),
+                (F.max("place") + margin).alias("end"),
+                F.greatest(F.min("first") - margin, F.lit(0)).alias("source_start"),
+                (F.max("last") + margin).alias("source_end"),
+            )
+        )
+        found = stored(_verified(texts, candidates, search))
+        yield found
+        done, until = until, until * _BATCH_GROWTH
+        probes = stored(
+            probes.where(F.col("holders") > done)
+            .join(_coverage(found), "document", "left")
+            .withColumn("uncovered", F.filter("uncovered", _is_uncovered))
+            .where(F.size("uncovered") > 0)
+            .drop("covered")
+        )
+
+
+def _coverage(found: DataFrame) -> DataFrame:
+    return found.groupBy("document").agg(F.collect_set(F.array("start", "end")).alias("covered"))
+
+
+def _is_uncovered(word: Column) -> Column:
+    is_covered = F.exists("covered", lambda span: (span[0] <= word) & (word < span[1]))
+    return ~F.coalesce(is_covered, F.lit(False))
+
+
+def _shingles_in_windows(
+    texts: DataFrame, windows: DataFrame, covered: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The shingles that shared windows span. One ``is_open`` if a further passage may hold it."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            shingles = split_words(part["text"]).hashed().shingles(search.shingle_words)
+            rows = part.select(["spans", "later_spans", "covered"]).to_pylist()
+            is_spanned, is_open = [], []
+            for row, length in zip(rows, shingles.lengths):
+                is_spanned.append(_within(row["spans"], length))
+                is_open.append(_within(row["later_spans"], length))
+                for start, end in row["covered"] or []:
+                    first = start + search.width - 1 if start else 0
+                    is_last = end == length + search.shingle_words - 1
+                    is_open[-1][first : end if is_last else end - search.min_words + 1] = False
+            kept = np.flatnonzero(np.concatenate(is_spanned))
+            owners = part["document"].take(shingles.owners()[kept])
+            yield pa.record_batch(
+                {
+                    "doc_id": owners.field("doc_id"),
+                    "text_hash": owners.field("text_hash"),
+                    "place": places_within(shingles.lengths)[kept].astype(np.int32),
+                    "shingle": shingles.values[kept].view(np.int64),
+                    "is_open": np.concatenate(is_open)[kept],
+                }
+            )
+
+    ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    holders = stored(windows.groupBy("signature").agg(*ids).where("first_id < last_id"))
+    span = F.array(F.col("centre") - F.col("left"), F.col("centre") + F.col("right") + 1)
+    later_span = F.when(F.col("doc_id") > F.col("first_id"), span)
+    spans = stored(
+        windows.join(holders, "signature")
+        .groupBy("doc_id")
+        .agg(F.collect_set(span).alias("spans"), F.collect_set(later_span).alias("later_spans"))
+    )
+    schema = "doc_id bigint, text_hash bigint, place int, shingle bigint, is_open boolean"
+    by_text = F.map_from_entries(F.collect_list(F.struct("document.text_hash", "covered")))
+    return (
+        texts.join(broadcast_if_few(spans.select("doc_id")), "doc_id", "left_semi")
+        .join(spans, "doc_id")
+        .join(covered.groupBy("document.doc_id").agg(by_text.alias("covered")), "doc_id", "left")
+        .withColumn("document", document_key())
+        .withColumn("covered", F.try_element_at("covered", F.col("document.text_hash")))
+        .mapInArrow(spread, schema)
+    )
+
+
+def _probes(shingles: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each document's probes, with their number of ``holders`` and the words they may cover."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (known, spans) in enumerate(zip(batch["known"], batch["covered"].to_pylist())):
+                if chosen := list(_probes_of(known.values, spans, search)):
+                    owners = batch["document"].take([row] * len(chosen))
+                    probes = pa.RecordBatch.from_pylist(chosen, _PROBE)
+                    yield probes.add_column(0, "document", owners)
+
+    is_asked = F.min("doc_id") < F.max(F.when(F.col("is_open"), F.col("doc_id")))
+    facts = F.min("doc_id").alias("first_id"), F.count("*").alias("holders")
+    counts = stored(shingles.groupBy("shingle").agg(*facts, is_asked.alias("asked")).where("asked"))
+    known = (
+        shingles.where("is_open")
+        .join(broadcast_if_few(counts), "shingle")
+        .where(F.col("first_id") < F.col("doc_id"))
+        .groupBy(F.struct("doc_id", "text_hash").alias("document"))
+        .agg(F.collect_set(F.struct("place", "shingle", "holders")).alias("known"))
+        .where(F.size("known") >= search.min_shared)
+    )
+    columns = "place bigint, shingle bigint, holders bigint, uncovered array<int>"
+    schema = f"document {DOCUMENT_KEY_TYPE}, {columns}"
+    return known.join(covered, "document", "left").mapInArrow(choose, schema)
+
+
+def _probes_of(known: pa.Array, covered: list | None, search: PassageSearch) -> Iterator[dict]:
+    """Choose among the ``known`` shingles of a text, those that some earlier document holds.
+
+    A source holds both ends of a shortest passage and ``min_shared`` of its shingles. So it holds
+    the rarer end, and also one of the rarest shingles if there are more than it can lack.
+    """
+    places, values, counts = (field.to_numpy() for field in known.flatten())
+    shingles, holders = np.zeros((2, places.max() + 1), np.int64)
+    shingles[places], holders[places] = values, counts
+    is_left = ~_within(covered, len(holders) + search.shingle_words - 1)
+    served = defaultdict(list)
+    for start in _open_starts(holders > 0, is_left, search):
+        held = start + np.flatnonzero(holders[start : start + search.width])
+        rarest = held[np.argsort(holders[held], kind="stable")[: len(held) - search.min_shared + 1]]
+        for place in min(held[:1], held[-1:], rarest, key=lambda choice: holders[choice].sum()):
+            served[place].append(start)
+    for place, starts in served.items():
+        words = starts[0] + np.flatnonzero(is_left[starts[0] : starts[-1] + search.min_words])
+        yield dict(zip(_PROBE.names, (place, shingles[place], holders[place], words.tolist())))
+
+
+def _within(spans: list | None, length: int) -> np.ndarray:
+    is_inside = np.zeros(length, bool)
+    for start, end in spans or []:
+        is_inside[start:end] = True
+    return is_inside
+
+
+def _open_starts(is_shared: np.ndarray, is_left: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Where shortest passages start that share both ends and enough, and hold a word left over."""
+    starts = _dense_starts(is_shared, search)
+    left = offsets_of(is_left)
+    has_ends = is_shared[starts] & is_shared[starts + search.width - 1]
+    return starts[has_ends & (left[starts + search.min_words] > left[starts])]
+
+
 def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
     """Compare the candidates' stretches, which alone travel on, as 32-bit hashes of their words."""
 
@@ -297,13 +492,15 @@ def _stretch(start: str, end: str) -> Column:
 
 
 def _passages_of(pair: dict, search: PassageSearch) -> Iterator[dict]:
-    """The passages in one pair of stretches. A run pieced together from the source is split."""
+    """The passages in one pair of stretches: whole runs, then shortest ones over what is left."""
     own, source = (_shingles(pair[side], search) for side in ("words", "source_words"))
     if min(len(own), len(source)) < search.width:
         return
     distinct, first_place = np.unique(source, return_index=True)
     nearest = np.minimum(np.searchsorted(distinct, own), len(distinct) - 1)
-    runs = _dense_runs(distinct[nearest] == own, search)
+    is_shared, tail = distinct[nearest] == own, search.shingle_words - 1
+    runs = _dense_runs(is_shared, search)
+    matches, was_split = [], False
     while runs:
         run = runs.pop()
         start, stop = run[0], run[-1] + 1
@@ -312,17 +509,47 @@ def _passages_of(pair: dict, search: PassageSearch) -> Iterator[dict]:
         source_start, source_stop = _counterpart(own[start:stop], source)
         similarity = _jaccard(own[start:stop], source[source_start:source_stop])
         if similarity >= search.threshold:
-            yield {
-                "start": pair["start"] + start,
-                "end": pair["start"] + stop + search.shingle_words - 1,
-                "source_doc_id": pair["source_doc_id"],
-                "source_start": pair["source_start"] + source_start,
-                "source_end": pair["source_start"] + source_stop + search.shingle_words - 1,
-                "similarity": similarity,
-            }
+            matches.append((start, stop, source_start, source_stop, similarity))
         else:
+            # The run is pieced together from the source, so it is split at its widest jump.
             jumps = np.abs(np.diff(first_place[nearest[run]] - run)) + np.diff(run)
             runs += np.split(run, [np.argmax(jumps) + 1])
+            was_split = True
+    if was_split:
+        is_left = ~_within([(start, stop + tail) for start, stop, *_ in matches], len(own) + tail)
+        matches += _shortest_matches(own, source, is_shared, is_left, search)
+    for start, stop, source_start, source_stop, similarity in matches:
+        yield {
+            "start": pair["start"] + start,
+            "end": pair["start"] + stop + tail,
+            "source_doc_id": pair["source_doc_id"],
+            "source_start": pair["source_start"] + source_start,
+            "source_end": pair["source_start"] + source_stop + tail,
+            "similarity": similarity,
+        }
+
+
+def _shortest_matches(
+    own: np.ndarray,
+    source: np.ndarray,
+    is_shared: np.ndarray,
+    is_left: np.ndarray,
+    search: PassageSearch,
+) -> Iterator[tuple]:
+    """As few shortest passages as cover all words left over that any of them can cover."""
+    matches = []
+    for start in _open_starts(is_shared, is_left, search):
+        passage = own[start : start + search.width]
+        parts = {source[a:b].tobytes(): (a, b) for a, b in zip(*_counterparts(passage, source))}
+        similarity, *part = max((_jaccard(passage, source[a:b]), a, b) for a, b in parts.values())
+        if similarity >= search.threshold:
+            matches.append((start, start + search.width, *part, similarity))
+    done = 0
+    for match, following in zip(matches, [*(later[0] for later in matches[1:]), len(is_left)]):
+        end = match[0] + search.min_words
+        if is_left[max(match[0], done) : min(end, following)].any():
+            done = end
+            yield match
 
 
 def _shingles(words: bytes, search: PassageSearch) -> np.ndarray:
@@ -330,24 +557,31 @@ def _shingles(words: bytes, search: PassageSearch) -> np.ndarray:
     return Tokens(hashes, np.array([0, len(hashes)])).shingles(search.shingle_words).values
 
 
+def _dense_starts(is_shared: np.ndarray, search: PassageSearch) -> np.ndarray:
+    sums = offsets_of(is_shared)
+    return np.flatnonzero(sums[search.width :] - sums[: -search.width] >= search.min_shared)
+
+
 def _dense_runs(is_shared: np.ndarray, search: PassageSearch) -> list[np.ndarray]:
     """The shared positions in each chain of shortest passages that share enough to be similar."""
-    width = search.width
-    needed = max(1, math.ceil(2 * width * search.threshold / (1 + search.threshold) - 1e-9))
-    sums = np.concatenate([[0], np.cumsum(is_shared)])
-    starts = np.flatnonzero(sums[width:] - sums[:-width] >= needed)
+    width, starts = search.width, _dense_starts(is_shared, search)
     chains = filter(len, np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1))
     return [chain[0] + np.flatnonzero(is_shared[chain[0] : chain[-1] + width]) for chain in chains]
 
 
 def _counterpart(passage: np.ndarray, source: np.ndarray) -> tuple[int, int]:
     """The part of ``source`` that begins and ends like ``passage`` and is closest to its length."""
+    starts, stops = _counterparts(passage, source)
+    best = np.argmin(np.abs(stops - starts - len(passage)))
+    return starts[best], stops[best]
+
+
+def _counterparts(passage: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each place where ``source`` begins like ``passage``, with the two ends that fit it best."""
     starts, stops = np.flatnonzero(source == passage[0]), np.flatnonzero(source == passage[-1]) + 1
     after = np.searchsorted(stops, starts + len(passage))
     stops = stops[np.clip(np.concatenate([after, after - 1]), 0, len(stops) - 1)]
-    starts = np.concatenate([starts, starts])
-    best = np.argmin(np.abs(stops - starts - len(passage)))
-    return starts[best], stops[best]
+    return np.concatenate([starts, starts]), stops
 
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> float:

@@ -83,6 +83,19 @@ def test_planted_passages_are_found_and_shorter_ones_are_not(spark):
     assert sum(kinds[doc_id] == "edited" for doc_id, _ in covered) == 10 * 150
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_earlier_excerpts_do_not_hide_the_copies_of_a_passage(spark):
+    planted = []
+    for length in range(45, 50):
+        words = prose(200 + length, 60).split()
+        excerpts = [" ".join(words[:length]), " ".join(words[-length:])]
+        planted += excerpts * (150 if length == 49 else 1) + [" ".join(words)] * 4
+    texts = {n: around(passage, 2000 + n) for n, passage in enumerate(planted)}
+    found = rows(passages.repeated_passages(documents(spark, texts.items())))
+    assert len(verbatim_repeats(texts)) == 5 * 3 * 60
+    assert checked_words(found, texts) == verbatim_repeats(texts)
+
+
 def test_the_verbatim_repeats_of_a_dataset_are_removed(spark, medium_dataset):
     texts = {row["doc_id"]: row["text"] for row in table_rows(medium_dataset, "documents")}
     result = rows(queries.deduplicated_passages(spark, medium_dataset))
