@@ -75,9 +75,10 @@ class PassageSearch:
     """What counts as a repeated passage, and how hard to look for one.
 
     A passage has at least ``min_words`` words, and its shingles of ``shingle_words`` words have a
-    Jaccard similarity of at least ``threshold`` with its source's. It is found if ``min_hashes`` of
-    the ``hashes`` min-hashes agree on some part of it. A verbatim copy agrees in all of them. With
-    the defaults, the shortest passage at the very threshold does so 97% of the time.
+    Jaccard similarity of at least ``threshold`` with its source's. It is found if any of the
+    ``hashes`` min-hashes agrees on it, whatever else the corpus holds; ``min_hashes`` of them must
+    agree for a first holder to be compared straight away. A verbatim copy agrees in all of them.
+    With the defaults, the shortest passage at the very threshold agrees in one 99.8% of the time.
     """
 
     min_words: int = 50

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -41,6 +42,22 @@ def verbatim_repeats(texts: dict[int, str]) -> set[tuple[int, int]]:
     return repeated
 
 
+def near_copies(texts: dict[int, str]) -> set[tuple[int, int]]:
+    """Each id and smaller id that hold runs of 50 words with a similarity of 0.8 or more."""
+    words = {doc_id: split(fold(text)) for doc_id, text in texts.items()}
+    whole = {doc_id: shingles(own, 5) for doc_id, own in words.items()}
+
+    def runs(doc_id: int) -> list[set]:
+        return [shingles(words[doc_id][n : n + 50], 5) for n in range(len(words[doc_id]) - 49)]
+
+    return {
+        (doc_id, source)
+        for source, doc_id in combinations(sorted(texts), 2)
+        if whole[source] & whole[doc_id]
+        and any(len(a & b) / len(a | b) >= 0.8 for a, b in product(runs(source), runs(doc_id)))
+    }
+
+
 def checked_words(found: list[tuple], texts: dict[int, str]) -> set[tuple[int, int]]:
     """The words that ``found`` covers, after recomputing each passage's similarity."""
     for doc_id, start, end, source, source_start, source_end, similarity in found:
@@ -96,6 +113,20 @@ def test_earlier_excerpts_do_not_hide_the_copies_of_a_passage(spark):
     assert checked_words(found, texts) == verbatim_repeats(texts)
 
 
+def test_near_copies_made_of_phrases_that_earlier_texts_use_are_found(spark):
+    originals = [prose(300 + n, 55) for n in range(100)]
+    phrases = [
+        f" {prose(500 + n, 4)} ".join(" ".join(text.split()[a : a + 10]) for a in starts)
+        for n, text in enumerate(originals)
+        for starts in (range(0, 50, 10), range(5, 50, 10))
+    ]
+    planted = phrases + originals + [edited(text, 27) for text in originals]
+    texts = {n: around(passage, 3000 + n) for n, passage in enumerate(planted)}
+    found = rows(passages.repeated_passages(documents(spark, texts.items())))
+    assert len(checked_words(found, texts)) == 100 * 55
+    assert {(row[0], row[3]) for row in found} == near_copies(texts)
+
+
 def test_the_verbatim_repeats_of_a_dataset_are_removed(spark, medium_dataset):
     texts = {row["doc_id"]: row["text"] for row in table_rows(medium_dataset, "documents")}
     result = rows(queries.deduplicated_passages(spark, medium_dataset))
