@@ -1,17 +1,20 @@
 """Densely linked groups of pages: communities, and the triangles around each page."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import both_directions, edge_ends, page_ids, unordered_pairs
+from linkrank.operators.numbering import number_pages
 from linkrank.operators.pagerank import require_iterations
 from linkrank.plans.checkpoints import checkpoint, repeat
-from linkrank.plans.links import lay_out
-from linkrank.plans.ordering import with_ascending_numbers
+from linkrank.plans.ranges import NumberedGraph, PageRange, in_ranges, run_starts
 from linkrank.plans.skew import look_up, look_up_ends
 
+_ITERATIONS = 10
 
-def label_propagation(edges: DataFrame, iterations: int = 10) -> DataFrame:
+
+def label_propagation(edges: DataFrame, iterations: int = _ITERATIONS) -> DataFrame:
     """Each page's ``community`` and ``community_size`` after synchronous label propagation.
 
     A page starts as its own label and then takes the one with most votes, the smallest on a tie.
@@ -19,21 +22,39 @@ def label_propagation(edges: DataFrame, iterations: int = 10) -> DataFrame:
     travel as numbers that are ordered like the ids.
     """
     require_iterations(iterations)
-    pairs = checkpoint(edges.select("src", "dst").distinct())
-    pages = with_ascending_numbers(page_ids(pairs), ["id"]).withColumnRenamed("number", "label")
-    voters = both_directions(pairs.where(F.col("src") != F.col("dst")))
-    with lay_out(voters.union(pages.select("id", "id"))) as links:
-        votes = F.sum(links.weight()).alias("votes")
-        winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
-
-        def vote(labels: DataFrame) -> DataFrame:
-            cast = links.join(labels).select(F.col("dst").alias("id"), "label", *links.weights)
-            return cast.groupBy("id", "label").agg(votes).groupBy("id").agg(winner)
-
-        labels = repeat(vote, pages, iterations)
+    graph = number_pages(edges)
+    labels = checkpoint(propagate_labels(graph, graph.links, iterations).join(graph.names(), "id"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
-    communities = sizes.join(pages.withColumnRenamed("id", "community"), "label")
-    return look_up(labels, communities, ["label"]).select("id", "community", "community_size")
+    communities = sizes.join(graph.names().toDF("label", "community"), "label")
+    named = look_up(labels, communities, ["label"])
+    return named.selectExpr("name AS id", "community", "community_size")
+
+
+def propagate_labels(
+    graph: NumberedGraph, pairs: DataFrame, iterations: int = _ITERATIONS
+) -> DataFrame:
+    """The loop of :func:`label_propagation`, over ``pairs`` of a graph: ``id`` and ``label``."""
+    voters = both_directions(pairs.where("src != dst").select("src", "dst"))
+    voters = voters.union(page_ids(pairs).select("id", "id"))
+    with in_ranges(graph, voters, "id bigint, label bigint") as ranges:
+        start = ranges.post(graph.pages.selectExpr("number AS id", "number AS label"))
+        mail = repeat(lambda sent: ranges.step(sent, _winners, _winners_at_hubs), start, iterations)
+        return ranges.values(mail)
+
+
+def _winners(pages: PageRange) -> list[np.ndarray]:
+    labels = pages.known["label"].to_numpy()
+    beyond = labels.max() + 1
+    ballots, votes = np.unique(pages.owners * beyond + labels[pages.neighbours], return_counts=True)
+    owners, labels = np.divmod(ballots, beyond)
+    firsts = run_starts(owners)
+    is_leading = votes == np.maximum.reduceat(votes, firsts)[owners]
+    return [np.minimum.reduceat(np.where(is_leading, labels, beyond), firsts)]
+
+
+def _winners_at_hubs(votes: DataFrame) -> DataFrame:
+    winner = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
+    return votes.groupBy("id", "label").count().groupBy("id").agg(winner)
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

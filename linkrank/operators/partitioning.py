@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.communities import label_propagation
+from linkrank.operators.communities import propagate_labels
 from linkrank.operators.degrees import degrees
-from linkrank.operators.edges import page_ids
+from linkrank.operators.numbering import number_pages
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.ordering import with_positions
 from linkrank.plans.skew import look_up_ends
@@ -20,14 +20,16 @@ def assign_parts(edges: DataFrame, parts: int) -> DataFrame:
     """
     if parts < 1:
         raise ValueError(f"parts must be at least 1, got {parts}")
-    pairs = checkpoint(edges.select("src", "dst").distinct())
-    pages, links = checkpoint(page_ids(pairs)), pairs.where("src != dst")
-    is_hub = F.col("in_degree") + F.col("out_degree") > pages.count() / parts
-    ordinary = degrees(links).where(~is_hub)
-    found = label_propagation(look_up_ends(links, ordinary.select("id")))
-    lined_up = with_positions(pages.join(found, "id", "left"), [], ["community", "id"])
+    graph = number_pages(edges)
+    names, links = graph.names(), graph.links.where("src != dst").select("src", "dst")
+    is_hub = F.col("in_degree") + F.col("out_degree") > graph.page_count / parts
+    hubs = degrees(links).where(is_hub).select("id", F.lit(True).alias("hub"))
+    ordinary = look_up_ends(links, hubs, how="left").where("src_hub IS NULL AND dst_hub IS NULL")
+    found = propagate_labels(graph, ordinary)
+    lined_up = with_positions(names.select("id").join(found, "id", "left"), [], ["label", "id"])
     placed = checkpoint(lined_up.selectExpr("id", f"int((position - 1) * {parts} div group_size)"))
     placed = placed.toDF("id", "part")
     by_source = look_up_ends(links, placed).groupBy("src")
     counts = by_source.agg(F.count("*"), F.count_if(F.col("src_part") == F.col("dst_part")))
-    return placed.join(counts.toDF("id", "targets", "local_targets"), "id", "left").fillna(0)
+    counted = placed.join(counts.toDF("id", "targets", "local_targets"), "id", "left").fillna(0)
+    return counted.join(names, "id").selectExpr("name AS id", "part", "targets", "local_targets")
