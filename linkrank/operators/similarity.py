@@ -2,8 +2,10 @@
 
 Members are ordered from rare to common. Two sets that overlap enough must already share one of
 their rarest members (prefix filtering; Bayardo et al., Xiao et al.), so only those are joined. A
-hub that is in most sets comes last in each and pairs up nothing. The candidates that this leaves
-are then compared in full. Equal sets are merged beforehand and meet again only in the output.
+hub that is in most sets comes last in each and pairs up nothing. Most pairs that meet by chance are
+ruled out there and then: small sets by bitmaps of their members (Sandes et al.), and large ones by
+how often they meet. The candidates that this leaves are compared in full. Equal sets are merged
+beforehand, travel as one number, and meet again only in the output.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,9 @@ _SLICE_SETS = 512
 _CHUNK_MEMBERS = 4096
 # Makes the filters err towards keeping a candidate when a product is not exact in floating point.
 _SLACK = 1 - 1e-12
+_BITMAP = ["low_bits", "high_bits"]
+# For every so many members that two sets must share, they must meet once more in longer prefixes.
+_SHARED_PER_MEETING = 8
 
 
 def cocited_pages(edges: DataFrame, min_jaccard: float = 0.25, min_shared: int = 3) -> DataFrame:
@@ -44,9 +49,9 @@ def similar_sets(
         raise ValueError(f"min_jaccard must be above 0 and at most 1, got {min_jaccard}")
     members = checkpoint(members.select("id", "member").distinct())
     twins = _twins(members, max(min_size, min_shared))
-    kinds = twins.where(F.col("index") == 0)
-    of_kinds = look_up(members, kinds.select("id", "kind"), ["id"]).select("kind", "member")
-    ranked = _rarest_first(checkpoint(of_kinds.toDF("id", "member")))
+    kinds = checkpoint(twins.where("index = 0").withColumn("code", F.monotonically_increasing_id()))
+    of_kinds = look_up(members, kinds.select("id", "code", *_BITMAP), ["id"])
+    ranked = _rarest_first(checkpoint(of_kinds.selectExpr("code AS id", "member", *_BITMAP)))
     ranked = checkpoint(ranked.where(F.col("frequency") > 1).drop("frequency"))
     candidates = _candidates(ranked, min_jaccard, min_shared)
     shared = F.col("shared")
@@ -56,23 +61,32 @@ def similar_sets(
         .select("small", "large", shared, jaccard)
         .where((shared >= min_shared) & (F.col("jaccard") >= min_jaccard))
     )
-    equal = kinds.where(F.col("twins") > 1).select("kind", "kind", "size", F.lit(1.0))
-    return _for_all_twins(checkpoint(similar.union(equal)), twins)
+    equal = kinds.where(F.col("twins") > 1).select("code", "code", "size", F.lit(1.0))
+    return _for_all_twins(checkpoint(similar.union(equal)), kinds, twins)
 
 
 def _twins(members: DataFrame, min_size: int) -> DataFrame:
-    """Each large enough set's ``kind``, a 128-bit digest, and ``index`` among its ``twins``."""
+    """Each large enough set's ``kind``, a 128-bit digest, and ``index`` among its ``twins``.
+
+    Every member also sets one bit of the set's bitmap.
+    """
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in range(2)]
-    sets = members.groupBy("id").agg(F.count("*"), F.concat_ws(" ", *halves))
-    sets = checkpoint(sets.toDF("id", "size", "kind").where(F.col("size") >= min_size))
-    columns = "id", "size", "kind", "position - 1 AS index", "group_size AS twins"
+    bit = f"int(pmod(xxhash64(member), {64 * len(_BITMAP)}))"
+    bitmap = [
+        F.expr(f"bit_or(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L))")
+        for word in range(len(_BITMAP))
+    ]
+    sets = members.groupBy("id").agg(F.count("*"), F.concat_ws(" ", *halves), *bitmap)
+    sets = checkpoint(sets.toDF("id", "size", "kind", *_BITMAP).where(F.col("size") >= min_size))
+    columns = *sets.columns, "position - 1 AS index", "group_size AS twins"
     return checkpoint(with_positions(sets, ["kind"], ["id"]).selectExpr(*columns))
 
 
-def _for_all_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
-    """Turn pairs of kinds into all pairs of their sets, which many tasks produce."""
+def _for_all_twins(pairs: DataFrame, kinds: DataFrame, twins: DataFrame) -> DataFrame:
+    """Turn pairs of the kinds' codes into all pairs of their sets, which many tasks produce."""
     ends = ["small", "large"]
-    pairs = look_up_ends(pairs, twins.where("index = 0").selectExpr("kind AS id", "twins"), ends)
+    pairs = look_up_ends(pairs, kinds.selectExpr("code AS id", "kind", "twins"), ends)
+    pairs = pairs.drop(*ends).withColumnsRenamed({f"{end}_kind": end for end in ends})
     for end in ends:
         pairs = fan_out(checkpoint(pairs), f"{end}_index", F.col(f"{end}_twins"))
     names = twins.selectExpr("kind AS id", "index", "id AS name")
@@ -98,41 +112,53 @@ def _rarest_first(members: DataFrame) -> DataFrame:
 
 
 def _candidates(ranked: DataFrame, min_jaccard: float, min_shared: int) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` set that share a member early enough to be similar."""
+    """Pairs of a ``small`` and a ``large`` set that share members early enough to be similar.
+
+    If two sets share n members, the k-th of them has at least n - k others after it in both. And
+    every bit in which their bitmaps differ stands for a member that only one of them has.
+    """
 
     def overlap_needed(total_size: Column) -> Column:
         for_jaccard = total_size * (_SLACK * min_jaccard / (1 + min_jaccard))
-        return F.greatest(for_jaccard, F.lit(min_shared))
+        return F.greatest(F.ceil(for_jaccard), F.lit(min_shared))
+
+    def meetings(overlap: Column) -> Column:
+        return F.floor(overlap / _SHARED_PER_MEETING) + 1
 
     def side(name: str, smallest_partner: Column) -> DataFrame:
-        room = size - F.col("position") + 1
-        prefix = ranked.where(room >= overlap_needed(size + smallest_partner))
-        return prefix.select("number", "id", size, room).toDF(
-            "number", name, f"{name}_size", f"{name}_room"
+        room, overlap = size - F.col("position") + 1, overlap_needed(size + smallest_partner)
+        prefix = ranked.where(room > overlap - meetings(overlap))
+        return prefix.select("number", "id", size, room, *_BITMAP).toDF(
+            "number", name, *[f"{name}_{column}" for column in ("size", "room", *_BITMAP)]
         )
 
     size, small_size, large_size = F.col("size"), F.col("small_size"), F.col("large_size")
     is_ordered = (small_size < large_size) | (
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
-    has_room = F.least("small_room", "large_room") >= overlap_needed(small_size + large_size)
+    needed = overlap_needed(small_size + large_size)
+    has_room = F.least("small_room", "large_room") > needed - meetings(needed)
+    unshared = sum(F.expr(f"bit_count(small_{word} ^ large_{word})") for word in _BITMAP)
+    may_overlap = (small_size >= needed) & (small_size + large_size - unshared >= 2 * needed)
     return (
         _join_in_slices(side("small", size), side("large", size * min_jaccard))
-        .where(is_ordered & has_room)
-        .select("small", "large", "small_size", "large_size")
-        .distinct()
+        .where(is_ordered & has_room & may_overlap)
+        .groupBy("small", "large", "small_size", "large_size")
+        .count()
+        .where(F.col("count") >= meetings(needed))
+        .drop("count")
     )
 
 
 def _join_in_slices(small: DataFrame, large: DataFrame) -> DataFrame:
     """Join on ``number``, dealing a frequent member's small sets over many tasks."""
-    slices = small.groupBy("number").agg(F.ceil(F.count("*") / _SLICE_SETS).alias("slices"))
-    slices = checkpoint(slices)
-    dealt = look_up(small, slices, ["number"]).select(
-        *small.columns, F.pmod(F.xxhash64("small"), F.col("slices")).alias("slice")
+    counted = small.groupBy("number").agg(F.ceil(F.count("*") / _SLICE_SETS).alias("slices"))
+    frequent, slices = checkpoint(counted.where("slices > 1")), F.coalesce("slices", F.lit(1))
+    dealt = look_up(small, frequent, ["number"], "left").select(
+        *small.columns, F.pmod(F.xxhash64("small"), slices).alias("slice")
     )
-    repeated = look_up(large, slices, ["number"]).select(
-        *large.columns, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    repeated = look_up(large, frequent, ["number"], "left").select(
+        *large.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
     )
     return dealt.join(repeated.hint("merge"), ["number", "slice"])
 
