@@ -2,67 +2,90 @@
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.components import weak_components
-from linkrank.operators.edges import both_directions, page_ids
-from linkrank.plans.checkpoints import (
-    STEPS_PER_CHECKPOINT,
-    as_scratch_table,
-    checkpoint,
-    checkpoint_with_totals,
-)
-from linkrank.plans.links import Links, lay_out
+from linkrank.operators.edges import both_directions
+from linkrank.operators.numbering import number_pages
+from linkrank.plans.checkpoints import as_scratch_table, checkpoint_with_totals
+from linkrank.plans.ranges import PageRange, in_ranges, spans
 from linkrank.plans.skew import look_up, look_up_ends
 
 # Most graphs settle before the components that a shortcut needs would repay their cost.
-_STEPS_PER_SHORTCUT = 6 * STEPS_PER_CHECKPOINT
+_STEPS_PER_SHORTCUT = 30
+# How far a fall is followed within a range before the ranges hear from each other again.
+_FALLS_PER_STEP = 64
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each page's exact ``core_number``, ignoring direction, repeats and self-links.
 
     Starting from its degree, a page takes the greatest k that k of its neighbours reach, until no
-    number falls (Montresor et al., 2013). A fall that would creep along a chain page by page is
-    carried to its end in logarithmically many steps.
+    number falls (Montresor et al., 2013). Within a range of pages a fall is followed up in the same
+    step. One that would creep along a chain is carried to its end in logarithmically many steps.
     """
-    pairs = checkpoint(both_directions(edges.where("src != dst").select("src", "dst")).distinct())
-    with lay_out(pairs, distinct=True) as links:
-        numbers, before = pairs.groupBy("src").count().toDF("id", "k"), None
+    graph = number_pages(edges)
+    pairs = both_directions(graph.links.where("src != dst").select("src", "dst")).distinct()
+    pairs = as_scratch_table(pairs)
+    with in_ranges(graph, pairs, "id bigint, k bigint", measure=_sum_of_numbers) as ranges:
+        mail, before = ranges.post(pairs.groupBy("src").count().toDF("id", "k")), None
         for step in count(1):
-            numbers = _lowered(links, numbers)
-            if step % STEPS_PER_CHECKPOINT == 0:
-                numbers, totals = checkpoint_with_totals(numbers, k=F.sum("k"))
-                if totals == before:
-                    break
-                before = totals
+            mail = ranges.step(mail, _lowered, _lowered_at_hubs)
+            mail, totals = checkpoint_with_totals(mail, k=F.sum("measure"))
+            if totals == before:
+                break
+            before = totals
             if step % _STEPS_PER_SHORTCUT == 0:
-                numbers = _toppled(links, pairs, numbers)
-    core_number = F.zeroifnull("k").cast("int").alias("core_number")
-    return page_ids(edges).join(numbers, "id", "left").select("id", core_number)
+                mail = ranges.post(_toppled(pairs, as_scratch_table(ranges.values(mail))))
+    numbers = graph.names().join(ranges.values(mail), "id", "left")
+    return numbers.selectExpr("name AS id", "int(zeroifnull(k)) AS core_number")
 
 
-def _neighbours_by_number(links: Links, numbers: DataFrame) -> DataFrame:
-    """A graph of m edges has only about sqrt(m) distinct numbers, so even a hub gets few rows."""
-    return links.join(numbers).groupBy(F.col("dst").alias("id"), "k").count()
+def _sum_of_numbers(numbers: pa.Table) -> int:
+    return int(numbers["k"].to_numpy().sum())
+
 
+def _lowered(pages: PageRange) -> list[np.ndarray]:
+    """Lower all pages of a range, and then again and again those beside one that fell."""
+    k = pages.known["k"].to_numpy().copy()
+    beyond, degrees, due = k.max() + 1, np.diff(pages.offsets), np.arange(len(pages.ids))
+    own_place = np.full(len(k), -1)
+    own_place[pages.pages] = due
+    for _ in range(_FALLS_PER_STEP):
+        lengths, rows = degrees[due], pages.pages[due]
+        owners = np.repeat(np.arange(len(due)), lengths)
+        neighbours = pages.neighbours[spans(pages.offsets[due], lengths)]
+        descending = owners * beyond - np.sort(owners * beyond - k[neighbours])
+        backed = np.bincount(owners[descending >= spans(1, lengths)], minlength=len(due))
+        falls = backed < k[rows]
+        k[rows[falls]] = backed[falls]
+        shaken = own_place[neighbours[falls[owners] & (k[neighbours] > backed[owners])]]
+        due = np.unique(shaken[shaken >= 0])
+        if not len(due):
+            break
+    return [k[pages.pages]]
 
-def _lowered(links: Links, numbers: DataFrame) -> DataFrame:
+
+def _lowered_at_hubs(neighbours: DataFrame) -> DataFrame:
+    """A graph of m edges has only about sqrt(m) distinct numbers, so even a hub gets few rows."""
     reaching = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("k")))
-    backed = _neighbours_by_number(links, numbers).select("id", F.least("k", reaching).alias("k"))
+    backed = neighbours.groupBy("id", "k").count().select("id", F.least("k", reaching).alias("k"))
     return backed.groupBy("id").agg(F.max("k").alias("k"))
 
 
-def _toppled(links: Links, pairs: DataFrame, numbers: DataFrame) -> DataFrame:
+def _toppled(pairs: DataFrame, numbers: DataFrame) -> DataFrame:
     """Lower at once every connected group of equal k in which one fall would bring down all.
 
     A page with no more than k neighbours that reach k has none to spare. It falls as soon as one
     of them does, and a page with fewer than k falls anyway.
     """
     fragile = as_scratch_table(
-        _neighbours_by_number(links, numbers)
-        .withColumnRenamed("k", "reached")
+        look_up(pairs, numbers.toDF("src", "reached"), ["src"])
+        .groupBy(F.col("dst").alias("id"), "reached")
+        .count()
         .join(numbers, "id")
         .where(F.col("reached") >= F.col("k"))
         .groupBy("id", "k")
