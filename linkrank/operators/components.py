@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.columns import stack
 from linkrank.operators.degrees import degrees
 from linkrank.operators.edges import both_directions, count_pairs, edge_ends, page_ids
+from linkrank.operators.keys import key_pages
 from linkrank.operators.propagation import previous, spread_minimum
 from linkrank.plans.checkpoints import as_scratch_table, checkpoint
 from linkrank.plans.links import Links, lay_out
@@ -24,10 +25,12 @@ _ISLAND = "island"
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """Each page's ``component`` and ``component_size`` when direction is ignored."""
-    with lay_out(both_directions(edges.select("src", "dst")), distinct=True) as links:
+    names, keyed = key_pages(edges)
+    with lay_out(both_directions(keyed), distinct=True) as links:
         pages = _numbered(links, F.max("out_weight")).withColumn(_ISLAND, F.col("number"))
         labels = spread_minimum(links, pages, {_ISLAND: F.col(_ISLAND)}, _take_shortcuts)
-    return _named(labels.select("id", _ISLAND), [_ISLAND])
+    members = labels.withColumnRenamed("id", "key").join(names, "key")
+    return _named(checkpoint(members.select("id", _ISLAND)), [_ISLAND])
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
