@@ -13,12 +13,17 @@ def validity_periods(edges: DataFrame, usable: DataFrame) -> DataFrame:
     """Each pair's periods, by ``period_no`` from 1, given a dump and its ``usable`` changes.
 
     ``valid_from`` is null for a link of the dump, and ``valid_to`` while it lasts. Of simultaneous
-    changes the greatest id counts. No task has to hold all changes of a much-edited pair.
+    changes the greatest id counts. No task has to hold all changes of a much-edited pair, and
+    links that were never edited skip the sorting.
     """
     present, order = F.col("present"), [F.asc_nulls_first("changed_at")]
     decided = F.max_by("present", "change_id").alias("present")
-    dumped = edges.select(_PAIR).distinct().withColumn("present", F.lit(True))
-    events = usable.groupBy(*_PAIR, "changed_at").agg(decided).unionByName(dumped, True)
+    edits = checkpoint(usable.groupBy(*_PAIR, "changed_at").agg(decided))
+    edited = edits.select(_PAIR).distinct().withColumn("is_edited", F.lit(True))
+    dumped = checkpoint(edges.select(_PAIR).distinct().join(edited, _PAIR, "left"))
+    lasting = dumped.where("is_edited IS NULL").selectExpr(*_PAIR, "1 AS period_no")
+    starts = dumped.where("is_edited").selectExpr(*_PAIR, "true AS present")
+    events = edits.unionByName(starts, allowMissingColumns=True)
     events = checkpoint(with_positions(checkpoint(events), _PAIR, order))
     before = events.selectExpr(*_PAIR, "position + 1 AS position", "present AS was_present")
     turns = events.join(before, [*_PAIR, "position"], "left").fillna({"was_present": False})
@@ -30,4 +35,5 @@ def validity_periods(edges: DataFrame, usable: DataFrame) -> DataFrame:
             F.max(F.when(present, F.col("changed_at"))).alias("valid_from"),
             F.max(F.when(~present, F.col("changed_at"))).alias("valid_to"),
         )
+        .unionByName(lasting, allowMissingColumns=True)
     )
