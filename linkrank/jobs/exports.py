@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.cleaning import edge_list_edges
-from linkrank.operators.edges import count_pairs, page_ids
+from linkrank.operators.edges import count_pairs, merge_nearby_copies, page_ids
 from linkrank.operators.partitioning import assign_parts
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.ordering import with_positions
@@ -16,9 +16,9 @@ from linkrank.sources.tables import write_table
 def write_numbered_edges(edges: DataFrame, folder: str) -> None:
     """Write the text ``edges`` and their ``dictionary``, ids in order from 0, to a new folder."""
     with files.staged(edges.sparkSession, folder) as (draft,):
-        pairs = checkpoint(count_pairs(edges))
+        pairs = checkpoint(merge_nearby_copies(edges))
         numbers = with_positions(page_ids(pairs), [], ["id"])
-        dictionary = numbers.selectExpr("id", "position - 1 AS number")
+        dictionary = checkpoint(numbers.selectExpr("id", "position - 1 AS number"))
         dictionary.write.parquet(f"{draft}/dictionary")
         line = F.concat_ws("\t", "src_number", "dst_number").alias("line")
         lines = checkpoint(look_up_ends(pairs, dictionary).select(line, "links"))
