@@ -45,6 +45,7 @@ from linkrank.llm.words import (
     scramble,
     slices,
     split_words,
+    unpacked,
 )
 
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -462,7 +463,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) ->
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "words"):
-            found = [list(_passages_of(pair, search)) for pair in part.to_pylist()]
+            found = _passages_by_pair(part, search)
             owners = np.repeat(np.arange(len(part)), [len(passages) for passages in found])
             passages = pa.RecordBatch.from_pylist([p for own in found for p in own], _PASSAGE)
             yield passages.add_column(0, "document", part["document"].take(owners))
@@ -492,11 +493,30 @@ def _stretch(start: str, end: str) -> Column:
     return F.substring("words", F.col(start) * _WORD_BYTES + 1, length * _WORD_BYTES)
 
 
-def _passages_of(pair: dict, search: PassageSearch) -> Iterator[dict]:
+def _passages_by_pair(part: pa.RecordBatch, search: PassageSearch) -> list[list[dict]]:
+    """The passages in each pair of stretches. Only pairs that may hold one are looked at singly."""
+    own, source = (_shingles(part[side], search) for side in ("words", "source_words"))
+    pairs = part.select(["start", "source_doc_id", "source_start"]).to_pylist()
+    rows = zip(_may_hold_passages(own, source, search), pairs, own.lists(), source.lists())
+    return [list(_passages_of(*pair, search)) if may_hold else [] for may_hold, *pair in rows]
+
+
+def _may_hold_passages(own: Tokens, source: Tokens, search: PassageSearch) -> np.ndarray:
+    """Which pairs share enough shingles within one width. Clashing hashes only let more through."""
+    slots, owners = 16 << len(source.values).bit_length(), own.owners()
+    is_held = np.zeros(slots, bool)
+    is_held[(source.values.view(np.int64) + source.owners()) & (slots - 1)] = True
+    shared = np.flatnonzero(is_held[(own.values.view(np.int64) + owners) & (slots - 1)])
+    lasts = shared[search.min_shared - 1 :]
+    dense = lasts[lasts - shared[: len(lasts)] < search.width]
+    is_long = np.minimum(own.lengths, source.lengths) >= search.width
+    return is_long & (np.bincount(owners[dense], minlength=len(is_long)) > 0)
+
+
+def _passages_of(
+    pair: dict, own: np.ndarray, source: np.ndarray, search: PassageSearch
+) -> Iterator[dict]:
     """The passages in one pair of stretches: whole runs, then shortest ones over what is left."""
-    own, source = (_shingles(pair[side], search) for side in ("words", "source_words"))
-    if min(len(own), len(source)) < search.width:
-        return
     distinct, first_place = np.unique(source, return_index=True)
     nearest = np.minimum(np.searchsorted(distinct, own), len(distinct) - 1)
     is_shared, tail = distinct[nearest] == own, search.shingle_words - 1
@@ -553,9 +573,9 @@ def _shortest_matches(
             yield match
 
 
-def _shingles(words: bytes, search: PassageSearch) -> np.ndarray:
-    hashes = scramble(np.frombuffer(words, "<u4").astype(np.uint64))
-    return Tokens(hashes, np.array([0, len(hashes)])).shingles(search.shingle_words).values
+def _shingles(words: pa.Array, search: PassageSearch) -> Tokens:
+    hashes, offsets = unpacked(words)
+    return Tokens(scramble(hashes.astype(np.uint64)), offsets).shingles(search.shingle_words)
 
 
 def _dense_starts(is_shared: np.ndarray, search: PassageSearch) -> np.ndarray:

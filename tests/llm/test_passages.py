@@ -155,3 +155,12 @@ def test_an_empty_table_has_no_passages(spark):
 def test_more_agreeing_hashes_than_there_are_is_refused():
     with pytest.raises(ValueError, match="min_hashes"):
         passages.PassageSearch(hashes=2, min_hashes=3)
+
+
+def test_only_pairs_that_share_enough_shingles_are_compared_singly():
+    search = passages.PassageSearch()
+    passage, other = np.split(scramble(np.arange(2 * search.width, dtype=np.uint64)), 2)
+    sources = [np.append(passage[:n], other[n:]) for n in (search.min_shared, 0, 5, search.width)]
+    offsets = offsets_of([search.width] * len(sources))
+    own, source = Tokens(np.tile(passage, 4), offsets), Tokens(np.concatenate(sources), offsets)
+    assert passages._may_hold_passages(own, source, search).tolist() == [True, False, False, True]
