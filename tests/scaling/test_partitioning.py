@@ -17,8 +17,9 @@ def test_titles_do_not_travel_with_the_votes(spark):
 
 
 def test_looking_for_hot_keys_does_not_shuffle_all_keys(spark):
+    pages = spark.range(50_000, numPartitions=2).selectExpr("string(id) AS id")
     with shuffling(spark) as shuffled:
-        assert profile_keys(spark.range(50_000, numPartitions=2), ["id"]).hot is None
+        assert profile_keys(pages, ["id"]).hot is None
     assert shuffled.rows < 10_000
 
 

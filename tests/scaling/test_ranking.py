@@ -12,4 +12,4 @@ def test_stored_links_are_shuffled_once_for_a_ranking(spark):
     with shuffling(spark) as shuffled:
         found = keyed(pagerank(stored, 1, num_partitions=2))
     assert found == pytest.approx(brute_force.pagerank(TITLED, 1))
-    assert shuffled.bytes < 1.3 * TITLED_BYTES
+    assert shuffled.bytes < 0.7 * TITLED_BYTES
