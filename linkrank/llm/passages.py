@@ -37,6 +37,7 @@ from linkrank.llm.frames import (
     texts_of,
     whole_text,
 )
+from linkrank.llm.repeats import buckets_for, repeated_rows
 from linkrank.llm.words import (
     Tokens,
     offsets_of,
@@ -149,10 +150,11 @@ def remove_repeated_passages(
 
 def _passages(documents: DataFrame, search: PassageSearch) -> DataFrame:
     texts = texts_of(documents).where(F.col("doc_id").isNotNull())
-    windows = _shared_windows(texts, search)
+    buckets = buckets_for(texts)
+    windows = _shared_windows(texts, buckets, search)
     candidates = _overlapping(_paired_windows(windows, search), search)
     found = stored(_verified(texts, stored(candidates), search))
-    return reduce(DataFrame.union, _further_passages(texts, windows, found, search), found)
+    return reduce(DataFrame.union, _further_passages(texts, windows, found, buckets, search), found)
 
 
 def compact_windows(hashes: Tokens, width: int) -> np.ndarray:
@@ -180,19 +182,14 @@ def compact_windows(hashes: Tokens, width: int) -> np.ndarray:
     return np.concatenate(levels, axis=1)
 
 
-def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose signature occurs again. Building them twice is cheaper than storing all."""
+def _shared_windows(texts: DataFrame, buckets: int, search: PassageSearch) -> DataFrame:
+    """The windows whose signature occurs under another id too."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             yield from _window_rows(part, search)
 
-    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.select(["signature"]) for batch in windows(batches))
-
-    counts = texts.mapInArrow(signatures, "signature bigint").groupBy("signature").count()
-    repeated = stored(counts.where(F.col("count") > 1).select("signature"))
-    return stored(texts.mapInArrow(windows, _WINDOW).join(repeated, "signature", "left_semi"))
+    return stored(repeated_rows(texts, windows, _WINDOW, "signature", buckets))
 
 
 def _window_rows(part: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -286,14 +283,14 @@ def _overlapping(pairs: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _further_passages(
-    texts: DataFrame, windows: DataFrame, found: DataFrame, search: PassageSearch
+    texts: DataFrame, windows: DataFrame, found: DataFrame, buckets: int, search: PassageSearch
 ) -> Iterator[DataFrame]:
     """The passages over words that ``found`` leaves uncovered, for one batch of holders at a time.
 
     Holders draw their turns by a hash of their id, so those of a common shingle need no sorting.
     """
     covered = stored(_coverage(found))
-    shingles = stored(_shingles_in_windows(texts, windows, covered, search))
+    shingles = stored(_shingles_in_windows(texts, windows, covered, buckets, search))
     probes = stored(_probes(shingles, covered, search))
     if probes.isEmpty():
         return
@@ -340,9 +337,12 @@ def _is_uncovered(word: Column) -> Column:
 
 
 def _shingles_in_windows(
-    texts: DataFrame, windows: DataFrame, covered: DataFrame, search: PassageSearch
+    texts: DataFrame, windows: DataFrame, covered: DataFrame, buckets: int, search: PassageSearch
 ) -> DataFrame:
-    """The shingles that shared windows span. One ``is_open`` if a further passage may hold it."""
+    """The shingles that shared windows span. One ``is_open`` if a further passage may hold it.
+
+    A shingle is listed, with all its places, only if it is open somewhere after its first holder.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -379,14 +379,14 @@ def _shingles_in_windows(
     )
     schema = "doc_id bigint, text_hash bigint, place int, shingle bigint, is_open boolean"
     by_text = F.map_from_entries(F.collect_list(F.struct("document.text_hash", "covered")))
-    return (
+    spanned = (
         texts.join(broadcast_if_few(spans.select("doc_id")), "doc_id", "left_semi")
         .join(spans, "doc_id")
         .join(covered.groupBy("document.doc_id").agg(by_text.alias("covered")), "doc_id", "left")
         .withColumn("document", document_key())
         .withColumn("covered", F.try_element_at("covered", F.col("document.text_hash")))
-        .mapInArrow(spread, schema)
     )
+    return repeated_rows(spanned, spread, schema, "shingle", buckets, asking="is_open")
 
 
 def _probes(shingles: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
@@ -558,11 +558,12 @@ def _shortest_matches(
     search: PassageSearch,
 ) -> Iterator[tuple]:
     """As few shortest passages as cover all words left over that any of them can cover."""
-    matches = []
-    for start in _open_starts(is_shared, is_left, search):
+    matches, closest = [], {}
+    for start in _open_starts(is_shared, is_left, search).tolist():
         passage = own[start : start + search.width]
-        parts = {source[a:b].tobytes(): (a, b) for a, b in zip(*_counterparts(passage, source))}
-        similarity, *part = max((_jaccard(passage, source[a:b]), a, b) for a, b in parts.values())
+        if (content := passage.tobytes()) not in closest:
+            closest[content] = _closest_part(passage, source)
+        similarity, *part = closest[content]
         if similarity >= search.threshold:
             matches.append((start, start + search.width, *part, similarity))
     done = 0
@@ -573,6 +574,14 @@ def _shortest_matches(
             yield match
 
 
+def _closest_part(passage: np.ndarray, source: np.ndarray) -> tuple[float, int, int]:
+    """The similarity, start and stop of the most similar among the :func:`_counterparts`."""
+    starts, stops = (places.tolist() for places in _counterparts(passage, source))
+    parts = {source[a:b].tobytes(): (a, b) for a, b in zip(starts, stops)}
+    own = set(passage.tolist())
+    return max((_similarity(own, set(source[a:b].tolist())), a, b) for a, b in parts.values())
+
+
 def _shingles(words: pa.Array, search: PassageSearch) -> Tokens:
     hashes, offsets = unpacked(words)
     return Tokens(scramble(hashes.astype(np.uint64)), offsets).shingles(search.shingle_words)
@@ -601,14 +610,17 @@ def _counterparts(passage: np.ndarray, source: np.ndarray) -> tuple[np.ndarray,
     """Each place where ``source`` begins like ``passage``, with the two ends that fit it best."""
     starts, stops = np.flatnonzero(source == passage[0]), np.flatnonzero(source == passage[-1]) + 1
     after = np.searchsorted(stops, starts + len(passage))
-    stops = stops[np.clip(np.concatenate([after, after - 1]), 0, len(stops) - 1)]
+    stops = stops.take(np.concatenate([after, after - 1]), mode="clip")
     return np.concatenate([starts, starts]), stops
 
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
     if np.array_equal(left, right):
         return 1.0
-    left, right = set(left.tolist()), set(right.tolist())
+    return _similarity(set(left.tolist()), set(right.tolist()))
+
+
+def _similarity(left: set[int], right: set[int]) -> float:
     shared = len(left & right)
     return shared / (len(left) + len(right) - shared)
 
