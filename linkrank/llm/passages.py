@@ -18,14 +18,17 @@ A probe meets ever larger batches of its holders, until its words are covered or
 """
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import computed_once
@@ -48,15 +51,19 @@ from linkrank.llm.words import (
     split_words,
     unpacked,
 )
+from linkrank.plans.ranges import run_starts
 
 _LOW_HALF = np.uint64(2**32 - 1)
 # Equal hashes are ordered by scattered positions, to keep the tree of a repetitive text shallow.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 _WORD_BYTES = 4
+# The context that every window has.
+_ANYWHERE = 0
 # About how many holders a probe meets at first, and how many times more in each further batch.
 _FIRST_BATCH = 8
 _BATCH_GROWTH = 32
+_STARTS_AT_ONCE = 4096
 
 _WINDOW = (
     "signature bigint, doc_id bigint, hash_no int, centre int, left int, right int, "
@@ -150,11 +157,16 @@ def remove_repeated_passages(
 
 def _passages(documents: DataFrame, search: PassageSearch) -> DataFrame:
     texts = texts_of(documents).where(F.col("doc_id").isNotNull())
-    buckets = buckets_for(texts)
+    least_hash = F.min(document_key()["text_hash"]).alias("least_hash")
+    size = F.sum(F.octet_length("text")).alias("size")
+    ids = stored(texts.groupBy("doc_id").agg(least_hash, size))
+    buckets = buckets_for(ids.agg(F.sum("size")).first()[0] or 0)
     windows = _shared_windows(texts, buckets, search)
-    candidates = _overlapping(_paired_windows(windows, search), search)
+    sources = stored(_first_holders(windows))
+    candidates = _overlapping(_paired_windows(windows, sources, search), search)
     found = stored(_verified(texts, stored(candidates), search))
-    return reduce(DataFrame.union, _further_passages(texts, windows, found, buckets, search), found)
+    spans = stored(_spans(windows, sources).join(ids.drop("size"), "doc_id"))
+    return reduce(DataFrame.union, _further_passages(texts, spans, found, buckets, search), found)
 
 
 def compact_windows(hashes: Tokens, width: int) -> np.ndarray:
@@ -189,7 +201,8 @@ def _shared_windows(texts: DataFrame, buckets: int, search: PassageSearch) -> Da
         for part in slices(batches):
             yield from _window_rows(part, search)
 
-    return stored(repeated_rows(texts, windows, _WINDOW, "signature", buckets))
+    shared = repeated_rows(texts, windows, _WINDOW, "signature", buckets, revise=_useful_contexts)
+    return stored(shared)
 
 
 def _window_rows(part: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -217,25 +230,51 @@ def _window_rows(part: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.Rec
         )
 
 
-def _paired_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Where shortest passages may start, ``first`` to ``last``, to share a source's min-hash."""
-    anywhere, contexts = F.lit(0), F.col("contexts")
-    context = F.explode(F.array_distinct(F.array(anywhere, "before", "after")))
-    needed = F.when(F.array_contains(contexts, anywhere), F.array(anywhere)).otherwise(contexts)
-    keyed = windows.withColumn("context", context).drop("before", "after")
+def _useful_contexts(windows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Given all windows of some signatures, blank the contexts that lead to no further source.
+
+    Those are the contexts that only one id has, and those of a signature's own first holder.
+    """
+    ids, left = windows["doc_id"], windows["left"]
+    widest_first = -(left + windows["right"])
+    order = np.lexsort((left, windows["centre"], widest_first, ids, windows["signature"]))
+    is_first = np.zeros(len(order), bool)
+    is_first[run_starts(windows["signature"][order])] = True
+    contexts = np.column_stack([windows["before"], windows["after"]])
+    keys = np.cumsum(is_first)[:, None] << 32 | contexts[order].view(np.uint32)
+    _, firsts, groups = np.unique(keys.ravel(), return_index=True, return_inverse=True)
+    groups = groups.reshape(-1, 2)
+    sources = firsts[groups] // 2
+    is_useful = np.zeros(len(firsts), bool)
+    is_useful[groups[~is_first[sources] & (ids[order[sources]] < ids[order, None])]] = True
+    contexts[order] = np.where(is_useful[groups], contexts[order], _ANYWHERE)
+    return {"before": contexts[:, 0], "after": contexts[:, 1]}
+
+
+def _by_context(windows: DataFrame) -> DataFrame:
+    context = F.explode(F.array_distinct(F.array(F.lit(_ANYWHERE), "before", "after")))
+    return windows.withColumn("context", context).drop("before", "after")
+
+
+def _first_holders(windows: DataFrame) -> DataFrame:
+    """The first window, ``source``, of each ``signature`` and ``context`` that several ids have."""
     widest_first = -(F.col("left") + F.col("right"))
     earliest = F.min(F.struct("doc_id", widest_first.alias("order"), "centre", "left", "right"))
-    sources = stored(
-        keyed.groupBy("signature", "context")
+    return (
+        _by_context(windows)
+        .groupBy("signature", "context")
         .agg(earliest.alias("source"), F.max("doc_id").alias("last_id"))
         .where(F.col("source.doc_id") < F.col("last_id"))
-        .groupBy("signature", "source")
-        .agg(F.collect_list("context").alias("contexts"))
-        .select("signature", "source", F.explode(needed).alias("context"))
+        .select("signature", "context", F.col("source").dropFields("order").alias("source"))
     )
+
+
+def _paired_windows(windows: DataFrame, sources: DataFrame, search: PassageSearch) -> DataFrame:
+    """Where shortest passages may start, ``first`` to ``last``, to share a source's min-hash."""
     centre = F.col("centre")
     return (
-        keyed.join(sources, ["signature", "context"])
+        _by_context(windows)
+        .join(sources, ["signature", "context"])
         .select(
             "doc_id",
             F.col("source.doc_id").alias("source_doc_id"),
@@ -263,7 +302,10 @@ def _overlapping(pairs: DataFrame, search: PassageSearch) -> DataFrame:
     start = F.array_min("overlaps.a") - search.min_words
     end = F.array_max("overlaps.b") + 2 * search.min_words
     return (
-        pairs.groupBy("doc_id", "source_doc_id")
+        # Most pairs share a single window by chance, and need no list.
+        pairs.withColumn("shared", F.count("*").over(Window.partitionBy("doc_id", "source_doc_id")))
+        .where(F.col("shared") >= search.min_hashes)
+        .groupBy("doc_id", "source_doc_id")
         .agg(
             F.collect_set(F.struct("hash_no", "first", "last")).alias("intervals"),
             F.min("shift").alias("least_shift"),
@@ -282,16 +324,35 @@ def _overlapping(pairs: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _spans(windows: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ``spans`` of each id's shared windows, and the ``later_spans`` that it is not first with.
+
+    A span is one number, with its start in the high half and its end in the low one.
+    """
+    start, end = F.col("centre") - F.col("left"), F.col("centre") + F.col("right") + 1
+    is_later = F.col("doc_id") > F.col("source.doc_id")
+    later_span = F.when(F.col("is_later"), F.col("span"))
+    return (
+        windows.withColumn("span", F.shiftleft(start.cast("long"), 32) + end)
+        .join(sources.where(F.col("context") == _ANYWHERE), "signature")
+        .select("doc_id", "span", is_later.alias("is_later"))
+        # An id's windows lie in all partitions, so lists begun there would hardly hold two.
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_set("span").alias("spans"), F.collect_set(later_span).alias("later_spans"))
+    )
+
+
 def _further_passages(
-    texts: DataFrame, windows: DataFrame, found: DataFrame, buckets: int, search: PassageSearch
+    texts: DataFrame, spans: DataFrame, found: DataFrame, buckets: int, search: PassageSearch
 ) -> Iterator[DataFrame]:
     """The passages over words that ``found`` leaves uncovered, for one batch of holders at a time.
 
     Holders draw their turns by a hash of their id, so those of a common shingle need no sorting.
     """
     covered = stored(_coverage(found))
-    shingles = stored(_shingles_in_windows(texts, windows, covered, buckets, search))
-    probes = stored(_probes(shingles, covered, search))
+    shingles = stored(_shingles_in_windows(texts, spans, covered, buckets, search))
+    probes = stored(_probes(shingles, spans.select("doc_id", "least_hash"), covered, search))
     if probes.isEmpty():
         return
     keys = stored(probes.select("shingle", "holders").distinct())
@@ -337,104 +398,148 @@ def _is_uncovered(word: Column) -> Column:
 
 
 def _shingles_in_windows(
-    texts: DataFrame, windows: DataFrame, covered: DataFrame, buckets: int, search: PassageSearch
+    texts: DataFrame, spans: DataFrame, covered: DataFrame, buckets: int, search: PassageSearch
 ) -> DataFrame:
     """The shingles that shared windows span. One ``is_open`` if a further passage may hold it.
 
     A shingle is listed, with all its places, only if it is open somewhere after its first holder.
+    The texts of one id are told apart by ``variant``, the bits in which a text's hash differs from
+    the id's ``least_hash``. For an id with one text that is 0, which takes next to no room.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            shingles = split_words(part["text"]).hashed().shingles(search.shingle_words)
-            rows = part.select(["spans", "later_spans", "covered"]).to_pylist()
-            is_spanned, is_open = [], []
-            for row, length in zip(rows, shingles.lengths):
-                is_spanned.append(_within(row["spans"], length))
-                is_open.append(_within(row["later_spans"], length))
-                for start, end in row["covered"] or []:
-                    first = start + search.width - 1 if start else 0
-                    is_last = end == length + search.shingle_words - 1
-                    is_open[-1][first : end if is_last else end - search.min_words + 1] = False
-            kept = np.flatnonzero(np.concatenate(is_spanned))
-            owners = part["document"].take(shingles.owners()[kept])
-            yield pa.record_batch(
-                {
-                    "doc_id": owners.field("doc_id"),
-                    "text_hash": owners.field("text_hash"),
-                    "place": places_within(shingles.lengths)[kept].astype(np.int32),
-                    "shingle": shingles.values[kept].view(np.int64),
-                    "is_open": np.concatenate(is_open)[kept],
-                }
-            )
+        return (_shingle_rows(part, search) for part in slices(batches))
 
-    ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-    holders = stored(windows.groupBy("signature").agg(*ids).where("first_id < last_id"))
-    span = F.array(F.col("centre") - F.col("left"), F.col("centre") + F.col("right") + 1)
-    later_span = F.when(F.col("doc_id") > F.col("first_id"), span)
-    spans = stored(
-        windows.join(holders, "signature")
-        .groupBy("doc_id")
-        .agg(F.collect_set(span).alias("spans"), F.collect_set(later_span).alias("later_spans"))
-    )
-    schema = "doc_id bigint, text_hash bigint, place int, shingle bigint, is_open boolean"
+    schema = "doc_id bigint, variant bigint, place int, shingle bigint, is_open boolean"
+    text_hash = document_key()["text_hash"]
     by_text = F.map_from_entries(F.collect_list(F.struct("document.text_hash", "covered")))
     spanned = (
         texts.join(broadcast_if_few(spans.select("doc_id")), "doc_id", "left_semi")
         .join(spans, "doc_id")
         .join(covered.groupBy("document.doc_id").agg(by_text.alias("covered")), "doc_id", "left")
-        .withColumn("document", document_key())
-        .withColumn("covered", F.try_element_at("covered", F.col("document.text_hash")))
+        .withColumn("covered", F.try_element_at("covered", text_hash))
+        .withColumn("variant", text_hash.bitwiseXOR(F.col("least_hash")))
     )
     return repeated_rows(spanned, spread, schema, "shingle", buckets, asking="is_open")
 
 
-def _probes(shingles: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
+def _shingle_rows(part: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    shingles = split_words(part["text"]).hashed().shingles(search.shingle_words)
+    is_spanned, is_later = (
+        _inside(shingles, text, *np.divmod(spans.to_numpy(), 2**32))
+        for text, spans in (_flattened(part["spans"]), _flattened(part["later_spans"]))
+    )
+    text, covered = _flattened(part["covered"])
+    start, end = covered.flatten().to_numpy().reshape(-1, 2).T
+    is_last = end == shingles.lengths[text] + search.shingle_words - 1
+    first = np.where(start > 0, start + search.width - 1, 0)
+    is_settled = _inside(shingles, text, first, np.where(is_last, end, end - search.min_words + 1))
+    kept = np.flatnonzero(is_spanned)
+    owners = shingles.owners()[kept]
+    return pa.record_batch(
+        {
+            "doc_id": part["doc_id"].take(owners),
+            "variant": part["variant"].take(owners),
+            "place": (kept - shingles.offsets[owners]).astype(np.int32),
+            "shingle": shingles.values[kept].view(np.int64),
+            "is_open": (is_later & ~is_settled)[kept],
+        }
+    )
+
+
+def _flattened(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row of each element of ``lists``, and the elements. Null is an empty list."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(lists)), lengths), lists.flatten()
+
+
+def _inside(tokens: Tokens, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which ``tokens`` lie in one of the spans, each of which stops at the end of its ``text``."""
+    first, stop = tokens.offsets[text], tokens.offsets[text + 1]
+    reach = np.zeros(len(tokens.values) + 1, np.int64)
+    np.maximum.at(reach, np.minimum(first + start, stop), np.minimum(first + end, stop))
+    return np.maximum.accumulate(reach[:-1]) > np.arange(len(tokens.values))
+
+
+def _probes(
+    shingles: DataFrame, least_hashes: DataFrame, covered: DataFrame, search: PassageSearch
+) -> DataFrame:
     """Each document's probes, with their number of ``holders`` and the words they may cover."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (known, spans) in enumerate(zip(batch["known"], batch["covered"].to_pylist())):
-                if chosen := list(_probes_of(known.values, spans, search)):
-                    owners = batch["document"].take([row] * len(chosen))
-                    probes = pa.RecordBatch.from_pylist(chosen, _PROBE)
-                    yield probes.add_column(0, "document", owners)
+            text, known = _flattened(batch["known"])
+            columns = np.stack([field.to_numpy() for field in known.flatten()])
+            bounds, owners, chosen = text.searchsorted(np.arange(len(batch) + 1)), [], []
+            for row in _dense_texts(text, columns[0], search).tolist():
+                own = columns[:, bounds[row] : bounds[row + 1]]
+                for probe in _probes_of(own, batch["covered"][row].as_py(), search):
+                    owners.append(row)
+                    chosen.append(probe)
+            if chosen:
+                probes = pa.RecordBatch.from_pylist(chosen, _PROBE)
+                yield probes.add_column(0, "document", batch["document"].take(owners))
 
     is_asked = F.min("doc_id") < F.max(F.when(F.col("is_open"), F.col("doc_id")))
     facts = F.min("doc_id").alias("first_id"), F.count("*").alias("holders")
     counts = stored(shingles.groupBy("shingle").agg(*facts, is_asked.alias("asked")).where("asked"))
+    text_hash = F.col("variant").bitwiseXOR(F.col("least_hash")).alias("text_hash")
     known = (
         shingles.where("is_open")
         .join(broadcast_if_few(counts), "shingle")
         .where(F.col("first_id") < F.col("doc_id"))
-        .groupBy(F.struct("doc_id", "text_hash").alias("document"))
+        .repartition("doc_id", "variant")
+        .groupBy("doc_id", "variant")
         .agg(F.collect_set(F.struct("place", "shingle", "holders")).alias("known"))
         .where(F.size("known") >= search.min_shared)
+        .join(least_hashes, "doc_id")
+        .select(F.struct("doc_id", text_hash).alias("document"), "known")
     )
     columns = "place bigint, shingle bigint, holders bigint, uncovered array<int>"
     schema = f"document {DOCUMENT_KEY_TYPE}, {columns}"
     return known.join(covered, "document", "left").mapInArrow(choose, schema)
 
 
-def _probes_of(known: pa.Array, covered: list | None, search: PassageSearch) -> Iterator[dict]:
+def _dense_texts(text: np.ndarray, places: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The texts that have ``min_shared`` of their ``places`` within one width."""
+    ordered = np.sort(text << 32 | places)
+    lasts = ordered[search.min_shared - 1 :]
+    return np.unique(lasts[lasts - ordered[: len(lasts)] < search.width] >> 32)
+
+
+def _probes_of(known: np.ndarray, covered: list | None, search: PassageSearch) -> Iterator[dict]:
     """Choose among the ``known`` shingles of a text, those that some earlier document holds.
 
     A source holds both ends of a shortest passage and ``min_shared`` of its shingles. So it holds
     the rarer end, and also one of the rarest shingles if there are more than it can lack.
     """
-    places, values, counts = (field.to_numpy() for field in known.flatten())
+    places, values, counts = known
     shingles, holders = np.zeros((2, places.max() + 1), np.int64)
     shingles[places], holders[places] = values, counts
     is_left = ~_within(covered, len(holders) + search.shingle_words - 1)
-    served = defaultdict(list)
-    for start in _open_starts(holders > 0, is_left, search):
-        held = start + np.flatnonzero(holders[start : start + search.width])
-        rarest = held[np.argsort(holders[held], kind="stable")[: len(held) - search.min_shared + 1]]
-        for place in min(held[:1], held[-1:], rarest, key=lambda choice: holders[choice].sum()):
-            served[place].append(start)
-    for place, starts in served.items():
-        words = starts[0] + np.flatnonzero(is_left[starts[0] : starts[-1] + search.min_words])
-        yield dict(zip(_PROBE.names, (place, shingles[place], holders[place], words.tolist())))
+    starts, first, last = _open_starts(holders > 0, is_left, search), {}, {}
+    for done in range(0, len(starts), _STARTS_AT_ONCE):
+        for place, start in _rarest_places(holders, starts[done : done + _STARTS_AT_ONCE], search):
+            first.setdefault(place, start)
+            last[place] = start
+    for place, start in first.items():
+        words = start + is_left[start : last[place] + search.min_words].nonzero()[0]
+        yield dict(zip(_PROBE.names, (place, shingles[place], holders[place], np.int32(words))))
+
+
+def _rarest_places(
+    holders: np.ndarray, starts: np.ndarray, search: PassageSearch
+) -> Iterator[tuple[int, int]]:
+    """For each start in turn, the places of its probes, each paired with that start."""
+    counts = holders[starts[:, None] + np.arange(search.width)]
+    rarest = counts.argsort(axis=1, kind="stable")[:, : search.width - search.min_shared + 1]
+    rarest_counts = np.take_along_axis(counts, rarest, axis=1)
+    is_chosen = rarest_counts > 0
+    by_end = np.minimum(counts[:, 0], counts[:, -1]) <= rarest_counts.sum(axis=1)
+    rarest[by_end, 0] = np.where(counts[by_end, 0] <= counts[by_end, -1], 0, search.width - 1)
+    is_chosen[by_end] = np.arange(rarest.shape[1]) == 0
+    served = starts[is_chosen.nonzero()[0]]
+    return zip((served + rarest[is_chosen]).tolist(), served.tolist())
 
 
 def _within(spans: list | None, length: int) -> np.ndarray:
@@ -455,12 +560,6 @@ def _open_starts(is_shared: np.ndarray, is_left: np.ndarray, search: PassageSear
 def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
     """Compare the candidates' stretches, which alone travel on, as 32-bit hashes of their words."""
 
-    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            words = split_words(part["text"]).hashed()
-            hashes = packed(words.values, words.offsets)
-            yield pa.record_batch({"document": part["document"], "words": hashes})
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "words"):
             found = _passages_by_pair(part, search)
@@ -468,19 +567,21 @@ def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) ->
             passages = pa.RecordBatch.from_pylist([p for own in found for p in own], _PASSAGE)
             yield passages.add_column(0, "document", part["document"].take(owners))
 
-    involved = candidates.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-    words = stored(
-        texts.join(broadcast_if_few(stored(involved.distinct())), "doc_id", "left_semi")
-        .select(document_key().alias("document"), "text")
+    sides = F.posexplode(F.array("doc_id", "source_doc_id")).alias("side", "doc_id")
+    roles = (F.min("side") == 0).alias("is_later"), (F.max("side") == 1).alias("is_source")
+    involved = stored(candidates.select(sides).groupBy("doc_id").agg(*roles))
+    # Both sides read this one shuffle, so no copy of the texts outlives the step.
+    fetched = (
+        texts.join(broadcast_if_few(involved), "doc_id")
+        .select(document_key().alias("document"), "is_later", "is_source", "text")
         .dropDuplicates(["document"])
-        .mapInArrow(hash_words, f"document {DOCUMENT_KEY_TYPE}, words binary")
     )
-    sources = words.select(F.col("document.doc_id").alias("source_doc_id"), "words")
+    source_id = F.col("document.doc_id").alias("source_doc_id")
     stretches = (
-        candidates.join(sources, "source_doc_id")
+        candidates.join(_words_of(fetched, "is_source").select(source_id, "words"), "source_doc_id")
         .withColumn("source_words", _stretch("source_start", "source_end"))
         .drop("words")
-        .join(words.withColumn("doc_id", F.col("document.doc_id")), "doc_id")
+        .join(_words_of(fetched, "is_later").select("document.doc_id", "*"), "doc_id")
         .withColumn("words", _stretch("start", "end"))
     )
     positions = ", ".join(f"{name} bigint" for name in _PASSAGE.names[:-1])
@@ -488,6 +589,18 @@ def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) ->
     return stretches.mapInArrow(verify, schema)
 
 
+def _words_of(fetched: DataFrame, role: str) -> DataFrame:
+    """The ``document`` and hashed ``words`` of the texts whose column ``role`` is true."""
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batch.filter(batch[role]) for batch in batches):
+            words = split_words(part["text"]).hashed()
+            hashes = packed(words.values, words.offsets)
+            yield pa.record_batch({"document": part["document"], "words": hashes})
+
+    return fetched.mapInArrow(hash_words, f"document {DOCUMENT_KEY_TYPE}, words binary")
+
+
 def _stretch(start: str, end: str) -> Column:
     length = F.col(end) - F.col(start)
     return F.substring("words", F.col(start) * _WORD_BYTES + 1, length * _WORD_BYTES)
@@ -496,9 +609,13 @@ def _stretch(start: str, end: str) -> Column:
 def _passages_by_pair(part: pa.RecordBatch, search: PassageSearch) -> list[list[dict]]:
     """The passages in each pair of stretches. Only pairs that may hold one are looked at singly."""
     own, source = (_shingles(part[side], search) for side in ("words", "source_words"))
-    pairs = part.select(["start", "source_doc_id", "source_start"]).to_pylist()
-    rows = zip(_may_hold_passages(own, source, search), pairs, own.lists(), source.lists())
-    return [list(_passages_of(*pair, search)) if may_hold else [] for may_hold, *pair in rows]
+    rows = np.flatnonzero(_may_hold_passages(own, source, search))
+    pairs = part.select(["start", "source_doc_id", "source_start"]).take(rows).to_pylist()
+    found = [[] for _ in range(len(part))]
+    for row, pair in zip(rows.tolist(), pairs):
+        sides = (side.values[side.offsets[row] : side.offsets[row + 1]] for side in (own, source))
+        found[row] += _passages_of(pair, *sides, search)
+    return found
 
 
 def _may_hold_passages(own: Tokens, source: Tokens, search: PassageSearch) -> np.ndarray:
@@ -517,14 +634,14 @@ def _passages_of(
     pair: dict, own: np.ndarray, source: np.ndarray, search: PassageSearch
 ) -> Iterator[dict]:
     """The passages in one pair of stretches: whole runs, then shortest ones over what is left."""
-    distinct, first_place = np.unique(source, return_index=True)
-    nearest = np.minimum(np.searchsorted(distinct, own), len(distinct) - 1)
-    is_shared, tail = distinct[nearest] == own, search.shingle_words - 1
+    ordered = np.sort(source)
+    nearest = ordered.searchsorted(own)
+    is_shared, tail = ordered.take(nearest, mode="clip") == own, search.shingle_words - 1
     runs = _dense_runs(is_shared, search)
     matches, was_split = [], False
     while runs:
         run = runs.pop()
-        start, stop = run[0], run[-1] + 1
+        start, stop = int(run[0]), int(run[-1]) + 1
         if stop - start < search.width:
             continue
         source_start, source_stop = _counterpart(own[start:stop], source)
@@ -533,8 +650,11 @@ def _passages_of(
             matches.append((start, stop, source_start, source_stop, similarity))
         else:
             # The run is pieced together from the source, so it is split at its widest jump.
-            jumps = np.abs(np.diff(first_place[nearest[run]] - run)) + np.diff(run)
-            runs += np.split(run, [np.argmax(jumps) + 1])
+            if not was_split:
+                first_place = source.argsort(kind="stable")
+            shifts = first_place[nearest[run]] - run
+            cut = (np.abs(shifts[1:] - shifts[:-1]) + run[1:] - run[:-1]).argmax() + 1
+            runs += run[:cut], run[cut:]
             was_split = True
     if was_split:
         is_left = ~_within([(start, stop + tail) for start, stop, *_ in matches], len(own) + tail)
@@ -558,11 +678,16 @@ def _shortest_matches(
     search: PassageSearch,
 ) -> Iterator[tuple]:
     """As few shortest passages as cover all words left over that any of them can cover."""
-    matches, closest = [], {}
-    for start in _open_starts(is_shared, is_left, search).tolist():
+    starts = _open_starts(is_shared, is_left, search).tolist()
+    if not starts:
+        return
+    matches, closest, places = [], {}, defaultdict(list)
+    for place, shingle in enumerate(source.tolist()):
+        places[shingle].append(place)
+    for start in starts:
         passage = own[start : start + search.width]
         if (content := passage.tobytes()) not in closest:
-            closest[content] = _closest_part(passage, source)
+            closest[content] = _closest_part(passage.tolist(), source, places)
         similarity, *part = closest[content]
         if similarity >= search.threshold:
             matches.append((start, start + search.width, *part, similarity))
@@ -574,11 +699,20 @@ def _shortest_matches(
             yield match
 
 
-def _closest_part(passage: np.ndarray, source: np.ndarray) -> tuple[float, int, int]:
-    """The similarity, start and stop of the most similar among the :func:`_counterparts`."""
-    starts, stops = (places.tolist() for places in _counterparts(passage, source))
-    parts = {source[a:b].tobytes(): (a, b) for a, b in zip(starts, stops)}
-    own = set(passage.tolist())
+def _closest_part(
+    passage: list[int], source: np.ndarray, places: dict[int, list[int]]
+) -> tuple[float, int, int]:
+    """The similarity, start and stop of the most similar part that begins and ends alike.
+
+    Each of the ``places`` where ``source`` begins like ``passage`` is tried with its two best ends.
+    """
+    lasts, parts = places[passage[-1]], {}
+    for back in (0, 1):
+        for start in places[passage[0]]:
+            nearest = bisect_left(lasts, start + len(passage) - 1) - back
+            stop = lasts[min(max(nearest, 0), len(lasts) - 1)] + 1
+            parts[source[start:stop].tobytes()] = start, stop
+    own = set(passage)
     return max((_similarity(own, set(source[a:b].tolist())), a, b) for a, b in parts.values())
 
 
@@ -589,33 +723,33 @@ def _shingles(words: pa.Array, search: PassageSearch) -> Tokens:
 
 def _dense_starts(is_shared: np.ndarray, search: PassageSearch) -> np.ndarray:
     sums = offsets_of(is_shared)
-    return np.flatnonzero(sums[search.width :] - sums[: -search.width] >= search.min_shared)
+    return (sums[search.width :] - sums[: -search.width] >= search.min_shared).nonzero()[0]
 
 
 def _dense_runs(is_shared: np.ndarray, search: PassageSearch) -> list[np.ndarray]:
     """The shared positions in each chain of shortest passages that share enough to be similar."""
     width, starts = search.width, _dense_starts(is_shared, search)
-    chains = filter(len, np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1))
-    return [chain[0] + np.flatnonzero(is_shared[chain[0] : chain[-1] + width]) for chain in chains]
+    if not len(starts):
+        return []
+    breaks = (starts[1:] - starts[:-1] > width).nonzero()[0] + 1
+    chains = ((starts[a], starts[b - 1]) for a, b in pairwise([0, *breaks.tolist(), len(starts)]))
+    return [first + is_shared[first : last + width].nonzero()[0] for first, last in chains]
 
 
 def _counterpart(passage: np.ndarray, source: np.ndarray) -> tuple[int, int]:
     """The part of ``source`` that begins and ends like ``passage`` and is closest to its length."""
-    starts, stops = _counterparts(passage, source)
-    best = np.argmin(np.abs(stops - starts - len(passage)))
-    return starts[best], stops[best]
-
-
-def _counterparts(passage: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each place where ``source`` begins like ``passage``, with the two ends that fit it best."""
-    starts, stops = np.flatnonzero(source == passage[0]), np.flatnonzero(source == passage[-1]) + 1
-    after = np.searchsorted(stops, starts + len(passage))
-    stops = stops.take(np.concatenate([after, after - 1]), mode="clip")
-    return np.concatenate([starts, starts]), stops
+    starts, lasts = (source == passage[0]).nonzero()[0], (source == passage[-1]).nonzero()[0]
+    if len(starts) == len(lasts) == 1:
+        return int(starts[0]), int(lasts[0]) + 1
+    wanted = starts + (len(passage) - 1)
+    after = lasts.searchsorted(wanted)
+    nearest = lasts.take([after, after - 1], mode="clip")
+    best = np.abs(nearest - wanted).argmin()
+    return int(starts[best % len(starts)]), int(nearest.flat[best]) + 1
 
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
-    if np.array_equal(left, right):
+    if left.tobytes() == right.tobytes():
         return 1.0
     return _similarity(set(left.tolist()), set(right.tolist()))
 

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,10 +25,9 @@ _Batches = Iterator[pa.RecordBatch]
 _Columns = dict[str, np.ndarray]
 
 
-def buckets_for(texts: DataFrame) -> int:
+def buckets_for(text_bytes: int) -> int:
     """Enough buckets that a task can hold one, given at most a few rows for each word."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return size // _TEXT_BYTES_PER_BUCKET + 1
+    return text_bytes // _TEXT_BYTES_PER_BUCKET + 1
 
 
 def repeated_rows(
@@ -39,12 +37,14 @@ def repeated_rows(
     key: str,
     buckets: int,
     asking: str | None = None,
+    revise: Callable[[_Columns], _Columns] | None = None,
 ) -> DataFrame:
     """Of ``frame.mapInArrow(make_rows, schema)``, all rows of each ``key`` that a later id repeats.
 
     The rows have ``doc_id``, the 64-bit hash ``key``, and other numbers or booleans, none of them
     null. If a column ``asking`` is named, a repeat counts only where that is true. A key that is
     common within one batch keeps its rows in any case, so that no task has to gather them.
+    ``revise`` is shown all rows of some other keys at a time, and returns the columns to replace.
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
     types = {field.name: field.type.to_pandas_dtype() for field in fields} | {_IS_COMMON: bool}
@@ -53,12 +53,14 @@ def repeated_rows(
         return (_parcels(rows, key, buckets) for rows in _enlarged(make_rows(batches)))
 
     def pick(parcels: pa.Table) -> pa.Table:
-        rows = {
-            name: np.frombuffer(b"".join(parcels[name].to_pylist()), kind)
-            for name, kind in types.items()
-        }
-        kept = _repeated(rows, key, asking)
-        return pa.table({name: rows[name][kept] for name in fields.names})
+        sizes = pc.binary_length(parcels[_IS_COMMON]).to_numpy()
+        rows = {name: _widened(parcels[name], sizes, kind) for name, kind in types.items()}
+        kept, is_whole = _repeated(rows, key, asking)
+        rows = {name: rows[name][kept] for name in fields.names}
+        if revise is not None and is_whole.any():
+            for name, values in revise({name: rows[name][is_whole] for name in rows}).items():
+                rows[name][is_whole] = values
+        return pa.table(rows)
 
     columns = ", ".join(f"{name} binary" for name in types)
     parcels = frame.mapInArrow(pack, f"bucket int, {columns}")
@@ -95,19 +97,38 @@ def _parcels(batch: pa.RecordBatch, key: str, buckets: int) -> pa.RecordBatch:
     bounds = np.append(starts, len(order)).astype(np.int32)
     parcels = {"bucket": bucket[order[starts]].astype(np.int32)}
     for name, values in rows.items():
-        buffers = map(pa.py_buffer, [bounds * values.itemsize, values[order]])
+        narrow = values if name == key else _narrowed(values)
+        buffers = map(pa.py_buffer, [bounds * narrow.itemsize, narrow[order]])
         parcels[name] = pa.Array.from_buffers(pa.binary(), len(starts), [None, *buffers])
     return pa.record_batch(parcels)
 
 
-def _repeated(rows: _Columns, key: str, asking: str | None) -> np.ndarray:
-    """Which of a bucket's rows to keep."""
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The bits of ``values`` in the smallest unsigned type that holds them all."""
+    unsigned = values.view(f"u{values.itemsize}")
+    return unsigned.astype(np.min_scalar_type(unsigned.max()), copy=False)
+
+
+def _widened(parcels: pa.ChunkedArray, sizes: np.ndarray, kind: type) -> np.ndarray:
+    """The values of parcels of ``sizes`` rows, each :func:`_narrowed` with its own batch."""
+    widths = pc.binary_length(parcels).to_numpy() // sizes
+    values = np.empty(sizes.sum(), f"u{np.dtype(kind).itemsize}")
+    for width in np.unique(widths):
+        content = b"".join(parcels.filter(widths == width).to_pylist())
+        values[np.repeat(widths == width, sizes)] = np.frombuffer(content, f"u{width}")
+    return values.view(kind)
+
+
+def _repeated(rows: _Columns, key: str, asking: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a bucket's rows to keep, and for each whether all rows of its key are here."""
     order = np.argsort(rows[key])
     starts, ids = run_starts(rows[key][order]), rows["doc_id"][order]
     runs = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
     is_repeat = ids > np.minimum.reduceat(ids, starts)[runs]
     if asking is not None:
         is_repeat &= rows[asking][order]
-    is_kept = np.zeros(len(starts), bool)
-    is_kept[runs[is_repeat | rows[_IS_COMMON][order]]] = True
-    return order[is_kept[runs]]
+    is_repeated, is_dealt = np.zeros((2, len(starts)), bool)
+    is_repeated[runs[is_repeat]] = True
+    is_dealt[runs[rows[_IS_COMMON][order]]] = True
+    kept = np.flatnonzero((is_repeated | is_dealt)[runs])
+    return order[kept], ~is_dealt[runs[kept]]

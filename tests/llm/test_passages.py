@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from linkrank.llm import passages, queries
 from linkrank.llm.words import Tokens, offsets_of, scramble
+from linkrank.plans import checkpoints
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, fold, prose, shingles, split
 from tests.support import assert_same_rows, rows, table_rows
 
@@ -164,3 +165,38 @@ def test_only_pairs_that_share_enough_shingles_are_compared_singly():
     offsets = offsets_of([search.width] * len(sources))
     own, source = Tokens(np.tile(passage, 4), offsets), Tokens(np.concatenate(sources), offsets)
     assert passages._may_hold_passages(own, source, search).tolist() == [True, False, False, True]
+
+
+def test_no_copy_of_the_compared_texts_stays_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    # Made-up texts in which only the closing passage of each pair repeats.
+    texts = [
+        " ".join([*(f"w{n}x{place}" for place in range(10_000)), prose(n // 2, 60)])
+        for n in range(20)
+    ]
+    monkeypatch.setattr(checkpoints, "shared_folder", lambda _: str(tmp_path))
+    found = rows(passages.repeated_passages(documents(spark, enumerate(texts))))
+    ending = (10_000, 10_060)
+    assert sorted(found) == [(n + 1, *ending, n, *ending, 1.0) for n in range(0, 20, 2)]
+    kept = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert 0 < kept < sum(map(len, texts)) / 10
+
+
+def test_each_text_of_a_repeated_id_is_searched_behind_earlier_excerpts(spark):
+    originals = [prose(900 + n, 60) for n in range(3)]
+    excerpts = [" ".join(text.split()[a:b]) for text in originals for a, b in ((0, 47), (13, 60))]
+    earlier = [(n, around(text, 4000 + n)) for n, text in enumerate(excerpts + originals)]
+    later = [(99, f"{text} end{n}") for n, text in enumerate(originals)]
+    found = passages.remove_repeated_passages(documents(spark, earlier + later))
+    shortened = found.where("n_removed_words > 0").drop("passages")
+    assert_same_rows(rows(shortened), [(99, 60, [6 + n], f"end{n}") for n in range(3)])
+
+
+def test_a_context_is_kept_only_if_it_leads_to_a_further_source():
+    given = [(7, 4, 30, 40), (7, 1, 10, 20), (7, 2, 10, 30), (7, 3, -5, 50), (7, 3, 50, 60)]
+    given += [(7, 5, -5, 20), (8, 1, 70, 80), (8, 6, 40, 60)]
+    signature, doc_id, before, after = np.array(given, np.int32).T
+    windows = dict.fromkeys(("left", "centre", "right"), np.full(len(given), 30, np.int32))
+    windows |= {"signature": signature, "doc_id": doc_id, "before": before, "after": after}
+    contexts = passages._useful_contexts(windows)
+    assert contexts["before"].tolist() == [30, 0, 0, -5, 0, -5, 0, 0]
+    assert contexts["after"].tolist() == [0, 0, 30, 0, 0, 0, 0, 0]

@@ -1,8 +1,10 @@
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from linkrank.llm import passages, repeats
 from linkrank.llm.words import scramble
@@ -41,6 +43,21 @@ def test_a_common_key_is_dealt_over_all_buckets_and_loses_no_row(spark):
     assert sorted(rows(found)) == [(5, 0, False), *common]
 
 
+def test_small_numbers_take_few_bytes_in_a_parcel():
+    keys = scramble(np.arange(1000, dtype=np.uint64)).view(np.int64)
+    batch = pa.record_batch({"key": keys, "doc_id": range(1000), "variant": [0] * 1000})
+    parcels = repeats._parcels(batch, "key", 7)
+    sizes = [sum(map(len, parcels[name].to_pylist())) for name in batch.schema.names]
+    assert sizes == [8000, 2000, 1000]
+
+
+def test_numbers_of_every_size_meet_in_one_bucket_unchanged(spark):
+    ids = [0, 255, 256, 2**16, 2**32 - 1, 2**32, 2**63 - 1, -1, -(2**63)]
+    given = [(5, doc_id, doc_id % 2 == 0) for doc_id in ids]
+    table = reduce(DataFrame.union, [frame(spark, [row], SCHEMA).coalesce(1) for row in given])
+    assert sorted(rows(repeats.repeated_rows(table, iter, SCHEMA, "key", 7))) == sorted(given)
+
+
 def test_windows_that_occur_once_are_not_shuffled_row_by_row(spark):
     # Made-up texts without a word in common, and one copy.
     texts = [" ".join(f"w{n}x{place}" for place in range(2000)) for n in range(50)]
